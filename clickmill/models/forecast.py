@@ -9,6 +9,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.operators.reshape import literal_frame
 from clickmill.reports.traffic import mark_outliers
 from clickmill.runtime import materialize
 
@@ -21,22 +22,18 @@ def forecast_sessions(visits: DataFrame, first_day: datetime.date, days: int = 1
     `actual_sessions` counts the visits that there are on those days, for judging the forecast.
     """
     horizon = [first_day + datetime.timedelta(offset) for offset in range(days)]
-    counts = materialize(
-        visits.where(F.col("hit_date") <= horizon[-1]).groupBy("utm_medium", "hit_date").agg(F.count("*").alias("sessions"))
-    )
+    in_scope = visits.where(F.col("hit_date") <= horizon[-1])
+    counts = materialize(in_scope.groupBy("utm_medium", "hit_date").agg(F.count("*").alias("sessions")))
     past = counts.where(F.col("hit_date") < first_day)
-    calendar = materialize(_weighted_calendar(past))
-
-    # A spike belongs to one campaign and its medium, so such days have next to no say in the shares.
-    say = F.col("weight") * F.when(F.col("status") == "spike", 0.001).otherwise(1.0)
-    volumes = past.join(calendar.select("hit_date", say.alias("say")), "hit_date")
-    volume = F.sum(F.col("sessions") * F.col("say"))
-    shares = volumes.groupBy("utm_medium").agg(volume.alias("volume"))
-    shares = shares.select("utm_medium", F.try_divide("volume", volumes.agg(volume).scalar()).alias("share"))
+    usual_days = materialize(_usual_days(past))
 
+    weighted = past.join(usual_days.drop("sessions"), "hit_date", "left")
+    volume = F.sum(F.col("sessions") * F.col("weight"))
+    shares = weighted.groupBy("utm_medium").agg(volume.alias("volume"))
+    share = F.try_divide("volume", usual_days.agg(volume).scalar())
     return (
-        shares.withColumn("hit_date", F.explode(F.lit(horizon)))
-        .join(_total_forecast(calendar, horizon), "hit_date", "left")
+        shares.select("utm_medium", share.alias("share"), F.explode(F.lit(horizon)).alias("hit_date"))
+        .join(_total_forecast(usual_days, horizon), "hit_date", "left")
         .join(counts, ["utm_medium", "hit_date"], "left")
         .select(
             "utm_medium",
@@ -47,41 +44,42 @@ def forecast_sessions(visits: DataFrame, first_day: datetime.date, days: int = 1
     )
 
 
-def _weighted_calendar(past: DataFrame) -> DataFrame:
-    """Each past day's `usual` sessions, where an outlier has its baseline instead, and the day's `weight`."""
+def _usual_days(past: DataFrame) -> DataFrame:
+    """The calendar days that are no outliers, with their `sessions` and a `weight` that fades with age."""
     daily = past.groupBy("hit_date").agg(F.sum("sessions").alias("sessions"))
-    sessions, baseline = F.col("sessions"), F.col("baseline")
-    # With few sessions a day, doubling or halving is mere chance, and such days must stay as they are.
-    beyond_chance = F.abs(sessions - baseline) > 3 * F.sqrt(baseline + 1)
+    # With few sessions a day, doubling or halving is mere chance, and such days must stay.
+    within_chance = F.abs(F.col("sessions") - F.col("baseline")) <= 4 * F.sqrt(F.col("baseline") + 1)
     age = F.datediff(past.agg(F.max("hit_date")).scalar(), "hit_date")
     return (
         mark_outliers(daily)
-        .withColumn("status", F.when(beyond_chance, F.col("status")).otherwise("normal"))
-        .select(
-            "hit_date",
-            "status",
-            F.when(F.col("status") == "normal", sessions).otherwise(baseline).alias("usual"),
-            F.pow(0.5, age / HALF_LIFE_DAYS).alias("weight"),
-        )
+        .where((F.col("status") == "normal") | within_chance)
+        .select("hit_date", "sessions", F.pow(0.5, age / HALF_LIFE_DAYS).alias("weight"))
     )
 
 
-def _total_forecast(calendar: DataFrame, horizon: list[datetime.date]) -> DataFrame:
-    """All media's expected `total` on each day of the horizon: a weighted line times the weekday's factor."""
-    x, y, weight = F.datediff("hit_date", F.lit(horizon[0])).cast("double"), F.col("usual"), F.col("weight")
-    mean_x, mean_y, mean_xx, mean_xy = (F.sum(weight * term) / F.sum(weight) for term in (x, y, x * x, x * y))
-    # The added variance, that of a week, keeps a history of a few days from setting a steep slope.
-    slope = (mean_xy - mean_x * mean_y) / (mean_xx - mean_x * mean_x + 7**2)
-    line = calendar.agg(
-        F.struct(slope.alias("slope"), (mean_y - slope * mean_x).alias("level"), F.avg(y).alias("mean"))
-    ).scalar()
+def _total_forecast(usual_days: DataFrame, horizon: list[datetime.date]) -> DataFrame:
+    """All media's expected `total` on each day of the horizon.
 
+    Each day is measured against the mean of its weekday, and a weighted line through those ratios
+    scales the weekday means into the future.
+    """
     weekday = F.weekday("hit_date").alias("weekday")
-    weekdays = calendar.groupBy(weekday).agg(F.avg(y).alias("weekday_mean"))
-    days = calendar.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(horizon)).alias("hit_date"))
-    factor = F.coalesce(F.try_divide("weekday_mean", "line.mean"), F.lit(1.0))
+    weekdays = usual_days.groupBy(weekday).agg(F.avg("sessions").alias("weekday_mean"))
+
+    x, y = F.datediff("hit_date", F.lit(horizon[0])).cast("double"), F.try_divide("sessions", "weekday_mean")
+    weight = F.col("weight") * F.col("weekday_mean")
+    mean_x, mean_y, mean_xx, mean_xy = (F.try_divide(F.sum(weight * t), F.sum(weight)) for t in (x, y, x * x, x * y))
+    # The added variance, that of a week, keeps a history of a few days from setting a steep slope.
+    slope = (mean_xy - mean_x * mean_y) / (mean_xx - mean_x * mean_x + 7**2)
+    line = (
+        usual_days.select("*", weekday)
+        .join(weekdays, "weekday")
+        .agg(F.struct(slope.alias("slope"), (mean_y - slope * mean_x).alias("level")))
+    )
     return (
-        days.select("hit_date", weekday, line.alias("line"))
+        literal_frame(usual_days.sparkSession, [{"hit_date": day} for day in horizon])
+        .select("hit_date", weekday, line.scalar().alias("line"))
         .join(weekdays, "weekday", "left")
-        .select("hit_date", ((F.col("line.level") + F.col("line.slope") * x) * factor).alias("total"))
+        .withColumn("weekday_mean", F.coalesce("weekday_mean", usual_days.agg(F.avg("sessions")).scalar()))
+        .select("hit_date", ((F.col("line.level") + F.col("line.slope") * x) * F.col("weekday_mean")).alias("total"))
     )
