@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 KEY = "session_id"
@@ -133,6 +133,13 @@ class Tables(NamedTuple):
     hits: DataFrame
     sessions: DataFrame
 
+    def by_feed(self) -> list[tuple[Feed, DataFrame]]:
+        return list(zip(FEEDS, self, strict=True))
+
+    def where(self, condition: Column) -> "Tables":
+        """The rows of both feeds that meet a condition."""
+        return Tables(self.hits.where(condition), self.sessions.where(condition))
+
     def joined(self, how: str = "inner") -> DataFrame:
         """Pair cleaned hits with their sessions. The inner join is what every report starts from."""
         return self.hits.join(self.sessions, KEY, how)

@@ -4,8 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, IntegerType, StructField
 
-# Spark's casts forgive padding, suffixes and partial dates, so the spelling is checked first.
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Spark's casts forgive padding and suffixes, so the spelling is checked first.
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _PLAIN_DECIMAL = r"\A[0-9]++(?:\.[0-9]++)?\z"
@@ -32,8 +31,13 @@ def finite(number: Column) -> Column:
 
 
 def parse_day(text: Column) -> Column:
-    """A real calendar day written yyyy-MM-dd."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    """A real calendar day written yyyy-MM-dd.
+
+    The cast also takes padding, suffixes and parts of other widths. Ten characters with both dashes in
+    place and a digit at the end leave room for none of these, and cost less to check than a pattern.
+    """
+    has_shape = (F.octet_length(text) == 10) & (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    return F.when(has_shape & text.substr(10, 1).between("0", "9") & (text >= "0001"), text.try_cast("date"))
 
 
 def parse_number(text: Column) -> Column:

@@ -1,20 +1,17 @@
 """Working off a backlog of deliveries in order, with a ledger that accounts for every row."""
 
 import datetime
-from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from clickmill.feeds import DELIVERY, SESSIONS, Tables
-from clickmill.functions.flags import as_flag
-from clickmill.functions.measures import total
+from clickmill.feeds import DELIVERY, FEEDS, SESSIONS, Tables
 from clickmill.operators.cleaning import clean_batch
 from clickmill.operators.merge import INSERTED, OUTCOME, PROMOTED
-from clickmill.operators.reshape import union_all, union_feeds
+from clickmill.operators.reshape import literal_frame, union_all, union_feeds
 from clickmill.runtime import run_together
-from clickmill.sources.store import KeyedTable, Store
+from clickmill.sources.store import Store
 from clickmill.sources.tables import Table
 from clickmill.sources.warehouse import Warehouse
 
@@ -28,62 +25,50 @@ LEDGER = StructType(
 )
 
 
-def delivered_on(tables: Tables, day: datetime.date) -> Tables:
-    """The rows of one delivery."""
-    return Tables(*(rows.where(F.col(DELIVERY) == day) for rows in tables))
-
-
 def catch_up(warehouse: Warehouse, deliveries: Tables) -> DataFrame:
     """Merge each delivery that the ledger lacks into the store, oldest first, and return the ledger.
 
-    Cleaning does not depend on the store, so the whole backlog is cleaned in one pass, each delivery
-    with its own medians and donors. Only the merges go one by one. The counts are read from what the
-    merges committed, so they are the same after a stop between any two writes.
+    The whole backlog is cleaned in one pass, each delivery with its own medians and donors, and is
+    compared with the store in another. Only the commits go one by one. The counts are read from what
+    was committed, so they are the same after a stop between any two writes.
     """
-    ledger = Table(warehouse.spark, f"{warehouse.path}/deliveries", LEDGER)
+    spark, store = warehouse.spark, warehouse.store
+    ledger = Table(spark, f"{warehouse.path}/deliveries", LEDGER)
     finished = [datetime.date.fromisoformat(commit.label) for commit in ledger.commits()]
-    backlog = Tables(*(rows.where(~F.col(DELIVERY).isin(finished)) for rows in deliveries))
+    backlog = deliveries.where(~F.col(DELIVERY).isin(finished))
+    cleaned, raw_rows = run_together(spark, lambda: clean_batch(backlog, per=[DELIVERY]), lambda: _sizes(backlog))
+    cleaned_rows = _sizes(cleaned)
+    labels = {day: day.isoformat() for day, _ in raw_rows}
 
-    cleaned, raw_rows = run_together(
-        warehouse.spark, lambda: clean_batch(backlog, per=[DELIVERY]), lambda: _rows_per_delivery(backlog)
-    )
-    cleaned_rows = _rows_per_delivery(cleaned)
-    store = warehouse.store
-    for day in sorted({day for day, _ in raw_rows}):
-        store.merge(delivered_on(cleaned, day), day.isoformat())
-        entries = [
-            _account(store, table, day, raw_rows[day, table.feed.name], cleaned_rows[day, table.feed.name])
-            for table in (store.hits, store.sessions)
-        ]
-        ledger.append(union_all(entries), day.isoformat())
+    def record(day: datetime.date) -> None:
+        entries = [(day, feed.name) for feed in FEEDS]
+        sizes = [(*entry, raw_rows.get(entry, 0), cleaned_rows.get(entry, 0)) for entry in entries]
+        account = literal_frame(spark, LEDGER[:4], sizes).join(_effects(store, labels[day]), "feed", "left").fillna(0)
+        ignored = F.expr("cleaned_rows - orphans - inserted - promoted")
+        ledger.append(account.withColumn("ignored", ignored).to(LEDGER), labels[day])
+
+    if labels:
+        store.merge_backlog(cleaned, labels, after_each=record)
     return ledger.read()
 
 
-def _rows_per_delivery(tables: Tables) -> Counter:
+def _sizes(tables: Tables) -> dict[tuple[datetime.date, str], int]:
     """Row counts by (delivery date, feed name): two entries per calendar day at most."""
     counts = union_feeds(rows.select(DELIVERY) for rows in tables).groupBy(DELIVERY, "feed").count()
-    return Counter({(day, feed): rows for day, feed, rows in counts.collect()})
+    return {(day, feed): rows for day, feed, rows in counts.collect()}
 
 
-def _account(store: Store, table: KeyedTable, day: datetime.date, raw_rows: int, cleaned_rows: int) -> DataFrame:
-    """One feed's ledger row for the delivery that was merged last."""
-    label, outcome = day.isoformat(), F.col(OUTCOME)
-    parts = [
-        table.changes(label).select(*(as_flag(outcome == name).alias(name) for name in (INSERTED, PROMOTED))),
-        # A promoted row takes the place of one with flag 0: it adds to the flags but not to the rows.
-        table.written_rows().select(
-            as_flag(~outcome.eqNullSafe(PROMOTED)).alias("table_rows"),
-            F.col(table.feed.flag).alias("flagged_rows"),
-            F.lit(0).alias("orphans"),
-        ),
-    ]
-    if table.feed is SESSIONS:
-        parts.append(store.orphans.scan([store.orphans.find(label)]).select(F.lit(1).alias("orphans")))
-    rows = union_all(parts)
-    given = {DELIVERY: day, "feed": table.feed.name, "raw_rows": raw_rows, "cleaned_rows": cleaned_rows}
-    return (
-        rows.agg(*(total(name).alias(name) for name in rows.columns))
-        .withColumns({name: F.lit(value) for name, value in given.items()})
-        .withColumn("ignored", F.expr("cleaned_rows - orphans - inserted - promoted"))
-        .to(LEDGER)
+def _effects(store: Store, label: str) -> DataFrame:
+    """Per feed: what the latest merge did, and what the table holds after it."""
+    tables = (store.hits, store.sessions)
+    changed = [f"int({OUTCOME} = '{name}') AS {name}" for name in (INSERTED, PROMOTED)]
+    # A promoted row takes the place of one with flag 0: it adds to the flags but not to the rows.
+    adds_row = f"int({OUTCOME} IS DISTINCT FROM '{PROMOTED}') AS table_rows"
+    marks = union_all(
+        [
+            union_feeds(table.changes(label).selectExpr(*changed) for table in tables),
+            union_feeds(table.written_rows().selectExpr(adds_row, f"{table.feed.flag} flagged_rows") for table in tables),
+            store.orphans.scan([store.orphans.find(label)]).selectExpr(f"'{SESSIONS.name}' AS feed", "1 AS orphans"),
+        ]
     )
+    return marks.groupBy("feed").agg(*(F.sum(name).alias(name) for name in marks.drop("feed").columns))

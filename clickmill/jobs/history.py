@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from clickmill.feeds import FEEDS, HITS, Feed, Tables
+from clickmill.feeds import Feed, Tables
 from clickmill.jobs.landing import land_csv_folder
-from clickmill.operators.cleaning import clean_hits, clean_sessions, has_unreadable_date
-from clickmill.runtime import run_together
+from clickmill.operators.cleaning import clean, has_unreadable_date
+from clickmill.runtime import for_both, run_together
 from clickmill.sources.warehouse import Warehouse
 
 HISTORY_LABEL = "history"
@@ -40,21 +40,19 @@ def load_history(warehouse: Warehouse, raw: Tables, csv_folder: str | None = Non
     Sessions without a hit are left out. Rows with an unreadable date go to quarantine or, if `strict`,
     stop the job before it writes. The store is written last, so a loaded store means a finished job.
     """
-    feeds = list(zip(raw, FEEDS, strict=True))
+    spark, store = warehouse.spark, warehouse.store
     if strict:
-        run_together(warehouse.spark, *(partial(require_readable_dates, rows, feed) for rows, feed in feeds))
-    steps = [partial(_clean, warehouse, rows, feed) for rows, feed in feeds]
+        run_together(spark, *(partial(require_readable_dates, rows, feed) for feed, rows in raw.by_feed()))
+    steps = [lambda: store.stage(for_both(raw, partial(_clean, warehouse)))]
     if csv_folder:
-        steps.append(partial(land_csv_folder, warehouse, csv_folder))
-    hits, sessions, *_ = run_together(warehouse.spark, *steps)
-    warehouse.store.load(Tables(hits, sessions), HISTORY_LABEL)
+        steps.append(lambda: land_csv_folder(warehouse, csv_folder))
+    staged, *_ = run_together(spark, *steps)
+    store.publish(*staged, HISTORY_LABEL)
 
 
 def _clean(warehouse: Warehouse, raw: DataFrame, feed: Feed) -> DataFrame:
     quarantine = warehouse.quarantine(f"unreadable_dates_{feed.name}")
     cleaned, _ = run_together(
-        warehouse.spark,
-        lambda: clean_hits(raw) if feed is HITS else clean_sessions(raw),
-        lambda: quarantine.replace(raw.where(has_unreadable_date(feed))),
+        warehouse.spark, lambda: clean(raw, feed), lambda: quarantine.replace(raw.where(has_unreadable_date(feed)))
     )
     return cleaned

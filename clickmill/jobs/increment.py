@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from clickmill.feeds import FEEDS, Feed, Tables
 from clickmill.operators.cleaning import clean_batch
-from clickmill.runtime import materialize, run_together
+from clickmill.runtime import many_small_files, materialize, run_together
 from clickmill.sources import json_drops
 from clickmill.sources.warehouse import Warehouse
 
@@ -18,7 +18,8 @@ def parse_drops(drop_files: DataFrame, strict: bool = False, stop_at_empty: bool
     If `strict`, a broken file raises `BrokenDropError` before anything reaches the warehouse. With
     `stop_at_empty`, each file ends at its first date without records.
     """
-    parsed = materialize(json_drops.unpack(drop_files, stop_at_empty))
+    with many_small_files(drop_files.sparkSession):
+        parsed = materialize(json_drops.unpack(drop_files, stop_at_empty))
     broken = json_drops.broken_files(parsed).select("file_path").take(5) if strict else []
     if broken:
         raise json_drops.BrokenDropError(f"Broken drop files, among them {[row.file_path for row in broken]}")

@@ -1,18 +1,19 @@
 """Landing historical CSV files: as raw tables of any schema, or as a feed's typed snapshot."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from clickmill.feeds import Feed
 from clickmill.functions.flags import as_flag
 from clickmill.functions.parsing import parse_as, parse_bigint
 from clickmill.operators.profile import profile_columns
-from clickmill.operators.reshape import empty_frame, union_all
-from clickmill.runtime import materialize, run_together
+from clickmill.operators.reshape import literal_frame, union_all
+from clickmill.runtime import run_together
 from clickmill.sources import csv_folder
 from clickmill.sources.warehouse import Warehouse, raw_table_name
 
@@ -29,22 +30,18 @@ def land_csv_folder(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
     Records with more fields than their header go to the quarantine table `surplus_csv_records`.
     """
     spark = warehouse.spark
-    tables = list(csv_folder.find_tables(spark, folder).values())
+    tables = csv_folder.find_tables(spark, folder)
     if not tables:
         return {}
-    # The types are known only after the last record, so the parsed text waits in a scratch table.
-    parsed = run_together(spark, *(partial(materialize, table.records(table.columns)) for table in tables))
-    *landed, _ = run_together(
-        spark,
-        *(partial(_land, warehouse, table, records) for table, records in zip(tables, parsed, strict=True)),
-        lambda: warehouse.quarantine("surplus_csv_records").replace(union_all(map(_surplus, parsed))),
-    )
-    return {raw_table_name(table.stem): rows for table, rows in zip(tables, landed, strict=True)}
+    results = run_together(spark, *(partial(_land, warehouse, table) for table in tables.values()))
+    landed, surplus = zip(*results, strict=True)
+    warehouse.quarantine("surplus_csv_records").replace(union_all(surplus))
+    return dict(zip(map(raw_table_name, tables), landed, strict=True))
 
 
 def describe_landed(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each landed column's type and its counts of rows, nulls and distinct non-null values."""
-    summaries = [empty_frame(spark, _SUMMARY_SCHEMA)]
+    summaries = [literal_frame(spark, _SUMMARY_SCHEMA)]
     for name, rows in tables.items():
         headers = F.lit([field.metadata["header"] for field in rows.schema])
         summary = profile_columns(rows).select(
@@ -66,10 +63,10 @@ def snapshot_csv_feed(warehouse: Warehouse, folder: str, feed: Feed) -> DataFram
     """
     table = csv_folder.find_tables(warehouse.spark, folder).get(feed.file_stem)
     if table:
-        records = materialize(table.records(feed.raw.names))
+        records = table.parse(feed.raw.names)
     else:
         names = ["file_path", *(f"c{index}" for index in range(len(feed.raw))), "surplus"]
-        records = empty_frame(warehouse.spark, ", ".join(f"{name} string" for name in names))
+        records = literal_frame(warehouse.spark, ", ".join(f"{name} string" for name in names))
 
     typed = [
         parse_as(F.col(f"c{index}"), DateType() if field.name == feed.date else field.dataType).alias(field.name)
@@ -91,16 +88,30 @@ def _surplus(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("surplus")).select("file_path", F.col("surplus").alias("record"))
 
 
-def _land(warehouse: Warehouse, table: csv_folder.CsvTable, records: DataFrame) -> DataFrame:
-    rows = _well_formed(records)
-    texts = [F.col(f"c{index}") for index in range(len(table.columns))]
-    all_integers = rows.agg(*(F.bool_and(parse_bigint(text).isNotNull()) for text in texts)).first()
-    names = _storable_names(table.columns)
-    columns = [
-        (text.cast("bigint") if integers else text).alias(name, metadata={"header": header})
-        for text, integers, name, header in zip(texts, all_integers, names, table.columns, strict=True)
+def _land(warehouse: Warehouse, table: csv_folder.CsvTable) -> tuple[DataFrame, DataFrame]:
+    """Replace a raw table; return it and the surplus records that were left out."""
+    # The types are known only after the last record, so the parsed text waits in a scratch table.
+    records = table.parse(table.columns)
+    texts = _well_formed(records).drop("file_path", "surplus")
+    integers = _integer_columns(texts)
+    typed = texts.withColumns({name: F.col(name).cast("bigint") for name in integers})
+    schema = [
+        StructField(name, field.dataType, metadata={"header": header})
+        for field, name, header in zip(typed.schema, _storable_names(table.columns), table.columns, strict=True)
     ]
-    return warehouse.raw(table.stem).replace(rows.select(*columns))
+    rows = typed.toDF(*(field.name for field in schema)).to(StructType(schema))
+    return warehouse.raw(table.stem).replace(rows), _surplus(records)
+
+
+def _integer_columns(texts: DataFrame) -> list[str]:
+    """The columns that hold an integer in every row, and in at least one."""
+    # One row rules most columns out, which then need not be read at all.
+    example = texts.first()
+    candidates = [name for name in texts.columns if example and (example[name] or "").lstrip("+-").isdigit()]
+    if not candidates:
+        return []
+    verdicts = texts.agg(*(F.bool_and(parse_bigint(F.col(name)).isNotNull()) for name in candidates)).first()
+    return list(itertools.compress(candidates, verdicts))
 
 
 def _storable_names(headers: Sequence[str]) -> list[str]:

@@ -53,7 +53,7 @@ class ConversionModel:
     def fit(cls, visits: DataFrame) -> "ConversionModel":
         """Learn `target` from sessions that have been joined with their hits."""
         # One blank session of each outcome keeps the fit defined if an outcome, or all data, is lacking.
-        blanks = literal_frame(visits.sparkSession, [{"target": 0}, {"target": 1}])
+        blanks = literal_frame(visits.sparkSession, "target int", [(0,), (1,)])
         training = materialize(_with_features(union_all([visits, blanks])).select("features", "target"))
         penalty = 1 / (_EFFECT_UNIT**2 * training.count())
         learner = LogisticRegression(

@@ -77,7 +77,7 @@ def _total_forecast(usual_days: DataFrame, horizon: list[datetime.date]) -> Data
         .agg(F.struct(slope.alias("slope"), (mean_y - slope * mean_x).alias("level")))
     )
     return (
-        literal_frame(usual_days.sparkSession, [{"hit_date": day} for day in horizon])
+        literal_frame(usual_days.sparkSession, "hit_date date", [(day,) for day in horizon])
         .select("hit_date", weekday, line.scalar().alias("line"))
         .join(weekdays, "weekday", "left")
         .withColumn("weekday_mean", F.coalesce("weekday_mean", usual_days.agg(F.avg("sessions")).scalar()))

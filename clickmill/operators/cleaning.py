@@ -11,8 +11,6 @@ Arguments shared by these functions:
 * `columns`: the cleaned columns that the caller needs, so that the others are not shuffled.
 """
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +23,7 @@ from clickmill.operators.dedup import keep_first
 from clickmill.operators.imputation import fill_with_medians, first_peer_values
 from clickmill.operators.joins import lookup_join
 from clickmill.operators.medians import group_medians
-from clickmill.runtime import materialize, run_together
+from clickmill.runtime import for_both, materialize
 
 CATEGORY = "event_category"
 DEVICE = ("device_category", "device_brand")
@@ -66,7 +64,7 @@ def prepare_sessions(
 
 def is_complete(feed: Feed) -> Column:
     """Whether a prepared row has a value in every cleaned column. Empty text is a value."""
-    return functools.reduce(operator.and_, map(F.isnotnull, feed.clean.names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in feed.clean.names))
 
 
 def has_unreadable_date(feed: Feed) -> Column:
@@ -113,12 +111,11 @@ def clean_sessions(
     return collapse(prepare_sessions(sessions, os_lookup, per, only_missing), SESSIONS, order, per, columns)
 
 
+def clean(raw: DataFrame, feed: Feed, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = ()) -> DataFrame:
+    """Clean either feed with fillers fitted on its own rows."""
+    return clean_hits(raw, order, per) if feed is HITS else clean_sessions(raw, order, per)
+
+
 def clean_batch(raw: Tables, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = ()) -> Tables:
     """Clean both feeds side by side and materialize them, as a merge reads them several times."""
-    return Tables(
-        *run_together(
-            raw.hits.sparkSession,
-            lambda: materialize(clean_hits(raw.hits, order, per), per),
-            lambda: materialize(clean_sessions(raw.sessions, order, per), per),
-        )
-    )
+    return for_both(raw, lambda rows, feed: materialize(clean(rows, feed, order, per)))

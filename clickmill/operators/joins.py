@@ -1,42 +1,28 @@
-"""Joins that measure a side before broadcasting it and that survive hot keys."""
+"""Joins that check a side's size before broadcasting it and that survive hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.runtime import materialize
-
-BROADCAST_LIMIT_SETTING = "spark.clickmill.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+from clickmill.runtime import is_small, materialize
 
 # A salted join counts rows in this many hash slots, and gives a slot one salt per 1/_SHARES of all rows.
 _SLOTS = 1 << 16
 _SHARES = 1 << 12
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether `df` is small enough to send to every executor.
-
-    This runs `df`, so materialize it first if it is costly. Rows are measured as JSON text, which
-    errs on the large side.
-    """
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    row_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return (df.agg(F.sum(F.octet_length(row_text))).first()[0] or 0) <= limit
-
-
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Hint a broadcast for a side that measures small; a larger one is left to a shuffle join."""
-    return F.broadcast(df) if fits_broadcast(df) else df
+    """Hint a broadcast for a selection from small written tables; anything larger is left to a shuffle join."""
+    return F.broadcast(df) if is_small(df) else df
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a big table, which may have hot keys, to a lookup with one row per key.
+    """Join a big table, which may have hot keys, to a materialized lookup with one row per key.
 
     A small lookup is broadcast and the big table stays where it is. Otherwise the join is salted.
     """
-    if fits_broadcast(lookup):
+    if is_small(lookup):
         return df.join(F.broadcast(lookup), list(keys), how)
     return salted_join(df, lookup, keys, how)
 

@@ -2,7 +2,8 @@
 
 Spark's own `median` holds every distinct value of a group in memory, which fails once a group is a
 good part of a large table. Here each pass builds a histogram of bounded size per group and keeps
-the bracket of values around the middle. Two passes usually pin the median down.
+the bracket of values around the middle. Two passes usually pin the median down. A small input can
+afford a bucket for every value, and needs only one.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.parsing import nan_to_null
 from clickmill.operators.joins import lookup_join
-from clickmill.runtime import materialize
+from clickmill.runtime import is_small, materialize
 
 # The first pass knows no range, so its buckets grow with the value: each is about 0.1% wide.
 _BUCKETS_PER_LOG_UNIT = 1024
@@ -27,26 +28,32 @@ def group_medians(df: DataFrame, keys: Sequence[str], value: str, rank_error: fl
     of the group from the middle, which mostly saves the second pass. The result is materialized.
     """
     values = df.select(*keys, F.col(value).cast("double").alias("_value")).dropna()
-    number, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    if is_small(values):
+        brackets = _middle_brackets(values, keys, F.col("_value"))
+    else:
+        brackets = _narrow_down(values, keys, rank_error)
+    low, high = F.col("_low"), F.col("_high")
+    median = F.when(low == high, low).otherwise(nan_to_null(low / 2 + high / 2))
+    return brackets.select(*keys, median.alias("median"), "known")
 
-    by_magnitude = F.signum(number) * F.rint(F.log1p(F.abs(number)) * _BUCKETS_PER_LOG_UNIT)
-    brackets = _middle_brackets(values, keys, by_magnitude)
 
+def _narrow_down(values: DataFrame, keys: Sequence[str], rank_error: float) -> DataFrame:
+    number, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    by_magnitude = F.signum(number) * F.rint(F.log1p(F.abs(number)) * _BUCKETS_PER_LOG_UNIT)
     # Both ends of a bracket get a bucket of their own, so every pass narrows it.
     by_position = (
         F.when(number == low, -1.0)
         .when(number == high, _BUCKETS_PER_BRACKET + 1.0)
         .otherwise(F.rint((number - low) / (high - low) * _BUCKETS_PER_BRACKET))
     )
+
+    brackets = _middle_brackets(values, keys, by_magnitude)
     while not brackets.where(F.col("_undecided") > F.col("known") * rank_error).isEmpty():
         # Moving the outer values onto the bracket's ends changes neither the count nor the middle.
-        clamped = lookup_join(values, brackets, keys, "inner").withColumn(
-            "_value", F.least(F.greatest(number, low), high)
-        )
+        bracketed = lookup_join(values, brackets, keys, "inner")
+        clamped = bracketed.withColumn("_value", F.least(F.greatest(number, low), high))
         brackets = _middle_brackets(clamped, keys, by_position)
-
-    median = F.when(low == high, low).otherwise(nan_to_null(low / 2 + high / 2))
-    return brackets.select(*keys, median.alias("median"), "known")
+    return brackets
 
 
 def _middle_brackets(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
@@ -55,21 +62,19 @@ def _middle_brackets(values: DataFrame, keys: Sequence[str], bucket: Column) ->
     `_undecided` counts the values in the range, and is 0 once its ends are the middle values.
     """
     histogram = values.groupBy(*keys, bucket.alias("_bucket")).agg(
-        F.count("*").alias("_rows"), F.min("_value").alias("_min"), F.max("_value").alias("_max")
+        F.expr("count(*) AS _rows"), F.expr("min(_value) AS _min"), F.expr("max(_value) AS _max")
     )
     in_order = Window.partitionBy(*keys).orderBy("_bucket")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle = histogram.withColumns(
-        {"_through": F.sum("_rows").over(in_order), "known": F.sum("_rows").over(whole_group)}
-    ).where("2 * _through >= known AND 2 * (_through - _rows) <= known")
-
+    rows = F.sum("_rows")
+    middle = histogram.withColumns({"_through": rows.over(in_order), "known": rows.over(whole_group)}).where(
+        "2 * _through >= known AND 2 * (_through - _rows) <= known"
+    )
     # Two buckets remain when the halfway mark falls between them; their facing ends are the middle two.
-    split = F.count("*") == 2
-    decided = split | (F.min("_min") == F.max("_max"))
     return materialize(
         middle.groupBy(*keys, "known").agg(
-            F.when(split, F.min("_max")).otherwise(F.min("_min")).alias("_low"),
-            F.when(split, F.max("_min")).otherwise(F.max("_max")).alias("_high"),
-            F.when(decided, 0).otherwise(F.sum("_rows")).alias("_undecided"),
+            F.expr("if(count(*) = 2, min(_max), min(_min)) AS _low"),
+            F.expr("if(count(*) = 2, max(_min), max(_max)) AS _high"),
+            F.expr("if(count(*) = 2 OR min(_min) = max(_max), 0, sum(_rows)) AS _undecided"),
         )
     )

@@ -1,49 +1,40 @@
 """Promote-only merging: unseen sessions are inserted, and a row is replaced only when its flag rises.
 
 Both sides have one row per session, so these joins cannot be skewed. The stored side is the large
-one. It is read for its key, flag and date alone, and is not shuffled while the batch measures small.
+one. It is read for its key, flag and date alone, and is not shuffled while the batch is small.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.feeds import FEEDS, HITS, KEY, SESSIONS, Feed, Tables
+from clickmill.feeds import DELIVERY, HITS, KEY, SESSIONS, Feed, Tables
 from clickmill.operators.joins import broadcast_if_small
 from clickmill.operators.reshape import union_feeds
-from clickmill.runtime import materialize, run_together
+from clickmill.runtime import materialize, materialize_both
 
 OUTCOME = "outcome"
 INSERTED, PROMOTED, IGNORED, ORPHAN = "inserted", "promoted", "ignored", "orphan"
 
 
-def state_columns(feed: Feed) -> list[str]:
-    """The columns that decide a merge and its effect on daily totals."""
-    return [KEY, feed.date, feed.flag]
-
-
 def touched_state(stored: Tables, batch: Tables) -> Tables:
-    """Materialize the stored state of the sessions in a cleaned batch, with one scan of each table."""
+    """Materialize the stored key, date and flag of the sessions in a materialized batch."""
     ids = broadcast_if_small(batch.hits.select(KEY).union(batch.sessions.select(KEY)))
-    return Tables(
-        *run_together(
-            ids.sparkSession,
-            lambda: materialize(stored.hits.select(state_columns(HITS)).join(ids, KEY, "left_semi")),
-            lambda: materialize(stored.sessions.select(state_columns(SESSIONS)).join(ids, KEY, "left_semi")),
-        )
-    )
+    states = (rows.select(KEY, feed.date, feed.flag) for feed, rows in stored.by_feed())
+    return materialize_both(Tables(*(rows.join(ids, KEY, "left_semi") for rows in states)))
+
+
+def _beside_stored(incoming: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+    old = stored.select(KEY, feed.flag, feed.date).toDF(KEY, "old_flag", "old_date")
+    return incoming.join(old, KEY, "left")
+
+
+def _outcome(feed: Feed, current_flag: Column) -> Column:
+    return F.when(current_flag.isNull(), INSERTED).when(F.col(feed.flag) > current_flag, PROMOTED).otherwise(IGNORED)
 
 
 def classify(incoming: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     """Add to each incoming row the stored `old_flag` and `old_date`, and the `outcome` of merging it."""
-    old = stored.select(KEY, F.col(feed.flag).alias("old_flag"), F.col(feed.date).alias("old_date"))
-    outcome = (
-        F.when(F.isnull("old_flag"), INSERTED)
-        .when(F.col(feed.flag) > F.col("old_flag"), PROMOTED)
-        .otherwise(IGNORED)
-    )
-    return incoming.join(old, KEY, "left").withColumn(OUTCOME, outcome)
+    return _beside_stored(incoming, stored, feed).withColumn(OUTCOME, _outcome(feed, F.col("old_flag")))
 
 
 def classify_batch(batch: Tables, stored: Tables) -> Tables:
@@ -58,6 +49,28 @@ def classify_batch(batch: Tables, stored: Tables) -> Tables:
     return Tables(classify(batch.hits, stored.hits, HITS), sessions)
 
 
+def classify_backlog(backlog: Tables, stored: Tables) -> Tables:
+    """Classify several deliveries at once, each as if the earlier ones had been merged before it.
+
+    Flags only rise, so the flag that a row meets is the highest among the stored row and the rows
+    admitted from earlier deliveries. The window sees one row per delivery at most.
+    """
+    hit_arrivals = backlog.hits.select(KEY, DELIVERY).union(stored.hits.selectExpr(KEY, "DATE '0001-01-01'"))
+    first_hits = hit_arrivals.groupBy(KEY).agg(F.min(DELIVERY).alias("_first_hit"))
+    earlier = Window.partitionBy(KEY).orderBy(DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
+
+    def in_turn(incoming: DataFrame, table: DataFrame, feed: Feed, admitted: Column) -> DataFrame:
+        current_flag = F.greatest("old_flag", F.max(F.when(admitted, F.col(feed.flag))).over(earlier))
+        outcome = F.when(admitted, _outcome(feed, current_flag)).otherwise(ORPHAN)
+        return _beside_stored(incoming, table, feed).withColumn(OUTCOME, outcome)
+
+    has_hit = F.col("_first_hit") <= F.col(DELIVERY)
+    return Tables(
+        in_turn(backlog.hits, stored.hits, HITS, F.lit(True)),
+        in_turn(backlog.sessions.join(first_hits, KEY, "left"), stored.sessions, SESSIONS, has_hit).drop("_first_hit"),
+    )
+
+
 def changes_of(classified: DataFrame) -> DataFrame:
     """The classified rows that change the table, with their outcome."""
     return classified.where(F.col(OUTCOME).isin(INSERTED, PROMOTED)).drop("old_flag", "old_date")
@@ -68,10 +81,8 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
 
     A raised flag is final. So a session is promoted at most once, and that row beats any other.
     """
-    inserted, promoted = (
-        changes.where(F.col(OUTCOME) == outcome).select(base.columns) for outcome in (INSERTED, PROMOTED)
-    )
-    return base.union(inserted).join(promoted.select(KEY), KEY, "left_anti").unionByName(promoted)
+    inserted, promoted = (changes.where(F.col(OUTCOME) == outcome).drop(OUTCOME) for outcome in (INSERTED, PROMOTED))
+    return base.unionByName(inserted).join(promoted.select(KEY), KEY, "left_anti").unionByName(promoted)
 
 
 def promote_upsert(stored: DataFrame, incoming: DataFrame, feed: Feed) -> DataFrame:
@@ -83,32 +94,23 @@ def promote_upsert(stored: DataFrame, incoming: DataFrame, feed: Feed) -> DataFr
 def merge_batch(stored: Tables, batch: Tables) -> Tables:
     """Both whole tables after merging a cleaned and materialized batch, less its orphans, into them."""
     classified = classify_batch(batch, touched_state(stored, batch))
-    changes = run_together(batch.hits.sparkSession, *(partial(materialize, changes_of(rows)) for rows in classified))
+    changes = materialize_both(Tables(*map(changes_of, classified)))
     return Tables(*map(apply_changes, stored, changes))
 
 
 def carry_flag(incoming: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     """Raise the flag of the rows of a cleaned, materialized batch that are stored with it raised."""
-    raised = (
-        stored.where(F.col(feed.flag) == 1)
-        .select(KEY, F.col(feed.flag).alias("old_flag"))
-        .join(broadcast_if_small(incoming.select(KEY)), KEY, "left_semi")
-    )
-    carried = incoming.join(raised, KEY, "left").withColumn(feed.flag, F.greatest(feed.flag, "old_flag"))
-    return carried.select(incoming.columns)
+    raised = stored.where(F.col(feed.flag) == 1).join(broadcast_if_small(incoming.select(KEY)), KEY, "left_semi")
+    carried = _beside_stored(incoming, raised, feed).withColumn(feed.flag, F.greatest(feed.flag, "old_flag"))
+    return carried.drop("old_flag", "old_date")
 
 
 def change_log(batch: Tables, stored: Tables) -> DataFrame:
     """What merging a cleaned batch would do to each of its rows, without doing it."""
     classified = classify_batch(batch, touched_state(stored, batch))
     return union_feeds(
-        rows.select(
-            KEY,
-            OUTCOME,
-            "old_flag",
-            F.col(feed.flag).alias("new_flag"),
-            "old_date",
-            F.col(feed.date).alias("new_date"),
+        rows.withColumnsRenamed({feed.flag: "new_flag", feed.date: "new_date"}).select(
+            KEY, OUTCOME, "old_flag", "new_flag", "old_date", "new_date"
         )
-        for feed, rows in zip(FEEDS, classified, strict=True)
+        for feed, rows in classified.by_feed()
     )

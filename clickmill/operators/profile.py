@@ -37,13 +37,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.count("*").alias("distinct_count"),
         )
     )
-    columns = [
-        {"position": position, "column_name": field.name, "data_type": field.dataType.simpleString()}
-        for position, field in enumerate(df.schema, 1)
-    ]
+    columns = [(position, name, data_type) for position, (name, data_type) in enumerate(df.dtypes, 1)]
     # The counts have one row per column, which bounds the broadcast.
     return (
-        literal_frame(df.sparkSession, columns)
+        literal_frame(df.sparkSession, "position int, column_name string, data_type string", columns)
         .join(F.broadcast(counts), "position", "left")
         .fillna(0)
         .withColumn("null_percent", percent("null_count", "row_count"))
@@ -95,12 +92,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("pair")
         .agg(pearson(F.col("x"), F.col("y")).alias("corr"))
     )
-    cells = [
-        {"col_a": a, "col_b": b, "pair": index}
-        for index, pair in enumerate(pairs)
-        for a, b in dict.fromkeys([pair, pair[::-1]])
-    ]
+    cells = [(a, b, index) for index, pair in enumerate(pairs) for a, b in dict.fromkeys([pair, pair[::-1]])]
+    listed = literal_frame(df.sparkSession, "col_a string, col_b string, pair int", cells)
     exact_diagonal = F.when((F.col("col_a") == F.col("col_b")) & F.isnotnull("corr"), 1.0).otherwise(F.col("corr"))
     # There is one row per pair of columns, which bounds the broadcast.
-    matrix = literal_frame(df.sparkSession, cells).join(F.broadcast(found), "pair", "left")
+    matrix = listed.join(F.broadcast(found), "pair", "left")
     return matrix.select("col_a", "col_b", exact_diagonal.alias("corr"))

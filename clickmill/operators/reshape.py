@@ -3,8 +3,10 @@
 import functools
 from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickmill.feeds import FEEDS
@@ -31,14 +33,11 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = (
     return df.unpivot(list(keep), values, "column_name", "value")
 
 
-def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
-    """A few rows of constants, such as the column names that a report must list even for empty input."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+def literal_frame(spark: SparkSession, schema: StructType | str, rows: Sequence[Sequence[object]] = ()) -> DataFrame:
+    """A few rows of constants, or none, such as the column names that a report must list even for empty input.
 
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
+    Sent as Arrow data, they become part of the plan: the optimizer knows their size and no task needs Python.
+    """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0, 1, 1, 1).select(*nulls).where(F.lit(False))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields.toNullable())))

@@ -92,7 +92,7 @@ def daily_report(ranking: DataFrame) -> DataFrame:
 
 def drilldown(ranking: DataFrame, days: Sequence[datetime.date] = DRILLDOWN_DAYS) -> DataFrame:
     """The chosen days' totals beside their ranked campaigns. Every chosen day appears; x / 0 is null."""
-    chosen = literal_frame(ranking.sparkSession, [{"date": day} for day in dict.fromkeys(days)])
+    chosen = literal_frame(ranking.sparkSession, "date date", [(day,) for day in dict.fromkeys(days)])
     totals = {"day_sessions": "all_sessions", "day_conversions": "all_target", "day_organic": "all_organic_traff"}
     return chosen.join(ranking, "date", "left").select(
         "date",

@@ -71,7 +71,7 @@ def association_with_conversion(visits: DataFrame, attributes: Sequence[str] = A
             F.sqrt(chi_square / F.sum(sessions)).alias("cramers_v"),
         )
     )
-    listed = literal_frame(visits.sparkSession, [{"column_name": name} for name in attributes])
+    listed = literal_frame(visits.sparkSession, "column_name string", [(name,) for name in attributes])
     return listed.join(found, "column_name", "left").fillna({"levels": 0})
 
 

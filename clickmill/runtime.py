@@ -1,17 +1,22 @@
-"""Running on a cluster: the session, the shared scratch folder and side-by-side Spark actions."""
+"""Running on a cluster: the session, the shared scratch folder, size checks and side-by-side actions."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.feeds import Feed, Tables
 from clickmill.sources import files
 
+SMALL_TABLE_SETTING = "spark.clickmill.smallTableBytes"
+_DEFAULT_SMALL_TABLE_BYTES = 16 * 1024 * 1024
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -67,6 +72,36 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether all that `df` reads would fit into one executor with ease.
+
+    This adds up the sizes of the files behind it and starts no job. A source of unknown size counts as
+    large. Joins and generators can outgrow their input, so materialize them before asking.
+    """
+    limit = int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES)))
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size())) <= limit
+
+
+@contextlib.contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Suit the scans and streams started inside to folders of small files. The session's own settings win.
+
+    By default every file counts as 4 MB more than it is, so a task gets at most 32 of them, and a stream
+    looks up each file in a task of its own. Small deliveries would turn into a flood of tiny tasks.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+    }
+    with contextlib.ExitStack() as restore:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's slow last tasks don't idle the cluster.
 
@@ -75,3 +110,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_both(tables: Tables, step: Callable[[DataFrame, Feed], DataFrame]) -> Tables:
+    """Take the rows of each feed through a step that runs Spark actions, the two side by side."""
+    steps = [functools.partial(step, rows, feed) for feed, rows in tables.by_feed()]
+    return Tables(*run_together(tables.hits.sparkSession, *steps))
+
+
+def materialize_both(tables: Tables, partition_by: Sequence[str] = ()) -> Tables:
+    return for_both(tables, lambda rows, _: materialize(rows, partition_by))

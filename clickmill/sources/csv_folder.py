@@ -7,84 +7,116 @@ records are read by position, and their fields are counted and then matched to n
 
 import csv
 import io
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import lookup_join
-from clickmill.runtime import materialize
+from clickmill.runtime import many_small_files, materialize
 from clickmill.sources import files
 
 # Headers become schemas, so the distinct ones are collected. A folder with more is not tabular data.
 MAX_DISTINCT_HEADERS = 10_000
 
+_DIALECT = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    # Left to detect line ends, the reader would also rewrite those inside quoted values.
+    "lineSep": "\n",
+    # The default buffer of two megabytes is allocated anew for every file.
+    "inputBufferSize": 65536,
+}
+
 
 @dataclass(frozen=True)
 class CsvTable:
-    """The files of one table. `layouts` holds their distinct headers, the most common first."""
+    """The files of one table.
+
+    `layouts` holds their distinct headers, the most common first, and `headers` that of each file.
+    The table `is_uniform` if every file has the same header on its first line.
+    """
 
     folder: str
     stem: str
     layouts: Sequence[Sequence[str]]
     headers: DataFrame
+    is_uniform: bool
 
     @property
     def columns(self) -> list[str]:
         """Every name that occurs in a header."""
         return list(dict.fromkeys(name for layout in self.layouts for name in layout))
 
-    def records(self, columns: Sequence[str]) -> DataFrame:
-        """Read `file_path`, the named columns as text in `c0`, `c1`, ... and `surplus`.
+    def parse(self, columns: Sequence[str]) -> DataFrame:
+        """Materialize `file_path`, the named columns as text in `c0`, `c1`, ... and `surplus`.
 
         Empty and absent fields are null, and nothing is trimmed. `surplus` is null, or the whole text
         of a record that has more fields than its header.
         """
-        rows = _read_by_position(self.headers.sparkSession, self.folder, max(map(len, self.layouts)))
-        rows = rows.where(_stem(F.col("file_path")) == self.stem)
-        header = F.lit(list(self.layouts[0]))
-        if len(self.layouts) > 1:
-            unusual = self.headers.where(
-                (F.col("stem") == self.stem) & ((F.col("header") != header) | F.col("after_blank"))
-            )
-            rows = lookup_join(rows, unusual.drop("stem"), ["file_path"])
-            # Spark takes a blank CRLF line for the header and hands the true one over as a record.
-            rows = rows.where(~F.coalesce(F.col("after_blank") & (rows.fields == rows.header), F.lit(False)))
-            header = F.coalesce("header", header)
-
-        values = [F.get("fields", (F.array_position(header, name) - 1).cast("int")) for name in columns]
-        return rows.select(
+        spark = self.headers.sparkSession
+        records = self._with_header(_read_by_position(spark, self.folder, self.stem, max(map(len, self.layouts))))
+        if not self.is_uniform or list(columns) != self.columns:
+            records = records.withColumn("fields", F.transform(F.lit(list(columns)), _field_named))
+        named = records.selectExpr(
             "file_path",
-            *(F.nullif(value, F.lit("")).alias(f"c{index}") for index, value in enumerate(values)),
-            F.when(F.col("field_count") > F.size(header), F.col("text")).alias("surplus"),
+            *(f"nullif(get(fields, {index}), '') AS c{index}" for index in range(len(columns))),
+            "if(field_count > size(header), text, NULL) AS surplus",
+        )
+        with many_small_files(spark):
+            return materialize(named)
+
+    def _with_header(self, records: DataFrame) -> DataFrame:
+        usual = F.lit(list(self.layouts[0]))
+        if self.is_uniform:
+            return records.withColumn("header", usual)
+        unusual = self.headers.where((F.col("header") != usual) | F.col("after_blank"))
+        # Spark takes a blank CRLF line for the header and hands the true one over as a record.
+        return (
+            lookup_join(records, unusual, ["file_path"])
+            .where("(after_blank AND fields = header) IS NOT TRUE")
+            .withColumn("header", F.coalesce("header", usual))
         )
 
 
 def find_tables(spark: SparkSession, folder: str) -> dict[str, CsvTable]:
     """The tables of the `*.csv` files directly in a folder, by the stem of their file names."""
-    headers = materialize(_read_headers(spark, folder).where(F.size("header") > 0))
-    layouts = (
-        headers.groupBy("stem", "header", "after_blank")
+    with many_small_files(spark):
+        headers = materialize(_read_headers(spark, folder).where("size(header) > 0"))
+    stem = F.substring_index("file_path", ".", 1)
+    variants = (
+        headers.groupBy(stem.alias("stem"), "header", "after_blank")
         .agg(F.count("*").alias("files"))
         .orderBy("stem", F.desc("files"), "header")
         .take(MAX_DISTINCT_HEADERS + 1)
     )
-    if len(layouts) > MAX_DISTINCT_HEADERS:
+    if len(variants) > MAX_DISTINCT_HEADERS:
         raise ValueError(f"The CSV files in {folder} have over {MAX_DISTINCT_HEADERS} different headers.")
-    by_stem: dict[str, list[list[str]]] = {}
-    for row in layouts:
-        by_stem.setdefault(row.stem, []).extend([row.header] * (1 + row.after_blank))
-    return {stem: CsvTable(folder, stem, found, headers) for stem, found in by_stem.items()}
+    by_stem = defaultdict(list)
+    for variant in variants:
+        by_stem[variant.stem].append(variant)
+    return {
+        name: CsvTable(
+            folder,
+            name,
+            layouts=[variant.header for variant in found],
+            headers=headers.where(stem == name),
+            is_uniform=len(found) == 1 and not found[0].after_blank,
+        )
+        for name, found in by_stem.items()
+    }
 
 
-def _stem(path: Column) -> Column:
-    """The name up to the first dot; null for a file in a subfolder."""
-    return F.when(~path.contains("/"), F.substring_index(path, ".", 1))
+def _field_named(name: Column) -> Column:
+    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
-def _csv_reader(spark: SparkSession):
+def _csv_files(spark: SparkSession) -> DataFrameReader:
+    # A recursive listing keeps Spark from taking subfolders for partitions; their files are filtered out.
     return spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
 
 
@@ -103,41 +135,30 @@ def _read_headers(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([first_record(name) for name in batch[0].to_pylist()], schema)
 
-    listing = _csv_reader(spark).format("binaryFile").load(folder)
-    names = listing.select(files.path_within(spark, folder).alias("file_path"))
-    return (
-        names.where(_stem(F.col("file_path")).isNotNull())
-        .mapInArrow(read, "file_path string, header array<string>, after_blank boolean")
-        .withColumn("stem", _stem(F.col("file_path")))
-    )
+    listing = _csv_files(spark).load(folder, "binaryFile")
+    names = listing.select(files.path_within(spark, folder).alias("file_path")).where("NOT contains(file_path, '/')")
+    return names.mapInArrow(read, "file_path string, header array<string>, after_blank boolean")
 
 
-def _read_by_position(spark: SparkSession, folder: str, width: int) -> DataFrame:
+def _read_by_position(spark: SparkSession, folder: str, stem: str, width: int) -> DataFrame:
     """Read each record's first `width` `fields`, its true `field_count` and its `text`."""
     names = [f"_{position}" for position in range(1, width + 1)]
-    # Left to detect line ends, the reader would also rewrite those inside quoted values.
-    rows = _csv_reader(spark).csv(
-        folder,
-        ", ".join(f"{name} string" for name in [*names, "_uneven"]),
-        header=True,
-        multiLine=True,
-        lineSep="\n",
-        escape='"',
-        columnNameOfCorruptRecord="_uneven",
-    )
+    schema = ", ".join(f"{name} string" for name in [*names, "_uneven"])
+    rows = _csv_files(spark).options(**_DIALECT, columnNameOfCorruptRecord="_uneven").csv(folder, schema)
+
+    path = files.path_within(spark, folder)
     without_quoted = F.regexp_replace("_uneven", r'(?<=\A|,)"(?:[^"]++|"")*+"', "")
     field_count = F.coalesce(F.regexp_count(without_quoted, F.lit(",")) + 1, F.lit(width))
-    rows = rows.select(files.path_within(spark, folder).alias("file_path"), "*", field_count.alias("field_count"))
+    rows = rows.where(path.startswith(f"{stem}.") & ~path.contains("/"))
+    rows = rows.withColumns({"file_path": path, "field_count": field_count})
 
     # The CR of a CRLF line end is left on the record's last field, or on its own if the line is blank.
-    fields = [
-        F.when(
-            (F.col("field_count") == position) & F.col(name).endswith("\r"), F.left(name, F.length(name) - 1)
-        ).otherwise(F.coalesce(name, F.lit("")))
-        for position, name in enumerate(names, 1)
-    ]
+    def without_line_end(field: Column, index: Column) -> Column:
+        ends_line = (index + 1 == F.col("field_count")) & field.endswith("\r")
+        return F.when(ends_line, F.left(field, F.length(field) - 1)).otherwise(F.coalesce(field, F.lit("")))
+
     return (
         rows.where(~((F.col("field_count") == 1) & F.col(names[0]).eqNullSafe("\r")))
-        .select("file_path", "field_count", "_uneven", F.array(*fields).alias("fields"))
-        .withColumn("text", F.coalesce("_uneven", F.to_json("fields")))
+        .withColumn("fields", F.transform(F.array(*names), without_line_end))
+        .select("file_path", "field_count", "fields", F.coalesce("_uneven", F.to_json("fields")).alias("text"))
     )

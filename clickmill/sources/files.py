@@ -61,6 +61,7 @@ def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem,
 def path_within(spark: SparkSession, folder: str) -> Column:
     """For a file scan of `folder`: the row's file path relative to it. A filter on it skips whole files."""
     system, location = _hadoop(spark, folder)
-    depth = system.makeQualified(location).depth()
-    encoded = F.regexp_replace("_metadata.file_path", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    _, qualified = _hadoop(spark, system.makeQualified(location).toString())
+    prefix = qualified.toUri().toString().rstrip("/") + "/"
+    encoded = F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")
+    return F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)

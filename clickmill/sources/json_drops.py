@@ -8,24 +8,24 @@ An inbox holds its drops directly, or in one `delivery_date=yyyy-MM-dd` subfolde
 file that lies directly in it counts as delivered on the day it was last modified.
 """
 
-import datetime
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from clickmill.feeds import DELIVERY, FEEDS, Feed
 from clickmill.functions.parsing import parse_as
+from clickmill.operators.reshape import literal_frame
 from clickmill.sources import files
 
 DIGEST = "file_digest"
 RECORD_ORDER = ("file_path", "record_no")
 
-_GLOB = "ga_*_new*.json"
-_DELIVERY_FOLDER = rf"^{DELIVERY}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/"
+_DELIVERY_FOLDER = rf"\A(?:{DELIVERY}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/)?"
+_WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 # A quoted NaN, and a bare one as Spark renders it in a text field.
 _NAN = ("NaN", '"NaN"')
@@ -35,43 +35,42 @@ class BrokenDropError(ValueError):
     """A drop file is not a JSON object whose keys hold lists of records."""
 
 
+def _name_pattern(*feeds: Feed) -> str:
+    stems = "|".join(re.escape(feed.file_stem) for feed in feeds)
+    return rf"(?:{stems})_new[^/]*\.json\z"
+
+
 def feed_of(path: Column) -> Column:
     """The name of the feed that a relative file path belongs to; null for any other file."""
-    patterns = {feed.name: rf"\A{re.escape(feed.file_stem)}_new[^/]*\.json\z" for feed in FEEDS}
-    return F.coalesce(*(F.when(path.rlike(pattern), name) for name, pattern in patterns.items()))
+    return F.coalesce(*(F.when(path.rlike(rf"\A{_name_pattern(feed)}"), feed.name) for feed in FEEDS))
 
 
-def _locate(path: Column, modified: Column) -> list[Column]:
+def _drops_among(found: DataFrame, path: Column, feeds: Sequence[Feed]) -> DataFrame:
+    """Keep the whole files whose `path` within the inbox is that of a feed's drop, and date them."""
     folder_day = F.regexp_extract(path, _DELIVERY_FOLDER, 1).try_cast("date")
-    return [
-        F.regexp_replace(path, _DELIVERY_FOLDER, "").alias("file_path"),
-        F.coalesce(folder_day, modified.cast("date")).alias(DELIVERY),
-    ]
-
-
-def _of_feeds(drop_files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    return drop_files.where(feed_of(F.col("file_path")).isin([feed.name for feed in feeds]))
+    return found.where(path.rlike(_DELIVERY_FOLDER + _name_pattern(*feeds))).select(
+        F.substring_index(path, "/", -1).alias("file_path"),
+        F.coalesce(folder_day, F.to_date("modificationTime")).alias(DELIVERY),
+        F.expr("string(content) AS body"),
+    )
 
 
-def _scan(spark: SparkSession, reader, inbox: str, feeds: Sequence[Feed]) -> DataFrame:
-    texts = reader.text(inbox, wholetext=True, pathGlobFilter=_GLOB, recursiveFileLookup=True)
-    location = _locate(files.path_within(spark, inbox), F.col("_metadata.file_modification_time"))
-    return _of_feeds(texts.select(*location, F.col("value").alias("body")), feeds)
+def _scan(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, inbox: str, feeds: Sequence[Feed]
+) -> DataFrame:
+    found = reader.load(inbox, "binaryFile", _WHOLE_FILES, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return _drops_among(found, files.path_within(spark, inbox), feeds)
 
 
 def empty_files(spark: SparkSession, inbox: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The drops of zero bytes. Spark's file scans pass over them, yet they are failed deliveries."""
     system, root = files.arrow_location(spark, inbox)
-    listing = system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-    empty = [info for info in listing if info.is_file and info.size == 0]
-    found = pa.table(
-        {
-            "path": pa.array([info.path[len(root) :].lstrip("/") for info in empty], pa.string()),
-            "modified": pa.array([info.mtime for info in empty], pa.timestamp("us", datetime.UTC)),
-        }
-    )
-    location = _locate(F.col("path"), F.col("modified"))
-    return _of_feeds(spark.createDataFrame(found).select(*location, F.lit("").alias("body")), feeds)
+    empty = [
+        (info.path.removeprefix(root).lstrip("/"), info.mtime, 0, b"")
+        for info in system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+        if info.is_file and info.size == 0
+    ]
+    return _drops_among(literal_frame(spark, _WHOLE_FILES, empty), F.col("path"), feeds).coalesce(1)
 
 
 def read_files(spark: SparkSession, inbox: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -145,19 +144,24 @@ def unpack(drop_files: DataFrame, stop_at_empty: bool = False) -> DataFrame:
         F.flatten(lists).alias("records"),
     )
     rows = rows.select(*origin, DIGEST, "body", F.posexplode_outer("records").alias("position", "record"))
-    types = {field.name: field.dataType for feed in FEEDS for field in feed.raw}
-    fields = [field_text(F.col("record"), F.lit(name)).alias(name) for name in types]
+    texts = F.transform(required_keys(), lambda key: field_text(F.col("record"), key))
     return (
         rows.where(F.isnotnull("body") | is_accepted(F.col("record")))
-        .select(*origin, DIGEST, "body", (F.col("position") + 1).alias("record_no"), *fields)
-        .withColumns({name: parse_as(F.col(name), data_type) for name, data_type in types.items()})
+        .withColumn("texts", texts)
+        .select(*origin, DIGEST, "body", F.expr("position + 1 AS record_no"), *map(_typed_record, FEEDS))
     )
 
 
+def _typed_record(feed: Feed) -> Column:
+    """The `texts` of a feed's record as a struct with its raw types; null on the other feed's rows."""
+    values = [parse_as(F.expr(f"texts[{index}]"), field.dataType) for index, field in enumerate(feed.raw)]
+    return F.when(F.col("feed") == feed.name, F.struct(*values).cast(feed.raw)).alias(feed.name)
+
+
 def accepted_records(unpacked: DataFrame, feed: Feed) -> DataFrame:
     """A feed's records with its raw columns, their place in the input and their file's delivery and digest."""
     records = unpacked.where((F.col("feed") == feed.name) & F.isnotnull("record_no"))
-    return records.select(*RECORD_ORDER, *feed.raw.names, DELIVERY, DIGEST)
+    return records.select(*RECORD_ORDER, f"{feed.name}.*", DELIVERY, DIGEST)
 
 
 def broken_files(unpacked: DataFrame) -> DataFrame:

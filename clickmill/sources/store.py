@@ -1,17 +1,19 @@
 """The store: the two cleaned tables, one row per session, with sessions pointing to hits."""
 
+import datetime
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from clickmill.feeds import HITS, SESSIONS, Feed, Tables
+from clickmill.feeds import DELIVERY, HITS, SESSIONS, Feed, Tables
 from clickmill.operators import merge
 from clickmill.operators.integrity import KeyViolationError, require_sound_keys, with_parent
-from clickmill.runtime import run_together
+from clickmill.runtime import materialize_both, run_together
 from clickmill.sources import files
-from clickmill.sources.tables import Table
+from clickmill.sources.tables import Staged, Table
 
 # Every merge adds a folder that readers must open; after this many they are folded into one.
 MERGES_BETWEEN_COMPACTIONS = 24
@@ -26,25 +28,21 @@ class KeyedTable(Table):
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
         super().__init__(spark, path, feed.clean)
         self.feed = feed
-        self._change_schema = StructType([*feed.clean, StructField(merge.OUTCOME, StringType())])
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with the table's columns, order and types."""
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        self.change_schema = StructType([*feed.clean, StructField(merge.OUTCOME, StringType())])
 
     def read(self) -> DataFrame:
         commits = self.live()
         base = self.scan([commit for commit in commits if commit.replaces])
         merges = [commit for commit in commits if not commit.replaces]
-        return merge.apply_changes(base, self.scan(merges, self._change_schema)) if merges else base
+        return merge.apply_changes(base, self.scan(merges, self.change_schema)) if merges else base
 
     def changes(self, label: str) -> DataFrame:
         """The rows that the merge with this label inserted or promoted, with their outcome."""
-        return self.scan([commit for commit in self.commits() if commit.label == label], self._change_schema)
+        return self.scan([commit for commit in self.commits() if commit.label == label], self.change_schema)
 
     def written_rows(self) -> DataFrame:
         """Base rows (with a null outcome) and all changes since, including rows that were later promoted."""
-        return self.scan(self.live(), self._change_schema)
+        return self.scan(self.live(), self.change_schema)
 
     def compact(self) -> None:
         """Fold all merges into a new base."""
@@ -65,65 +63,85 @@ class Store:
         sessions = self.sessions.read()
         return Tables(self.hits.read(), sessions)
 
-    def is_loaded(self) -> bool:
-        return bool(self.sessions.commits())
-
     def has_finished(self, label: str | None) -> bool:
         """Whether the load or merge with this label got through its last write."""
         return self.sessions.find(label) is not None
 
-    def load(self, cleaned: Tables, label: str | None = None) -> None:
-        """Replace both tables, leaving out sessions without a hit.
+    def stage(self, cleaned: Tables) -> tuple[Staged, Staged]:
+        """Write new contents for both tables, less the sessions without a hit, ready to be published.
 
         The keys are checked on the staged files, so the cleaning runs once. If they are unsound,
         nothing is kept and `KeyViolationError` is raised.
         """
-        hits = self.hits.stage(self.hits.conform(cleaned.hits))
-        sessions = self.sessions.stage(with_parent(self.sessions.conform(cleaned.sessions), hits.rows))
+        hits = self.hits.stage(cleaned.hits.to(HITS.clean))
+        sessions = self.sessions.stage(with_parent(cleaned.sessions.to(SESSIONS.clean), hits.rows))
         try:
             require_sound_keys(Tables(hits.rows, sessions.rows))
         except KeyViolationError:
             for just_written in (hits.folder, sessions.folder):
                 files.remove(self.spark, just_written)
             raise
+        return hits, sessions
+
+    def publish(self, hits: Staged, sessions: Staged, label: str | None = None) -> None:
+        """Replace both tables with staged contents."""
         self.hits.publish(hits.folder, label, replace=True)
         self.sessions.publish(sessions.folder, label, replace=True)
 
     def start_from(self, existing: Tables) -> None:
         """Take over the tables of earlier loads as they are, unless the store already has its own."""
-        if self.is_loaded():
-            return
-        hits, sessions = run_together(
-            self.spark,
-            lambda: self.hits.stage(self.hits.conform(existing.hits)),
-            lambda: self.sessions.stage(self.sessions.conform(existing.sessions)),
-        )
-        self.hits.publish(hits.folder, replace=True)
-        self.sessions.publish(sessions.folder, replace=True)
-
-    def merge(self, batch: Tables, label: str | None = None) -> None:
+        if not self.sessions.commits():
+            staged = run_together(
+                self.spark,
+                lambda: self.hits.stage(existing.hits.to(HITS.clean)),
+                lambda: self.sessions.stage(existing.sessions.to(SESSIONS.clean)),
+            )
+            self.publish(*staged)
+
+    def merge(self, batch: Tables) -> None:
         """Merge a cleaned, materialized batch. Sessions without a hit go to `orphans` instead.
 
-        Merging a batch again changes no row. With a label, a rerun also skips the writes that are done.
+        Merging a batch again changes no row, so that is also the way to resume after a stop.
         """
-        if self.has_finished(label):
-            return
+        touched = merge.touched_state(self.read(), batch)
+        classified = materialize_both(merge.classify_batch(batch, touched))
+        require_sound_keys(classified.where(F.col(merge.OUTCOME) != merge.ORPHAN), touched.hits)
+        self._commit(classified)
+
+    def merge_backlog(
+        self,
+        backlog: Tables,
+        labels: Mapping[datetime.date, str],
+        after_each: Callable[[datetime.date], None] | None = None,
+    ) -> None:
+        """Merge cleaned, materialized deliveries oldest first, scanning the store once for all of them.
+
+        Each is committed under its date's label. A rerun makes only the writes that are still missing.
+        """
+        # Judged again, the orphans of a finished delivery would be admitted by hits that came after them.
+        unfinished = [day for day, label in labels.items() if not self.has_finished(label)]
+        backlog = backlog.where(F.col(DELIVERY).isin(unfinished))
+        touched = merge.touched_state(self.read(), backlog)
+        classified = materialize_both(merge.classify_backlog(backlog, touched), partition_by=[DELIVERY])
+        # A session may come in every delivery, but it can be inserted only once.
+        require_sound_keys(classified.where(F.col(merge.OUTCOME) == merge.INSERTED), touched.hits)
+        for day in sorted(labels):
+            self._commit(classified.where(F.col(DELIVERY) == day), labels[day])
+            if after_each:
+                after_each(day)
+
+    def _commit(self, classified: Tables, label: str | None = None) -> None:
         for table in (self.hits, self.sessions):
             if len(table.live()) > MERGES_BETWEEN_COMPACTIONS:
                 table.compact()
 
-        batch = Tables(self.hits.conform(batch.hits), self.sessions.conform(batch.sessions))
-        touched = merge.touched_state(self.read(), batch)
-        hits, sessions = merge.classify_batch(batch, touched)
-        is_orphan = F.col(merge.OUTCOME) == merge.ORPHAN
-        require_sound_keys(Tables(batch.hits, sessions.where(~is_orphan)), touched.hits)
-
-        writes = [
-            (self.hits, merge.changes_of(hits)),
-            (self.orphans, sessions.where(is_orphan).select(SESSIONS.clean.names)),
-            (self.sessions, merge.changes_of(sessions)),
-        ]
-        writes = [(table, rows) for table, rows in writes if not table.find(label)]
-        staged = run_together(self.spark, *(partial(table.stage, rows) for table, rows in writes))
-        for (table, _), (folder, _) in zip(writes, staged, strict=True):
+        orphans = classified.sessions.where(F.col(merge.OUTCOME) == merge.ORPHAN)
+        writes = {
+            self.hits: merge.changes_of(classified.hits).to(self.hits.change_schema),
+            self.orphans: orphans.to(SESSIONS.clean),
+            self.sessions: merge.changes_of(classified.sessions).to(self.sessions.change_schema),
+        }
+        missing = [table for table in writes if not table.find(label)]
+        staged = run_together(self.spark, *(partial(table.stage, writes[table]) for table in missing))
+        for table, (folder, _) in zip(missing, staged, strict=True):
             table.publish(folder, label)

@@ -14,7 +14,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from clickmill.operators.reshape import empty_frame
+from clickmill.operators.reshape import literal_frame
 from clickmill.sources import files
 
 
@@ -99,7 +99,7 @@ class Table(CommitLog):
             return reader.load([commit.folder for commit in commits])
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return empty_frame(self.spark, schema)
+        return literal_frame(self.spark, schema)
 
     def read(self) -> DataFrame:
         return self.scan(self.live())

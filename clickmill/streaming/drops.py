@@ -1,21 +1,39 @@
 """Streams of JSON drops: into the raw tables alone, or on into the store."""
 
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.feeds import DELIVERY, FEEDS, KEY
 from clickmill.functions.parsing import parse_day
-from clickmill.jobs.catch_up import delivered_on
 from clickmill.jobs.increment import clean_drops, parse_drops, record_drops
 from clickmill.operators.reshape import union_feeds
-from clickmill.runtime import run_together
+from clickmill.runtime import many_small_files, run_together
 from clickmill.sources import json_drops
 from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming.sinks import LiveTable, batch_label
 
 
+@dataclass(frozen=True)
+class InboxStream(LiveTable):
+    """A live table that is fed by the drops arriving in an inbox."""
+
+    warehouse: Warehouse
+    inbox: str
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        # The file source never hands over a file of zero bytes, so these are looked for at every start.
+        empty = json_drops.empty_files(self.warehouse.spark, self.inbox)
+        self.warehouse.broken_drops.append_files(json_drops.as_broken(empty))
+        return super().start(every)
+
+    def catch_up(self) -> DataFrame:
+        with many_small_files(self.warehouse.spark):
+            return super().catch_up()
+
+
 def append_drops(warehouse: Warehouse, inbox: str, **source_options: str | int) -> LiveTable:
     """Append the accepted records of arriving drops to the raw tables, each file exactly once.
 
@@ -25,13 +43,13 @@ def append_drops(warehouse: Warehouse, inbox: str, **source_options: str | int)
     def write_batch(drop_files: DataFrame, batch_id: int) -> None:
         record_drops(warehouse, parse_drops(drop_files), label=f"append-{batch_label(batch_id)}")
 
-    stream = json_drops.stream_files(warehouse.spark, inbox, **source_options)
-    return LiveTable(
-        stream,
-        f"{warehouse.path}/streams/append",
-        write_batch,
-        partial(delivery_lateness, warehouse),
-        on_start=partial(_set_aside_empty_files, warehouse, inbox),
+    return InboxStream(
+        stream=json_drops.stream_files(warehouse.spark, inbox, **source_options),
+        folder=f"{warehouse.path}/streams/append",
+        write_batch=write_batch,
+        read=lambda: delivery_lateness(warehouse),
+        warehouse=warehouse,
+        inbox=inbox,
     )
 
 
@@ -40,28 +58,27 @@ def upsert_drops(warehouse: Warehouse, inbox: str) -> LiveTable:
 
     Medians and OS donors come from a whole delivery, so the source is given no size limit that could
     split one. A micro-batch with several deliveries is parsed and cleaned in one pass, and each of
-    them is then merged under a label of its own: after a stop, the finished ones are skipped. The
+    them is then committed under a label of its own: after a stop, the finished ones are skipped. The
     live table is the stored hits with their sessions; `store.orphans` has the sessions without one.
     """
 
     def write_batch(drop_files: DataFrame, batch_id: int) -> None:
         label = f"upsert-{batch_label(batch_id)}"
         parsed = parse_drops(drop_files)
-        cleaned, deliveries, _ = run_together(
-            warehouse.spark,
-            lambda: clean_drops(parsed, per=[DELIVERY]),
-            parsed.select(DELIVERY).distinct().collect,
-            lambda: record_drops(warehouse, parsed, label=label),
-        )
-        for (day,) in sorted(deliveries):
-            warehouse.store.merge(delivered_on(cleaned, day), f"{label}-{day}")
-
-    return LiveTable(
-        json_drops.stream_files(warehouse.spark, inbox),
-        f"{warehouse.path}/streams/upsert",
-        write_batch,
-        lambda: warehouse.store.read().joined("left"),
-        on_start=partial(_set_aside_empty_files, warehouse, inbox),
+
+        def merge_deliveries() -> None:
+            labels = {day: f"{label}-{day}" for (day,) in parsed.select(DELIVERY).distinct().collect()}
+            warehouse.store.merge_backlog(clean_drops(parsed, per=[DELIVERY]), labels)
+
+        run_together(warehouse.spark, merge_deliveries, lambda: record_drops(warehouse, parsed, label=label))
+
+    return InboxStream(
+        stream=json_drops.stream_files(warehouse.spark, inbox),
+        folder=f"{warehouse.path}/streams/upsert",
+        write_batch=write_batch,
+        read=lambda: warehouse.store.read().joined("left"),
+        warehouse=warehouse,
+        inbox=inbox,
     )
 
 
@@ -78,8 +95,3 @@ def delivery_lateness(warehouse: Warehouse) -> DataFrame:
         F.count("*").alias("records"),
         F.count_distinct(KEY).alias("sessions"),
     )
-
-
-def _set_aside_empty_files(warehouse: Warehouse, inbox: str) -> None:
-    """The file source never hands over a file of zero bytes, so these are looked for at every start."""
-    warehouse.broken_drops.append_files(json_drops.as_broken(json_drops.empty_files(warehouse.spark, inbox)))

@@ -37,12 +37,9 @@ class LiveTable:
     folder: str
     write_batch: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
-    on_start: Callable[[], None] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Run a batch `every` interval, or else stop when the input is used up."""
-        if self.on_start:
-            self.on_start()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.write_batch).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")

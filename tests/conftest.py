@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from clickmill.runtime import build_session
+from clickmill.runtime import SMALL_TABLE_SETTING, build_session
 from clickmill.sources.warehouse import Warehouse
 from tests import datasets
 
@@ -43,7 +43,7 @@ def as_if_large(configure):
     """Make small data take the ways of large data: nothing measures small, and partitions stay apart."""
     configure(
         {
-            "spark.clickmill.broadcastBytes": "-1",
+            SMALL_TABLE_SETTING: "-1",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
