@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.feeds import FEEDS, Feed, Tables
+from clickmill.feeds import KEY, Feed, Tables
 from clickmill.reports import campaigns, segments, traffic
-from clickmill.runtime import materialize, run_together
+from clickmill.runtime import for_both, materialize, run_together
 from clickmill.sources.csv_export import CsvExport
 from clickmill.sources.tables import Table
 
@@ -20,10 +20,18 @@ def export_of(spark: SparkSession, folder: str, feed: Feed) -> CsvExport:
 
 def export_store(store: Tables, folder: str) -> Tables:
     """Replace both CSV exports, and return the tables as they read back from them."""
-    spark = store.hits.sparkSession
-    exports = [export_of(spark, folder, feed) for feed in FEEDS]
-    writes = [partial(export.replace, rows) for export, rows in zip(exports, store, strict=True)]
-    return Tables(*run_together(spark, *writes))
+    return for_both(store, lambda rows, feed: export_of(rows.sparkSession, folder, feed).replace(rows))
+
+
+def publish_visits(store: Tables, folder: str) -> DataFrame:
+    """Replace `<folder>/visits` with the hits joined to their sessions, and return that table.
+
+    Every report takes it as it is, which spares each the join. Its files hold even ranges of
+    (day, session): a query for some days skips the others' data, and a peak day spreads over many files.
+    """
+    clustering = ("hit_date", KEY)
+    visits = store.joined().repartitionByRange(*clustering).sortWithinPartitions(*clustering)
+    return Table(visits.sparkSession, f"{folder}/visits").replace(visits)
 
 
 def analyse_store(

@@ -2,10 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from clickmill.feeds import HITS, SESSIONS, Tables
-from clickmill.jobs.history import HISTORY_LABEL, load_history
+from clickmill.jobs.history import HISTORY_LABEL, load_history, read_history
 from clickmill.jobs.increment import load_increment
-from clickmill.sources.snapshots import read_raw_snapshot
 from clickmill.sources.warehouse import Warehouse
 
 
@@ -13,21 +11,21 @@ def build_warehouse(
     spark: SparkSession,
     *,
     csv_folder: str,
-    hits_snapshot: str,
-    sessions_snapshot: str,
     inbox: str,
     location: str,
+    hits_snapshot: str | None = None,
+    sessions_snapshot: str | None = None,
     strict: bool = False,
 ) -> Warehouse:
     """Load the history into the warehouse at `location`, then merge the inbox's drops as one batch.
 
-    A rerun skips a finished history load and appends no drop twice, so it also resumes a stopped
-    job. If `strict`, an unreadable historical date or a broken drop fails the job.
+    A feed without a snapshot takes its history from the CSV files. A rerun skips a finished history
+    load and appends no drop twice, so it also resumes a stopped job. If `strict`, an unreadable
+    historical date or a broken drop fails the job.
     """
     warehouse = Warehouse(spark, location)
     if not warehouse.store.has_finished(HISTORY_LABEL):
-        hits = read_raw_snapshot(spark, hits_snapshot, HITS)
-        sessions = read_raw_snapshot(spark, sessions_snapshot, SESSIONS)
-        load_history(warehouse, Tables(hits, sessions), csv_folder, strict)
+        history = read_history(warehouse, csv_folder, hits_snapshot, sessions_snapshot)
+        load_history(warehouse, history, csv_folder, strict)
     load_increment(warehouse, inbox, strict)
     return warehouse

@@ -64,11 +64,8 @@ def _effects(store: Store, label: str) -> DataFrame:
     changed = [f"int({OUTCOME} = '{name}') AS {name}" for name in (INSERTED, PROMOTED)]
     # A promoted row takes the place of one with flag 0: it adds to the flags but not to the rows.
     adds_row = f"int({OUTCOME} IS DISTINCT FROM '{PROMOTED}') AS table_rows"
-    marks = union_all(
-        [
-            union_feeds(table.changes(label).selectExpr(*changed) for table in tables),
-            union_feeds(table.written_rows().selectExpr(adds_row, f"{table.feed.flag} flagged_rows") for table in tables),
-            store.orphans.scan([store.orphans.find(label)]).selectExpr(f"'{SESSIONS.name}' AS feed", "1 AS orphans"),
-        ]
-    )
+    contents = (table.written_rows().selectExpr(adds_row, f"{table.feed.flag} AS flagged_rows") for table in tables)
+    changes = (table.changes(label).selectExpr(*changed) for table in tables)
+    orphans = store.orphans.scan([store.orphans.find(label)]).selectExpr(f"'{SESSIONS.name}' AS feed", "1 AS orphans")
+    marks = union_all([union_feeds(contents), union_feeds(changes), orphans])
     return marks.groupBy("feed").agg(*(F.sum(name).alias(name) for name in marks.drop("feed").columns))

@@ -1,13 +1,14 @@
-"""The history load: from the raw snapshots to a new store."""
+"""The history load: from the raw feeds to a new store."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from clickmill.feeds import Feed, Tables
-from clickmill.jobs.landing import land_csv_folder
+from clickmill.feeds import HITS, SESSIONS, Feed, Tables
+from clickmill.jobs.landing import land_csv_folder, read_csv_feed
 from clickmill.operators.cleaning import clean, has_unreadable_date
 from clickmill.runtime import for_both, run_together
+from clickmill.sources.snapshots import read_raw_snapshot
 from clickmill.sources.warehouse import Warehouse
 
 HISTORY_LABEL = "history"
@@ -34,6 +35,20 @@ def clean_to_snapshot(warehouse: Warehouse, raw: DataFrame, feed: Feed, strict:
     return warehouse.snapshot(f"cleaned_{feed.name}").replace(_clean(warehouse, raw, feed))
 
 
+def read_history(
+    warehouse: Warehouse, csv_folder: str, hits_snapshot: str | None = None, sessions_snapshot: str | None = None
+) -> Tables:
+    """Each feed's raw rows: from its Parquet snapshot if one is given, and else from its CSV files."""
+
+    def read(feed: Feed, snapshot: str | None) -> DataFrame:
+        if snapshot:
+            return read_raw_snapshot(warehouse.spark, snapshot, feed)
+        return read_csv_feed(warehouse, csv_folder, feed)
+
+    reads = [partial(read, HITS, hits_snapshot), partial(read, SESSIONS, sessions_snapshot)]
+    return Tables(*run_together(warehouse.spark, *reads))
+
+
 def load_history(warehouse: Warehouse, raw: Tables, csv_folder: str | None = None, strict: bool = False) -> None:
     """Land the CSV files, clean both raw feeds and replace the store with them.
 

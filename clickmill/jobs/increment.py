@@ -62,5 +62,6 @@ def load_increment(warehouse: Warehouse, inbox: str, strict: bool = False, stop_
     the way to resume a stopped job is to run it again.
     """
     parsed = parse_drops(json_drops.read_files(warehouse.spark, inbox), strict, stop_at_empty)
-    batch, _ = run_together(warehouse.spark, lambda: clean_drops(parsed), lambda: record_drops(warehouse, parsed))
-    warehouse.store.merge(batch)
+    run_together(
+        warehouse.spark, lambda: record_drops(warehouse, parsed), lambda: warehouse.store.merge(clean_drops(parsed))
+    )

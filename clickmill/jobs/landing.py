@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from clickmill.feeds import Feed
+from clickmill.feeds import ROW_NO, Feed
 from clickmill.functions.flags import as_flag
-from clickmill.functions.parsing import parse_as, parse_bigint
+from clickmill.functions.parsing import parse_as, parse_bigint, parse_day
 from clickmill.operators.profile import profile_columns
 from clickmill.operators.reshape import literal_frame, union_all
 from clickmill.runtime import run_together
@@ -23,17 +23,18 @@ _SUMMARY_SCHEMA = (
 )
 
 
-def land_csv_folder(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
+def land_csv_folder(warehouse: Warehouse, folder: str, null_markers: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Replace one raw table per file stem with the folder's CSV files; return the tables by name.
 
     A column is `bigint` if every record of the whole table holds an integer there, and text otherwise.
-    Records with more fields than their header go to the quarantine table `surplus_csv_records`.
+    Only empty fields are null, unless `null_markers` names further spellings such as "NA". Records with
+    more fields than their header go to the quarantine table `surplus_csv_records`.
     """
     spark = warehouse.spark
     tables = csv_folder.find_tables(spark, folder)
     if not tables:
         return {}
-    results = run_together(spark, *(partial(_land, warehouse, table) for table in tables.values()))
+    results = run_together(spark, *(partial(_land, warehouse, table, null_markers) for table in tables.values()))
     landed, surplus = zip(*results, strict=True)
     warehouse.quarantine("surplus_csv_records").replace(union_all(surplus))
     return dict(zip(map(raw_table_name, tables), landed, strict=True))
@@ -56,28 +57,28 @@ def describe_landed(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     return union_all(summaries)
 
 
-def snapshot_csv_feed(warehouse: Warehouse, folder: str, feed: Feed) -> DataFrame:
-    """Read a feed's CSV files with its declared types into the snapshot `typed_<feed>`, and return it.
+def read_csv_feed(warehouse: Warehouse, folder: str, feed: Feed, null_markers: Sequence[str] = ()) -> DataFrame:
+    """A feed's CSV records with its raw types, and their order by file name and line as `row_no`.
 
-    An unreadable date or number becomes null and its record stays, for cleaning to decide on.
+    An unreadable number becomes null and its record stays, for cleaning to decide on. Records with
+    more fields than their header go to the quarantine table `surplus_csv_<feed>`.
     """
-    table = csv_folder.find_tables(warehouse.spark, folder).get(feed.file_stem)
-    if table:
-        records = table.parse(feed.raw.names)
+    slots = [f"c{index}" for index in range(len(feed.raw))]
+    if table := csv_folder.find_tables(warehouse.spark, folder, f"{feed.file_stem}.").get(feed.file_stem):
+        records = table.parse(feed.raw.names, null_markers)
     else:
-        names = ["file_path", *(f"c{index}" for index in range(len(feed.raw))), "surplus"]
-        records = literal_frame(warehouse.spark, ", ".join(f"{name} string" for name in names))
+        texts = ", ".join(f"{name} string" for name in ["file_path", *slots, "surplus"])
+        records = literal_frame(warehouse.spark, f"position bigint, {texts}")
+    warehouse.quarantine(f"surplus_csv_{feed.name}").replace(_surplus(records))
 
-    typed = [
-        parse_as(F.col(f"c{index}"), DateType() if field.name == feed.date else field.dataType).alias(field.name)
-        for index, field in enumerate(feed.raw)
-    ]
-    snapshot, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.snapshot(f"typed_{feed.name}").replace(_well_formed(records).select("file_path", *typed)),
-        lambda: warehouse.quarantine(f"surplus_csv_{feed.name}").replace(_surplus(records)),
-    )
-    return snapshot
+    typed = [parse_as(F.col(slot), field.dataType) for slot, field in zip(slots, feed.raw, strict=True)]
+    return _well_formed(records).select(F.struct("file_path", "position"), *typed).toDF(ROW_NO, *feed.raw.names)
+
+
+def snapshot_csv_feed(warehouse: Warehouse, folder: str, feed: Feed) -> DataFrame:
+    """Write a feed's CSV records, with their file and a typed date, as the snapshot `typed_<feed>`."""
+    rows = read_csv_feed(warehouse, folder, feed).select(f"{ROW_NO}.file_path", *feed.raw.names)
+    return warehouse.snapshot(f"typed_{feed.name}").replace(rows.withColumn(feed.date, parse_day(F.col(feed.date))))
 
 
 def _well_formed(records: DataFrame) -> DataFrame:
@@ -88,11 +89,11 @@ def _surplus(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("surplus")).select("file_path", F.col("surplus").alias("record"))
 
 
-def _land(warehouse: Warehouse, table: csv_folder.CsvTable) -> tuple[DataFrame, DataFrame]:
+def _land(warehouse: Warehouse, table: csv_folder.CsvTable, null_markers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Replace a raw table; return it and the surplus records that were left out."""
     # The types are known only after the last record, so the parsed text waits in a scratch table.
-    records = table.parse(table.columns)
-    texts = _well_formed(records).drop("file_path", "surplus")
+    records = table.parse(table.columns, null_markers)
+    texts = _well_formed(records).drop("file_path", "position", "surplus")
     integers = _integer_columns(texts)
     typed = texts.withColumns({name: F.col(name).cast("bigint") for name in integers})
     schema = [

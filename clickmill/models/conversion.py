@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.reshape import literal_frame, union_all
@@ -29,37 +30,46 @@ _EXPECTED_EFFECT = {
 }
 _EFFECT_UNIT = 0.1
 
-# Values are hashed, so the model has a fixed size and needs no vocabulary, however many values occur.
-_FEATURES = 1 << 16
+# The model has a weight for the most frequent values only, which fixes its size. Rarer ones would be
+# shrunk to nearly nothing anyway, and would triple the passes that the fit takes.
+_MAX_WEIGHTS = 1 << 16
+_MIN_SESSIONS_PER_WEIGHT = 30
 
 
-def _with_features(sessions: DataFrame) -> DataFrame:
-    values = {name: F.col(name) for name in _EXPECTED_EFFECT} | {"returning": F.col("visit_number") > 1}
-    tokens = [
-        F.array_repeat(F.concat_ws("=", F.lit(name), values[name].cast("string")), weight)
-        for name, weight in _EXPECTED_EFFECT.items()
-    ]
-    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=_FEATURES)
-    return hashing.transform(sessions.withColumn("_tokens", F.concat(*tokens)))
+def _terms() -> Column:
+    """A session's `attribute=value` terms, each repeated to the scale of its attribute."""
+    values = {name: F.col(name) for name in _EXPECTED_EFFECT} | {"returning": F.expr("string(visit_number > 1)")}
+    terms = {name: F.concat_ws("=", F.lit(name), value) for name, value in values.items()}
+    return F.concat(*(F.array_repeat(terms[name], scale) for name, scale in _EXPECTED_EFFECT.items())).alias("_terms")
 
 
 @dataclass(frozen=True)
 class ConversionModel:
-    """A ridge logistic regression on hashed attribute values. It scores raw and cleaned sessions alike."""
+    """A ridge logistic regression on attribute values. It scores raw and cleaned sessions alike."""
 
-    regression: LogisticRegressionModel
+    fitted: PipelineModel
 
     @classmethod
     def fit(cls, visits: DataFrame) -> "ConversionModel":
         """Learn `target` from sessions that have been joined with their hits."""
         # One blank session of each outcome keeps the fit defined if an outcome, or all data, is lacking.
         blanks = literal_frame(visits.sparkSession, "target int", [(0,), (1,)])
-        training = materialize(_with_features(union_all([visits, blanks])).select("features", "target"))
-        penalty = 1 / (_EFFECT_UNIT**2 * training.count())
+        training = materialize(union_all([visits, blanks]).select(_terms(), "target"))
+        sessions = training.count()
+        encoder = CountVectorizer(
+            inputCol="_terms",
+            outputCol="features",
+            vocabSize=_MAX_WEIGHTS,
+            minDF=min(_MIN_SESSIONS_PER_WEIGHT, 1 + sessions // 100),
+        )
         learner = LogisticRegression(
-            labelCol="target", family="binomial", regParam=penalty, standardization=False, maxIter=100, tol=1e-5
+            labelCol="target",
+            family="binomial",
+            regParam=1 / (_EFFECT_UNIT**2 * sessions),
+            standardization=False,
+            tol=1e-3,
         )
-        return cls(learner.fit(training))
+        return cls(Pipeline(stages=[encoder, learner]).fit(training))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -69,16 +79,16 @@ class ConversionModel:
     def load(cls, spark: SparkSession, path: str) -> "ConversionModel":
         if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"No model has been saved to {path}")
-        return cls(LogisticRegressionModel.load(*CommitLog(spark, path).folders()))
+        return cls(PipelineModel.load(*CommitLog(spark, path).folders()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the model at `path`. A stop while saving leaves the earlier one in place."""
         versions = CommitLog(spark, path)
         folder = versions.new_folder()
-        self.regression.save(folder)
+        self.fitted.save(folder)
         versions.publish(folder, replace=True)
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """Add `score`, the probability of converting, to a table or a stream. Unseen values carry no weight."""
-        scored = self.regression.transform(_with_features(sessions))
+        scored = self.fitted.transform(sessions.select("*", _terms()))
         return scored.select(*sessions.columns, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -39,8 +39,8 @@ def predict_time(hits: DataFrame, medians: DataFrame) -> DataFrame:
         return medians.where(F.col("view") == view)
 
     by_number = of("number").where(F.col("known") >= MIN_KNOWN_TIMES)
-    by_number = by_number.select(F.col("group").try_cast("int").alias("hit_number"), F.col("median").alias("_by_number"))
-    by_category = of("category").select(F.col("group").alias("event_category"), F.col("median").alias("_by_category"))
+    by_number = by_number.selectExpr("try_cast(`group` AS int) AS hit_number", "median AS _by_number")
+    by_category = of("category").selectExpr("`group` AS event_category", "median AS _by_category")
     pace, overall = (of(view).agg(F.max("median")).scalar() for view in ("pace", "overall"))
 
     by_pace = F.when(F.col("hit_number") >= 1, finite(pace * (F.col("hit_number") - 1)))

@@ -55,7 +55,8 @@ def fit_rules(sessions: DataFrame) -> DataFrame:
 def predict_os(sessions: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `predicted_os`, which is null only if there are no rules. Each distinct device is judged once."""
     device = _signature(FEATURES).alias("_device")
-    ballots = lookup_join(sessions.select(*FEATURES).distinct().select(device, _matching_rules()), rules, ["rule"], "inner")
+    devices = sessions.select(*FEATURES).distinct()
+    ballots = lookup_join(devices.select(device, _matching_rules()), rules, ["rule"], "inner")
     verdicts = (
         ballots.groupBy("_device", "os")
         .agg(F.sum("vote").alias("votes"))

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.feeds import HITS, KEY, ROW_NO, SESSIONS, Feed, Tables
+from clickmill.feeds import CONVERSION_ACTIONS, HITS, KEY, ORGANIC_MEDIA, ROW_NO, SESSIONS, Feed, Tables
 from clickmill.functions.flags import conversion_flag, organic_flag, valid_os
 from clickmill.functions.parsing import parse_day
 from clickmill.operators.dedup import keep_first
@@ -35,28 +35,32 @@ def fit_medians(hits: DataFrame, per: Sequence[str] = (), rank_error: float = 0.
     return group_medians(hits, [*per, CATEGORY], "hit_time", rank_error)
 
 
-def fit_os_lookup(
-    sessions: DataFrame, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = ()
-) -> DataFrame:
+def fit_os_lookup(sessions: DataFrame, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = ()) -> DataFrame:
     """The first valid operating system seen for each device category and brand."""
     return first_peer_values(sessions, [*per, *DEVICE], order, "device_os_y", valid_os())
 
 
-def prepare_hits(hits: DataFrame, medians: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def prepare_hits(
+    hits: DataFrame, medians: DataFrame, per: Sequence[str] = (), keywords: Sequence[str] = CONVERSION_ACTIONS
+) -> DataFrame:
     """Parse the date, fill the time and flag conversions, keeping every row."""
     filled = fill_with_medians(hits, medians, [*per, CATEGORY], "hit_time")
-    return filled.withColumns({HITS.date: parse_day(F.col(HITS.date)), HITS.flag: conversion_flag()})
+    return filled.withColumns({HITS.date: parse_day(F.col(HITS.date)), HITS.flag: conversion_flag(keywords=keywords)})
 
 
 def prepare_sessions(
-    sessions: DataFrame, os_lookup: DataFrame, per: Sequence[str] = (), only_missing: bool = False
+    sessions: DataFrame,
+    os_lookup: DataFrame,
+    per: Sequence[str] = (),
+    only_missing: bool = False,
+    media: Sequence[str] = ORGANIC_MEDIA,
 ) -> DataFrame:
     """Parse the date, look up the operating system and flag organic traffic, keeping every row.
 
     `device_os_y` is the device's entry in the lookup even where the row names another system, which
     gives each device one system. With `only_missing`, a row's own valid system is kept.
     """
-    derived = {SESSIONS.date: parse_day(F.col(SESSIONS.date)), SESSIONS.flag: organic_flag()}
+    derived = {SESSIONS.date: parse_day(F.col(SESSIONS.date)), SESSIONS.flag: organic_flag(media=media)}
     if only_missing:
         derived["device_os_y"] = F.coalesce(valid_os(), "device_os_y")
     return lookup_join(sessions, os_lookup, [*per, *DEVICE]).withColumns(derived)
@@ -90,11 +94,12 @@ def clean_hits(
     per: Sequence[str] = (),
     *,
     medians: DataFrame | None = None,
+    keywords: Sequence[str] = CONVERSION_ACTIONS,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Reduce raw hits to one row per session. Medians come from `hits` unless they are given."""
     medians = fit_medians(hits, per) if medians is None else medians
-    return collapse(prepare_hits(hits, medians, per), HITS, order, per, columns)
+    return collapse(prepare_hits(hits, medians, per, keywords), HITS, order, per, columns)
 
 
 def clean_sessions(
@@ -104,11 +109,12 @@ def clean_sessions(
     *,
     os_lookup: DataFrame | None = None,
     only_missing: bool = False,
+    media: Sequence[str] = ORGANIC_MEDIA,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Reduce raw sessions to one row each. The OS lookup comes from `sessions` unless it is given."""
     os_lookup = fit_os_lookup(sessions, order, per) if os_lookup is None else os_lookup
-    return collapse(prepare_sessions(sessions, os_lookup, per, only_missing), SESSIONS, order, per, columns)
+    return collapse(prepare_sessions(sessions, os_lookup, per, only_missing, media), SESSIONS, order, per, columns)
 
 
 def clean(raw: DataFrame, feed: Feed, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = ()) -> DataFrame:

@@ -17,6 +17,9 @@ from clickmill.runtime import is_small, materialize
 
 # The first pass knows no range, so its buckets grow with the value: each is about 0.1% wide.
 _BUCKETS_PER_LOG_UNIT = 1024
+_BELOW_ANY_LOG = -750
+
+# Each later pass settles 16 more bits, so the 53 of a double run out after three.
 _BUCKETS_PER_BRACKET = 65536
 
 
@@ -39,7 +42,8 @@ def group_medians(df: DataFrame, keys: Sequence[str], value: str, rank_error: fl
 
 def _narrow_down(values: DataFrame, keys: Sequence[str], rank_error: float) -> DataFrame:
     number, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    by_magnitude = F.signum(number) * F.rint(F.log1p(F.abs(number)) * _BUCKETS_PER_LOG_UNIT)
+    magnitude = F.zeroifnull(F.log(F.abs(number)) - _BELOW_ANY_LOG)
+    by_magnitude = F.signum(number) * F.rint(magnitude * _BUCKETS_PER_LOG_UNIT)
     # Both ends of a bracket get a bucket of their own, so every pass narrows it.
     by_position = (
         F.when(number == low, -1.0)

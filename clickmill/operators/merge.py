@@ -81,8 +81,8 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
 
     A raised flag is final. So a session is promoted at most once, and that row beats any other.
     """
-    inserted, promoted = (changes.where(F.col(OUTCOME) == outcome).drop(OUTCOME) for outcome in (INSERTED, PROMOTED))
-    return base.unionByName(inserted).join(promoted.select(KEY), KEY, "left_anti").unionByName(promoted)
+    inserted, promoted = (changes.where(F.col(OUTCOME) == kind).select(base.columns) for kind in (INSERTED, PROMOTED))
+    return base.union(inserted).join(promoted.select(KEY), KEY, "left_anti").unionByName(promoted)
 
 
 def promote_upsert(stored: DataFrame, incoming: DataFrame, feed: Feed) -> DataFrame:

@@ -1,11 +1,9 @@
 """Plans that clean the raw feeds, fill their gaps and audit what cleaning does."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.feeds import FEEDS, HITS, KEY, ROW_NO, SESSIONS, Tables
+from clickmill.feeds import HITS, KEY, ROW_NO, SESSIONS, Tables
 from clickmill.functions.flags import valid_os
 from clickmill.functions.parsing import nan_to_null
 from clickmill.jobs.history import clean_to_snapshot
@@ -14,7 +12,7 @@ from clickmill.operators.imputation import fill_by_weighted_draw, fill_with_medi
 from clickmill.operators.joins import lookup_join
 from clickmill.operators.reshape import union_feeds
 from clickmill.reports import cleaning_audits
-from clickmill.runtime import run_together, work_folder
+from clickmill.runtime import for_both, run_together, work_folder
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.warehouse import Warehouse
 
@@ -88,11 +86,8 @@ def cleaning_rejects(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Quarantine every raw row that the history load does not store, and list each with its reason."""
     warehouse = Warehouse(spark, work_folder(spark, work_dir))
     rejected = cleaning_audits.rejected_rows(Dataset(spark, data_dir).history())
-    writes = [
-        partial(warehouse.quarantine(f"rejected_{feed.name}").replace, rows)
-        for feed, rows in zip(FEEDS, rejected, strict=True)
-    ]
-    return union_feeds(rows.select(ROW_NO, KEY, "reason", "missing_columns") for rows in run_together(spark, *writes))
+    written = for_both(rejected, lambda rows, feed: warehouse.quarantine(f"rejected_{feed.name}").replace(rows))
+    return union_feeds(rows.select(ROW_NO, KEY, "reason", "missing_columns") for rows in written)
 
 
 def lost_conversions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,16 @@ def session_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.summarise_sessions(Dataset(spark, data_dir).raw(HITS))
 
 
+def runaway_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the session ids that live for days, as those of bots and monitors do, and so distort hit statistics."""
+    return journeys.long_lived_sessions(Dataset(spark, data_dir).raw(HITS))
+
+
+def action_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which on-site actions are most often followed by a conversion in the same session."""
+    return journeys.conversion_after_action(Dataset(spark, data_dir).raw(HITS))
+
+
 def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare landing pages by how often their organic and their paid sessions convert."""
     return journeys.conversion_by_landing_page(*Dataset(spark, data_dir).history())
@@ -32,6 +42,11 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.credit_by_removal(Dataset(spark, data_dir).visits())
 
 
+def time_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, for each medium, how many days the visitors it first brought take to convert."""
+    return visitors.conversion_delay(Dataset(spark, data_dir).visits())
+
+
 def client_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow visitors from the month and kind of their first session: how many return and convert later."""
     return visitors.cohorts(Dataset(spark, data_dir).visits())

@@ -16,6 +16,24 @@ SELECT session_id, count(*) AS hits, count(DISTINCT page) AS pages,
 FROM steps GROUP BY 1
 """
 
+RUNAWAY_SESSIONS = f"""
+SELECT session_id, min({sql.day("hit_date")}) AS first_date, max({sql.day("hit_date")}) AS last_date,
+       count(*) AS hits, sum({sql.TARGET})::BIGINT AS converting_hits,
+       count(*) / (SELECT count(*) FROM hits_raw) AS hit_share
+FROM hits_raw WHERE session_id IS NOT NULL GROUP BY 1 HAVING last_date - first_date + 1 > 2
+"""
+
+ACTION_CONVERSION_LIFT = f"""
+WITH unconverted AS (
+    SELECT session_id, event_action, max({sql.TARGET}) OVER (PARTITION BY session_id) AS converts_later
+    FROM hits_raw WHERE session_id IS NOT NULL AND event_action IS NOT NULL
+    QUALIFY max({sql.TARGET}) OVER (PARTITION BY session_id ORDER BY hit_number NULLS LAST, row_no) = 0),
+overall AS (SELECT avg(converts_later) AS rate FROM (SELECT DISTINCT session_id, converts_later FROM unconverted))
+SELECT event_action, count(*) AS sessions, sum(converts_later)::BIGINT AS conversions,
+       avg(converts_later) AS conversion_rate, avg(converts_later) / (SELECT nullif(rate, 0) FROM overall) AS lift
+FROM (SELECT DISTINCT * FROM unconverted) GROUP BY 1
+"""
+
 LANDING_PAGE_CONVERSION = f"""
 SELECT entry_page AS landing_page, organic_traff, count(*) AS sessions, sum(target)::BIGINT AS conversions,
        avg(target) AS conversion_rate
@@ -39,6 +57,17 @@ SELECT utm_campaign, count(*) FILTER (step = 1) AS first_touch, count(*) FILTER
 FROM converted GROUP BY 1
 """
 
+TIME_TO_CONVERSION = f"""
+WITH visitors AS (
+    SELECT utm_medium, target,
+           CASE WHEN target = 0
+                THEN min(visit_date) FILTER (target = 1) OVER (PARTITION BY client_id) - visit_date END AS days
+    FROM {sql.VISITS} QUALIFY row_number() OVER (PARTITION BY client_id {_IN_ORDER}) = 1)
+SELECT utm_medium AS first_medium, count(*) AS visitors, sum(target)::BIGINT AS converted_at_once,
+       count(days) AS converted_later, avg(days) AS mean_days, median(days) AS median_days
+FROM visitors GROUP BY 1
+"""
+
 CLIENT_COHORTS = f"""
 WITH clients AS (
     SELECT client_id, date_trunc('month', visit_date)::DATE AS cohort_month, organic_traff AS first_organic

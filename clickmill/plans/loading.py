@@ -6,7 +6,7 @@ from clickmill.feeds import HITS, KEY, SESSIONS, Tables
 from clickmill.jobs import landing
 from clickmill.jobs.analysis import export_store
 from clickmill.jobs.build import build_warehouse
-from clickmill.jobs.history import load_history
+from clickmill.jobs.history import load_history, read_history
 from clickmill.jobs.increment import ingest_feed, load_increment
 from clickmill.reports import drop_audits
 from clickmill.runtime import run_together, work_folder
@@ -39,6 +39,13 @@ def history_load(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return warehouse.store.read().joined("left")
 
 
+def csv_history_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load a store straight from the CSV files, in their line order, for a history that has no snapshots."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
+    load_history(warehouse, read_history(warehouse, data.restore_csv(warehouse.path)))
+    return warehouse.store.read().joined("left")
+
+
 def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge all JSON drops into the stored tables as one batch, and return the hits with their sessions."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))

@@ -1,16 +1,14 @@
 """Plans that merge the parsed increments into the stored tables, or show what that would do."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.feeds import FEEDS, HITS, KEY, SESSIONS
+from clickmill.feeds import HITS, KEY, SESSIONS, Feed
 from clickmill.jobs.catch_up import catch_up
 from clickmill.jobs.refresh import publish_daily_totals, refresh_daily_totals
 from clickmill.operators import cleaning, merge
 from clickmill.operators.reshape import union_feeds
 from clickmill.reports.cleaning_audits import drift_from_rebuild
-from clickmill.runtime import materialize, run_together, work_folder
+from clickmill.runtime import for_both, materialize, run_together, work_folder
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.warehouse import Warehouse
 
@@ -18,11 +16,11 @@ from clickmill.sources.warehouse import Warehouse
 def flag_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Snapshot the key and flag of every stored row: the state that the next increment is compared with."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
-    writes = [
-        partial(warehouse.snapshot(f"flags_{feed.name}").replace, data.stored(feed).select(KEY, feed.flag))
-        for feed in FEEDS
-    ]
-    return union_feeds(flags.toDF(KEY, "flag") for flags in run_together(spark, *writes))
+
+    def save(rows: DataFrame, feed: Feed) -> DataFrame:
+        return warehouse.snapshot(f"flags_{feed.name}").replace(rows.select(KEY, feed.flag))
+
+    return union_feeds(flags.toDF(KEY, "flag") for flags in for_both(data.store(), save))
 
 
 def carry_conversion_flag(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

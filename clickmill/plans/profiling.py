@@ -5,18 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.feeds import FEEDS, HITS, KEY, ROW_NO
 from clickmill.operators import cleaning, integrity, profile, sketches
 from clickmill.operators.reshape import union_all, union_feeds, union_labelled
-from clickmill.runtime import run_together
+from clickmill.runtime import for_both
 from clickmill.sources.dataset import Dataset
 
 
 def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of both feeds, raw and cleaned: its type, missing values and distinct values."""
     raw = Dataset(spark, data_dir).history()
-    cleaned = run_together(spark, lambda: cleaning.clean_hits(raw.hits), lambda: cleaning.clean_sessions(raw.sessions))
-    return union_feeds(
-        union_labelled("stage", {"raw": profile.profile_columns(before.drop(ROW_NO)), "clean": profile.profile_columns(after)})
-        for before, after in zip(raw, cleaned, strict=True)
-    )
+    stages = {"raw": [rows.drop(ROW_NO) for rows in raw], "clean": for_both(raw, cleaning.clean)}
+    profiles = {stage: union_feeds(map(profile.profile_columns, tables)) for stage, tables in stages.items()}
+    stacked = union_labelled("stage", profiles)
+    return stacked.select("feed", *stacked.drop("feed").columns)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.feeds import Tables
-from clickmill.jobs.analysis import analyse_store
+from clickmill.jobs.analysis import analyse_store, publish_visits
 from clickmill.operators import cleaning
 from clickmill.reports import audiences, campaigns, segments, traffic
 from clickmill.runtime import run_together, work_folder
@@ -20,6 +20,11 @@ def export_and_analyse(spark: SparkSession, data_dir: str, work_dir: str | None
     return analyse_store(Dataset(spark, data_dir).store(), work_folder(spark, work_dir))["daily_overview"]
 
 
+def session_facts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the stored hits joined to their sessions, clustered by day, as the table that analysts start from."""
+    return publish_visits(Dataset(spark, data_dir).store(), work_folder(spark, work_dir))
+
+
 def campaign_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well each day's six busiest campaigns converted, and how much of their traffic was organic."""
     return campaigns.daily_report(_ranking(spark, data_dir))
@@ -77,6 +82,11 @@ def organic_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.organic_against_paid(Dataset(spark, data_dir).visits())
 
 
+def hourly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which hours of the week organic and paid sessions convert best, for scheduling ads."""
+    return traffic.conversion_by_hour(Dataset(spark, data_dir).visits())
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the visits' numeric columns with each other and with conversion."""
     return segments.visit_correlations(Dataset(spark, data_dir).visits())

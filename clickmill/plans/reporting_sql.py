@@ -88,6 +88,16 @@ SELECT date AS hit_date, n AS sessions, baseline,
 FROM filled LEFT JOIN (SELECT * FROM top_six WHERE campaign_rank = 0) leader USING (date)
 """
 
+SESSION_FACTS = f"SELECT * FROM {sql.VISITS}"
+
+HOURLY_CONVERSION = f"""
+SELECT isodow(visit_date)::INT AS weekday,
+       CASE WHEN regexp_full_match(visit_time, '([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}')
+            THEN try_cast(left(visit_time, 2) AS INT) END AS hour,
+       organic_traff, count(*) AS sessions, sum(target)::BIGINT AS conversions, avg(target) AS conversion_rate
+FROM {sql.VISITS} GROUP BY 1, 2, 3
+"""
+
 DAILY_TRAFFIC = f"""
 SELECT hit_date, count(*) AS active_actions, avg(target) AS target, avg(organic_traff) AS organic_traff
 FROM {sql.VISITS} GROUP BY 1

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from clickmill.feeds import KEY, ROW_NO
 from clickmill.functions.flags import conversion_flag, organic_flag, page
-from clickmill.functions.parsing import nan_to_null
+from clickmill.functions.parsing import nan_to_null, parse_day
 from clickmill.operators.joins import lookup_join
 from clickmill.operators.markov import Chain
 from clickmill.operators.ordered import walk_groups
 from clickmill.runtime import materialize
 
+# A visit can cross midnight once; a session id that lives longer is a machine's.
+LONGEST_VISIT_DAYS = 2
+
 _AFTER_ANY_HIT_NUMBER = 2**31
 _ORDER = ("number", ROW_NO)
 
 
-def _steps(hits: DataFrame) -> DataFrame:
+def _steps(hits: DataFrame, *columns: str) -> DataFrame:
     """Hits that have a session, with their `page` and `target`. They go by hit number, unnumbered ones last."""
     return hits.where(F.isnotnull(KEY)).select(
         KEY,
@@ -27,21 +30,26 @@ def _steps(hits: DataFrame) -> DataFrame:
         ROW_NO,
         page().alias("page"),
         conversion_flag().alias("target"),
-        "hit_time",
+        *columns,
     )
 
 
+def _with_first_conversion(steps: DataFrame) -> DataFrame:
+    """Add `leads_up`: whether the hit comes before its session's first conversion, null if there is none."""
+    place = F.struct(*_ORDER)
+    first_conversions = steps.where(F.col("target") == 1).groupBy(KEY).agg(F.min(place).alias("converted_at"))
+    marked = lookup_join(steps, materialize(first_conversions), [KEY])
+    return marked.withColumn("leads_up", place < F.col("converted_at"))
+
+
 def _place_of_page() -> Column:
     return F.when(F.isnotnull("page"), F.struct(*_ORDER))
 
 
 def summarise_sessions(hits: DataFrame) -> DataFrame:
     """Each session's depth, entry and exit pages, and the hits it took to get to its first conversion."""
-    steps, place = _steps(hits), F.struct(*_ORDER)
-    first_conversions = steps.where(F.col("target") == 1).groupBy(KEY).agg(F.min(place).alias("converted_at"))
-    before_conversion = F.count_if(place < F.col("converted_at"))
     return (
-        lookup_join(steps, materialize(first_conversions), [KEY])
+        _with_first_conversion(_steps(hits, "hit_time"))
         .groupBy(KEY)
         .agg(
             F.count("*").alias("hits"),
@@ -50,8 +58,44 @@ def summarise_sessions(hits: DataFrame) -> DataFrame:
             F.max_by("page", _place_of_page()).alias("exit_page"),
             F.max(nan_to_null(F.col("hit_time"))).alias("max_hit_time"),
             F.max("target").alias("target"),
-            F.when(F.max("target") == 1, before_conversion).alias("hits_before_conversion"),
+            F.sum(F.col("leads_up").cast("int")).alias("hits_before_conversion"),
+        )
+    )
+
+
+def conversion_after_action(hits: DataFrame) -> DataFrame:
+    """For each event action: the sessions that take it while unconverted, and how many go on to convert.
+
+    `lift` compares that rate with the one of all sessions that take any action while unconverted.
+    """
+    steps = _with_first_conversion(_steps(hits.where(F.isnotnull("event_action")), "event_action").drop("page"))
+    # Every session also counts under a null action, which gives the overall rate in the same pass.
+    counts = materialize(
+        steps.where(F.col("leads_up").isNull() | F.col("leads_up"))
+        .select(KEY, F.explode(F.array("event_action", F.lit(None))).alias("event_action"), "leads_up")
+        .distinct()
+        .groupBy("event_action")
+        .agg(F.count("*").alias("sessions"), F.count("leads_up").alias("conversions"))
+        .withColumn("conversion_rate", F.col("conversions") / F.col("sessions"))
+    )
+    overall_rate = counts.where(F.isnull("event_action")).select("conversion_rate").scalar()
+    return counts.where(F.isnotnull("event_action")).withColumn("lift", F.try_divide("conversion_rate", overall_rate))
+
+
+def long_lived_sessions(hits: DataFrame, longest_days: int = LONGEST_VISIT_DAYS) -> DataFrame:
+    """The sessions whose hits span more calendar days than a visit can, with their share of all hits."""
+    day = parse_day(F.col("hit_date"))
+    return (
+        hits.where(F.isnotnull(KEY))
+        .groupBy(KEY)
+        .agg(
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.count("*").alias("hits"),
+            F.sum(conversion_flag()).alias("converting_hits"),
         )
+        .where(F.datediff("last_date", "first_date") >= longest_days)
+        .withColumn("hit_share", F.col("hits") / hits.agg(F.count("*")).scalar())
     )
 
 
@@ -78,7 +122,7 @@ def conversion_by_landing_page(hits: DataFrame, sessions: DataFrame) -> DataFram
 def page_moves(hits: DataFrame) -> DataFrame:
     """Each hit up to its session's first conversion as a move: to success, to the next page or out."""
     walked = walk_groups(
-        _steps(hits).where(F.isnotnull("page")).drop("hit_time"),
+        _steps(hits).where(F.isnotnull("page")),
         KEY,
         _ORDER,
         sum_before={"earlier_conversions": "target"},

@@ -83,3 +83,14 @@ def organic_against_paid(visits: DataFrame) -> DataFrame:
     inverse_sizes = F.try_divide(F.lit(1), "organic_sessions") + F.try_divide(F.lit(1), "paid_sessions")
     error = F.sqrt(pooled * (1 - pooled) * inverse_sizes)
     return months.withColumns({"rate_gap": gap, "z_score": F.try_divide(gap, error)})
+
+
+def conversion_by_hour(visits: DataFrame) -> DataFrame:
+    """How organic and paid sessions convert by the `weekday` (1 is Monday) and `hour` in which they start.
+
+    The hour is null where `visit_time` is not a time of day written HH:mm:ss.
+    """
+    hour = F.regexp_extract("visit_time", r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z", 1).try_cast("int")
+    return visits.groupBy((F.weekday("visit_date") + 1).alias("weekday"), hour.alias("hour"), "organic_traff").agg(
+        F.count("*").alias("sessions"), F.sum("target").alias("conversions"), F.avg("target").alias("conversion_rate")
+    )

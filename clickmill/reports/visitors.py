@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.feeds import KEY
 from clickmill.operators.markov import Chain
+from clickmill.operators.medians import group_medians
 from clickmill.operators.ordered import walk_groups
 from clickmill.runtime import materialize
 
@@ -67,6 +68,32 @@ def credit_by_removal(visits: DataFrame) -> DataFrame:
     )
 
 
+def conversion_delay(visits: DataFrame) -> DataFrame:
+    """By the medium that first brought them: how many visitors convert at once, how many later, and when.
+
+    The days run from a visitor's first session to their first converted one, and cover only the
+    visitors who came back to convert. They tell how long to wait before judging a campaign.
+    """
+    start = F.min(F.struct(*_ORDER, "utm_medium", "target"))
+    converted_on = F.min(F.when(F.col("target") == 1, F.col("visit_date")))
+    visitors = visits.groupBy(VISITOR).agg(start.alias("start"), converted_on.alias("converted_on"))
+    delays = materialize(
+        visitors.select(
+            F.col("start.utm_medium").alias("first_medium"),
+            F.col("start.target").alias("at_once"),
+            F.when(F.col("start.target") == 0, F.datediff("converted_on", "start.visit_date")).alias("days"),
+        )
+    )
+    counts = delays.groupBy("first_medium").agg(
+        F.count("*").alias("visitors"),
+        F.sum("at_once").alias("converted_at_once"),
+        F.count("days").alias("converted_later"),
+        F.avg("days").alias("mean_days"),
+    )
+    medians = group_medians(delays, ["first_medium"], "days").selectExpr("first_medium", "median AS median_days")
+    return counts.join(medians, "first_medium", "left")
+
+
 def cohorts(visits: DataFrame) -> DataFrame:
     """Visitors by the month and kind of their first session: how many return and convert in later months."""
     # Both windows see one row per calendar month at most.

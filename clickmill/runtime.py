@@ -1,10 +1,11 @@
 """Running on a cluster: the session, the shared scratch folder, size checks and side-by-side actions."""
 
 import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -19,6 +20,8 @@ _DEFAULT_SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scratch_scope: contextvars.ContextVar[contextlib.ExitStack | None] = contextvars.ContextVar("scratch", default=None)
+
 
 def build_session(name: str = "clickmill", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the command line. The jobs also run in any session that a caller brings."""
@@ -63,15 +66,26 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into a scratch table and read it back.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and gives the planner a true
-    size. It is removed when the application ends.
+    size. It is removed when the application ends, or the `scratch_scope` if there is one.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "step")
     df.write.parquet(path, partitionBy=list(partition_by) or None)
-    files.remove_at_exit(spark, path)
+    if (scope := _scratch_scope.get()) is not None:
+        scope.callback(files.remove, spark, path)
+    else:
+        files.remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside on leaving, so that a job without an end does not pile them up."""
+    with contextlib.ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether all that `df` reads would fit into one executor with ease.
 
@@ -84,22 +98,27 @@ def is_small(df: DataFrame) -> bool:
 
 
 @contextlib.contextmanager
-def many_small_files(spark: SparkSession) -> Iterator[None]:
-    """Suit the scans and streams started inside to folders of small files. The session's own settings win.
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings on which the session has no choice of its own."""
+    with contextlib.ExitStack() as restore:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
+        yield
+
+
+def many_small_files(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """Suit the scans and streams that run inside to folders of small files.
 
     By default every file counts as 4 MB more than it is, so a task gets at most 32 of them, and a stream
     looks up each file in a task of its own. Small deliveries would turn into a flood of tiny tasks.
     """
     settings = {
         "spark.sql.files.openCostInBytes": "16k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
     }
-    with contextlib.ExitStack() as restore:
-        for name, value in settings.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                restore.callback(spark.conf.unset, name)
-        yield
+    return unless_set(spark, settings)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -108,7 +127,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If any fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
     return [future.result() for future in futures]
 
 

@@ -52,23 +52,25 @@ class CsvTable:
         """Every name that occurs in a header."""
         return list(dict.fromkeys(name for layout in self.layouts for name in layout))
 
-    def parse(self, columns: Sequence[str]) -> DataFrame:
-        """Materialize `file_path`, the named columns as text in `c0`, `c1`, ... and `surplus`.
+    def parse(self, columns: Sequence[str], null_markers: Sequence[str] = ()) -> DataFrame:
+        """Materialize `file_path`, `position`, the named columns as text in `c0`, `c1`, ... and `surplus`.
 
-        Empty and absent fields are null, and nothing is trimmed. `surplus` is null, or the whole text
-        of a record that has more fields than its header.
+        Empty and absent fields are null, as are the `null_markers`, and nothing is trimmed. `position`
+        rises through each file. `surplus` is null, or the text of a record with more fields than its header.
         """
         spark = self.headers.sparkSession
         records = self._with_header(_read_by_position(spark, self.folder, self.stem, max(map(len, self.layouts))))
         if not self.is_uniform or list(columns) != self.columns:
             records = records.withColumn("fields", F.transform(F.lit(list(columns)), _field_named))
+        slots = [f"c{index}" for index in range(len(columns))]
         named = records.selectExpr(
             "file_path",
-            *(f"nullif(get(fields, {index}), '') AS c{index}" for index in range(len(columns))),
+            "position",
+            *(f"nullif(get(fields, {index}), '') AS {slot}" for index, slot in enumerate(slots)),
             "if(field_count > size(header), text, NULL) AS surplus",
         )
         with many_small_files(spark):
-            return materialize(named)
+            return materialize(named.replace(list(null_markers), None, slots))
 
     def _with_header(self, records: DataFrame) -> DataFrame:
         usual = F.lit(list(self.layouts[0]))
@@ -83,10 +85,10 @@ class CsvTable:
         )
 
 
-def find_tables(spark: SparkSession, folder: str) -> dict[str, CsvTable]:
-    """The tables of the `*.csv` files directly in a folder, by the stem of their file names."""
+def find_tables(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, CsvTable]:
+    """The tables of the `<prefix>*.csv` files directly in a folder, by the stem of their file names."""
     with many_small_files(spark):
-        headers = materialize(_read_headers(spark, folder).where("size(header) > 0"))
+        headers = materialize(_read_headers(spark, folder, prefix).where("size(header) > 0"))
     stem = F.substring_index("file_path", ".", 1)
     variants = (
         headers.groupBy(stem.alias("stem"), "header", "after_blank")
@@ -115,12 +117,14 @@ def _field_named(name: Column) -> Column:
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
-def _csv_files(spark: SparkSession) -> DataFrameReader:
-    # A recursive listing keeps Spark from taking subfolders for partitions; their files are filtered out.
-    return spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+def _scan(spark: SparkSession, reader: DataFrameReader, folder: str, prefix: str) -> DataFrame:
+    # A recursive listing keeps Spark from taking subfolders for partitions. Their files are never opened.
+    rows = reader.load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    path = files.path_within(spark, folder)
+    return rows.where(path.startswith(prefix) & ~path.contains("/")).withColumn("file_path", path)
 
 
-def _read_headers(spark: SparkSession, folder: str) -> DataFrame:
+def _read_headers(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     """Each file's `header`, and whether blank lines precede it. Tasks read only the start of a file."""
     system, root = files.arrow_location(spark, folder)
 
@@ -135,8 +139,7 @@ def _read_headers(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([first_record(name) for name in batch[0].to_pylist()], schema)
 
-    listing = _csv_files(spark).load(folder, "binaryFile")
-    names = listing.select(files.path_within(spark, folder).alias("file_path")).where("NOT contains(file_path, '/')")
+    names = _scan(spark, spark.read.format("binaryFile"), folder, prefix).select("file_path")
     return names.mapInArrow(read, "file_path string, header array<string>, after_blank boolean")
 
 
@@ -144,13 +147,12 @@ def _read_by_position(spark: SparkSession, folder: str, stem: str, width: int) -
     """Read each record's first `width` `fields`, its true `field_count` and its `text`."""
     names = [f"_{position}" for position in range(1, width + 1)]
     schema = ", ".join(f"{name} string" for name in [*names, "_uneven"])
-    rows = _csv_files(spark).options(**_DIALECT, columnNameOfCorruptRecord="_uneven").csv(folder, schema)
-
-    path = files.path_within(spark, folder)
+    reader = spark.read.format("csv").schema(schema).options(**_DIALECT, columnNameOfCorruptRecord="_uneven")
     without_quoted = F.regexp_replace("_uneven", r'(?<=\A|,)"(?:[^"]++|"")*+"', "")
     field_count = F.coalesce(F.regexp_count(without_quoted, F.lit(",")) + 1, F.lit(width))
-    rows = rows.where(path.startswith(f"{stem}.") & ~path.contains("/"))
-    rows = rows.withColumns({"file_path": path, "field_count": field_count})
+    # One task reads a file from start to end, so its ids keep their order on every run and retry.
+    counted = {"position": F.monotonically_increasing_id(), "field_count": field_count}
+    rows = _scan(spark, reader, folder, f"{stem}.").withColumns(counted)
 
     # The CR of a CRLF line end is left on the record's last field, or on its own if the line is blank.
     def without_line_end(field: Column, index: Column) -> Column:
@@ -160,5 +162,6 @@ def _read_by_position(spark: SparkSession, folder: str, stem: str, width: int) -
     return (
         rows.where(~((F.col("field_count") == 1) & F.col(names[0]).eqNullSafe("\r")))
         .withColumn("fields", F.transform(F.array(*names), without_line_end))
-        .select("file_path", "field_count", "fields", F.coalesce("_uneven", F.to_json("fields")).alias("text"))
+        .withColumn("text", F.coalesce("_uneven", F.to_json("fields")))
+        .select("file_path", "position", "field_count", "fields", "text")
     )

@@ -11,7 +11,7 @@ NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 
 
 def _hadoop(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

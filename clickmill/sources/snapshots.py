@@ -2,16 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from clickmill.feeds import ROW_NO, Feed
+from clickmill.functions.parsing import known_value
 
 
-def read_raw_snapshot(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def read_raw_snapshot(spark: SparkSession, path: str, feed: Feed, date_format: str | None = None) -> DataFrame:
     """Read a snapshot with the feed's raw types and its input order as `row_no`.
 
     Cleaning keeps a session's first row, and a distributed table has no order of its own. A snapshot
-    without a `row_no` column is therefore ordered by file name, then by position in the file.
+    without a `row_no` column is therefore ordered by file name, then by position in the file. Dates
+    that are stored as timestamps, or as text in the pattern `date_format`, are respelled as yyyy-MM-dd.
     """
     rows = spark.read.parquet(path)
     order = F.col(ROW_NO) if ROW_NO in rows.columns else F.struct("_metadata.file_path", "_metadata.row_index")
-    return rows.select(order.alias(ROW_NO), *(F.col(field.name).try_cast(field.dataType) for field in feed.raw))
+    values = {field.name: known_value(rows.schema[field.name]).try_cast(field.dataType) for field in feed.raw}
+    if isinstance(rows.schema[feed.date].dataType, TimestampType | TimestampNTZType):
+        values[feed.date] = F.to_date(feed.date).cast("string")
+    elif date_format:
+        written = values[feed.date]
+        values[feed.date] = F.coalesce(F.try_to_date(written, date_format).cast("string"), written)
+    return rows.select(order, *values.values()).toDF(ROW_NO, *values)

@@ -63,6 +63,9 @@ class Store:
         sessions = self.sessions.read()
         return Tables(self.hits.read(), sessions)
 
+    def is_loaded(self) -> bool:
+        return bool(self.sessions.commits())
+
     def has_finished(self, label: str | None) -> bool:
         """Whether the load or merge with this label got through its last write."""
         return self.sessions.find(label) is not None
@@ -90,7 +93,7 @@ class Store:
 
     def start_from(self, existing: Tables) -> None:
         """Take over the tables of earlier loads as they are, unless the store already has its own."""
-        if not self.sessions.commits():
+        if not self.is_loaded():
             staged = run_together(
                 self.spark,
                 lambda: self.hits.stage(existing.hits.to(HITS.clean)),

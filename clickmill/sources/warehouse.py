@@ -9,7 +9,7 @@ from clickmill.operators.reshape import union_all
 from clickmill.runtime import materialize
 from clickmill.sources.json_drops import DIGEST
 from clickmill.sources.store import Store
-from clickmill.sources.tables import Table
+from clickmill.sources.tables import Commit, Table
 
 
 class RawTable(Table):
@@ -30,19 +30,24 @@ class RawTable(Table):
 
     def appended(self, columns: str) -> DataFrame:
         """The given columns, written as DDL, of the rows that came from drops."""
-        return self.scan([commit for commit in self.live() if not commit.replaces], StructType.fromDDL(columns))
+        return self.scan(self._appends(), StructType.fromDDL(columns))
 
     def append_files(self, rows: DataFrame, label: str | None = None) -> None:
-        """Append rows from drop files such that no file is ever in the table twice.
+        """Append rows from drop files, leaving out the files whose digest is in the table already.
 
-        A stream hands over each file in one batch, so that batch's label settles it. Without a label,
-        files are recognised by their digest.
+        A stream hands over each file once. So a batch labelled `<stream>-<number>` is compared only with
+        what others appended, and its cost does not grow with the stream's own past.
         """
-        if not label and not all(commit.replaces for commit in self.live()):
-            seen = materialize(self.appended(f"{DIGEST} bigint").distinct())
+        stream = label and label.rpartition("-")[0]
+        others = [commit for commit in self._appends() if commit.label.rpartition("-")[0] != stream]
+        if others:
+            seen = materialize(self.scan(others, StructType.fromDDL(f"{DIGEST} bigint")).distinct())
             rows = rows.join(broadcast_if_small(seen), DIGEST, "left_anti").select(rows.columns)
         self.append(rows, label)
 
+    def _appends(self) -> list[Commit]:
+        return [commit for commit in self.live() if not commit.replaces]
+
 
 class Warehouse:
     """Everything that the load jobs write, under one folder."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.feeds import DELIVERY, FEEDS, KEY, ROW_NO, Tables
+from clickmill.feeds import DELIVERY, KEY, ROW_NO, Tables
 from clickmill.functions.flags import as_flag, conversion_flag, organic_flag
 from clickmill.functions.measures import percent
 from clickmill.functions.parsing import known_value, parse_day
@@ -74,14 +74,15 @@ def missing_value_monitor(streams: Tables, history: Tables, folder: str) -> Live
     # The history has one row per column of the two feeds, which bounds the broadcast.
     watched = _missing_shares(streams, DELIVERY).join(F.broadcast(materialize(usual)), ["feed", "column_name"], "left")
     keys = ["feed", DELIVERY, "column_name"]
-    return update_rows(watched.select(*keys, "row_count", "null_count", "null_percent", "history_percent"), folder, keys)
+    figures = ["row_count", "null_count", "null_percent", "history_percent"]
+    return update_rows(watched.select(*keys, *figures), folder, keys)
 
 
 def _missing_shares(tables: Tables, *by: str) -> DataFrame:
     """Count nulls and NaNs of both feeds in one aggregation, which is all that a stream allows."""
     marks = union_feeds(
         rows.select(*by, *(as_flag(known_value(field).isNull()).alias(field.name) for field in feed.raw))
-        for feed, rows in zip(FEEDS, tables, strict=True)
+        for feed, rows in tables.by_feed()
     )
     columns = marks.drop("feed", *by).columns
     return (

@@ -26,7 +26,8 @@ class InboxStream(LiveTable):
     def start(self, every: str | None = None) -> StreamingQuery:
         # The file source never hands over a file of zero bytes, so these are looked for at every start.
         empty = json_drops.empty_files(self.warehouse.spark, self.inbox)
-        self.warehouse.broken_drops.append_files(json_drops.as_broken(empty))
+        if not empty.isEmpty():
+            self.warehouse.broken_drops.append_files(json_drops.as_broken(empty))
         return super().start(every)
 
     def catch_up(self) -> DataFrame:

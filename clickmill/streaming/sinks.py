@@ -16,7 +16,7 @@ from clickmill.feeds import KEY
 from clickmill.operators.dedup import keep_first
 from clickmill.operators.joins import broadcast_if_small
 from clickmill.operators.totals import revise_totals
-from clickmill.runtime import materialize
+from clickmill.runtime import materialize, scratch_scope, unless_set
 from clickmill.sources.tables import Table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -24,6 +24,14 @@ Step = Callable[[DataFrame], DataFrame]
 # Every batch adds a folder that readers must open; after this many they are folded into one.
 BATCHES_BETWEEN_COMPACTIONS = 24
 
+# No key ever expires, so state is kept in RocksDB instead of the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
@@ -41,8 +49,13 @@ class LiveTable:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Run a batch `every` interval, or else stop when the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.write_batch).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._run_batch).trigger(**trigger)
+        with unless_set(self.stream.sparkSession, _STATE_ON_DISK):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.write_batch(batch, batch_id)
 
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived since the last run, and return the table."""

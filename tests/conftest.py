@@ -1,8 +1,10 @@
+import contextlib
 import os
 
 import pytest
 
 from clickmill.runtime import SMALL_TABLE_SETTING, build_session
+from clickmill.sources.tables import CommitLog
 from clickmill.sources.warehouse import Warehouse
 from tests import datasets
 
@@ -31,7 +33,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
@@ -50,6 +52,29 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def stopping_before(monkeypatch):
+    """Expect a job to be stopped just before it commits to a table, after letting `skip` commits pass."""
+    publish = CommitLog.publish
+
+    @contextlib.contextmanager
+    def stop(table: str, skip: int = 0):
+        passed = []
+
+        def publish_or_stop(log, *args, **options):
+            if log.path.endswith(table):
+                if len(passed) == skip:
+                    raise InterruptedError("stopped on purpose")
+                passed.append(log)
+            publish(log, *args, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(CommitLog, "publish", publish_or_stop)
+            yield
+
+    return stop
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

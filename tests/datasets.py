@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clickmill.feeds import FEEDS, HITS, SESSIONS
+from clickmill.feeds import FEEDS, HITS, SESSIONS, Tables
 
 DELIVERIES = [datetime.date(2022, 1, day) for day in (2, 3, 5)]
 DAY = datetime.date(2021, 12, 21)
@@ -58,6 +58,17 @@ def frame(spark, name, rows):
     return spark.createDataFrame(table(name, rows))
 
 
+def raw(spark, hits=(), sessions=(), stage="raw") -> Tables:
+    """Uncleaned hits and sessions: of the history or, with `stage="new"`, of deliveries."""
+    return Tables(frame(spark, f"hits_{stage}", hits), frame(spark, f"sessions_{stage}", sessions))
+
+
+def cleaned(spark, hits, sessions=None) -> Tables:
+    """Visits as the two cleaned tables. The sessions are those of the hits unless they are given."""
+    sessions = hits if sessions is None else sessions
+    return Tables(frame(spark, "stored_hits", hits), frame(spark, "stored_sessions", sessions))
+
+
 def write(folder: Path, **tables) -> str:
     """Write a dataset folder with several files per table. Tables that are not given are empty."""
     for name in SCHEMAS:
@@ -153,7 +164,8 @@ def awkward(seed: int) -> dict[str, list[dict]]:
     def stored(key):
         days = {name: datetime.date.fromisoformat(pick(_GOOD_DAYS)) for name in ("hit_date", "visit_date")}
         flags = {"target": int(rng.random() < 0.3), "organic_traff": rng.randrange(2)}
-        return visit(key) | any_hit() | any_session() | days | flags | {"session_id": key, "hit_time": rng.random() * 1e9}
+        row = visit(key) | any_hit() | any_session() | days | flags
+        return row | {"session_id": key, "hit_time": rng.random() * 1e9}
 
     def record(feed):
         row = damaged(makers[feed]())

@@ -120,7 +120,8 @@ def test_keywords_are_drawn_in_proportion_within_every_device_category(spark, an
     counts = Counter(row["utm_keyword"] for row in sessions if row["utm_keyword"] is not None)
     top = sorted(counts, key=lambda keyword: (-counts[keyword], keyword))[:3]
     tail = counts.total() - sum(counts[keyword] for keyword in top)
-    chances = {k: (counts[k] + tail * part) / counts.total() for k, part in zip(top, (0.875, 0.075, 0.05), strict=False)}
+    parts = zip(top, (0.875, 0.075, 0.05), strict=False)
+    chances = {keyword: (counts[keyword] + tail * part) / counts.total() for keyword, part in parts}
 
     result = {row.row_no: row for row in cleaning.keyword_weighted_fill(spark, any_data).collect()}
     assert len(result) == len(sessions)
@@ -138,7 +139,7 @@ def test_keywords_are_drawn_in_proportion_within_every_device_category(spark, an
 
 def test_draws_do_not_depend_on_the_layout(spark):
     rows = spark.range(2000).withColumn("word", F.when(F.col("id") < 100, F.floor(F.sqrt("id")).cast("string")))
-    assert_same_rows(fill_by_weighted_draw(rows, "word", "id"), fill_by_weighted_draw(rows.repartition(5), "word", "id"))
+    assert_same_rows(*(fill_by_weighted_draw(layout, "word", "id") for layout in (rows, rows.repartition(5))))
 
 
 def test_two_distinct_keywords_fill_nothing(spark):

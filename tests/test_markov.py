@@ -71,8 +71,9 @@ def test_campaign_removal_effects(spark, any_data):
         walks += [[*walk, FAILURE]] if walk else []
 
     effects, conversions = removal_effects(walks), sum(visit["target"] for visit in visits)
+    total = sum(effects.values())
     expected = [
-        {"utm_campaign": name, "removal_effect": effect, "credited_conversions": conversions * effect / sum(effects.values())}
+        {"utm_campaign": name, "removal_effect": effect, "credited_conversions": conversions * effect / total}
         for name, effect in effects.items()
     ]
     assert_same_rows(journeys.markov_attribution(spark, any_data), expected)
@@ -80,10 +81,8 @@ def test_campaign_removal_effects(spark, any_data):
 
 def test_a_chain_larger_than_its_core_reaches_the_same_limits(spark):
     rng = random.Random(3)
-    walks = [
-        [*rng.choices("abcdefg", [30, 30, 30, 1, 1, 1, 1], k=rng.choice([1, 1, 1, 1, 2])), rng.choice([SUCCESS, FAILURE])]
-        for _ in range(600)
-    ]
+    weights, lengths, ends = [30, 30, 30, 1, 1, 1, 1], [1, 1, 1, 1, 2], [SUCCESS, FAILURE]
+    walks = [[*rng.choices("abcdefg", weights, k=rng.choice(lengths)), rng.choice(ends)] for _ in range(600)]
     chain = chain_of(spark, walks, core_states=3, tolerance=1e-5)
     expected = {state: chance for state, chance in chances(walks).items() if state is not START}
     assert dict(tuples(chain.success_chances(), "state", "chance")) == pytest.approx(expected, abs=1e-5)

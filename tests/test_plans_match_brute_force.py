@@ -25,7 +25,8 @@ def test_file_audit(spark, any_data):
         if feed and lists is not None:
             records, accepted = sum(map(len, lists)), len(brute_force.accepted([file], feed))
             late = sum(map(len, lists[lists.index([]) :])) if [] in lists else 0
-            row.update(status="ok", records=records, accepted=accepted, skipped=records - accepted, after_empty_list=late)
+            row.update(status="ok", records=records, accepted=accepted)
+            row.update(skipped=records - accepted, after_empty_list=late)
         expected.append(row)
     assert_same_rows(loading.drop_file_audit(spark, any_data), expected)
 
@@ -47,12 +48,16 @@ def test_key_drift(spark, any_data):
     assert_same_rows(loading.drop_key_drift(spark, any_data), expected)
 
 
+def _is_bigint(text):
+    return re.fullmatch(r"[+-]?[0-9]+", text or "") and -(2**63) <= int(text) < 2**63
+
+
 def test_landed_csv_tables(spark, any_data):
     expected = []
     for stem, (names, records) in brute_force.csv_tables(datasets.read(any_data, "csv_files")).items():
         for name in names:
             texts = [values.get(name) for _, values in records]
-            integers = texts and all(re.fullmatch(r"[+-]?[0-9]+", t or "") and -(2**63) <= int(t) < 2**63 for t in texts)
+            integers = texts and all(map(_is_bigint, texts))
             expected.append(
                 {"table_name": f"table_{stem}", "column_name": name, "data_type": "bigint" if integers else "string"}
                 | {"row_count": len(texts), "null_count": texts.count(None)}
@@ -72,6 +77,18 @@ def test_typed_csv_snapshot(spark, any_data, plan, feed):
     assert_same_rows(plan(spark, any_data), expected)
 
 
+def test_history_from_csv_files(spark, any_data):
+    tables = brute_force.csv_tables(sorted(datasets.read(any_data, "csv_files"), key=lambda file: file["file_path"]))
+
+    def raw_rows(feed):
+        _, records = tables[feed.file_stem]
+        return [{name: brute_force.typed(name, values.get(name)) for name in feed.raw.names} for _, values in records]
+
+    store = brute_force.Store()
+    store.merge(raw_rows)
+    assert_same_rows(loading.csv_history_load(spark, any_data), store.hits_with_sessions())
+
+
 def test_incremental_load(spark, any_data):
     store, files = brute_force.Store(any_data), datasets.read(any_data, "drop_files")
     store.merge(lambda feed: brute_force.accepted(files, feed))
