@@ -64,9 +64,8 @@ def database(args: argparse.Namespace) -> None:
 def compact(args: argparse.Namespace) -> None:
     """Fold the store's merges into its base files, and list the folders that are no longer needed."""
     store = _loaded(args.warehouse).store
-    for table in (store.hits, store.sessions):
-        table.compact()
-        print(*table.superseded(), sep="\n")
+    store.compact()
+    print(*store.hits.superseded(), *store.sessions.superseded(), sep="\n")
 
 
 def plans(_: argparse.Namespace) -> None:

@@ -29,7 +29,7 @@ def fit_times(hits: DataFrame) -> DataFrame:
         for view, (group, value) in views.items()
     ]
     timed = hits.withColumn("time", finite(F.col("hit_time"))).where(time.isNotNull())
-    return group_medians(timed.select(F.inline(F.array(*cells))), ["view", "group"], "value", rank_error=0.1)
+    return group_medians(timed.select(F.inline(F.array(*cells))), ["view", "group"], "value")
 
 
 def predict_time(hits: DataFrame, medians: DataFrame) -> DataFrame:

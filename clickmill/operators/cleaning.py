@@ -30,9 +30,9 @@ DEVICE = ("device_category", "device_brand")
 INPUT_ORDER = (ROW_NO,)
 
 
-def fit_medians(hits: DataFrame, per: Sequence[str] = (), rank_error: float = 0.0) -> DataFrame:
+def fit_medians(hits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The median hit time of each event category."""
-    return group_medians(hits, [*per, CATEGORY], "hit_time", rank_error)
+    return group_medians(hits, [*per, CATEGORY], "hit_time")
 
 
 def fit_os_lookup(sessions: DataFrame, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact medians per group that never gather a group's values in one task.
+"""Medians per group that never gather a group's values in one task.
 
 Spark's own `median` holds every distinct value of a group in memory, which fails once a group is a
 good part of a large table. Here each pass builds a histogram of bounded size per group and keeps
@@ -23,24 +23,27 @@ _BELOW_ANY_LOG = -750
 _BUCKETS_PER_BRACKET = 65536
 
 
-def group_medians(df: DataFrame, keys: Sequence[str], value: str, rank_error: float = 0.0) -> DataFrame:
+def group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Return the keys, `median` and `known` (the count of values) of every group with a known value.
 
     The median of an even count is the mean of the middle two. Null and NaN values and rows with a
-    null key are ignored. With a `rank_error`, the search stops once the answer is within that share
-    of the group from the middle, which mostly saves the second pass. The result is materialized.
+    null key are ignored. The result is materialized.
     """
     values = df.select(*keys, F.col(value).cast("double").alias("_value")).dropna()
-    if is_small(values):
-        brackets = _middle_brackets(values, keys, F.col("_value"))
-    else:
-        brackets = _narrow_down(values, keys, rank_error)
+    brackets = _middle_brackets(values, keys, F.col("_value")) if is_small(values) else _narrow_down(values, keys)
     low, high = F.col("_low"), F.col("_high")
     median = F.when(low == high, low).otherwise(nan_to_null(low / 2 + high / 2))
     return brackets.select(*keys, median.alias("median"), "known")
 
 
-def _narrow_down(values: DataFrame, keys: Sequence[str], rank_error: float) -> DataFrame:
+def approximate_medians(df: DataFrame, keys: Sequence[str], value: str, rank_error: float = 1e-4) -> DataFrame:
+    """Like `group_medians` in a single pass: a value within `rank_error` of the group's size from its middle."""
+    median = F.percentile_approx(value, 0.5, round(1 / rank_error))
+    known = df.dropna(subset=[*keys, value])
+    return materialize(known.groupBy(*keys).agg(median.alias("median"), F.count("*").alias("known")))
+
+
+def _narrow_down(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     number, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     magnitude = F.zeroifnull(F.log(F.abs(number)) - _BELOW_ANY_LOG)
     by_magnitude = F.signum(number) * F.rint(magnitude * _BUCKETS_PER_LOG_UNIT)
@@ -52,7 +55,7 @@ def _narrow_down(values: DataFrame, keys: Sequence[str], rank_error: float) -> D
     )
 
     brackets = _middle_brackets(values, keys, by_magnitude)
-    while not brackets.where(F.col("_undecided") > F.col("known") * rank_error).isEmpty():
+    while not brackets.where("NOT _decided").isEmpty():
         # Moving the outer values onto the bracket's ends changes neither the count nor the middle.
         bracketed = lookup_join(values, brackets, keys, "inner")
         clamped = bracketed.withColumn("_value", F.least(F.greatest(number, low), high))
@@ -63,7 +66,7 @@ def _narrow_down(values: DataFrame, keys: Sequence[str], rank_error: float) -> D
 def _middle_brackets(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
     """Find each group's range `_low`..`_high` that holds its middle values, given ordered buckets.
 
-    `_undecided` counts the values in the range, and is 0 once its ends are the middle values.
+    A range is `_decided` once its ends are the middle values.
     """
     histogram = values.groupBy(*keys, bucket.alias("_bucket")).agg(
         F.expr("count(*) AS _rows"), F.expr("min(_value) AS _min"), F.expr("max(_value) AS _max")
@@ -79,6 +82,6 @@ def _middle_brackets(values: DataFrame, keys: Sequence[str], bucket: Column) ->
         middle.groupBy(*keys, "known").agg(
             F.expr("if(count(*) = 2, min(_max), min(_min)) AS _low"),
             F.expr("if(count(*) = 2, max(_min), max(_max)) AS _high"),
-            F.expr("if(count(*) = 2 OR min(_min) = max(_max), 0, sum(_rows)) AS _undecided"),
+            F.expr("count(*) = 2 OR min(_min) = max(_max) AS _decided"),
         )
     )

@@ -2,7 +2,7 @@
 
 Each plan is a function of `(spark, data_dir)` that returns a DataFrame. Plans that write take a third
 argument, `work_dir`. Given the same folder again, they replace their outputs or resume where they
-stopped; without one they use a new folder under `spark.checkpoint.dir`.
+stopped; without one they use a new folder under `spark.checkpoint.dir` until the application ends.
 
 The `*_sql` modules state the same results in plain DuckDB SQL, and the tests compare the two.
 """

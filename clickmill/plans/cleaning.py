@@ -10,15 +10,13 @@ from clickmill.jobs.history import clean_to_snapshot
 from clickmill.operators import cleaning
 from clickmill.operators.imputation import fill_by_weighted_draw, fill_with_medians
 from clickmill.operators.joins import lookup_join
+from clickmill.operators.medians import approximate_medians
 from clickmill.operators.reshape import union_feeds
 from clickmill.reports import cleaning_audits
 from clickmill.runtime import for_both, run_together, work_folder
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.warehouse import Warehouse
 
-# An approximate median is within this share of a category's known times from the middle.
-MEDIAN_RANK_ERROR = 0.001
-
 
 def clean_hits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Snapshot the raw hits as one complete row per session, with times filled and a conversion flag."""
@@ -55,7 +53,8 @@ def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each hit without a time an approximate median of its category, which saves a pass over the hits."""
     hits = Dataset(spark, data_dir).raw(HITS).select(ROW_NO, cleaning.CATEGORY, "hit_time")
     untimed = hits.where(nan_to_null(F.col("hit_time")).isNull())
-    return lookup_join(untimed, cleaning.fit_medians(hits, rank_error=MEDIAN_RANK_ERROR), [cleaning.CATEGORY]).select(
+    medians = approximate_medians(hits, [cleaning.CATEGORY], "hit_time")
+    return lookup_join(untimed, medians, [cleaning.CATEGORY]).select(
         ROW_NO,
         cleaning.CATEGORY,
         F.coalesce("known", F.lit(0)).alias("known_times"),

@@ -19,6 +19,7 @@ SMALL_TABLE_SETTING = "spark.clickmill.smallTableBytes"
 _DEFAULT_SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_UNKNOWN_SIZE = 2**63 - 1
 
 _scratch_scope: contextvars.ContextVar[contextlib.ExitStack | None] = contextvars.ContextVar("scratch", default=None)
 
@@ -58,8 +59,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def work_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder that the caller chose for a job's outputs, or else a new one in the shared folder."""
-    return chosen or scratch_path(spark, "work")
+    """The folder that the caller chose for a job's outputs, or else a new one that lasts as long as the application."""
+    if chosen:
+        return chosen
+    folder = scratch_path(spark, "work")
+    files.make_folder(spark, folder)
+    files.remove_at_exit(spark, folder)
+    return folder
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -86,15 +92,21 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """The size of all files that `df` reads, found without a job; None if a source cannot tell its size."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return size if size < _UNKNOWN_SIZE else None
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether all that `df` reads would fit into one executor with ease.
+    """Whether all that `df` reads is known to fit into one executor with ease.
 
-    This adds up the sizes of the files behind it and starts no job. A source of unknown size counts as
-    large. Joins and generators can outgrow their input, so materialize them before asking.
+    Joins and generators can outgrow their input, so materialize them before asking.
     """
+    size = input_bytes(df)
     limit = int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES)))
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size())) <= limit
+    return size is not None and size <= limit
 
 
 @contextlib.contextmanager

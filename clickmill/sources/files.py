@@ -15,6 +15,12 @@ def _hadoop(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system in front."""
+    system, location = _hadoop(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _hadoop(spark, path)
     return system.isDirectory(location)
@@ -60,8 +66,7 @@ def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem,
 
 def path_within(spark: SparkSession, folder: str) -> Column:
     """For a file scan of `folder`: the row's file path relative to it. A filter on it skips whole files."""
-    system, location = _hadoop(spark, folder)
-    _, qualified = _hadoop(spark, system.makeQualified(location).toString())
-    prefix = qualified.toUri().toString().rstrip("/") + "/"
+    _, location = _hadoop(spark, qualified(spark, folder))
+    prefix = location.toUri().toString().rstrip("/") + "/"
     encoded = F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")
     return F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)

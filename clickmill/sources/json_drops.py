@@ -154,7 +154,7 @@ def unpack(drop_files: DataFrame, stop_at_empty: bool = False) -> DataFrame:
 
 def _typed_record(feed: Feed) -> Column:
     """The `texts` of a feed's record as a struct with its raw types; null on the other feed's rows."""
-    values = [parse_as(F.expr(f"texts[{index}]"), field.dataType) for index, field in enumerate(feed.raw)]
+    values = [parse_as(F.expr(f"get(texts, {index})"), field.dataType) for index, field in enumerate(feed.raw)]
     return F.when(F.col("feed") == feed.name, F.struct(*values).cast(feed.raw)).alias(feed.name)
 
 

@@ -12,7 +12,7 @@ from clickmill.feeds import DELIVERY, HITS, SESSIONS, Feed, Tables
 from clickmill.operators import merge
 from clickmill.operators.integrity import KeyViolationError, require_sound_keys, with_parent
 from clickmill.runtime import materialize_both, run_together
-from clickmill.sources import files
+from clickmill.sources import buckets, files
 from clickmill.sources.tables import Staged, Table
 
 # Every merge adds a folder that readers must open; after this many they are folded into one.
@@ -22,7 +22,8 @@ MERGES_BETWEEN_COMPACTIONS = 24
 class KeyedTable(Table):
     """A cleaned table, kept as a base and the rows that later merges inserted or promoted.
 
-    A merge therefore writes in proportion to its batch, however large the table is.
+    A merge therefore writes in proportion to its batch, however large the table is. A large base is
+    bucketed by session id, so a merge also shuffles nothing but the batch and the recent changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
@@ -32,7 +33,8 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         commits = self.live()
-        base = self.scan([commit for commit in commits if commit.replaces])
+        has_base = commits and commits[0].replaces
+        base = buckets.read(self.spark, commits[0].folder, self.schema) if has_base else self.scan([])
         merges = [commit for commit in commits if not commit.replaces]
         return merge.apply_changes(base, self.scan(merges, self.change_schema)) if merges else base
 
@@ -44,9 +46,10 @@ class KeyedTable(Table):
         """Base rows (with a null outcome) and all changes since, including rows that were later promoted."""
         return self.scan(self.live(), self.change_schema)
 
-    def compact(self) -> None:
-        """Fold all merges into a new base."""
-        self.replace(self.read())
+    def stage_base(self, rows: DataFrame, bucket_count: int | None) -> Staged:
+        """Write new contents, with the table's columns and types, without showing them to readers."""
+        folder = buckets.write(rows.to(self.schema), self.new_folder(), bucket_count)
+        return Staged(folder, buckets.read(self.spark, folder, self.schema))
 
 
 class Store:
@@ -76,8 +79,9 @@ class Store:
         The keys are checked on the staged files, so the cleaning runs once. If they are unsound,
         nothing is kept and `KeyViolationError` is raised.
         """
-        hits = self.hits.stage(cleaned.hits.to(HITS.clean))
-        sessions = self.sessions.stage(with_parent(cleaned.sessions.to(SESSIONS.clean), hits.rows))
+        bucket_count = buckets.bucket_count(*cleaned)
+        hits = self.hits.stage_base(cleaned.hits, bucket_count)
+        sessions = self.sessions.stage_base(with_parent(cleaned.sessions, hits.rows), bucket_count)
         try:
             require_sound_keys(Tables(hits.rows, sessions.rows))
         except KeyViolationError:
@@ -94,17 +98,25 @@ class Store:
     def start_from(self, existing: Tables) -> None:
         """Take over the tables of earlier loads as they are, unless the store already has its own."""
         if not self.is_loaded():
-            staged = run_together(
-                self.spark,
-                lambda: self.hits.stage(existing.hits.to(HITS.clean)),
-                lambda: self.sessions.stage(existing.sessions.to(SESSIONS.clean)),
-            )
-            self.publish(*staged)
+            self._rebase(existing)
+
+    def compact(self) -> None:
+        """Fold all merges into new bases. Their buckets match, so that the two tables join without a shuffle."""
+        self._rebase(self.read())
+
+    def _rebase(self, contents: Tables) -> None:
+        bucket_count = buckets.bucket_count(*contents)
+        staged = run_together(
+            self.spark,
+            lambda: self.hits.stage_base(contents.hits, bucket_count),
+            lambda: self.sessions.stage_base(contents.sessions, bucket_count),
+        )
+        self.publish(*staged)
 
     def merge(self, batch: Tables) -> None:
-        """Merge a cleaned, materialized batch. Sessions without a hit go to `orphans` instead.
+        """Merge a cleaned, materialized batch. Sessions without a hit are logged in `orphans` instead.
 
-        Merging a batch again changes no row, so that is also the way to resume after a stop.
+        Merging a batch again changes neither table, so that is also the way to resume after a stop.
         """
         touched = merge.touched_state(self.read(), batch)
         classified = materialize_both(merge.classify_batch(batch, touched))
@@ -134,9 +146,8 @@ class Store:
                 after_each(day)
 
     def _commit(self, classified: Tables, label: str | None = None) -> None:
-        for table in (self.hits, self.sessions):
-            if len(table.live()) > MERGES_BETWEEN_COMPACTIONS:
-                table.compact()
+        if len(self.hits.live()) > MERGES_BETWEEN_COMPACTIONS:
+            self.compact()
 
         orphans = classified.sessions.where(F.col(merge.OUTCOME) == merge.ORPHAN)
         writes = {

@@ -1,5 +1,7 @@
 """The layout of a warehouse folder: raw tables, the store, and what was set aside."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
@@ -59,7 +61,7 @@ class Warehouse:
 
     def raw(self, file_stem: str) -> RawTable:
         """The raw table of the files whose names start with `file_stem`."""
-        return RawTable(self.spark, f"{self.path}/raw/{raw_table_name(file_stem)}")
+        return RawTable(self.spark, f"{self.path}/raw/{quote(raw_table_name(file_stem))}")
 
     def quarantine(self, name: str) -> Table:
         """A table of input that a job could not use."""

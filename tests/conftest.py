@@ -1,5 +1,6 @@
 import contextlib
 import os
+import re
 
 import pytest
 
@@ -10,10 +11,11 @@ from tests import datasets
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -52,6 +54,30 @@ def as_if_large(configure):
     )
 
 
+_DOES_NOT_SCALE = {
+    "a join without keys": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "Python called row by row": r"BatchEvalPython",
+    "a window over a whole table": r"Window .*\n(?:.*Sort .*\n)?.*Exchange SinglePartition",
+}
+
+
+@pytest.fixture
+def queries_run(spark, monkeypatch):
+    """A growing list of the physical plans of all that is written or collected during the test."""
+    frames, plans = type(spark.range(0)), []
+
+    def noting(action):
+        def note(df):
+            plans.append(df._jdf.queryExecution().simpleString())
+            return action(df)
+
+        return note
+
+    monkeypatch.setattr(frames, "write", property(noting(frames.write.fget)))
+    monkeypatch.setattr(frames, "collect", noting(frames.collect))
+    return plans
+
+
 @pytest.fixture
 def stopping_before(monkeypatch):
     """Expect a job to be stopped just before it commits to a table, after letting `skip` commits pass."""
@@ -96,5 +122,9 @@ def empty_data(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
-def any_data(request):
-    return request.getfixturevalue(request.param)
+def any_data(request, queries_run):
+    """Each kind of dataset in turn. What a plan runs on it is also checked for steps that cannot scale."""
+    yield request.getfixturevalue(request.param)
+    for plan in queries_run:
+        for flaw, pattern in _DOES_NOT_SCALE.items():
+            assert not re.search(pattern, plan), f"Found {flaw} in\n{plan}"

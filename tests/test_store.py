@@ -1,16 +1,21 @@
 """Tables change by whole commits, and the store keeps its key rules through any sequence of merges."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from clickmill.feeds import FEEDS
 from clickmill.jobs.refresh import publish_daily_totals, refresh_daily_totals
+from clickmill.operators.cleaning import clean_batch
 from clickmill.operators.integrity import KeyViolationError
+from clickmill.plans import merging_sql
 from clickmill.sources import store as store_module
+from clickmill.sources.buckets import BUCKET_BYTES_SETTING
+from clickmill.sources.dataset import Dataset
 from clickmill.sources.tables import Table
 from tests import datasets
-from tests.compare import tuples
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.datasets import DAY, DELIVERIES, visit
 
 
@@ -64,6 +69,27 @@ def test_merges_write_only_their_changes_and_survive_compaction(spark, warehouse
     assert [rows.schema for rows in store.read()] == [feed.clean for feed in FEEDS]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_store_is_merged_into_and_joined_without_being_shuffled(
+    spark, sample_data, tmp_path, configure, queries_run
+):
+    configure({BUCKET_BYTES_SETTING: "15000"})
+    data, store = Dataset(spark, sample_data), store_module.Store(spark, str(tmp_path / "large store%"))
+    store.publish(*store.stage(data.store()))
+    batch = clean_batch(data.increments())
+    queries_run.clear()
+    store.merge(batch)
+    base_scans = re.findall(r"FileScan parquet spark_catalog.* Bucketed: (\w+)", "".join(queries_run))
+    assert base_scans == ["true", "true"]
+    expected = f"FROM ({merging_sql.UPSERT_HITS}) LEFT JOIN ({merging_sql.UPSERT_SESSIONS}) USING (session_id)"
+    assert_same_rows(store.read().joined("left"), run_sql(sample_data, expected))
+
+    store.compact()
+    assert_same_rows(store.read().joined("left"), run_sql(sample_data, expected))
+    assert "Exchange" not in queries_run[-1]
+    assert not spark.catalog.listTables()
+
+
 def test_a_refresh_moves_a_promoted_session_and_removes_the_day_it_leaves_empty(spark, warehouse):
     published, later, untouched = warehouse.snapshot("totals"), *DELIVERIES[:2]
     store = datasets.cleaned(spark, [visit("a"), visit("b", hit_date=untouched)])
