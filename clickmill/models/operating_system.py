@@ -53,7 +53,7 @@ def fit_rules(sessions: DataFrame) -> DataFrame:
 
 
 def predict_os(sessions: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add `predicted_os`, which is null only if there are no rules. Each distinct device is judged once."""
+    """Add `predicted_os`, which is null only if there are no rules. Each distinct device is voted on once."""
     device = _signature(FEATURES).alias("_device")
     devices = sessions.select(*FEATURES).distinct()
     ballots = lookup_join(devices.select(device, _matching_rules()), rules, ["rule"], "inner")

@@ -7,6 +7,8 @@ core that each sweep solves exactly. All other states, however many, are updated
 are then needed only as often as a walk leaves the core: once if the core holds every state.
 """
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,10 +71,7 @@ class Chain:
         own = self._states.select(
             "state", "slot", (F.col("successes") / F.col("departures")).alias("chance"), F.lit(0.0).alias("slack")
         )
-        if self._all_in_core:
-            values = self._solve_core(own)
-        else:
-            values = self._sweep_to_limit(own)
+        values = self._solve_core(own) if self._all_in_core else self._sweep_to_limit(own)
         chance = F.least("chance", F.lit(1.0)).alias("chance")
         return self._states.join(values, "state").select("state", "moves", chance)
 
@@ -91,6 +90,11 @@ class Chain:
             .select("state", "successes", F.least(effect, F.lit(1.0)).alias("removal_effect"))
         )
 
+    @functools.cached_property
+    def _core_visits(self) -> np.ndarray:
+        """How often a walk from each core state is in each other one before it leaves the core."""
+        return np.linalg.inv(self._matrix)
+
     def _core_frame(self, **columns: np.ndarray) -> DataFrame:
         return self._spark.createDataFrame(pa.table({"state": pa.array(self._core, pa.string()), **columns}))
 
@@ -98,7 +102,8 @@ class Chain:
         """The core's values, given what each of its states gains without moving inside the core."""
         rows = inflow.where(F.isnotnull("slot")).select("slot", "chance", "slack").toArrow().sort_by("slot")
         given = np.column_stack([rows["chance"].to_numpy(), rows["slack"].to_numpy()])
-        chance, slack = np.linalg.solve(self._matrix, given).T
+        # Inverting costs as much as solving three times, which pays off only over several sweeps.
+        chance, slack = (np.linalg.solve(self._matrix, given) if self._all_in_core else self._core_visits @ given).T
 
         # Elimination can leave a tiny remainder where success is out of reach.
         in_reach = given[:, 0] > 0
@@ -125,7 +130,7 @@ class Chain:
     def _expected_visits(self) -> DataFrame:
         """How often a walk from each state is in that state, the start included."""
         if self._all_in_core:
-            return self._core_frame(visits=np.diag(np.linalg.inv(self._matrix)))
+            return self._core_frame(visits=np.diag(self._core_visits))
 
         # Follow the walks from every origin until they end or are back, where their mass then stays.
         is_back = F.col("state") == F.col("origin")

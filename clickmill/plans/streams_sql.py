@@ -24,7 +24,7 @@ WHERE target IS DISTINCT FROM 1
 """
 
 STREAM_WAITING_SESSIONS = """
-WITH judged AS (
+WITH statuses AS (
     SELECT *, CASE WHEN session_id IN (SELECT session_id FROM stored_hits) THEN 'stored'
                    WHEN hit_delivery IS NULL THEN 'waiting'
                    WHEN hit_delivery <= session_delivery THEN 'on_time' ELSE 'released' END AS status
@@ -33,7 +33,7 @@ WITH judged AS (
     WHERE session_id IS NOT NULL)
 SELECT *, CASE status WHEN 'released' THEN hit_delivery - session_delivery WHEN 'waiting' THEN NULL ELSE 0 END::INT
        AS days_waited
-FROM judged
+FROM statuses
 """
 
 STREAM_DAILY_TRAFFIC = f"""

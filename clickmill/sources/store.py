@@ -133,7 +133,7 @@ class Store:
 
         Each is committed under its date's label. A rerun makes only the writes that are still missing.
         """
-        # Judged again, the orphans of a finished delivery would be admitted by hits that came after them.
+        # Classified again, the orphans of a finished delivery would be admitted by hits that came after them.
         unfinished = [day for day, label in labels.items() if not self.has_finished(label)]
         backlog = backlog.where(F.col(DELIVERY).isin(unfinished))
         touched = merge.touched_state(self.read(), backlog)
