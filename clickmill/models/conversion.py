@@ -85,7 +85,7 @@ class ConversionModel:
         """Make this the model at `path`. A stop while saving leaves the earlier one in place."""
         versions = CommitLog(spark, path)
         folder = versions.new_folder()
-        self.fitted.save(folder)
+        self.fitted.save(folder.path)
         versions.publish(folder, replace=True)
 
     def score(self, sessions: DataFrame) -> DataFrame:

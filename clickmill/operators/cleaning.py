@@ -8,7 +8,7 @@ Arguments shared by these functions:
 
 * `order`: the columns that say which raw row came first.
 * `per`: columns that split the input into batches, each cleaned on its own but all in one pass.
-* `columns`: the cleaned columns that the caller needs, so that the others are not shuffled.
+* `columns`: the cleaned columns, of either feed, that the caller needs, so that the others are not shuffled.
 """
 
 from collections.abc import Sequence
@@ -35,6 +35,12 @@ def fit_medians(hits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return group_medians(hits, [*per, CATEGORY], "hit_time")
 
 
+def stand_in_medians(hits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Some time for each category that has a median, for results that only ask whether a gap can be filled."""
+    known = hits.dropna(subset=[CATEGORY, "hit_time"])
+    return materialize(known.groupBy(*per, CATEGORY).agg(F.min("hit_time").alias("median")))
+
+
 def fit_os_lookup(sessions: DataFrame, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = ()) -> DataFrame:
     """The first valid operating system seen for each device category and brand."""
     return first_peer_values(sessions, [*per, *DEVICE], order, "device_os_y", valid_os())
@@ -85,7 +91,8 @@ def collapse(
 ) -> DataFrame:
     """Keep each session's first complete row. Among hits, a conversion goes before all others."""
     precedence = [-F.col(feed.flag), *order] if feed is HITS else order
-    return keep_first(prepared.where(is_complete(feed)), [*per, KEY], precedence, columns or feed.clean.names)
+    kept = feed.clean.names if columns is None else [name for name in prepared.columns if name in columns]
+    return keep_first(prepared.where(is_complete(feed)), [*per, KEY], precedence, kept)
 
 
 def clean_hits(
@@ -98,7 +105,8 @@ def clean_hits(
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Reduce raw hits to one row per session. Medians come from `hits` unless they are given."""
-    medians = fit_medians(hits, per) if medians is None else medians
+    if medians is None:
+        medians = fit_medians(hits, per) if columns is None or "hit_time" in columns else stand_in_medians(hits, per)
     return collapse(prepare_hits(hits, medians, per, keywords), HITS, order, per, columns)
 
 
@@ -113,15 +121,25 @@ def clean_sessions(
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Reduce raw sessions to one row each. The OS lookup comes from `sessions` unless it is given."""
-    os_lookup = fit_os_lookup(sessions, order, per) if os_lookup is None else os_lookup
+    if os_lookup is None:
+        os_lookup = fit_os_lookup(sessions, order, per)
     return collapse(prepare_sessions(sessions, os_lookup, per, only_missing, media), SESSIONS, order, per, columns)
 
 
-def clean(raw: DataFrame, feed: Feed, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = ()) -> DataFrame:
+def clean(
+    raw: DataFrame,
+    feed: Feed,
+    order: Sequence[str] = INPUT_ORDER,
+    per: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Clean either feed with fillers fitted on its own rows."""
-    return clean_hits(raw, order, per) if feed is HITS else clean_sessions(raw, order, per)
+    clean_feed = clean_hits if feed is HITS else clean_sessions
+    return clean_feed(raw, order, per, columns=columns)
 
 
-def clean_batch(raw: Tables, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = ()) -> Tables:
+def clean_batch(
+    raw: Tables, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> Tables:
     """Clean both feeds side by side and materialize them, as a merge reads them several times."""
-    return for_both(raw, lambda rows, feed: materialize(clean(rows, feed, order, per)))
+    return for_both(raw, lambda rows, feed: materialize(clean(rows, feed, order, per, columns)))

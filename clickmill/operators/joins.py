@@ -30,8 +30,8 @@ def lookup_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 def salted_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Shuffle join that spreads each hot key of `df` over tasks in proportion to its rows.
 
-    Only lookup rows that share a slot with a hot key are copied. The salt is a hash of the row, not
-    a random number, so a retried task sends its rows to the same places.
+    Only lookup rows that share a slot with a hot key are copied. The salt is a hash of the row and its
+    partition, so even equal rows spread, and a retried task sends its rows to the same places.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
     load = materialize(df.groupBy(slot.alias("_slot")).agg(F.count("*").alias("_rows")))
@@ -41,6 +41,6 @@ def salted_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
     salts = F.coalesce("_salts", F.lit(1))
     left, right = (side.withColumn("_slot", slot).join(hot, "_slot", "left") for side in (df, lookup))
-    left = left.select(*df.columns, F.pmod(F.xxhash64(*df.columns), salts).alias("_salt"))
+    left = left.select(*df.columns, F.pmod(F.xxhash64(*df.columns, F.spark_partition_id()), salts).alias("_salt"))
     right = right.select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

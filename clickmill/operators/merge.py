@@ -15,6 +15,9 @@ from clickmill.runtime import materialize, materialize_both
 OUTCOME = "outcome"
 INSERTED, PROMOTED, IGNORED, ORPHAN = "inserted", "promoted", "ignored", "orphan"
 
+# Beside the key, these columns alone decide a merge and its effect on daily totals.
+STATE_COLUMNS = (HITS.date, HITS.flag, SESSIONS.date, SESSIONS.flag)
+
 
 def touched_state(stored: Tables, batch: Tables) -> Tables:
     """Materialize the stored key, date and flag of the sessions in a materialized batch."""
@@ -91,11 +94,10 @@ def promote_upsert(stored: DataFrame, incoming: DataFrame, feed: Feed) -> DataFr
     return apply_changes(stored, materialize(changes_of(classify(incoming, touched, feed))))
 
 
-def merge_batch(stored: Tables, batch: Tables) -> Tables:
-    """Both whole tables after merging a cleaned and materialized batch, less its orphans, into them."""
+def promote_upsert_sessions(stored: Tables, batch: Tables) -> DataFrame:
+    """The whole sessions table after merging a cleaned and materialized batch, less its orphans, into it."""
     classified = classify_batch(batch, touched_state(stored, batch))
-    changes = materialize_both(Tables(*map(changes_of, classified)))
-    return Tables(*map(apply_changes, stored, changes))
+    return apply_changes(stored.sessions, materialize(changes_of(classified.sessions)))
 
 
 def carry_flag(incoming: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:

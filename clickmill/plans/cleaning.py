@@ -18,16 +18,16 @@ from clickmill.sources.dataset import Dataset
 from clickmill.sources.warehouse import Warehouse
 
 
-def clean_hits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def clean_hits(spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Snapshot the raw hits as one complete row per session, with times filled and a conversion flag."""
     warehouse = Warehouse(spark, work_folder(spark, work_dir))
-    return clean_to_snapshot(warehouse, Dataset(spark, data_dir).raw(HITS), HITS)
+    return clean_to_snapshot(warehouse, Dataset(spark, data_dir).raw(HITS), HITS, strict)
 
 
-def clean_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def clean_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Snapshot the raw sessions as one complete row each, with the device's OS and an organic flag."""
     warehouse = Warehouse(spark, work_folder(spark, work_dir))
-    return clean_to_snapshot(warehouse, Dataset(spark, data_dir).raw(SESSIONS), SESSIONS)
+    return clean_to_snapshot(warehouse, Dataset(spark, data_dir).raw(SESSIONS), SESSIONS, strict)
 
 
 def clean_with_history_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Plans that land, load and export data."""
+"""Plans that land, load and export data.
+
+With `strict`, bad input fails a plan instead of being set aside. With `stop_at_empty`, each JSON drop
+ends at its first date without records.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +21,7 @@ from clickmill.sources.warehouse import Warehouse
 JDBC_URL_SETTING = "spark.clickmill.jdbc.url"
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def warehouse_build(spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Build a store from the history, merge all JSON drops into it, and return its hits with their sessions."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
     csv_folder, inbox = run_together(spark, lambda: data.restore_csv(folder), lambda: data.restore_drops(folder))
@@ -28,14 +32,15 @@ def warehouse_build(spark: SparkSession, data_dir: str, work_dir: str | None = N
         sessions_snapshot=data.location("sessions_raw"),
         inbox=inbox,
         location=folder,
+        strict=strict,
     )
     return warehouse.store.read().joined("left")
 
 
-def history_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def history_load(spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Land the CSV files, load the cleaned history into a store, and return its hits with their sessions."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
-    load_history(warehouse, data.history(), data.restore_csv(warehouse.path))
+    load_history(warehouse, data.history(), data.restore_csv(warehouse.path), strict)
     return warehouse.store.read().joined("left")
 
 
@@ -46,13 +51,15 @@ def csv_history_load(spark: SparkSession, data_dir: str, work_dir: str | None =
     return warehouse.store.read().joined("left")
 
 
-def incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def incremental_load(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False, stop_at_empty: bool = False
+) -> DataFrame:
     """Merge all JSON drops into the stored tables as one batch, and return the hits with their sessions."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
     inbox, _ = run_together(
         spark, lambda: data.restore_drops(warehouse.path), lambda: warehouse.store.start_from(data.store())
     )
-    load_increment(warehouse, inbox)
+    load_increment(warehouse, inbox, strict, stop_at_empty)
     return warehouse.store.read().joined("left")
 
 
@@ -74,16 +81,22 @@ def csv_sessions_typed(spark: SparkSession, data_dir: str, work_dir: str | None
     return landing.snapshot_csv_feed(warehouse, data.restore_csv(warehouse.path, SESSIONS.file_stem), SESSIONS)
 
 
-def ingest_hit_drops(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ingest_hit_drops(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False, stop_at_empty: bool = False
+) -> DataFrame:
     """Append the complete records of the JSON drops of hits to the raw table, and return them."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
-    return ingest_feed(warehouse, data.restore_drops(warehouse.path, HITS.file_stem), HITS)
+    inbox = data.restore_drops(warehouse.path, HITS.file_stem)
+    return ingest_feed(warehouse, inbox, HITS, strict, stop_at_empty)
 
 
-def ingest_session_drops(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ingest_session_drops(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False, stop_at_empty: bool = False
+) -> DataFrame:
     """Append the complete records of the JSON drops of sessions to the raw table, and return them."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
-    return ingest_feed(warehouse, data.restore_drops(warehouse.path, SESSIONS.file_stem), SESSIONS)
+    inbox = data.restore_drops(warehouse.path, SESSIONS.file_stem)
+    return ingest_feed(warehouse, inbox, SESSIONS, strict, stop_at_empty)
 
 
 def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

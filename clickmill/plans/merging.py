@@ -47,14 +47,14 @@ def upsert_hits(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def upsert_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the sessions table with the new sessions that have a hit merged in, replacing rows that turn organic."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
-    merged = merge.merge_batch(data.store(), cleaning.clean_batch(data.increments()))
-    return warehouse.store.sessions.replace(merged.sessions)
+    batch = cleaning.clean_batch(data.increments(), columns=[*merge.STATE_COLUMNS, *SESSIONS.clean.names])
+    return warehouse.store.sessions.replace(merge.promote_upsert_sessions(data.store(), batch))
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run the merge: say for each cleaned new row whether it is inserted, promoted, ignored or an orphan."""
     data = Dataset(spark, data_dir)
-    return merge.change_log(cleaning.clean_batch(data.increments()), data.store())
+    return merge.change_log(cleaning.clean_batch(data.increments(), columns=merge.STATE_COLUMNS), data.store())
 
 
 def catch_up_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -69,7 +69,9 @@ def daily_traffic_refresh(spark: SparkSession, data_dir: str, work_dir: str | No
     data = Dataset(spark, data_dir)
     published = Warehouse(spark, work_folder(spark, work_dir)).snapshot("daily_totals")
     batch, _ = run_together(
-        spark, lambda: cleaning.clean_batch(data.increments()), lambda: publish_daily_totals(published, data.store())
+        spark,
+        lambda: cleaning.clean_batch(data.increments(), columns=merge.STATE_COLUMNS),
+        lambda: publish_daily_totals(published, data.store()),
     )
     return refresh_daily_totals(published, data.store(), batch)
 

@@ -1,12 +1,15 @@
 """Plans that report on traffic, campaigns and segments."""
 
+import datetime
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.feeds import Tables
 from clickmill.jobs.analysis import analyse_store, publish_visits
 from clickmill.operators import cleaning
 from clickmill.reports import audiences, campaigns, segments, traffic
-from clickmill.runtime import run_together, work_folder
+from clickmill.runtime import for_both, work_folder
 from clickmill.sources.dataset import Dataset
 from clickmill.sources.warehouse import Warehouse
 
@@ -32,19 +35,17 @@ def campaign_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily campaign report straight from the raw feeds, cleaning them on the way."""
-    raw = Dataset(spark, data_dir).history()
-    cleaned = run_together(
-        spark,
-        lambda: cleaning.clean_hits(raw.hits, columns=["hit_date", "target"]),
-        lambda: cleaning.clean_sessions(raw.sessions, columns=["utm_campaign", "organic_traff"]),
-    )
-    return campaigns.daily_report(campaigns.daily_ranking(Tables(*cleaned).joined()))
+    needed = ["hit_date", "target", "utm_campaign", "organic_traff"]
+    cleaned = for_both(Dataset(spark, data_dir).history(), partial(cleaning.clean, columns=needed))
+    return campaigns.daily_report(campaigns.daily_ranking(cleaned.joined()))
 
 
-def day_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the totals of the history's two busiest days beside their six busiest campaigns."""
+def day_drilldown(
+    spark: SparkSession, data_dir: str, days: Sequence[datetime.date] = campaigns.DRILLDOWN_DAYS
+) -> DataFrame:
+    """Set the totals of chosen days, by default the history's two peaks, beside their six busiest campaigns."""
     visits = Dataset(spark, data_dir).visits()
-    return campaigns.drilldown(campaigns.daily_ranking(visits.where(visits.hit_date.isin(*campaigns.DRILLDOWN_DAYS))))
+    return campaigns.drilldown(campaigns.daily_ranking(visits.where(visits.hit_date.isin(list(days)))), days)
 
 
 def best_campaign_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,9 @@ def _names_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def _fit(raw: Tables) -> list[DataFrame]:
+    """The fillers that decide which rows are complete."""
     return run_together(
-        raw.hits.sparkSession, lambda: cleaning.fit_medians(raw.hits), lambda: cleaning.fit_os_lookup(raw.sessions)
+        raw.hits.sparkSession, lambda: cleaning.stand_in_medians(raw.hits), lambda: cleaning.fit_os_lookup(raw.sessions)
     )
 
 
@@ -128,13 +129,19 @@ def drift_from_rebuild(history: Tables, increments: Tables) -> DataFrame:
             for parts in zip(history, increments, strict=True)
         )
     )
+    spark = history.hits.sparkSession
     loaded, batch, rebuilt = run_together(
-        history.hits.sparkSession,
+        spark,
         lambda: _as_loaded(cleaning.clean_batch(history)),
         lambda: cleaning.clean_batch(increments),
         lambda: _as_loaded(cleaning.clean_batch(everything, order=["is_new", ROW_NO])),
     )
-    return union_feeds(map(_differences, merge.merge_batch(loaded, batch), rebuilt, FEEDS))
+    grown = run_together(
+        spark,
+        lambda: merge.promote_upsert(loaded.hits, batch.hits, HITS),
+        lambda: merge.promote_upsert_sessions(loaded, batch),
+    )
+    return union_feeds(map(_differences, grown, rebuilt, FEEDS))
 
 
 def _as_loaded(cleaned: Tables) -> Tables:

@@ -4,7 +4,6 @@ import contextlib
 import contextvars
 import functools
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -53,19 +52,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return _local_scratch()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> files.NewFolder:
     """Name a new, unused folder inside the cluster's shared checkpoint folder."""
-    return f"{_shared_folder(spark)}/clickmill/{purpose}-{uuid.uuid4().hex}"
+    return files.NewFolder(spark, f"{_shared_folder(spark)}/clickmill", purpose)
 
 
 def work_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's outputs, or else a new one that lasts as long as the application."""
     if chosen:
         return chosen
-    folder = scratch_path(spark, "work")
-    files.make_folder(spark, folder)
-    files.remove_at_exit(spark, folder)
-    return folder
+    folder = scratch_folder(spark, "work")
+    files.make_folder(spark, folder.path)
+    folder.remove_at_exit()
+    return folder.path
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -75,13 +74,13 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     size. It is removed when the application ends, or the `scratch_scope` if there is one.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "step")
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    folder = scratch_folder(spark, "step")
+    df.write.parquet(folder.path, partitionBy=list(partition_by) or None)
     if (scope := _scratch_scope.get()) is not None:
-        scope.callback(files.remove, spark, path)
+        scope.callback(folder.remove)
     else:
-        files.remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+        folder.remove_at_exit()
+    return spark.read.schema(df.schema).parquet(folder.path)
 
 
 @contextlib.contextmanager
@@ -152,4 +151,5 @@ def for_both(tables: Tables, step: Callable[[DataFrame, Feed], DataFrame]) -> Ta
 
 
 def materialize_both(tables: Tables, partition_by: Sequence[str] = ()) -> Tables:
+    """Materialize the two tables side by side."""
     return for_both(tables, lambda rows, _: materialize(rows, partition_by))

@@ -31,21 +31,24 @@ def bucket_count(*tables: DataFrame) -> int | None:
     return min(filled, _MOST_BUCKETS) if filled >= _FEWEST_BUCKETS else None
 
 
-def write(rows: DataFrame, new_folder: str, buckets: int | None) -> str:
-    """Write one sorted file per bucket, or plain files if there are none. Returns the folder's full name."""
+def name_suffix(buckets: int | None) -> str:
+    """What a folder's name must contain for `read` to know its buckets."""
+    return f"-{buckets}-buckets" if buckets else ""
+
+
+def write(rows: DataFrame, folder: str, buckets: int | None) -> None:
+    """Write a new folder with one sorted file per bucket, or with plain files if there are none."""
     if not buckets:
-        rows.write.parquet(new_folder)
-        return new_folder
-    folder = f"{new_folder}-{buckets}-buckets"
+        rows.write.parquet(folder)
+        return
     writer = rows.repartition(buckets, KEY).write.bucketBy(buckets, KEY).sortBy(KEY)
     with _catalog_entry(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=files.qualified(rows.sparkSession, folder))
-    return folder
 
 
 def read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Open a folder that `write` made, with its buckets if it has any."""
-    named = re.search(r"-([0-9]+)-buckets\Z", folder)
+    """Open a folder, with its buckets if its name tells of any."""
+    named = re.search(r"-([0-9]+)-buckets[^/]*\Z", folder)
     if not named:
         return spark.read.schema(schema).parquet(folder)
     layout = f"CLUSTERED BY ({KEY}) SORTED BY ({KEY}) INTO {named[1]} BUCKETS"

@@ -9,11 +9,13 @@ from clickmill.sources.tables import Table
 # A file with quoted line breaks is read by a single task, so files are kept to this many rows.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {
+# A quote inside quotes is doubled. Without the second option, a NUL character would escape it as well.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+_DIALECT = DOUBLED_QUOTES | {
     "header": True,
     "encoding": "UTF-8",
     "lineSep": "\n",
-    "escape": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from clickmill.operators.joins import lookup_join
 from clickmill.runtime import many_small_files, materialize
 from clickmill.sources import files
+from clickmill.sources.csv_export import DOUBLED_QUOTES
 
 # Headers become schemas, so the distinct ones are collected. A folder with more is not tabular data.
 MAX_DISTINCT_HEADERS = 10_000
 
-_DIALECT = {
+_DIALECT = DOUBLED_QUOTES | {
     "header": True,
     "multiLine": True,
-    "escape": '"',
     # Left to detect line ends, the reader would also rewrite those inside quoted values.
     "lineSep": "\n",
     # The default buffer of two megabytes is allocated anew for every file.

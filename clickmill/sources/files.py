@@ -1,6 +1,7 @@
 """Small file operations on whatever file system the cluster uses."""
 
 import re
+import uuid
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, SparkSession
@@ -45,16 +46,22 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def remove(spark: SparkSession, own_folder: str) -> None:
-    """Remove a uniquely named folder that this run wrote."""
-    system, location = _hadoop(spark, own_folder)
-    system.delete(location, True)
+class NewFolder:
+    """A folder that this run names at random, so that all in it is its own. Nothing else is ever removed."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a uniquely named folder that this run wrote removed when the application ends."""
-    system, location = _hadoop(spark, own_folder)
-    system.deleteOnExit(location)
+    def remove(self) -> None:
+        system, location = _hadoop(self._spark, self.path)
+        system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        system, location = _hadoop(self._spark, self.path)
+        system.deleteOnExit(location)
 
 
 def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str]:

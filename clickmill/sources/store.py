@@ -12,7 +12,7 @@ from clickmill.feeds import DELIVERY, HITS, SESSIONS, Feed, Tables
 from clickmill.operators import merge
 from clickmill.operators.integrity import KeyViolationError, require_sound_keys, with_parent
 from clickmill.runtime import materialize_both, run_together
-from clickmill.sources import buckets, files
+from clickmill.sources import buckets
 from clickmill.sources.tables import Staged, Table
 
 # Every merge adds a folder that readers must open; after this many they are folded into one.
@@ -48,8 +48,9 @@ class KeyedTable(Table):
 
     def stage_base(self, rows: DataFrame, bucket_count: int | None) -> Staged:
         """Write new contents, with the table's columns and types, without showing them to readers."""
-        folder = buckets.write(rows.to(self.schema), self.new_folder(), bucket_count)
-        return Staged(folder, buckets.read(self.spark, folder, self.schema))
+        folder = self.new_folder(buckets.name_suffix(bucket_count))
+        buckets.write(rows.to(self.schema), folder.path, bucket_count)
+        return Staged(folder, buckets.read(self.spark, folder.path, self.schema))
 
 
 class Store:
@@ -85,8 +86,8 @@ class Store:
         try:
             require_sound_keys(Tables(hits.rows, sessions.rows))
         except KeyViolationError:
-            for just_written in (hits.folder, sessions.folder):
-                files.remove(self.spark, just_written)
+            hits.folder.remove()
+            sessions.folder.remove()
             raise
         return hits, sessions
 

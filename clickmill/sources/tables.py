@@ -6,7 +6,6 @@ commit can carry a label, which lets a rerun see that its work is done. Committe
 deleted; `superseded` lists what housekeeping may remove. A table has one writer at a time.
 """
 
-import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -19,6 +18,8 @@ from clickmill.sources import files
 
 
 class Commit(NamedTuple):
+    """A published subfolder, which either adds to the earlier ones or replaces them."""
+
     replaces: bool
     folder: str
     label: str
@@ -27,7 +28,7 @@ class Commit(NamedTuple):
 class Staged(NamedTuple):
     """Rows that are written but not yet part of the table."""
 
-    folder: str
+    folder: files.NewFolder
     rows: DataFrame
 
 
@@ -67,14 +68,14 @@ class CommitLog:
         present = {f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}
         return sorted(present - {self._markers, *self.folders()})
 
-    def new_folder(self) -> str:
-        """Name an unused subfolder to write the next commit to."""
-        return f"{self.path}/{len(self.commits()):08d}-{uuid.uuid4().hex[:12]}"
+    def new_folder(self, suffix: str = "") -> files.NewFolder:
+        """Name an unused subfolder to write the next commit to. Its name starts with a number and the suffix."""
+        return files.NewFolder(self.spark, self.path, f"{len(self.commits()):08d}{suffix}")
 
-    def publish(self, folder: str, label: str | None = None, *, replace: bool = False) -> None:
+    def publish(self, folder: files.NewFolder, label: str | None = None, *, replace: bool = False) -> None:
         """Make a fully written `new_folder` current, beside or in place of those that are."""
-        name, mode = folder.rpartition("/")[2], "replace" if replace else "append"
-        marker = f"{len(self.commits()):08d}.{mode}.{name}.{quote(label or name, safe='')}"
+        mode = "replace" if replace else "append"
+        marker = f"{len(self.commits()):08d}.{mode}.{folder.name}.{quote(label or folder.name, safe='')}"
         files.touch(self.spark, f"{self._markers}/{marker}")
 
 
@@ -107,8 +108,8 @@ class Table(CommitLog):
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows without showing them to readers, so that they can be checked first."""
         folder = self.new_folder()
-        self._writer(rows).save(folder)
-        return Staged(folder, self._reader().schema(rows.schema).load(folder))
+        self._writer(rows).save(folder.path)
+        return Staged(folder, self._reader().schema(rows.schema).load(folder.path))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, unless a commit with this label exists. Returns that commit's rows as written."""

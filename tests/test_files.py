@@ -2,6 +2,8 @@
 
 import csv
 import datetime
+import io
+import itertools
 import math
 import os
 from pathlib import Path
@@ -20,6 +22,9 @@ from tests import datasets
 from tests.compare import tuples
 from tests.datasets import AWKWARD_TEXT, drop, hit, visit, write_files
 
+# Every text of three characters that mean something to one CSV dialect or another.
+TRICKY_TEXT = ["".join(characters) for characters in itertools.product('",\n\r\\ #\0\ufeffa', repeat=3)]
+
 
 def test_a_strict_load_fails_on_a_broken_drop_before_it_writes(warehouse, tmp_path):
     inbox = write_files(tmp_path / "inbox", {"ga_hits_new_1.json": drop([hit("a")]), "ga_hits_new_2.json": ""})
@@ -69,6 +74,19 @@ def test_csv_files_are_united_by_header_and_typed_over_all_of_them(warehouse, tm
     assert (path, record.strip()) == ("spend.1.csv", "1,2,3,too many")
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_tricky_text_lands_unchanged(warehouse, tmp_path, line_end):
+    records, body = [(text, f"{text}.") for text in TRICKY_TEXT], io.StringIO()
+    csv.writer(body, lineterminator=line_end).writerows([("first", "last"), *records])
+    landed = land_csv_folder(warehouse, write_files(tmp_path / "csv", {"t.csv": body.getvalue()}))
+    assert tuples(landed["table_t"]) == sorted(records)
+
+
+def test_tricky_text_comes_back_from_an_export(spark, tmp_path):
+    tables = datasets.cleaned(spark, [visit(text, hit_page_path=text) for text in TRICKY_TEXT], sessions=[])
+    assert tuples(export_store(tables, str(tmp_path)).hits) == tuples(tables.hits)
+
+
 def test_landing_again_replaces_a_table_and_can_take_markers_for_null(warehouse, tmp_path):
     land_csv_folder(warehouse, write_files(tmp_path / "old", {"t.csv": "a\n1\n"}))
     land_csv_folder(warehouse, write_files(tmp_path / "new", {"t.csv": "b\nNA\nna\n"}), null_markers=["NA"])

@@ -52,6 +52,15 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     assert joined.task.value_counts(normalize=True).max() < 0.16
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_salted_join_also_spreads_copies_of_one_row(spark):
+    copies = spark.range(0, 6400, 1, 64).selectExpr("id - id AS key")
+    joined = salted_join(copies, spark.range(3).toDF("key"), ["key"])
+    rows_per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 6400
+    assert max(rows_per_task) < 6400 / 3
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", SMALL_TABLE_SETTING: "50000"})
     for keys, is_shuffled in ((10, False), (100_000, True)):

@@ -30,11 +30,12 @@ def session_without_shared_folder(master):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.scratch_path(session_without_shared_folder(master), "step")
+        runtime.scratch_folder(session_without_shared_folder(master), "step")
 
 
 def test_a_single_process_falls_back_on_a_temporary_folder():
-    assert runtime.scratch_path(session_without_shared_folder("local[2]"), "step").startswith(tempfile.gettempdir())
+    folder = runtime.scratch_folder(session_without_shared_folder("local[2]"), "step")
+    assert folder.path.startswith(tempfile.gettempdir())
 
 
 def test_a_source_of_unknown_size_is_not_small(spark):
