@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -68,6 +69,14 @@ def compact(args: argparse.Namespace) -> None:
     print(*store.hits.superseded(), *store.sessions.superseded(), sep="\n")
 
 
+def status(args: argparse.Namespace) -> None:
+    """Count the rows in the store and those that were set aside."""
+    warehouse = _loaded(args.warehouse)
+    tables = {"hits": warehouse.store.hits, "sessions": warehouse.store.sessions} | warehouse.set_aside()
+    for name, table in tables.items():
+        print(f"{name:<30}{table.read().count():>16,}")
+
+
 def plans(_: argparse.Namespace) -> None:
     """List the ready-made plans."""
     for name, function in PLANS.items():
@@ -131,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--connections", type=int, default=Database.connections, help="most connections at once")
 
     add(compact, warehouse)
+    add(status, warehouse)
     add(plans)
 
     command = add(plan)
@@ -142,5 +152,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand named in `argv`, by default the process's own arguments."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("clickmill").setLevel(logging.INFO)
     args.run(args)

@@ -33,14 +33,22 @@ _EFFECT_UNIT = 0.1
 # The model has a weight for the most frequent values only, which fixes its size. Rarer ones would be
 # shrunk to nearly nothing anyway, and would triple the passes that the fit takes.
 _MAX_WEIGHTS = 1 << 16
-_MIN_SESSIONS_PER_WEIGHT = 30
+_MIN_ROWS_PER_WEIGHT = 30
 
 
-def _terms() -> Column:
-    """A session's `attribute=value` terms, each repeated to the scale of its attribute."""
+def _attributes() -> Column:
+    """The values that the model goes by, in the order of `_EXPECTED_EFFECT`."""
     values = {name: F.col(name) for name in _EXPECTED_EFFECT} | {"returning": F.expr("string(visit_number > 1)")}
-    terms = {name: F.concat_ws("=", F.lit(name), value) for name, value in values.items()}
-    return F.concat(*(F.array_repeat(terms[name], scale) for name, scale in _EXPECTED_EFFECT.items())).alias("_terms")
+    return F.array(*values.values())
+
+
+def _terms(attributes: Column) -> Column:
+    """The `attribute=value` terms, each repeated to the scale of its attribute."""
+    terms = [
+        F.array_repeat(F.concat_ws("=", F.lit(name), attributes[index]), scale)
+        for index, (name, scale) in enumerate(_EXPECTED_EFFECT.items())
+    ]
+    return F.concat(*terms).alias("_terms")
 
 
 @dataclass(frozen=True)
@@ -54,21 +62,24 @@ class ConversionModel:
         """Learn `target` from sessions that have been joined with their hits."""
         # One blank session of each outcome keeps the fit defined if an outcome, or all data, is lacking.
         blanks = literal_frame(visits.sparkSession, "target int", [(0,), (1,)])
-        training = materialize(union_all([visits, blanks]).select(_terms(), "target"))
-        sessions = training.count()
+        # The fit passes over its rows some thirty times, so sessions that are alike become one weighted row.
+        alike = materialize(union_all([visits, blanks]).groupBy(_attributes().alias("attributes"), "target").count())
+        rows, sessions = alike.agg(F.count("*"), F.sum("count")).first()
         encoder = CountVectorizer(
             inputCol="_terms",
             outputCol="features",
             vocabSize=_MAX_WEIGHTS,
-            minDF=min(_MIN_SESSIONS_PER_WEIGHT, 1 + sessions // 100),
+            minDF=min(_MIN_ROWS_PER_WEIGHT, 1 + rows // 100),
         )
         learner = LogisticRegression(
             labelCol="target",
+            weightCol="count",
             family="binomial",
             regParam=1 / (_EFFECT_UNIT**2 * sessions),
             standardization=False,
             tol=1e-3,
         )
+        training = alike.select(_terms(F.col("attributes")), "target", "count")
         return cls(Pipeline(stages=[encoder, learner]).fit(training))
 
     @staticmethod
@@ -90,5 +101,5 @@ class ConversionModel:
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """Add `score`, the probability of converting, to a table or a stream. Unseen values carry no weight."""
-        scored = self.fitted.transform(sessions.select("*", _terms()))
+        scored = self.fitted.transform(sessions.select("*", _terms(_attributes())))
         return scored.select(*sessions.columns, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -6,6 +6,7 @@ commit can carry a label, which lets a rerun see that its work is done. Committe
 deleted; `superseded` lists what housekeeping may remove. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from clickmill.operators.reshape import literal_frame
 from clickmill.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     """A published subfolder, which either adds to the earlier ones or replaces them."""
@@ -77,6 +80,7 @@ class CommitLog:
         mode = "replace" if replace else "append"
         marker = f"{len(self.commits()):08d}.{mode}.{folder.name}.{quote(label or folder.name, safe='')}"
         files.touch(self.spark, f"{self._markers}/{marker}")
+        _log.info("Committed %s to %s (%s).", label or folder.name, self.path, mode)
 
 
 class Table(CommitLog):

@@ -9,6 +9,7 @@ from clickmill.functions.parsing import named
 from clickmill.operators.joins import broadcast_if_small
 from clickmill.operators.reshape import union_all
 from clickmill.runtime import materialize
+from clickmill.sources import files
 from clickmill.sources.json_drops import DIGEST
 from clickmill.sources.store import Store
 from clickmill.sources.tables import Commit, Table
@@ -67,6 +68,12 @@ class Warehouse:
         """A table of input that a job could not use."""
         return Table(self.spark, f"{self.path}/quarantine/{name}")
 
+    def set_aside(self) -> dict[str, Table]:
+        """Every quarantine table that has been written to, and the store's orphans, by name."""
+        names = files.list_names(self.spark, f"{self.path}/quarantine")
+        tables = {name: self.quarantine(name) for name in names} | {"orphan_sessions": self.store.orphans}
+        return {name: table for name, table in tables.items() if table.commits()}
+
     def snapshot(self, name: str) -> Table:
         """A table that holds the latest result of one step."""
         return Table(self.spark, f"{self.path}/snapshots/{name}")

@@ -81,9 +81,11 @@ def write(folder: Path, **tables) -> str:
 
 
 def add(data_dir: str, part: str, **tables) -> None:
-    """Let more rows arrive in a dataset folder."""
+    """Let more rows arrive in a dataset folder. Each file appears whole, as a stream may be watching."""
     for name, rows in tables.items():
-        pq.write_table(table(name, rows), f"{data_dir}/{name}.parquet/{part}.parquet")
+        hidden = Path(data_dir, f"{name}.parquet", f".{part}")
+        pq.write_table(table(name, rows), hidden)
+        hidden.rename(hidden.with_name(f"{part}.parquet"))
 
 
 def read(data_dir: str, name: str) -> list[dict]:

@@ -17,7 +17,7 @@ def as_csv(*rows):
     return "".join(",".join("" if value is None else str(value) for value in line) + "\n" for line in lines)
 
 
-def test_from_files_to_reports_and_a_database(spark, warehouse, tmp_path):
+def test_from_files_to_reports_and_a_database(spark, warehouse, tmp_path, capsys):
     history = {"ga_hits.csv": as_csv(hit("a"), hit("b")), "ga_sessions.csv": as_csv(session("a"), session("b"))}
     first = {"ga_hits_new_1.json": drop([hit("a", event_action="sub_submit_success")])}
     csv_folder, inbox = write_files(tmp_path / "csv", history), write_files(tmp_path / "inbox", first)
@@ -27,10 +27,16 @@ def test_from_files_to_reports_and_a_database(spark, warehouse, tmp_path):
     main(["build", *at, "--csv", csv_folder, "--inbox", inbox, "--strict"])
 
     second = {"ga_hits_new_2.json": drop([hit("c")]), "ga_sessions_new_2.json": drop([session("c")])}
+    # This drop is cut off on purpose.
+    second["ga_hits_new_3.json"] = drop([hit("d")])[:-5]
     main(["stream", *at, "--inbox", write_files(tmp_path / "inbox", second)])
     assert tuples(warehouse.raw(HITS.file_stem).read(), "session_id") == [("a",), ("a",), ("b",), ("c",)]
     main(["compact", *at])
     assert len(warehouse.store.hits.folders()) == 1
+    assert capsys.readouterr().out.split() == warehouse.store.hits.superseded() + warehouse.store.sessions.superseded()
+    main(["status", *at])
+    counts = dict(line.split() for line in capsys.readouterr().out.splitlines())
+    assert (counts["hits"], counts["broken_drops"], counts["orphan_sessions"]) == ("3", "1", "0")
 
     main(["analyse", *at, "--out", str(tmp_path / "out"), "--day", str(DAY)])
     reports = {path.name: Table(spark, str(path)).read() for path in (tmp_path / "out" / "reports").iterdir()}
