@@ -9,12 +9,14 @@ from pathlib import Path
 
 from clickmill.jobs.analysis import analyse_store
 from clickmill.jobs.build import build_warehouse
-from clickmill.jobs.history import load_history, read_history
+from clickmill.jobs.history import UnreadableDateError, load_history, read_history
 from clickmill.jobs.increment import load_increment
+from clickmill.operators.integrity import KeyViolationError
 from clickmill.plans.catalog import PLANS, takes_work_dir
 from clickmill.reports.campaigns import DRILLDOWN_DAYS
 from clickmill.runtime import build_session
 from clickmill.sources.database import Database
+from clickmill.sources.json_drops import BrokenDropError
 from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming.drops import upsert_drops
 
@@ -96,7 +98,7 @@ def plan(args: argparse.Namespace) -> None:
 def _loaded(location: str) -> Warehouse:
     warehouse = Warehouse(build_session(), location)
     if not warehouse.store.is_loaded():
-        raise SystemExit(f"Nothing has been loaded into {location}.")
+        raise FileNotFoundError(f"Nothing has been loaded into {location}.")
     return warehouse
 
 
@@ -156,4 +158,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clickmill").setLevel(logging.INFO)
-    args.run(args)
+    try:
+        args.run(args)
+    except (BrokenDropError, FileNotFoundError, KeyViolationError, UnreadableDateError) as bad_input:
+        raise SystemExit(f"clickmill: {bad_input}") from bad_input

@@ -38,12 +38,18 @@ def clean_to_snapshot(warehouse: Warehouse, raw: DataFrame, feed: Feed, strict:
 def read_history(
     warehouse: Warehouse, csv_folder: str, hits_snapshot: str | None = None, sessions_snapshot: str | None = None
 ) -> Tables:
-    """Each feed's raw rows: from its Parquet snapshot if one is given, and else from its CSV files."""
+    """Each feed's raw rows: from its Parquet snapshot if one is given, and else from its CSV files.
+
+    Finding no CSV records raises `FileNotFoundError`, so that a mistyped folder cannot empty the store.
+    """
 
     def read(feed: Feed, snapshot: str | None) -> DataFrame:
         if snapshot:
             return read_raw_snapshot(warehouse.spark, snapshot, feed)
-        return read_csv_feed(warehouse, csv_folder, feed)
+        rows = read_csv_feed(warehouse, csv_folder, feed)
+        if rows.isEmpty():
+            raise FileNotFoundError(f"No {feed.file_stem}.*csv file in {csv_folder} has a record.")
+        return rows
 
     reads = [partial(read, HITS, hits_snapshot), partial(read, SESSIONS, sessions_snapshot)]
     return Tables(*run_together(warehouse.spark, *reads))

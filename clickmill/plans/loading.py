@@ -4,13 +4,15 @@ With `strict`, bad input fails a plan instead of being set aside. With `stop_at_
 ends at its first date without records.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.feeds import HITS, KEY, SESSIONS, Tables
+from clickmill.feeds import FEEDS, HITS, KEY, SESSIONS, Tables
 from clickmill.jobs import landing
 from clickmill.jobs.analysis import export_store
 from clickmill.jobs.build import build_warehouse
-from clickmill.jobs.history import load_history, read_history
+from clickmill.jobs.history import load_history
 from clickmill.jobs.increment import ingest_feed, load_increment
 from clickmill.reports import drop_audits
 from clickmill.runtime import run_together, work_folder
@@ -47,7 +49,9 @@ def history_load(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def csv_history_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load a store straight from the CSV files, in their line order, for a history that has no snapshots."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
-    load_history(warehouse, read_history(warehouse, data.restore_csv(warehouse.path)))
+    csv_folder = data.restore_csv(warehouse.path)
+    raw = run_together(spark, *(partial(landing.read_csv_feed, warehouse, csv_folder, feed) for feed in FEEDS))
+    load_history(warehouse, Tables(*raw))
     return warehouse.store.read().joined("left")
 
 

@@ -30,7 +30,11 @@ def build_session(name: str = "clickmill", settings: dict[str, str] | None = Non
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    # CSV files are read by position on purpose, about which Spark would warn once for every file.
+    log_levels = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    log_levels.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:

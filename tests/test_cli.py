@@ -51,6 +51,12 @@ def test_from_files_to_reports_and_a_database(spark, warehouse, tmp_path, capsys
     assert tuples(database.read(SESSIONS), "session_id") == [("a",), ("b",), ("c",)]
 
 
+def test_a_folder_without_the_feeds_does_not_empty_the_store(warehouse, tmp_path):
+    with pytest.raises(SystemExit, match="ga_hits"):
+        main(["history", "--warehouse", warehouse.path, "--csv", write_files(tmp_path / "other", {"notes.txt": "x"})])
+    assert not warehouse.store.is_loaded()
+
+
 def test_plans_are_listed_and_run_by_name(spark, sample_data, tmp_path, capsys):
     main(["plans"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(PLANS)
