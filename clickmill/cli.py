@@ -58,10 +58,15 @@ def analyse(args: argparse.Namespace) -> None:
 
 def database(args: argparse.Namespace) -> None:
     """Bring a relational database up to date with the store."""
-    lines = Path(args.properties).read_text().splitlines() if args.properties else []
-    properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
-    warehouse = _loaded(args.warehouse)
-    Database(warehouse.spark, args.url, properties, args.connections).load(warehouse.store.read())
+    _connect(args).load(_loaded(args.warehouse).store.read())
+
+
+def adopt(args: argparse.Namespace) -> None:
+    """Start a new store from the cleaned tables that a relational database holds."""
+    store = Warehouse(build_session(), args.warehouse).store
+    if store.is_loaded():
+        raise SystemExit(f"clickmill: {args.warehouse} has a store already.")
+    store.publish(*store.stage(_connect(args).tables()))
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -102,18 +107,27 @@ def _loaded(location: str) -> Warehouse:
     return warehouse
 
 
+def _connect(args: argparse.Namespace) -> Database:
+    lines = Path(args.properties).read_text().splitlines() if args.properties else []
+    properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
+    return Database(build_session(), args.url, properties, args.connections)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, sources, inbox, strict = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, sources, inbox, strict, jdbc = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", required=True, help="folder of the raw tables and the store")
     sources.add_argument("--csv", required=True, help="folder of the historical CSV files")
     sources.add_argument("--hits", help="Parquet snapshot of the raw hits (default: their CSV files)")
     sources.add_argument("--sessions", help="Parquet snapshot of the raw sessions (default: their CSV files)")
     inbox.add_argument("--inbox", required=True, help="folder of the JSON drops")
     strict.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
+    jdbc.add_argument("--url", required=True, help="JDBC URL of a PostgreSQL or Derby database")
+    jdbc.add_argument("--properties", help="local file of key=value lines, such as user and password")
+    jdbc.add_argument("--connections", type=int, default=Database.connections, help="most connections at once")
 
     parser = argparse.ArgumentParser("clickmill", description="Load, clean, merge and analyse web hits and sessions.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -136,11 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--out", required=True, help="folder for the exports and reports")
     command.add_argument("--day", action="append", type=datetime.date.fromisoformat, help="a day to drill into")
 
-    command = add(database, warehouse)
-    command.add_argument("--url", required=True, help="JDBC URL of a PostgreSQL or Derby database")
-    command.add_argument("--properties", help="local file of key=value lines, such as user and password")
-    command.add_argument("--connections", type=int, default=Database.connections, help="most connections at once")
-
+    add(database, warehouse, jdbc)
+    add(adopt, warehouse, jdbc)
     add(compact, warehouse)
     add(status, warehouse)
     add(plans)

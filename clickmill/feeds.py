@@ -134,6 +134,7 @@ class Tables(NamedTuple):
     sessions: DataFrame
 
     def by_feed(self) -> list[tuple[Feed, DataFrame]]:
+        """Each feed with its rows."""
         return list(zip(FEEDS, self, strict=True))
 
     def where(self, condition: Column) -> "Tables":

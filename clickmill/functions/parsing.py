@@ -16,6 +16,7 @@ def named(name: str) -> Column:
 
 
 def nan_to_null(number: Column) -> Column:
+    """The number, or null if it is NaN."""
     return F.nanvl(number, F.lit(None))
 
 

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from clickmill.feeds import FEEDS, Feed, Tables
+from clickmill.feeds import DELIVERY, FEEDS, Feed, Tables
 from clickmill.operators.cleaning import clean_batch
 from clickmill.runtime import many_small_files, materialize, run_together
 from clickmill.sources import json_drops
@@ -38,7 +38,8 @@ def record_drops(
 def clean_drops(parsed: DataFrame, per: Sequence[str] = ()) -> Tables:
     """Clean the accepted records, taking them in the order of their files' names and within each file."""
     records = Tables(*(json_drops.accepted_records(parsed, feed) for feed in FEEDS))
-    return clean_batch(records, json_drops.RECORD_ORDER, per)
+    # Two deliveries may use the same file name.
+    return clean_batch(records, ["file_path", DELIVERY, "record_no"], per)
 
 
 def ingest_feed(

@@ -84,10 +84,12 @@ class ConversionModel:
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a model has been saved to `path` in full."""
         return bool(CommitLog(spark, path).folders())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ConversionModel":
+        """The model that was last saved to `path`."""
         if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"No model has been saved to {path}")
         return cls(PipelineModel.load(*CommitLog(spark, path).folders()))

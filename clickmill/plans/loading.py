@@ -130,5 +130,4 @@ def database_load(
         url = spark.conf.get(JDBC_URL_SETTING, None)
         database = Database(spark, url) if url else Database.embedded(spark, f"{work_folder(spark, work_dir)}/database")
     database.load(Dataset(spark, data_dir).store())
-    held = Tables(database.read(HITS), database.read(SESSIONS)).joined("left")
-    return held.select(KEY, "hit_date", "target", "utm_campaign", "organic_traff")
+    return database.tables().joined("left").select(KEY, "hit_date", "target", "utm_campaign", "organic_traff")

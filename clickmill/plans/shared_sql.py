@@ -12,31 +12,38 @@ VISITS = "(SELECT * FROM stored_hits JOIN stored_sessions USING (session_id))"
 
 
 def union(statements) -> str:
+    """All rows of the statements."""
     return " UNION ALL ".join(f"({statement})" for statement in statements)
 
 
 def day(text: str) -> str:
+    """The text as a date if it is a real day written yyyy-MM-dd."""
     spelled_right = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} NOT LIKE '0000%'"
     return f"CASE WHEN {spelled_right} THEN try_cast({text} AS DATE) END"
 
 
 def two_places(number: str) -> str:
+    """The number to two places, with halves going to the even digit."""
     return f"round_even(({number}) * 100, 0) / 100"
 
 
 def known(column: str) -> str:
+    """The raw column with NaN as null."""
     return KNOWN_TIME if column == "hit_time" else column
 
 
 def complete(feed: Feed) -> str:
+    """Whether a prepared row has every cleaned column."""
     return " AND ".join(f"{name} IS NOT NULL" for name in feed.clean.names)
 
 
 def medians(hits: str) -> str:
+    """Each event category's median hit time."""
     return f"(SELECT event_category, median({KNOWN_TIME}) AS median FROM {hits} GROUP BY 1)"
 
 
 def donors(sessions: str) -> str:
+    """Each device's first valid operating system."""
     return f"""(
         SELECT device_category, device_brand, arg_min(device_os, row_no) AS device_os_y
         FROM {sessions} WHERE device_os <> '(not set)' GROUP BY 1, 2)"""
@@ -63,14 +70,17 @@ def kept(feed: Feed, rows: str, fitted_on: str | None = None) -> str:
 
 
 def cleaned(feed: Feed, rows: str, fitted_on: str | None = None) -> str:
+    """The cleaned table. Its fillers come from `fitted_on`, by default the rows themselves."""
     return f"(SELECT {', '.join(feed.clean.names)} FROM {kept(feed, rows, fitted_on)})"
 
 
 def having_hit(sessions: str, hits: str) -> str:
+    """The sessions that have a hit."""
     return f"(SELECT * FROM {sessions} WHERE session_id IN (SELECT session_id FROM {hits}))"
 
 
 def merged(feed: Feed, stored: str, incoming: str) -> str:
+    """One row per session: the one with the higher flag, or else the stored one."""
     return f"""(
         SELECT * EXCLUDE (is_new)
         FROM (SELECT *, 0 AS is_new FROM {stored} UNION ALL SELECT *, 1 FROM {incoming})

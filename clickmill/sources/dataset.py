@@ -30,27 +30,34 @@ class Dataset:
     path: str
 
     def location(self, name: str) -> str:
+        """Where a table is: one Parquet file or a folder of them."""
         return f"{self.path}/{name}.parquet"
 
     def _read(self, name: str, *fields: StructField) -> DataFrame:
         return self.spark.read.schema(StructType(list(fields))).parquet(self.location(name))
 
     def raw(self, feed: Feed) -> DataFrame:
+        """A feed's uncleaned history."""
         return self._read(f"{feed.name}_raw", _ROW_NO, *feed.raw)
 
     def new(self, feed: Feed) -> DataFrame:
+        """A feed's uncleaned increments."""
         return self._read(f"{feed.name}_new", _ROW_NO, _DELIVERY, *feed.raw)
 
     def stored(self, feed: Feed) -> DataFrame:
+        """A feed's cleaned table."""
         return self._read(f"stored_{feed.name}", *feed.clean)
 
     def history(self) -> Tables:
+        """Both feeds' uncleaned history."""
         return Tables(*map(self.raw, FEEDS))
 
     def increments(self) -> Tables:
+        """Both feeds' uncleaned increments."""
         return Tables(*map(self.new, FEEDS))
 
     def store(self) -> Tables:
+        """Both cleaned tables."""
         return Tables(*map(self.stored, FEEDS))
 
     def visits(self) -> DataFrame:
@@ -66,9 +73,11 @@ class Dataset:
         return reader.options(maxBytesPerTrigger=BYTES_PER_MICRO_BATCH, **files.NO_FILE_IS_TOO_OLD).parquet(source)
 
     def streams(self) -> Tables:
+        """Both feeds' increments as streams."""
         return Tables(*map(self.stream, FEEDS))
 
     def drop_files(self) -> DataFrame:
+        """The archive of the JSON inbox, one row per file."""
         return self._read("drop_files", _FILE_PATH, _DELIVERY, _BODY)
 
     def restore_drops(self, parent: str, prefix: str = "") -> str:

@@ -55,6 +55,7 @@ class NewFolder:
         self.path = f"{parent}/{self.name}"
 
     def remove(self) -> None:
+        """Remove the folder now."""
         system, location = _hadoop(self._spark, self.path)
         system.delete(location, True)
 

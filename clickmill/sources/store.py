@@ -32,6 +32,7 @@ class KeyedTable(Table):
         self.change_schema = StructType([*feed.clean, StructField(merge.OUTCOME, StringType())])
 
     def read(self) -> DataFrame:
+        """The base with all merges since applied to it."""
         commits = self.live()
         has_base = commits and commits[0].replaces
         base = buckets.read(self.spark, commits[0].folder, self.schema) if has_base else self.scan([])
@@ -63,11 +64,13 @@ class Store:
         self.orphans = Table(spark, f"{path}/orphan_sessions", SESSIONS.clean)
 
     def read(self) -> Tables:
+        """Both tables as they are now."""
         # Sessions are listed first, so that a merge in between cannot show a session without its hit.
         sessions = self.sessions.read()
         return Tables(self.hits.read(), sessions)
 
     def is_loaded(self) -> bool:
+        """Whether any load or merge has been finished."""
         return bool(self.sessions.commits())
 
     def has_finished(self, label: str | None) -> bool:

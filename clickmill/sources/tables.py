@@ -107,6 +107,7 @@ class Table(CommitLog):
         return literal_frame(self.spark, schema)
 
     def read(self) -> DataFrame:
+        """The current rows. Later commits do not change the result."""
         return self.scan(self.live())
 
     def stage(self, rows: DataFrame) -> Staged:

@@ -80,4 +80,5 @@ class Warehouse:
 
 
 def raw_table_name(file_stem: str) -> str:
+    """The name of the raw table that files with this stem land in."""
     return f"table_{file_stem}"

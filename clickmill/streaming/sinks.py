@@ -34,6 +34,7 @@ _STATE_ON_DISK = {
 
 
 def batch_label(batch_id: int) -> str:
+    """The label under which a micro-batch's writes are committed."""
     return f"batch-{batch_id}"
 
 
@@ -79,6 +80,7 @@ class UpdatedTable(Table):
         return keep_first(rows, self._keys, [-F.col("batch_id")])
 
     def read(self) -> DataFrame:
+        """Each key's latest row."""
         commits = self.live()
         rows = self.scan(commits)
         return (self._latest(rows) if len(commits) > 1 else rows).select(self._columns)

@@ -6,10 +6,10 @@ from clickmill.cli import main
 from clickmill.feeds import HITS, SESSIONS
 from clickmill.plans import reporting_sql
 from clickmill.plans.catalog import PLANS
-from clickmill.sources.database import Database
+from clickmill.sources.database import Database, table_name
 from clickmill.sources.tables import Table
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.datasets import DAY, drop, hit, session, write_files
+from tests.datasets import DAY, cleaned, drop, hit, session, visit, write_files
 
 
 def as_csv(*rows):
@@ -51,6 +51,19 @@ def test_from_files_to_reports_and_a_database(spark, warehouse, tmp_path, capsys
     assert tuples(database.read(SESSIONS), "session_id") == [("a",), ("b",), ("c",)]
 
 
+def test_a_store_is_adopted_from_a_database_that_keeps_times_of_day(spark, warehouse, tmp_path):
+    database, held = Database.embedded(spark, str(tmp_path)), cleaned(spark, [visit("a"), visit("b")])
+    database.load(held)
+    database.execute(f"ALTER TABLE {table_name(SESSIONS)} DROP COLUMN visit_time")
+    database.execute(f"ALTER TABLE {table_name(SESSIONS)} ADD COLUMN visit_time TIME DEFAULT '10:00:00'")
+
+    command = ["adopt", "--warehouse", warehouse.path, "--url", database.url]
+    main(command)
+    assert_same_rows(warehouse.store.read().joined(), held.joined())
+    with pytest.raises(SystemExit, match="has a store already"):
+        main(command)
+
+
 def test_a_folder_without_the_feeds_does_not_empty_the_store(warehouse, tmp_path):
     with pytest.raises(SystemExit, match="ga_hits"):
         main(["history", "--warehouse", warehouse.path, "--csv", write_files(tmp_path / "other", {"notes.txt": "x"})])
