@@ -3,13 +3,12 @@
 The chance of success is the solution of a linear system with one equation per state. Plain iteration
 needs hundreds of Spark jobs to reach it, and far more if a bot circles between a few states. Such
 circles need many moves, so they lie among the busiest states. Those, up to a fixed number, form a
-core that each sweep solves exactly. All other states, however many, are updated by a join. Sweeps
-are then needed only as often as a walk leaves the core: once if the core holds every state.
+core that is solved exactly. All other states, however many, are outer states, which are updated by
+joins. Sweeps are then needed only as often as a walk leaves the core: none if it holds every state.
 """
 
-import functools
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ class Chain:
     """A first-order chain fitted to `moves`, which has one row per move of every walk.
 
     Its columns are `state`, `next_state` (null where the walk ends) and `success` (1 where it ends
-    in success, else 0).
+    in success, else 0). Inside, `slot` is a state's place in the core, and null for an outer state.
     """
 
     def __init__(self, moves: DataFrame, core_states: int = CORE_STATES, tolerance: float = TOLERANCE):
@@ -52,28 +51,26 @@ class Chain:
         slots = F.broadcast(self._core_frame(slot=np.arange(len(self._core))))
         self._states = states.join(slots, "state", "left")
         self._steps = materialize(
-            lookup_join(counted.where(leaves & F.isnotnull("next_state")), self._states, ["state"])
+            lookup_join(counted.where(leaves & F.isnotnull("next_state")), states, ["state"])
+            .join(slots, "state", "left")
             .join(slots.toDF("next_state", "next_slot"), "next_state", "left")
-            .select("state", "next_state", "slot", "next_slot", (F.col("n") / F.col("departures")).alias("p"))
+            .selectExpr("state", "slot", "next_state", "next_slot", "n / departures AS p")
         )
 
-        inner = self._steps.select("slot", "next_slot", "p").dropna().toArrow()
-        self._sources, self._targets, probabilities = (column.to_numpy() for column in inner.columns)
-        self._matrix = np.eye(len(self._core))
-        self._matrix[self._sources, self._targets] = -probabilities
-
     def success_chances(self) -> DataFrame:
         """Each `state` with its number of `moves` and its `chance` of ever reaching success.
 
         Beside the chance, sweeps track the `slack`: the probability that a walk is still under way.
         It bounds the remaining error, so the result is the limit to within the tolerance.
         """
-        own = self._states.select(
-            "state", "slot", (F.col("successes") / F.col("departures")).alias("chance"), F.lit(0.0).alias("slack")
-        )
-        values = self._solve_core(own) if self._all_in_core else self._sweep_to_limit(own)
-        chance = F.least("chance", F.lit(1.0)).alias("chance")
-        return self._states.join(values, "state").select("state", "moves", chance)
+        own = self._states.selectExpr("state", "slot", "successes / departures AS chance", "0D AS slack")
+        matrix = self._core_matrix(self._steps)
+        if self._all_in_core:
+            given = _core_values(own)
+            values = self._settled_core(matrix, given, np.linalg.solve(matrix, given))
+        else:
+            values = self._sweep_to_limit(own, matrix)
+        return self._states.join(values, "state").selectExpr("state", "moves", "least(chance, 1) AS chance")
 
     def removal_effects(self) -> DataFrame:
         """Each `state` with its `successes` and the share of all successes lost if entering it meant failure.
@@ -90,58 +87,118 @@ class Chain:
             .select("state", "successes", F.least(effect, F.lit(1.0)).alias("removal_effect"))
         )
 
-    @functools.cached_property
-    def _core_visits(self) -> np.ndarray:
-        """How often a walk from each core state is in each other one before it leaves the core."""
-        return np.linalg.inv(self._matrix)
-
     def _core_frame(self, **columns: np.ndarray) -> DataFrame:
         return self._spark.createDataFrame(pa.table({"state": pa.array(self._core, pa.string()), **columns}))
 
-    def _solve_core(self, inflow: DataFrame) -> DataFrame:
-        """The core's values, given what each of its states gains without moving inside the core."""
-        rows = inflow.where(F.isnotnull("slot")).select("slot", "chance", "slack").toArrow().sort_by("slot")
-        given = np.column_stack([rows["chance"].to_numpy(), rows["slack"].to_numpy()])
-        # Inverting costs as much as solving three times, which pays off only over several sweeps.
-        chance, slack = (np.linalg.solve(self._matrix, given) if self._all_in_core else self._core_visits @ given).T
-
-        # Elimination can leave a tiny remainder where success is out of reach.
-        in_reach = given[:, 0] > 0
-        while (newly := in_reach[self._targets] & ~in_reach[self._sources]).any():
-            in_reach[self._sources[newly]] = True
-        return self._core_frame(chance=np.where(in_reach, chance, 0.0), slack=slack)
-
-    def _sweep_to_limit(self, own: DataFrame) -> DataFrame:
-        outer_steps = self._steps.where(F.isnull("slot") | F.isnull("next_slot"))
-        values = own.select("state", F.lit(0.0).alias("chance"), F.lit(1.0).alias("slack"))
+    def _core_matrix(self, steps: DataFrame) -> np.ndarray:
+        """The identity less the probabilities of the steps from core state to core state."""
+        sources, targets, probabilities = steps.select("slot", "next_slot", "p").dropna().toArrow().columns
+        matrix = np.eye(len(self._core))
+        matrix[sources.to_numpy(), targets.to_numpy()] -= probabilities.to_numpy()
+        return matrix
+
+    def _settled_core(self, matrix: np.ndarray, given: np.ndarray, solved: np.ndarray) -> DataFrame:
+        """The solved values, rid of the tiny remainders that elimination leaves where success is out of reach."""
+        leads_to, in_reach = matrix < 0, given[:, 0] > 0
+        newly = in_reach
+        while newly.any():
+            newly = leads_to[:, newly].any(axis=1) & ~in_reach
+            in_reach = in_reach | newly
+        return self._core_frame(chance=np.where(in_reach, solved[:, 0], 0.0), slack=solved[:, 1])
+
+    def _sweep_to_limit(self, own: DataFrame, matrix: np.ndarray) -> DataFrame:
+        inverse = np.linalg.inv(matrix)
+        outer_steps = self._skip_corridors(self._steps.where("slot IS NULL OR next_slot IS NULL"), own)
+        values = own.selectExpr("state", "0D AS chance", "1D AS slack")
         for _ in range(MAX_SWEEPS):
             passed_on = lookup_join(outer_steps, values.withColumnRenamed("state", "next_state"), ["next_state"])
-            passed_on = passed_on.selectExpr("state", "slot", "p * chance AS chance", "p * slack AS slack")
+            passed_on = passed_on.selectExpr("state", "slot", "gain + p * chance AS chance", "p * slack AS slack")
             swept = materialize(
                 union_all([own, passed_on])
                 .groupBy("state", "slot")
                 .agg(F.sum("chance").alias("chance"), F.sum("slack").alias("slack"))
             )
-            values = union_all([self._solve_core(swept), swept.where(F.isnull("slot")).drop("slot")])
+            given = _core_values(swept)
+            values = self._settled_core(matrix, given, inverse @ given).union(swept.where("slot IS NULL").drop("slot"))
             if values.where(F.col("slack") > self._tolerance).isEmpty():
                 return values
         raise RuntimeError(f"The chances did not settle within {MAX_SWEEPS} sweeps.")
 
+    def _skip_corridors(self, steps: DataFrame, own: DataFrame) -> DataFrame:
+        """Lead each step on past the outer states that have a single way to go on, noting the `gain` on the way.
+
+        A crawler leaves a corridor of pages that nobody else visits, and a sweep would get through only one
+        of them. Each pass here doubles how far a step reaches, and adds no steps.
+        """
+        single = steps.where("slot IS NULL").groupBy("state").count().where("count = 1")
+        corridors = materialize(own.join(single, "state", "left_semi").select("state", "chance"))
+        steps = steps.selectExpr("state", "slot", "next_state", "p", "0D AS gain")
+        while True:
+            onward = steps.join(corridors, "state").selectExpr(
+                "state AS next_state", "next_state AS beyond", "p AS onward_p", "chance + gain AS onward_gain"
+            )
+            extended = materialize(
+                lookup_join(steps, materialize(onward), ["next_state"]).selectExpr(
+                    "state",
+                    "slot",
+                    "coalesce(beyond, next_state) AS next_state",
+                    "p * coalesce(onward_p, 1) AS p",
+                    "gain + p * coalesce(onward_gain, 0) AS gain",
+                    "beyond IS NOT NULL AS moved",
+                )
+            )
+            steps = extended.drop("moved")
+            if extended.where(F.col("moved") & (F.col("p") > self._tolerance)).isEmpty():
+                return steps
+
     def _expected_visits(self) -> DataFrame:
-        """How often a walk from each state is in that state, the start included."""
-        if self._all_in_core:
-            return self._core_frame(visits=np.diag(self._core_visits))
+        """How often a walk from each state is in that state, the start included.
 
-        # Follow the walks from every origin until they end or are back, where their mass then stays.
-        is_back = F.col("state") == F.col("origin")
-        walks = self._steps.selectExpr("state AS origin", "next_state AS state", "p AS mass")
+        Seen from the core, a trip through outer states is just one more step. A walk comes back to an
+        outer state either within such a trip or by way of the core.
+        """
+        trips = self._steps if self._all_in_core else self._trips()
+        core_visits = np.linalg.inv(self._core_matrix(trips))
+        visits = self._core_frame(visits=np.diag(core_visits))
+        if self._all_in_core:
+            return visits
+        starts = self._states.where("slot IS NULL").selectExpr("state", "1D AS visits")
+        direct = trips.where("slot IS NULL AND next_state = state").selectExpr("state", "p AS visits")
+        parts = [visits, starts, direct, _returns_through_core(trips, core_visits)]
+        return union_all(parts).groupBy("state").agg(F.sum("visits").alias("visits"))
+
+    def _trips(self) -> DataFrame:
+        """How often (`p`) a walk from `state` gets to `next_state` if it stops as soon as it enters the core."""
+        ends = ["state", "slot", "next_state", "next_slot"]
+        onward = self._steps.where("slot IS NULL").selectExpr("state AS via", "next_state", "next_slot", "p AS onward")
+        legs = [self._steps]
         for _ in range(MAX_SWEEPS):
-            under_way = walks.where(~is_back)
-            if under_way.groupBy("origin").agg(F.sum("mass").alias("m")).where(F.col("m") > self._tolerance).isEmpty():
-                returns = self._states.join(walks.where(is_back), "state", "left")
-                return returns.selectExpr("state", "1 / (1 - coalesce(mass, 0)) AS visits")
-            moved = under_way.join(self._steps, "state").selectExpr("origin", "next_state", "mass * p")
-            walks = materialize(
-                walks.where(is_back).union(moved).groupBy("origin", "state").agg(F.sum("mass").alias("mass"))
-            )
-        raise RuntimeError(f"The return chances did not settle within {MAX_SWEEPS} sweeps.")
+            under_way = legs[-1].where("next_slot IS NULL").selectExpr("state", "slot", "next_state AS via", "p")
+            if under_way.groupBy("state").agg(F.sum("p").alias("p")).where(F.col("p") > self._tolerance).isEmpty():
+                return materialize(union_all(legs).groupBy(ends).agg(F.sum("p").alias("p")))
+            legs.append(materialize(under_way.join(onward, "via").groupBy(ends).agg(F.expr("sum(p * onward) AS p"))))
+        raise RuntimeError(f"The walks did not reach the core within {MAX_SWEEPS} sweeps.")
+
+
+def _core_values(values: DataFrame) -> np.ndarray:
+    """The `chance` and `slack` of the core's states, by slot."""
+    rows = values.where("slot IS NOT NULL").select("slot", "chance", "slack").toArrow().sort_by("slot")
+    return np.column_stack([rows["chance"].to_numpy(), rows["slack"].to_numpy()])
+
+
+def _returns_through_core(trips: DataFrame, core_visits: np.ndarray) -> DataFrame:
+    """The `visits` that a walk from an outer state pays it again after having been in the core.
+
+    The core's size bounds both the broadcast and the rows of a state.
+    """
+    shared = trips.sparkSession.sparkContext.broadcast(core_visits)
+    ways_in = trips.where("slot IS NULL AND next_slot IS NOT NULL").selectExpr("state", "next_slot", "p", "true")
+    ways_back = trips.where("slot IS NOT NULL AND next_slot IS NULL").selectExpr("next_state", "slot", "p", "false")
+
+    def returns(key: tuple, ways: pd.DataFrame) -> pd.DataFrame:
+        there, back = ways[ways.inward], ways[~ways.inward]
+        visits = there.p.to_numpy() @ shared.value[np.ix_(there.slot, back.slot)] @ back.p.to_numpy()
+        return pd.DataFrame({"state": key, "visits": visits})
+
+    by_state = ways_in.union(ways_back).toDF("state", "slot", "p", "inward").groupBy("state")
+    return by_state.applyInPandas(returns, "state string, visits double")

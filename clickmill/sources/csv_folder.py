@@ -20,12 +20,14 @@ from clickmill.runtime import many_small_files, materialize
 from clickmill.sources import files
 from clickmill.sources.csv_export import DOUBLED_QUOTES
 
+# Set this to false if no field holds a line break, and a large file is shared among many tasks.
+MULTILINE_SETTING = "spark.clickmill.csv.multiLine"
+
 # Headers become schemas, so the distinct ones are collected. A folder with more is not tabular data.
 MAX_DISTINCT_HEADERS = 10_000
 
 _DIALECT = DOUBLED_QUOTES | {
     "header": True,
-    "multiLine": True,
     # Left to detect line ends, the reader would also rewrite those inside quoted values.
     "lineSep": "\n",
     # The default buffer of two megabytes is allocated anew for every file.
@@ -147,12 +149,14 @@ def _read_by_position(spark: SparkSession, folder: str, stem: str, width: int) -
     """Read each record's first `width` `fields`, its true `field_count` and its `text`."""
     names = [f"_{position}" for position in range(1, width + 1)]
     schema = ", ".join(f"{name} string" for name in [*names, "_uneven"])
-    reader = spark.read.format("csv").schema(schema).options(**_DIALECT, columnNameOfCorruptRecord="_uneven")
+    options = {"multiLine": spark.conf.get(MULTILINE_SETTING, "true"), "columnNameOfCorruptRecord": "_uneven"}
+    reader = spark.read.format("csv").schema(schema).options(**_DIALECT, **options)
+
     without_quoted = F.regexp_replace("_uneven", r'(?<=\A|,)"(?:[^"]++|"")*+"', "")
     field_count = F.coalesce(F.regexp_count(without_quoted, F.lit(",")) + 1, F.lit(width))
-    # One task reads a file from start to end, so its ids keep their order on every run and retry.
-    counted = {"position": F.monotonically_increasing_id(), "field_count": field_count}
-    rows = _scan(spark, reader, folder, f"{stem}.").withColumns(counted)
+    # One task reads a block from start to end, so its ids keep their order on every run and retry.
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
+    rows = _scan(spark, reader, folder, f"{stem}.").withColumns({"position": position, "field_count": field_count})
 
     # The CR of a CRLF line end is left on the record's last field, or on its own if the line is blank.
     def without_line_end(field: Column, index: Column) -> Column:

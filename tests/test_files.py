@@ -14,9 +14,10 @@ import pytest
 from clickmill.feeds import HITS
 from clickmill.jobs.analysis import export_of, export_store
 from clickmill.jobs.increment import ingest_feed, load_increment
-from clickmill.jobs.landing import land_csv_folder
+from clickmill.jobs.landing import land_csv_folder, read_csv_feed
 from clickmill.operators.cleaning import clean_hits
 from clickmill.sources import archive, json_drops
+from clickmill.sources.csv_folder import MULTILINE_SETTING
 from clickmill.sources.snapshots import read_raw_snapshot
 from tests import datasets
 from tests.compare import tuples
@@ -87,6 +88,15 @@ def test_tricky_text_comes_back_from_an_export(spark, tmp_path):
     assert tuples(export_store(tables, str(tmp_path)).hits) == tuples(tables.hits)
 
 
+def test_a_file_without_quoted_line_breaks_can_be_split_and_keeps_its_order(warehouse, tmp_path, configure):
+    configure({MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4096"})
+    body = "hit_number,session_id\r\n" + "".join(f'{number},"a,b"\r\n\r\n' for number in range(1000))
+    rows = read_csv_feed(warehouse, write_files(tmp_path / "csv", {"ga_hits.csv": body}), HITS)
+    assert len(rows.inputFiles()) > 1
+    in_order = [(row.hit_number, row.session_id) for row in rows.orderBy("row_no").collect()]
+    assert in_order == [(number, "a,b") for number in range(1000)]
+
+
 def test_landing_again_replaces_a_table_and_can_take_markers_for_null(warehouse, tmp_path):
     land_csv_folder(warehouse, write_files(tmp_path / "old", {"t.csv": "a\n1\n"}))
     land_csv_folder(warehouse, write_files(tmp_path / "new", {"t.csv": "b\nNA\nna\n"}), null_markers=["NA"])

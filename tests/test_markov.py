@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from clickmill.operators.markov import Chain
+from clickmill.operators.markov import MAX_SWEEPS, Chain
 from clickmill.plans import journeys
 from tests import datasets
 from tests.brute_force import converts
@@ -98,6 +98,22 @@ def test_a_long_circle_is_solved_and_a_dead_end_is_exactly_zero(spark):
         assert found["dead"] == found["end"] == 0.0
 
 
+def test_removal_effects_beside_a_long_circle_need_no_long_iteration(spark):
+    circle = ["ping", "pong"] * 5000
+    walks = [[*circle, "a", "b", "ping", "a", SUCCESS], ["c", "pong", FAILURE], ["b", *circle, "d", SUCCESS]]
+    found = dict(tuples(chain_of(spark, walks, core_states=2).removal_effects(), "state", "removal_effect"))
+    assert found == pytest.approx(removal_effects(walks), abs=1e-8)
+
+
+def test_a_crawl_longer_than_any_number_of_sweeps_is_followed_to_its_end(spark):
+    pages = [f"page {number}" for number in range(2 * MAX_SWEEPS)]
+    halfway = pages[MAX_SWEEPS]
+    walks = [["home", *pages, "end", FAILURE], [halfway, SUCCESS], ["end", SUCCESS], *[["home", FAILURE]] * 2]
+    found = dict(tuples(chain_of(spark, walks, core_states=1).success_chances(), "state", "chance"))
+    expected = {page: 0.75 if number <= MAX_SWEEPS else 0.5 for number, page in enumerate(pages)}
+    assert found == pytest.approx(expected | {"home": 0.25, "end": 0.5}, abs=1e-9)
+
+
 def test_without_successes_no_state_has_an_effect(spark):
     effects = chain_of(spark, [["a", "b", FAILURE], ["b", "b", FAILURE]]).removal_effects()
     assert tuples(effects, "state", "removal_effect") == [("a", 0.0), ("b", 0.0)]
