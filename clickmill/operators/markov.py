@@ -67,7 +67,7 @@ class Chain:
         matrix = self._core_matrix(self._steps)
         if self._all_in_core:
             given = _core_values(own)
-            values = self._settled_core(matrix, given, np.linalg.solve(matrix, given))
+            values = self._settled_core(matrix, given, _solve(matrix, given))
         else:
             values = self._sweep_to_limit(own, matrix)
         return self._states.join(values, "state").selectExpr("state", "moves", "least(chance, 1) AS chance")
@@ -107,7 +107,7 @@ class Chain:
         return self._core_frame(chance=np.where(in_reach, solved[:, 0], 0.0), slack=solved[:, 1])
 
     def _sweep_to_limit(self, own: DataFrame, matrix: np.ndarray) -> DataFrame:
-        inverse = np.linalg.inv(matrix)
+        inverse = _solve(matrix)
         outer_steps = self._skip_corridors(self._steps.where("slot IS NULL OR next_slot IS NULL"), own)
         values = own.selectExpr("state", "0D AS chance", "1D AS slack")
         for _ in range(MAX_SWEEPS):
@@ -158,7 +158,7 @@ class Chain:
         outer state either within such a trip or by way of the core.
         """
         trips = self._steps if self._all_in_core else self._trips()
-        core_visits = np.linalg.inv(self._core_matrix(trips))
+        core_visits = _solve(self._core_matrix(trips))
         visits = self._core_frame(visits=np.diag(core_visits))
         if self._all_in_core:
             return visits
@@ -180,6 +180,14 @@ class Chain:
         raise RuntimeError(f"The walks did not reach the core within {MAX_SWEEPS} sweeps.")
 
 
+def _solve(matrix: np.ndarray, given: np.ndarray | None = None) -> np.ndarray:
+    """Solve the system for `given`, or without it invert the matrix."""
+    # Starting Spark forks this process, which stops OpenBLAS's threads. A product starts them again
+    # safely, whereas solving a system of about a hundred equations deadlocks in the attempt.
+    np.matmul(np.ones((512, 512)), np.ones((512, 512)))
+    return np.linalg.inv(matrix) if given is None else np.linalg.solve(matrix, given)
+
+
 def _core_values(values: DataFrame) -> np.ndarray:
     """The `chance` and `slack` of the core's states, by slot."""
     rows = values.where("slot IS NOT NULL").select("slot", "chance", "slack").toArrow().sort_by("slot")

@@ -2,6 +2,9 @@
 
 import itertools
 import random
+import subprocess
+import sys
+import threading
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -114,6 +117,16 @@ def test_a_crawl_longer_than_any_number_of_sweeps_is_followed_to_its_end(spark):
     assert found == pytest.approx(expected | {"home": 0.25, "end": 0.5}, abs=1e-9)
 
 
+def test_a_chain_of_a_hundred_states_is_solved_right_after_a_fork(spark):
+    chain, results = chain_of(spark, [[*map(str, range(109)), SUCCESS]]), []
+    subprocess.run([sys.executable, "-c", ""], preexec_fn=lambda: None, check=True)
+    solver = threading.Thread(target=lambda: results.append(chain.removal_effects()), daemon=True)
+    solver.start()
+    solver.join(timeout=120)
+    [effects] = results
+    assert [row.removal_effect for row in effects.collect()] == pytest.approx([1.0] * 109)
+
+
 def test_without_successes_no_state_has_an_effect(spark):
     effects = chain_of(spark, [["a", "b", FAILURE], ["b", "b", FAILURE]]).removal_effects()
     assert tuples(effects, "state", "removal_effect") == [("a", 0.0), ("b", 0.0)]
