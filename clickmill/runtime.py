@@ -88,11 +88,15 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextlib.contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made inside on leaving, so that a job without an end does not pile them up."""
+def scratch_scope() -> Iterator[Callable[..., Any]]:
+    """Remove the scratch tables made inside on leaving, so that a long job does not pile them up.
+
+    Yields `keep(function, *args)`, which makes a call whose scratch tables outlive the scope.
+    """
+    outside = contextvars.copy_context()
     with contextlib.ExitStack() as scope:
         scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
-        yield
+        yield outside.run
 
 
 def input_bytes(df: DataFrame) -> int | None:
