@@ -47,7 +47,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     lines = rows.withColumn("hashes", hash_lines("text")).select(*key, F.posexplode("hashes").alias("line", "hash"))
     hashed = frames.save(lines.where("hash IS NOT NULL"))
 
-    suspected = _suspects(hashed).groupBy(*key).agg(F.collect_list("line").alias("line"))
+    suspected = suspected_repeats(hashed).groupBy(*key).agg(F.collect_list("line").alias("line"))
     pick_keys = F.arrow_udf(_pick_keys, "array<string>").asNondeterministic()
     fetched = rows.join(suspected, list(key)).withColumn("key", pick_keys("text", "line"))
     suspects = frames.save(fetched.select(*key, F.inline(F.arrays_zip("line", "key"))))
@@ -70,7 +70,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     return frames.attach(docs, dropped, key, columns)
 
 
-def _suspects(hashed: DataFrame) -> DataFrame:
+def suspected_repeats(hashed: DataFrame) -> DataFrame:
     """The rows whose `hash` is in the twice-seen filter: all that repeat, and about one in a hundred others."""
     words = hashed.count() // _HASHES_PER_WORD + 1
     mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in _BIT_PLACES))
