@@ -69,7 +69,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, padding_id: int = 0) -> DataFrame:
     """Join pieces to one row per `sequence_id`, with its real `n_tokens` and its `ids` padded to the capacity."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))["ids"]
-    padded = F.rpad(F.aggregate(in_order, F.lit(b""), F.concat), 4 * capacity, F.lit(padding_id.to_bytes(4, "little")))
+    joined = F.aggregate(in_order, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, 4 * capacity, F.lit(padding_id.to_bytes(4, "little")))
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
 
 
