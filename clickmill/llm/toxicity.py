@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickmill.llm import frames
@@ -37,6 +37,7 @@ _LONGEST_TERM = 40
 _MIN_PRECISION = 0.6
 _MIN_SURPRISE = 5.0
 _MIN_TOXIC_SHARE = 0.004
+_IDLE_STEM_SHARE = 0.9
 _COPY_TESTS = 3
 _SLICE_BYTES = 4 << 20
 # The curve without any labels: intercept, densest passage, overall rate.
@@ -82,6 +83,7 @@ def fit_toxicity(
     toxic, clean = F.col("toxic"), F.col("clean")
     leaning = (toxic >= max(2, _MIN_TOXIC_SHARE * n_toxic)) & (toxic >= _MIN_PRECISION * (toxic + clean - 1))
     candidates = [row for row in counts.where(leaning).collect() if weight(row.toxic, max(row.clean - 1, 0))]
+    candidates = _without_idle_stems(candidates)
     known = dict.fromkeys(map(str.lower, known_terms), 1.0)
     widest = Lexicon({row.term: 1.0 for row in candidates} | known)
     matches = text_function(lambda words: pa.array([widest.weigh(word) > 0 for word in words.to_pylist()]), "boolean")
@@ -152,6 +154,15 @@ def _term_weight(base_rate: float, min_toxic: float, toxic: int, clean: int) ->
     return precision * max(0.0, 1 - (_MIN_SURPRISE / surprise) ** 2)
 
 
+def _without_idle_stems(candidates: list[Row]) -> list[Row]:
+    """Drop the stems whose toxic examples a longer term nearly all has too, as they would only match more by chance."""
+    explained: dict[str, int] = {}
+    for term, toxic, _ in candidates:
+        for stem in {term[:length] + STEM_MARK for length in _STEM_LENGTHS if length < len(term)} - {term}:
+            explained[stem] = max(explained.get(stem, 0), toxic)
+    return [row for row in candidates if explained.get(row.term, 0) < _IDLE_STEM_SHARE * row.toxic]
+
+
 def _describe(lexicons: dict[int, Lexicon], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for label, texts in _by_label(batches):
         yield pa.record_batch(
