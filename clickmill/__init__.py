@@ -1,3 +1,10 @@
 """Clickmill: load, clean, merge and analyse web hits and sessions on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The functions that tasks run travel with the job, so executors need the third-party packages but not this one.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,6 +4,8 @@ import contextlib
 import contextvars
 import functools
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -22,6 +24,10 @@ _UNKNOWN_SIZE = 2**63 - 1
 
 _scratch_scope: contextvars.ContextVar[contextlib.ExitStack | None] = contextvars.ContextVar("scratch", default=None)
 
+# How many `unless_set` blocks, of any thread, hold each (session, setting).
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(name: str = "clickmill", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the command line. The jobs also run in any session that a caller brings."""
@@ -118,12 +124,22 @@ def is_small(df: DataFrame) -> bool:
 
 @contextlib.contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings on which the session has no choice of its own."""
+    """Apply those of the settings on which the session has no choice of its own, until the last user is done."""
+
+    def release(name: str) -> None:
+        with _holders_lock:
+            _holders[spark, name] -= 1
+            if not _holders[spark, name]:
+                del _holders[spark, name]
+                spark.conf.unset(name)
+
     with contextlib.ExitStack() as restore:
-        for name, value in settings.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                restore.callback(spark.conf.unset, name)
+        with _holders_lock:
+            for name, value in settings.items():
+                if _holders[spark, name] or spark.conf.get(name, None) is None:
+                    spark.conf.set(name, value)
+                    _holders[spark, name] += 1
+                    restore.callback(release, name)
         yield
 
 

@@ -1,5 +1,6 @@
 """Scratch tables, temporary settings and side-by-side actions."""
 
+import contextlib
 import tempfile
 from types import SimpleNamespace
 
@@ -51,6 +52,15 @@ def test_temporary_settings_yield_to_the_session_and_leave_no_trace(spark):
     assert (spark.conf.get(cost, None), spark.conf.get(partitions)) == (None, "8")
 
 
+def test_a_temporary_setting_lasts_until_its_last_user_is_done(spark):
+    cost = "spark.sql.files.openCostInBytes"
+    with contextlib.ExitStack() as second:
+        with runtime.unless_set(spark, {cost: "1k"}):
+            second.enter_context(runtime.unless_set(spark, {cost: "1k"}))
+        assert spark.conf.get(cost, None) == "1k"
+    assert spark.conf.get(cost, None) is None
+
+
 def test_a_failed_action_is_raised_after_the_others_have_finished(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
