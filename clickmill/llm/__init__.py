@@ -2,12 +2,4 @@
 
 A table of *documents* has an integer `doc_id` and a string `text`. Operators that return its rows pass all other
 columns through, and replace those that have the name of a column they add.
-
-The functions that tasks run travel with the job, so executors need the third-party packages but not this one.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
