@@ -1,107 +1,106 @@
-"""Predicting conversion from what is known when a session starts: its marketing tags, device and place."""
+"""Predicting conversion from what is known when a session starts: its marketing tags, device and place.
+
+The model is a table with one weight for every value that training has seen, so it has no size to outgrow. A
+session's log-odds are the weight of its medium plus the effects of its other values.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.operators.joins import broadcast_if_small, lookup_join
 from clickmill.operators.reshape import literal_frame, union_all
 from clickmill.runtime import materialize
-from clickmill.sources.tables import CommitLog
+from clickmill.sources.tables import Table
+
+MEDIUM = "utm_medium"
 
-# How far one value of an attribute is expected to move the log-odds, in units of _EFFECT_UNIT. The
-# penalty follows from it, so a rare city cannot outvote the medium on the strength of a few sessions.
+# How far one value of an attribute is expected to move the log-odds. Effects shrink towards 0 accordingly, so a
+# rare city cannot outvote the medium on the strength of a few sessions.
 _EXPECTED_EFFECT = {
-    "utm_medium": 6,
-    "returning": 3,
-    "device_category": 3,
-    "utm_campaign": 3,
-    "utm_source": 1,
-    "utm_adcontent": 1,
-    "device_brand": 1,
-    "device_screen_resolution": 1,
-    "device_browser": 1,
-    "geo_country": 1,
-    "geo_city": 1,
+    "returning": 0.3,
+    "device_category": 0.3,
+    "utm_campaign": 0.3,
+    "utm_source": 0.05,
+    "utm_adcontent": 0.05,
+    "device_brand": 0.05,
+    "device_screen_resolution": 0.05,
+    "device_browser": 0.05,
+    "geo_country": 0.05,
+    "geo_city": 0.05,
 }
-_EFFECT_UNIT = 0.1
-
-# The model has a weight for the most frequent values only, which fixes its size. Rarer ones would be
-# shrunk to nearly nothing anyway, and would triple the passes that the fit takes.
-_MAX_WEIGHTS = 1 << 16
-_MIN_ROWS_PER_WEIGHT = 30
-
-
-def _attributes() -> Column:
-    """The values that the model goes by, in the order of `_EXPECTED_EFFECT`."""
-    values = {name: F.col(name) for name in _EXPECTED_EFFECT} | {"returning": F.expr("string(visit_number > 1)")}
-    return F.array(*values.values())
-
-
-def _terms(attributes: Column) -> Column:
-    """The `attribute=value` terms, each repeated to the scale of its attribute."""
-    terms = [
-        F.array_repeat(F.concat_ws("=", F.lit(name), attributes[index]), scale)
-        for index, (name, scale) in enumerate(_EXPECTED_EFFECT.items())
-    ]
-    return F.concat(*terms).alias("_terms")
+# A medium's rate is smoothed as if it had this many more sessions at the overall rate.
+_PRIOR_SESSIONS = 15
+_UNSEEN_MEDIUM = "unseen_medium"
+_WEIGHTS = "attribute string, value string, weight double"
 
 
 @dataclass(frozen=True)
 class ConversionModel:
-    """A ridge logistic regression on attribute values. It scores raw and cleaned sessions alike."""
+    """Additive log-odds by `attribute` and `value`. It scores raw and cleaned sessions alike."""
 
-    fitted: PipelineModel
+    weights: DataFrame
 
     @classmethod
     def fit(cls, visits: DataFrame) -> "ConversionModel":
         """Learn `target` from sessions that have been joined with their hits."""
-        # One blank session of each outcome keeps the fit defined if an outcome, or all data, is lacking.
-        blanks = literal_frame(visits.sparkSession, "target int", [(0,), (1,)])
-        # The fit passes over its rows some thirty times, so sessions that are alike become one weighted row.
-        alike = materialize(union_all([visits, blanks]).groupBy(_attributes().alias("attributes"), "target").count())
-        rows, sessions = alike.agg(F.count("*"), F.sum("count")).first()
-        encoder = CountVectorizer(
-            inputCol="_terms",
-            outputCol="features",
-            vocabSize=_MAX_WEIGHTS,
-            minDF=min(_MIN_ROWS_PER_WEIGHT, 1 + rows // 100),
+        values = [_value(name).alias(name) for name in (MEDIUM, *_EXPECTED_EFFECT)]
+        # The fit passes over its rows four times, so sessions that are alike become one row.
+        alike = materialize(visits.groupBy(*values).agg(F.count("*").alias("n"), F.sum("target").alias("converted")))
+        sessions, converted = (total or 0 for total in alike.agg(F.sum("n"), F.sum("converted")).first())
+        overall = (converted + 1) / (sessions + 2)
+        rate = (F.sum("converted") + _PRIOR_SESSIONS * overall) / (F.sum("n") + _PRIOR_SESSIONS)
+        rates = materialize(alike.groupBy(MEDIUM).agg(rate.alias("rate")))
+
+        terms = lookup_join(alike, rates, [MEDIUM]).unpivot(
+            [MEDIUM, "rate", "n", "converted"], list(_EXPECTED_EFFECT), "attribute", "value"
         )
-        learner = LogisticRegression(
-            labelCol="target",
-            weightCol="count",
-            family="binomial",
-            regParam=1 / (_EFFECT_UNIT**2 * sessions),
-            standardization=False,
-            tol=1e-3,
-        )
-        training = alike.select(_terms(F.col("attributes")), "target", "count")
-        return cls(Pipeline(stages=[encoder, learner]).fit(training))
+        effects = materialize(_effects(terms))
+        # A medium's weight makes up for the effects that its sessions have on average, so its rate is kept.
+        with_effects = lookup_join(terms, effects, ["attribute", "value"]).fillna(0.0, "weight")
+        usual = F.sum(F.col("n") * F.col("weight")) / F.sum("n") * len(_EXPECTED_EFFECT)
+        media = with_effects.groupBy(MEDIUM, "rate").agg(usual.alias("usual"))
+        media = media.select(F.lit(MEDIUM), MEDIUM, _log_odds("rate") - F.col("usual")).toDF(*effects.columns)
+        unseen = literal_frame(visits.sparkSession, _WEIGHTS, [(_UNSEEN_MEDIUM, None, overall)])
+        return cls(materialize(union_all([effects, media, unseen.withColumn("weight", _log_odds("weight"))])))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a model has been saved to `path` in full."""
-        return bool(CommitLog(spark, path).folders())
+        return bool(Table(spark, path).folders())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ConversionModel":
         """The model that was last saved to `path`."""
-        if not cls.is_saved(spark, path):
-            raise FileNotFoundError(f"No model has been saved to {path}")
-        return cls(PipelineModel.load(*CommitLog(spark, path).folders()))
+        return cls(Table(spark, path).read())
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the model at `path`. A stop while saving leaves the earlier one in place."""
-        versions = CommitLog(spark, path)
-        folder = versions.new_folder()
-        self.fitted.save(folder.path)
-        versions.publish(folder, replace=True)
+        Table(spark, path).replace(self.weights)
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """Add `score`, the probability of converting, to a table or a stream. Unseen values carry no weight."""
-        scored = self.fitted.transform(sessions.select("*", _terms(_attributes())))
-        return scored.select(*sessions.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+        unseen = self.weights.where(F.col("attribute") == _UNSEEN_MEDIUM).first().weight
+        scored, log_odds = sessions, F.lit(0.0)
+        for name in (MEDIUM, *_EXPECTED_EFFECT):
+            own = self.weights.where(F.col("attribute") == name).selectExpr("value AS _value", f"weight AS _{name}")
+            scored = scored.withColumn("_value", _value(name)).join(broadcast_if_small(own), "_value", "left")
+            log_odds += F.coalesce(f"_{name}", F.lit(unseen if name == MEDIUM else 0.0))
+        return scored.select(*sessions.columns, (1 / (1 + F.exp(-log_odds))).alias("score"))
+
+
+def _value(attribute: str) -> Column:
+    return F.expr("string(visit_number > 1)") if attribute == "returning" else F.col(attribute)
+
+
+def _log_odds(rate: str) -> Column:
+    return F.log(F.col(rate) / (1 - F.col(rate)))
+
+
+def _effects(terms: DataFrame) -> DataFrame:
+    """Each value's effect: one step of ridge logistic regression from the rates of its sessions' media."""
+    expected = F.map_from_arrays(F.lit(list(_EXPECTED_EFFECT)), F.lit(list(_EXPECTED_EFFECT.values())))
+    surplus, variance = F.expr("sum(converted - n * rate)"), F.expr("sum(n * rate * (1 - rate))")
+    effect = surplus / (variance + F.pow(expected[F.col("attribute")], F.lit(-2)))
+    return terms.groupBy("attribute", "value").agg(effect.alias("weight"))
