@@ -1,212 +1,130 @@
 """Absorbing Markov chains estimated from observed walks, such as visitors moving from page to page.
 
-The chance of success is the solution of a linear system with one equation per state. Plain iteration
-needs hundreds of Spark jobs to reach it, and far more if a bot circles between a few states. Such
-circles need many moves, so they lie among the busiest states. Those, up to a fixed number, form a
-core that is solved exactly. All other states, however many, are outer states, which are updated by
-joins. Sweeps are then needed only as often as a walk leaves the core: none if it holds every state.
+The chance of success is the solution of a linear system with one equation per state. Most states are rare ones with
+few ways in or out, such as the trail of a crawler. They are eliminated first: in each pass, many that are not
+neighbours at once, with the moves through them replaced by direct ones, which never adds to the moves. What remains
+goes to the distributed solvers in `linear`, and the results are then carried back through the passes.
 """
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.joins import lookup_join
-from clickmill.operators.reshape import union_all
+from clickmill.operators import linear
+from clickmill.operators.joins import broadcast_if_small, lookup_join
 from clickmill.runtime import materialize
 
-# The core's matrix takes 128 MB at this size, whatever the size of the data.
-CORE_STATES = 4096
-TOLERANCE = 1e-10
-MAX_SWEEPS = 10_000
+# The states that one task solves together, on average. Their matrix takes 32 MB.
+BLOCK_STATES = 2048
+
+
+class _Pass(NamedTuple):
+    """The moves into and out of the states that were eliminated together, each of which they call `via`.
+
+    `inward` has `state` and the number `n`. `outward` has `next_state`, `success`, and the share `p` of `departures`.
+    """
+
+    inward: DataFrame
+    outward: DataFrame
 
 
 class Chain:
     """A first-order chain fitted to `moves`, which has one row per move of every walk.
 
-    Its columns are `state`, `next_state` (null where the walk ends) and `success` (1 where it ends
-    in success, else 0). Inside, `slot` is a state's place in the core, and null for an outer state.
+    Its columns are `state`, `next_state` (null where the walk ends) and `success` (1 where it ends in success, else 0).
     """
 
-    def __init__(self, moves: DataFrame, core_states: int = CORE_STATES, tolerance: float = TOLERANCE):
-        self._spark, self._tolerance = moves.sparkSession, tolerance
-        counted = materialize(
-            moves.groupBy("state", "next_state").agg(F.count("*").alias("n"), F.sum("success").alias("successes"))
-        )
-        # Staying in a state changes no outcome, so probabilities are taken among the moves that leave it.
-        leaves = ~F.col("state").eqNullSafe(F.col("next_state"))
-        states = materialize(
-            counted.groupBy("state").agg(
-                F.sum("n").alias("moves"),
-                F.sum(F.when(leaves, F.col("n"))).alias("departures"),
-                F.sum("successes").alias("successes"),
-            )
-        )
+    def __init__(self, moves: DataFrame, block_states: int = BLOCK_STATES):
+        self._block_states = block_states
+        counted = materialize(moves.groupBy("state", "next_state", "success").agg(F.count("*").alias("n")))
+        self._states = counted.groupBy("state").agg(F.expr("sum(n) AS moves"), F.expr("sum(n * success) AS successes"))
 
-        busiest = states.orderBy(F.desc("departures"), "state").select("state").take(core_states + 1)
-        self._all_in_core = len(busiest) <= core_states
-        self._core = [row.state for row in busiest[:core_states]]
-        slots = F.broadcast(self._core_frame(slot=np.arange(len(self._core))))
-        self._states = states.join(slots, "state", "left")
-        self._steps = materialize(
-            lookup_join(counted.where(leaves & F.isnotnull("next_state")), states, ["state"])
-            .join(slots, "state", "left")
-            .join(slots.toDF("next_state", "next_slot"), "next_state", "left")
-            .selectExpr("state", "slot", "next_state", "next_slot", "n / departures AS p")
+        self._rest, self._passes = _leaving(counted), []
+        states = self._states.count()
+        while states > block_states and (eliminated := (chosen := _easy_to_eliminate(self._rest, states)).count()):
+            self._eliminate(chosen)
+            states -= eliminated
+
+        onward = self._rest.where("next_state IS NOT NULL").selectExpr(
+            "state AS row", "next_state AS col", "-double(n) AS entry"
         )
+        self._equations = materialize(onward.union(self._rest.groupBy("state").agg(F.col("state"), F.sum("n"))))
 
     def success_chances(self) -> DataFrame:
-        """Each `state` with its number of `moves` and its `chance` of ever reaching success.
-
-        Beside the chance, sweeps track the `slack`: the probability that a walk is still under way.
-        It bounds the remaining error, so the result is the limit to within the tolerance.
-        """
-        own = self._states.selectExpr("state", "slot", "successes / departures AS chance", "0D AS slack")
-        matrix = self._core_matrix(self._steps)
-        if self._all_in_core:
-            given = _core_values(own)
-            values = self._settled_core(matrix, given, _solve(matrix, given))
-        else:
-            values = self._sweep_to_limit(own, matrix)
-        return self._states.join(values, "state").selectExpr("state", "moves", "least(chance, 1) AS chance")
+        """Each `state` with its number of `moves` and its `chance` of ever reaching success, which is the limit."""
+        successes = self._rest.where("success = 1").selectExpr("state AS row", "double(n) AS value")
+        chances = linear.solve(self._equations, successes, self._block_states).toDF("next_state", "chance")
+        for step in reversed(self._passes):
+            ahead = lookup_join(step.outward, chances, ["next_state"])
+            chances = chances.union(
+                materialize(ahead.groupBy("via").agg(F.expr("sum(p * coalesce(chance, success)) AS chance")))
+            )
+        chance = F.greatest(F.least("chance", F.lit(1.0)), F.lit(0.0)).alias("chance")
+        return self._states.join(chances.toDF("state", "chance"), "state").select("state", "moves", chance)
 
     def removal_effects(self) -> DataFrame:
         """Each `state` with its `successes` and the share of all successes lost if entering it meant failure.
 
-        What is lost is the walks that reach the state, times its chance of success. A chain fitted to
-        whole walks expects exactly the observed departures, and a walk that reaches a state departs
-        from it `visits` times on average, so departures / visits walks reach it.
+        What is lost is the walks that reach the state, times its chance of success. A chain fitted to whole walks
+        expects exactly the observed departures. So the walks that reach a state are one over its own entry in the
+        inverse of the equations.
         """
-        lost = F.col("departures") / F.col("visits") * F.col("chance")
+        own = self._inverse().where("row = col").selectExpr("row AS state", "inverse")
+        lost = F.col("chance") / F.col("inverse")
         effect = F.coalesce(F.try_divide(lost, self._states.agg(F.sum("successes")).scalar()), F.lit(0.0))
         return (
             self._states.join(self.success_chances().drop("moves"), "state")
-            .join(self._expected_visits(), "state")
+            .join(own, "state")
             .select("state", "successes", F.least(effect, F.lit(1.0)).alias("removal_effect"))
         )
 
-    def _core_frame(self, **columns: np.ndarray) -> DataFrame:
-        return self._spark.createDataFrame(pa.table({"state": pa.array(self._core, pa.string()), **columns}))
-
-    def _core_matrix(self, steps: DataFrame) -> np.ndarray:
-        """The identity less the probabilities of the steps from core state to core state."""
-        sources, targets, probabilities = steps.select("slot", "next_slot", "p").dropna().toArrow().columns
-        matrix = np.eye(len(self._core))
-        matrix[sources.to_numpy(), targets.to_numpy()] -= probabilities.to_numpy()
-        return matrix
-
-    def _settled_core(self, matrix: np.ndarray, given: np.ndarray, solved: np.ndarray) -> DataFrame:
-        """The solved values, rid of the tiny remainders that elimination leaves where success is out of reach."""
-        leads_to, in_reach = matrix < 0, given[:, 0] > 0
-        newly = in_reach
-        while newly.any():
-            newly = leads_to[:, newly].any(axis=1) & ~in_reach
-            in_reach = in_reach | newly
-        return self._core_frame(chance=np.where(in_reach, solved[:, 0], 0.0), slack=solved[:, 1])
-
-    def _sweep_to_limit(self, own: DataFrame, matrix: np.ndarray) -> DataFrame:
-        inverse = _solve(matrix)
-        outer_steps = self._skip_corridors(self._steps.where("slot IS NULL OR next_slot IS NULL"), own)
-        values = own.selectExpr("state", "0D AS chance", "1D AS slack")
-        for _ in range(MAX_SWEEPS):
-            passed_on = lookup_join(outer_steps, values.withColumnRenamed("state", "next_state"), ["next_state"])
-            passed_on = passed_on.selectExpr("state", "slot", "gain + p * chance AS chance", "p * slack AS slack")
-            swept = materialize(
-                union_all([own, passed_on])
-                .groupBy("state", "slot")
-                .agg(F.sum("chance").alias("chance"), F.sum("slack").alias("slack"))
-            )
-            given = _core_values(swept)
-            values = self._settled_core(matrix, given, inverse @ given).union(swept.where("slot IS NULL").drop("slot"))
-            if values.where(F.col("slack") > self._tolerance).isEmpty():
-                return values
-        raise RuntimeError(f"The chances did not settle within {MAX_SWEEPS} sweeps.")
-
-    def _skip_corridors(self, steps: DataFrame, own: DataFrame) -> DataFrame:
-        """Lead each step on past the outer states that have a single way to go on, noting the `gain` on the way.
-
-        A crawler leaves a corridor of pages that nobody else visits, and a sweep would get through only one
-        of them. Each pass here doubles how far a step reaches, and adds no steps.
+    def _eliminate(self, chosen: DataFrame) -> None:
+        moves, via = self._rest, broadcast_if_small(chosen)
+        inward = moves.join(via, F.col("next_state") == F.col("via")).select("state", "via", "n")
+        outward = moves.join(via, F.col("state") == F.col("via"))
+        outward = outward.selectExpr("via", "next_state", "success", "n / departures AS p", "departures")
+        direct = inward.join(outward, "via").selectExpr("state", "next_state", "success", "n * p AS n")
+        for end in ("state", "next_state"):
+            moves = moves.join(via, F.col(end) == F.col("via"), "left_anti")
+        merged = _leaving(moves.unionByName(direct)).groupBy("state", "next_state", "success")
+        self._rest = materialize(merged.agg(F.sum("n").alias("n")))
+        self._passes.append(_Pass(inward, outward))
+
+    def _inverse(self) -> DataFrame:
+        """The inverse of the equations at (col, row), for each state with itself and for each move from row to col.
+
+        The entries of an eliminated state follow from those of the direct moves that replaced it (Takahashi's
+        equations), so no other pair of states is ever looked at.
         """
-        single = steps.where("slot IS NULL").groupBy("state").count().where("count = 1")
-        corridors = materialize(own.join(single, "state", "left_semi").select("state", "chance"))
-        steps = steps.selectExpr("state", "slot", "next_state", "p", "0D AS gain")
-        while True:
-            onward = steps.join(corridors, "state").selectExpr(
-                "state AS next_state", "next_state AS beyond", "p AS onward_p", "chance + gain AS onward_gain"
-            )
-            extended = materialize(
-                lookup_join(steps, materialize(onward), ["next_state"]).selectExpr(
-                    "state",
-                    "slot",
-                    "coalesce(beyond, next_state) AS next_state",
-                    "p * coalesce(onward_p, 1) AS p",
-                    "gain + p * coalesce(onward_gain, 0) AS gain",
-                    "beyond IS NOT NULL AS moved",
-                )
+        known = materialize(linear.inverse_entries(self._equations, self._block_states))
+        for step in reversed(self._passes):
+            through = step.inward.join(step.outward, "via")
+            through = lookup_join(through, known.toDF("state", "next_state", "z"), ["state", "next_state"], "inner")
+            parts = through.selectExpr(
+                "stack(3, state, via, p * z, via, next_state, z * n / departures, via, via, p * z * n / departures)"
             )
-            steps = extended.drop("moved")
-            if extended.where(F.col("moved") & (F.col("p") > self._tolerance)).isEmpty():
-                return steps
-
-    def _expected_visits(self) -> DataFrame:
-        """How often a walk from each state is in that state, the start included.
-
-        Seen from the core, a trip through outer states is just one more step. A walk comes back to an
-        outer state either within such a trip or by way of the core.
-        """
-        trips = self._steps if self._all_in_core else self._trips()
-        core_visits = _solve(self._core_matrix(trips))
-        visits = self._core_frame(visits=np.diag(core_visits))
-        if self._all_in_core:
-            return visits
-        starts = self._states.where("slot IS NULL").selectExpr("state", "1D AS visits")
-        direct = trips.where("slot IS NULL AND next_state = state").selectExpr("state", "p AS visits")
-        parts = [visits, starts, direct, _returns_through_core(trips, core_visits)]
-        return union_all(parts).groupBy("state").agg(F.sum("visits").alias("visits"))
-
-    def _trips(self) -> DataFrame:
-        """How often (`p`) a walk from `state` gets to `next_state` if it stops as soon as it enters the core."""
-        ends = ["state", "slot", "next_state", "next_slot"]
-        onward = self._steps.where("slot IS NULL").selectExpr("state AS via", "next_state", "next_slot", "p AS onward")
-        legs = [self._steps]
-        for _ in range(MAX_SWEEPS):
-            under_way = legs[-1].where("next_slot IS NULL").selectExpr("state", "slot", "next_state AS via", "p")
-            if under_way.groupBy("state").agg(F.sum("p").alias("p")).where(F.col("p") > self._tolerance).isEmpty():
-                return materialize(union_all(legs).groupBy(ends).agg(F.sum("p").alias("p")))
-            legs.append(materialize(under_way.join(onward, "via").groupBy(ends).agg(F.expr("sum(p * onward) AS p"))))
-        raise RuntimeError(f"The walks did not reach the core within {MAX_SWEEPS} sweeps.")
-
-
-def _solve(matrix: np.ndarray, given: np.ndarray | None = None) -> np.ndarray:
-    """Solve the system for `given`, or without it invert the matrix."""
-    # Starting Spark forks this process, which stops OpenBLAS's threads. A product starts them again
-    # safely, whereas solving a system of about a hundred equations deadlocks in the attempt.
-    np.matmul(np.ones((512, 512)), np.ones((512, 512)))
-    return np.linalg.inv(matrix) if given is None else np.linalg.solve(matrix, given)
-
-
-def _core_values(values: DataFrame) -> np.ndarray:
-    """The `chance` and `slack` of the core's states, by slot."""
-    rows = values.where("slot IS NOT NULL").select("slot", "chance", "slack").toArrow().sort_by("slot")
-    return np.column_stack([rows["chance"].to_numpy(), rows["slack"].to_numpy()])
-
-
-def _returns_through_core(trips: DataFrame, core_visits: np.ndarray) -> DataFrame:
-    """The `visits` that a walk from an outer state pays it again after having been in the core.
-
-    The core's size bounds both the broadcast and the rows of a state.
-    """
-    shared = trips.sparkSession.sparkContext.broadcast(core_visits)
-    ways_in = trips.where("slot IS NULL AND next_slot IS NOT NULL").selectExpr("state", "next_slot", "p", "true")
-    ways_back = trips.where("slot IS NOT NULL AND next_slot IS NULL").selectExpr("next_state", "slot", "p", "false")
-
-    def returns(key: tuple, ways: pd.DataFrame) -> pd.DataFrame:
-        there, back = ways[ways.inward], ways[~ways.inward]
-        visits = there.p.to_numpy() @ shared.value[np.ix_(there.slot, back.slot)] @ back.p.to_numpy()
-        return pd.DataFrame({"state": key, "visits": visits})
-
-    by_state = ways_in.union(ways_back).toDF("state", "slot", "p", "inward").groupBy("state")
-    return by_state.applyInPandas(returns, "state string, visits double")
+            starts = step.outward.selectExpr("via", "via", "p / departures")
+            summed = parts.union(starts).toDF(*known.columns).groupBy("row", "col")
+            known = known.union(materialize(summed.agg(F.sum("inverse").alias("inverse"))))
+        return known
+
+
+def _leaving(moves: DataFrame) -> DataFrame:
+    """Staying in a state changes no outcome, so only the moves that leave it count."""
+    return moves.where("state IS DISTINCT FROM next_state")
+
+
+def _easy_to_eliminate(moves: DataFrame, seed: int) -> DataFrame:
+    """States (`via`, `departures`) whose elimination adds no moves between states, no two of them neighbours."""
+    ends = moves.selectExpr("stack(2, state, 0, int(next_state IS NOT NULL), double(n), next_state, 1, 0, 0D)")
+    ways = ends.toDF("via", "ins", "outs", "n").where("via IS NOT NULL").groupBy("via").sum("ins", "outs", "n")
+    easy = materialize(
+        ways.toDF("via", "ins", "outs", "departures").where("ins * outs <= ins + outs").drop("ins", "outs")
+    )
+    for end in ("state", "next_state"):
+        moves = moves.join(broadcast_if_small(easy), F.col(end) == F.col("via"), "left_semi")
+    lots = [
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("via")) for end in ("state", "next_state")
+    ]
+    return materialize(easy.join(moves.select(F.greatest(*lots)["via"].alias("via")), "via", "left_anti"))

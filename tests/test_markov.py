@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from clickmill.operators.markov import MAX_SWEEPS, Chain
+from clickmill.operators.markov import Chain
 from clickmill.plans import journeys
 from tests import datasets
 from tests.brute_force import converts
@@ -82,21 +82,21 @@ def test_campaign_removal_effects(spark, any_data):
     assert_same_rows(journeys.markov_attribution(spark, any_data), expected)
 
 
-def test_a_chain_larger_than_its_core_reaches_the_same_limits(spark):
+def test_a_chain_of_several_blocks_reaches_the_same_limits(spark):
     rng = random.Random(3)
     weights, lengths, ends = [30, 30, 30, 1, 1, 1, 1], [1, 1, 1, 1, 2], [SUCCESS, FAILURE]
     walks = [[*rng.choices("abcdefg", weights, k=rng.choice(lengths)), rng.choice(ends)] for _ in range(600)]
-    chain = chain_of(spark, walks, core_states=3, tolerance=1e-5)
+    chain = chain_of(spark, walks, block_states=3)
     expected = {state: chance for state, chance in chances(walks).items() if state is not START}
-    assert dict(tuples(chain.success_chances(), "state", "chance")) == pytest.approx(expected, abs=1e-5)
+    assert dict(tuples(chain.success_chances(), "state", "chance")) == pytest.approx(expected, abs=1e-10)
     found = dict(tuples(chain.removal_effects(), "state", "removal_effect"))
-    assert found == pytest.approx(removal_effects(walks), abs=1e-4)
+    assert found == pytest.approx(removal_effects(walks), abs=1e-10)
 
 
 def test_a_long_circle_is_solved_and_a_dead_end_is_exactly_zero(spark):
     walks = [["ping", "pong"] * 5000 + [SUCCESS], ["ping", "dead", "end", "dead", FAILURE], ["tail", "ping", FAILURE]]
-    for core_states in (4, 100):
-        found = dict(tuples(chain_of(spark, walks, core_states=core_states).success_chances(), "state", "chance"))
+    for block_states in (4, 100):
+        found = dict(tuples(chain_of(spark, walks, block_states=block_states).success_chances(), "state", "chance"))
         assert (found["ping"], found["tail"]) == pytest.approx((1 / 3, 1 / 3), abs=1e-9)
         assert found["dead"] == found["end"] == 0.0
 
@@ -104,19 +104,36 @@ def test_a_long_circle_is_solved_and_a_dead_end_is_exactly_zero(spark):
 def test_removal_effects_beside_a_long_circle_need_no_long_iteration(spark):
     circle = ["ping", "pong"] * 5000
     walks = [[*circle, "a", "b", "ping", "a", SUCCESS], ["c", "pong", FAILURE], ["b", *circle, "d", SUCCESS]]
-    found = dict(tuples(chain_of(spark, walks, core_states=2).removal_effects(), "state", "removal_effect"))
+    found = dict(tuples(chain_of(spark, walks, block_states=2).removal_effects(), "state", "removal_effect"))
     assert found == pytest.approx(removal_effects(walks), abs=1e-8)
 
 
-def test_a_crawl_longer_than_any_number_of_sweeps_is_followed_to_its_end(spark):
-    pages = [f"page {number}" for number in range(2 * MAX_SWEEPS)]
-    halfway = pages[MAX_SWEEPS]
+def test_a_long_crawl_is_followed_to_its_end(spark):
+    pages = [f"page {number}" for number in range(20_000)]
+    halfway = pages[10_000]
     walks = [["home", *pages, "end", FAILURE], [halfway, SUCCESS], ["end", SUCCESS], *[["home", FAILURE]] * 2]
-    found = dict(tuples(chain_of(spark, walks, core_states=1).success_chances(), "state", "chance"))
-    expected = {page: 0.75 if number <= MAX_SWEEPS else 0.5 for number, page in enumerate(pages)}
+    found = dict(tuples(chain_of(spark, walks).success_chances(), "state", "chance"))
+    expected = {page: 0.75 if number <= 10_000 else 0.5 for number, page in enumerate(pages)}
     assert found == pytest.approx(expected | {"home": 0.25, "end": 0.5}, abs=1e-9)
 
 
+def test_thousands_of_states_and_a_bot_that_circles_among_three(spark, queries_run):
+    rng = random.Random(4)
+    busy, rare = [f"busy {n}" for n in range(2200)], [f"rare {n}" for n in range(3000)]
+    walks = [[*rng.sample(busy, 2), rng.choice([SUCCESS, FAILURE])] for _ in range(25_000)]
+    walks += [[rng.choice(busy), state, rng.choice(busy), rng.choice([SUCCESS, FAILURE])] for state in rare]
+    walks += [[*busy[:3] * 2000, SUCCESS], [busy[5], *rng.choices("vwxyz", k=200), FAILURE]]
+    chain = chain_of(spark, walks)
+    found, expected = dict(tuples(chain.success_chances(), "state", "chance")), chances(walks)
+    overall = expected.pop(START)
+    assert found == pytest.approx(expected, abs=1e-10) and found["z"] == 0
+    assert len(queries_run) < 150
+
+    effects = dict(tuples(chain.removal_effects(), "state", "removal_effect"))
+    for state in (busy[0], rare[0]):
+        assert effects[state] == pytest.approx(1 - chances(walks, state)[START] / overall, abs=1e-10)
+
+
 def test_a_chain_of_a_hundred_states_is_solved_right_after_a_fork(spark):
     chain, results = chain_of(spark, [[*map(str, range(109)), SUCCESS]]), []
     subprocess.run([sys.executable, "-c", ""], preexec_fn=lambda: None, check=True)
