@@ -1,5 +1,7 @@
 """Estimated audiences of campaigns and media, from sketches that can be merged without the sessions."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from clickmill.runtime import materialize
 
 REACH_DAYS = 30
 
-# Media are hashed into this many blocks, and each pair of blocks is compared in a task of its own.
-_OVERLAP_BLOCKS = 4
+# The sketches that a task holds on either side when it compares two blocks of media.
+_MEDIA_PER_BLOCK = 256
 
 
 def daily_campaign_summaries(sessions: DataFrame) -> DataFrame:
@@ -34,18 +36,21 @@ def rolling_reach(summaries: DataFrame, days: int = REACH_DAYS) -> DataFrame:
 def medium_overlap(sessions: DataFrame) -> DataFrame:
     """For each two media: the visitors that either reaches, and those that both do.
 
-    Sessions are reduced to one theta sketch per medium, and only these are paired.
+    Sessions are reduced to one theta sketch per medium, and only these are paired. Media are hashed into
+    blocks, enough for every core to get a pair of blocks and for each to stay small.
     """
     visitors = F.theta_sketch_agg(sketch_input(F.col("client_id")), SKETCH_BITS)
     audiences = materialize(sessions.groupBy("utm_medium").agg(visitors.alias("visitors")))
+    cores = sessions.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(math.sqrt(cores), audiences.count() / _MEDIA_PER_BLOCK))
 
     def side(this: str, other: str) -> DataFrame:
         return audiences.select(
             F.col("utm_medium").alias(f"medium_{this}"),
             F.col("visitors").alias(this),
-            F.pmod(F.hash("utm_medium"), F.lit(_OVERLAP_BLOCKS)).alias(f"block_{this}"),
-            F.explode(F.lit(list(range(_OVERLAP_BLOCKS)))).alias(f"block_{other}"),
-        )
+            F.pmod(F.hash("utm_medium"), F.lit(blocks)).alias(f"block_{this}"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(f"block_{other}"),
+        ).repartition(blocks**2, "block_a", "block_b")
 
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
