@@ -43,7 +43,8 @@ def catch_up(warehouse: Warehouse, deliveries: Tables) -> DataFrame:
     def record(day: datetime.date) -> None:
         entries = [(day, feed.name) for feed in FEEDS]
         sizes = [(*entry, raw_rows.get(entry, 0), cleaned_rows.get(entry, 0)) for entry in entries]
-        account = literal_frame(spark, LEDGER[:4], sizes).join(_effects(store, labels[day]), "feed", "left").fillna(0)
+        effects = _effects(store, ledger, labels[day])
+        account = literal_frame(spark, LEDGER[:4], sizes).join(effects, "feed", "left").fillna(0)
         ignored = F.expr("cleaned_rows - orphans - inserted - promoted")
         ledger.append(account.withColumn("ignored", ignored).to(LEDGER), labels[day])
 
@@ -58,14 +59,21 @@ def _sizes(tables: Tables) -> dict[tuple[datetime.date, str], int]:
     return {(day, feed): rows for day, feed, rows in counts.collect()}
 
 
-def _effects(store: Store, label: str) -> DataFrame:
-    """Per feed: what the latest merge did, and what the table holds after it."""
+def _effects(store: Store, ledger: Table, label: str) -> DataFrame:
+    """Per feed: what the latest merge did, and what the table holds after it.
+
+    The tables are counted only if the merge before is not the ledger's last. Otherwise the changes add to its totals.
+    """
     tables = (store.hits, store.sessions)
     changed = [f"int({OUTCOME} = '{name}') AS {name}" for name in (INSERTED, PROMOTED)]
+    last = ledger.commits()[-1:]
+    follows = last and [commit.label for commit in store.sessions.commits()[-2:]] == [last[0].label, label]
+    carried = ledger.scan(last if follows else []).select("feed", "table_rows", "flagged_rows")
     # A promoted row takes the place of one with flag 0: it adds to the flags but not to the rows.
     adds_row = f"int({OUTCOME} IS DISTINCT FROM '{PROMOTED}') AS table_rows"
-    contents = (table.written_rows().selectExpr(adds_row, f"{table.feed.flag} AS flagged_rows") for table in tables)
+    counted = ((table.changes(label) if follows else table.written_rows(), table.feed.flag) for table in tables)
+    contents = (rows.selectExpr(adds_row, f"{flag} AS flagged_rows") for rows, flag in counted)
     changes = (table.changes(label).selectExpr(*changed) for table in tables)
     orphans = store.orphans.scan([store.orphans.find(label)]).selectExpr(f"'{SESSIONS.name}' AS feed", "1 AS orphans")
-    marks = union_all([union_feeds(contents), union_feeds(changes), orphans])
+    marks = union_all([carried, union_feeds(contents), union_feeds(changes), orphans])
     return marks.groupBy("feed").agg(*(F.sum(name).alias(name) for name in marks.drop("feed").columns))
