@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from clickmill.feeds import USUAL_RULES, Rules
 from clickmill.jobs.analysis import analyse_store
 from clickmill.jobs.build import build_warehouse
 from clickmill.jobs.history import UnreadableDateError, load_history, read_history
@@ -31,23 +32,27 @@ def build(args: argparse.Namespace) -> None:
         hits_snapshot=args.hits,
         sessions_snapshot=args.sessions,
         strict=args.strict,
+        rules=_rules(args),
     )
 
 
 def history(args: argparse.Namespace) -> None:
     """Replace the raw tables and the store with the history."""
     warehouse = Warehouse(build_session(), args.warehouse)
-    load_history(warehouse, read_history(warehouse, args.csv, args.hits, args.sessions), args.csv, args.strict)
+    raw = read_history(warehouse, args.csv, args.hits, args.sessions)
+    load_history(warehouse, raw, args.csv, args.strict, _rules(args))
 
 
 def increment(args: argparse.Namespace) -> None:
-    """Merge all JSON drops of an inbox into the store as one batch."""
-    load_increment(Warehouse(build_session(), args.warehouse), args.inbox, args.strict, args.stop_at_empty)
+    """Merge the inbox's new JSON drops as one batch into the store and, given a URL, into a database."""
+    warehouse, mirror = Warehouse(build_session(), args.warehouse), _connect(args) if args.url else None
+    load_increment(warehouse, args.inbox, args.strict, args.stop_at_empty, _rules(args), mirror)
 
 
 def stream(args: argparse.Namespace) -> None:
     """Merge the JSON drops that arrived since the last run, delivery by delivery."""
-    upsert_drops(Warehouse(build_session(), args.warehouse), args.inbox).start(args.every).awaitTermination()
+    warehouse = Warehouse(build_session(), args.warehouse)
+    upsert_drops(warehouse, args.inbox, _rules(args)).start(args.every).awaitTermination()
 
 
 def analyse(args: argparse.Namespace) -> None:
@@ -57,8 +62,12 @@ def analyse(args: argparse.Namespace) -> None:
 
 
 def database(args: argparse.Namespace) -> None:
-    """Bring a relational database up to date with the store."""
-    _connect(args).load(_loaded(args.warehouse).store.read())
+    """Bring a relational database up to date with the store and, on request, with the raw tables."""
+    warehouse, target = _loaded(args.warehouse), _connect(args)
+    target.load(warehouse.store.read())
+    if args.raw:
+        for name, table in warehouse.raw_tables().items():
+            target.copy_raw(name, table)
 
 
 def adopt(args: argparse.Namespace) -> None:
@@ -107,6 +116,11 @@ def _loaded(location: str) -> Warehouse:
     return warehouse
 
 
+def _rules(args: argparse.Namespace) -> Rules:
+    keywords, media = args.keyword or USUAL_RULES.keywords, args.medium or USUAL_RULES.media
+    return Rules(keywords, media, args.date_format or (), args.only_missing_os)
+
+
 def _connect(args: argparse.Namespace) -> Database:
     lines = Path(args.properties).read_text().splitlines() if args.properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
@@ -117,17 +131,26 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _jdbc_options(required: bool) -> argparse.ArgumentParser:
+    jdbc = argparse.ArgumentParser(add_help=False)
+    jdbc.add_argument("--url", required=required, help="JDBC URL of a PostgreSQL or Derby database")
+    jdbc.add_argument("--properties", help="local file of key=value lines, such as user and password")
+    jdbc.add_argument("--connections", type=int, default=Database.connections, help="most connections at once")
+    return jdbc
+
+
 def _parser() -> argparse.ArgumentParser:
-    warehouse, sources, inbox, strict, jdbc = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, sources, inbox, strict, rules = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", required=True, help="folder of the raw tables and the store")
     sources.add_argument("--csv", required=True, help="folder of the historical CSV files")
     sources.add_argument("--hits", help="Parquet snapshot of the raw hits (default: their CSV files)")
     sources.add_argument("--sessions", help="Parquet snapshot of the raw sessions (default: their CSV files)")
     inbox.add_argument("--inbox", required=True, help="folder of the JSON drops")
     strict.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
-    jdbc.add_argument("--url", required=True, help="JDBC URL of a PostgreSQL or Derby database")
-    jdbc.add_argument("--properties", help="local file of key=value lines, such as user and password")
-    jdbc.add_argument("--connections", type=int, default=Database.connections, help="most connections at once")
+    rules.add_argument("--keyword", action="append", help="an action that contains this is a conversion; repeatable")
+    rules.add_argument("--medium", action="append", help="a medium that means organic traffic; repeatable")
+    rules.add_argument("--date-format", action="append", help="a further date pattern, such as dd.MM.yyyy; repeatable")
+    rules.add_argument("--only-missing-os", action="store_true", help="keep a session's own operating system if known")
 
     parser = argparse.ArgumentParser("clickmill", description="Load, clean, merge and analyse web hits and sessions.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -137,21 +160,23 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add(build, warehouse, sources, inbox, strict)
-    add(history, warehouse, sources, strict)
+    add(build, warehouse, sources, inbox, strict, rules)
+    add(history, warehouse, sources, strict, rules)
 
-    command = add(increment, warehouse, inbox, strict)
+    command = add(increment, warehouse, inbox, strict, rules, _jdbc_options(required=False))
     command.add_argument("--stop-at-empty", action="store_true", help="end each file at its first date without records")
 
-    command = add(stream, warehouse, inbox)
+    command = add(stream, warehouse, inbox, rules)
     command.add_argument("--every", help='keep running, with a batch at this interval, such as "1 hour"')
 
     command = add(analyse, warehouse)
     command.add_argument("--out", required=True, help="folder for the exports and reports")
     command.add_argument("--day", action="append", type=datetime.date.fromisoformat, help="a day to drill into")
 
-    add(database, warehouse, jdbc)
-    add(adopt, warehouse, jdbc)
+    command = add(database, warehouse, _jdbc_options(required=True))
+    command.add_argument("--raw", action="store_true", help="also keep copies of the raw tables there")
+
+    add(adopt, warehouse, _jdbc_options(required=True))
     add(compact, warehouse)
     add(status, warehouse)
     add(plans)

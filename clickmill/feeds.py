@@ -1,5 +1,6 @@
 """The two feeds, hits and sessions: their schemas and the vocabulary behind their flags."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,6 +29,25 @@ ORGANIC_MEDIA = ("organic", "referral", "(none)")
 # What the tracker sends when it cannot tell the operating system.
 UNKNOWN_OS = "(not set)"
 
+
+@dataclass(frozen=True)
+class Rules:
+    """What a site may decide for itself about cleaning. A store must get the same rules in every load.
+
+    * `keywords`: a hit converts if its action contains one of these.
+    * `media`: a session is organic if its medium is one of these.
+    * `date_formats`: Spark patterns in which a date may be written besides yyyy-MM-dd, tried in order.
+    * `only_missing_os`: keep a session's own operating system if it is known, instead of taking its device's.
+    """
+
+    keywords: Sequence[str] = CONVERSION_ACTIONS
+    media: Sequence[str] = ORGANIC_MEDIA
+    date_formats: Sequence[str] = ()
+    only_missing_os: bool = False
+
+
+USUAL_RULES = Rules()
+
 _TEXT, _INT, _DOUBLE, _DATE = StringType(), IntegerType(), DoubleType(), DateType()
 
 

@@ -1,5 +1,7 @@
 """Strict parsing of dirty values. Whatever is not readable becomes null, with or without ANSI mode."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, IntegerType, StructField
@@ -31,8 +33,20 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_day(text: Column) -> Column:
-    """A real calendar day written yyyy-MM-dd.
+def parse_day(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """A real calendar day written yyyy-MM-dd, or exactly in one of the other patterns."""
+    return F.coalesce(_iso_day(text), *(_day_written(text, pattern) for pattern in other_formats))
+
+
+def _day_written(text: Column, pattern: str) -> Column:
+    """Spark raises on text that only its old, lenient parser could read. Its CSV parser gives null instead."""
+    options = {"dateFormat": pattern, "enableDateTimeParsingFallback": "false", "sep": "\x1f"}
+    day = F.from_csv(text, "day date", options)["day"]
+    return F.when((F.date_format(day, pattern) == text) & (F.year(day) > 0), day)
+
+
+def _iso_day(text: Column) -> Column:
+    """A day written yyyy-MM-dd.
 
     The cast also takes padding, suffixes and parts of other widths. Ten characters with both dashes in
     place and a digit at the end leave room for none of these, and cost less to check than a pattern.

@@ -2,30 +2,44 @@
 
 from pyspark.sql import SparkSession
 
-from clickmill.jobs.history import HISTORY_LABEL, load_history, read_history
-from clickmill.jobs.increment import load_increment
+from clickmill.feeds import USUAL_RULES, Rules
+from clickmill.jobs.history import load_history, read_history
+from clickmill.jobs.increment import Increment, load_increment, merge_increment, prepare_increment
+from clickmill.runtime import materialize, run_together
+from clickmill.sources.json_drops import list_drops
+from clickmill.sources.store import HISTORY_LABEL
 from clickmill.sources.warehouse import Warehouse
 
 
 def build_warehouse(
     spark: SparkSession,
     *,
-    csv_folder: str,
+    csv_folder: str | None,
     inbox: str,
     location: str,
     hits_snapshot: str | None = None,
     sessions_snapshot: str | None = None,
     strict: bool = False,
+    rules: Rules = USUAL_RULES,
 ) -> Warehouse:
     """Load the history into the warehouse at `location`, then merge the inbox's drops as one batch.
 
-    A feed without a snapshot takes its history from the CSV files. A rerun skips a finished history
-    load and appends no drop twice, so it also resumes a stopped job. If `strict`, an unreadable
-    historical date or a broken drop fails the job.
+    A feed without a snapshot takes its history from the CSV files; with both snapshots, those are optional. A
+    rerun skips a finished history load and merges no drop twice, so it also resumes a stopped job. If `strict`, an
+    unreadable historical date or a broken drop fails the job.
     """
     warehouse = Warehouse(spark, location)
-    if not warehouse.store.has_finished(HISTORY_LABEL):
+    if warehouse.store.has_finished(HISTORY_LABEL):
+        load_increment(warehouse, inbox, strict, rules=rules)
+        return warehouse
+
+    def load() -> None:
         history = read_history(warehouse, csv_folder, hits_snapshot, sessions_snapshot)
-        load_history(warehouse, history, csv_folder, strict)
-    load_increment(warehouse, inbox, strict)
+        load_history(warehouse, history, csv_folder, strict, rules)
+
+    def prepare() -> Increment:
+        return prepare_increment(materialize(list_drops(spark, inbox)), inbox, strict, rules=rules)
+
+    _, increment = run_together(spark, load, prepare)
+    merge_increment(warehouse, increment)
     return warehouse

@@ -4,50 +4,55 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from clickmill.feeds import HITS, SESSIONS, Feed, Tables
+from clickmill.feeds import HITS, SESSIONS, USUAL_RULES, Feed, Rules, Tables
 from clickmill.jobs.landing import land_csv_folder, read_csv_feed
 from clickmill.operators.cleaning import clean, has_unreadable_date
-from clickmill.runtime import for_both, run_together
+from clickmill.runtime import for_both, materialize, run_together
 from clickmill.sources.snapshots import read_raw_snapshot
+from clickmill.sources.store import HISTORY_LABEL
 from clickmill.sources.warehouse import Warehouse
 
-HISTORY_LABEL = "history"
-
 
 class UnreadableDateError(ValueError):
-    """A raw row has a date that is not a real day written yyyy-MM-dd."""
+    """A raw row has a date that is not a real day in a format that the rules allow."""
 
 
-def require_readable_dates(raw: DataFrame, feed: Feed) -> None:
+def require_readable_dates(raw: DataFrame, feed: Feed, rules: Rules = USUAL_RULES) -> None:
     """Raise `UnreadableDateError`, with an example, if any raw row has an unreadable date."""
-    example = raw.where(has_unreadable_date(feed)).select(feed.date).first()
+    example = raw.where(has_unreadable_date(feed, rules)).select(feed.date).first()
     if example:
         raise UnreadableDateError(f"Unreadable {feed.date} among the {feed.name}: {example[0]!r}")
 
 
-def clean_to_snapshot(warehouse: Warehouse, raw: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
+def clean_to_snapshot(
+    warehouse: Warehouse, raw: DataFrame, feed: Feed, strict: bool = False, rules: Rules = USUAL_RULES
+) -> DataFrame:
     """Clean one feed into the snapshot `cleaned_<feed>`, and return it.
 
     Rows with an unreadable date go to quarantine or, if `strict`, stop the job before it writes.
     """
     if strict:
-        require_readable_dates(raw, feed)
-    return warehouse.snapshot(f"cleaned_{feed.name}").replace(_clean(warehouse, raw, feed))
+        require_readable_dates(raw, feed, rules)
+    return warehouse.snapshot(f"cleaned_{feed.name}").replace(_clean(warehouse, rules, raw, feed))
 
 
 def read_history(
-    warehouse: Warehouse, csv_folder: str, hits_snapshot: str | None = None, sessions_snapshot: str | None = None
+    warehouse: Warehouse,
+    csv_folder: str,
+    hits_snapshot: str | None = None,
+    sessions_snapshot: str | None = None,
+    allow_empty: bool = False,
 ) -> Tables:
     """Each feed's raw rows: from its Parquet snapshot if one is given, and else from its CSV files.
 
-    Finding no CSV records raises `FileNotFoundError`, so that a mistyped folder cannot empty the store.
+    Unless `allow_empty`, finding no CSV records raises `FileNotFoundError`: a mistyped folder must not empty the store.
     """
 
     def read(feed: Feed, snapshot: str | None) -> DataFrame:
         if snapshot:
             return read_raw_snapshot(warehouse.spark, snapshot, feed)
-        rows = read_csv_feed(warehouse, csv_folder, feed)
-        if rows.isEmpty():
+        rows = materialize(read_csv_feed(warehouse, csv_folder, feed))
+        if not allow_empty and rows.isEmpty():
             raise FileNotFoundError(f"No {feed.file_stem}.*csv file in {csv_folder} has a record.")
         return rows
 
@@ -55,7 +60,9 @@ def read_history(
     return Tables(*run_together(warehouse.spark, *reads))
 
 
-def load_history(warehouse: Warehouse, raw: Tables, csv_folder: str | None = None, strict: bool = False) -> None:
+def load_history(
+    warehouse: Warehouse, raw: Tables, csv_folder: str | None = None, strict: bool = False, rules: Rules = USUAL_RULES
+) -> None:
     """Land the CSV files, clean both raw feeds and replace the store with them.
 
     Sessions without a hit are left out. Rows with an unreadable date go to quarantine or, if `strict`,
@@ -63,17 +70,19 @@ def load_history(warehouse: Warehouse, raw: Tables, csv_folder: str | None = Non
     """
     spark, store = warehouse.spark, warehouse.store
     if strict:
-        run_together(spark, *(partial(require_readable_dates, rows, feed) for feed, rows in raw.by_feed()))
-    steps = [lambda: store.stage(for_both(raw, partial(_clean, warehouse)))]
+        run_together(spark, *(partial(require_readable_dates, rows, feed, rules) for feed, rows in raw.by_feed()))
+    steps = [lambda: store.stage(for_both(raw, partial(_clean, warehouse, rules)))]
     if csv_folder:
         steps.append(lambda: land_csv_folder(warehouse, csv_folder))
     staged, *_ = run_together(spark, *steps)
     store.publish(*staged, HISTORY_LABEL)
 
 
-def _clean(warehouse: Warehouse, raw: DataFrame, feed: Feed) -> DataFrame:
+def _clean(warehouse: Warehouse, rules: Rules, raw: DataFrame, feed: Feed) -> DataFrame:
     quarantine = warehouse.quarantine(f"unreadable_dates_{feed.name}")
     cleaned, _ = run_together(
-        warehouse.spark, lambda: clean(raw, feed), lambda: quarantine.replace(raw.where(has_unreadable_date(feed)))
+        warehouse.spark,
+        lambda: clean(raw, feed, rules=rules),
+        lambda: quarantine.replace(raw.where(has_unreadable_date(feed, rules))),
     )
     return cleaned

@@ -1,25 +1,44 @@
-"""The incremental load: from JSON drops to the raw tables and into the store."""
+"""The incremental load: from JSON drops to the raw tables and into the store.
 
-from collections.abc import Sequence
+Batches and streams share one ledger of merged files, and never open a file that is in it. A merge is labelled by
+its files and enters the ledger last. So a stopped job, run again, finds the same files and skips its finished writes.
+"""
+
+import datetime
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from clickmill.feeds import DELIVERY, FEEDS, Feed, Tables
+from clickmill.feeds import DELIVERY, FEEDS, USUAL_RULES, Feed, Rules, Tables
 from clickmill.operators.cleaning import clean_batch
-from clickmill.runtime import many_small_files, materialize, run_together
+from clickmill.operators.reshape import union_all
+from clickmill.runtime import materialize, run_together, scratch_scope
 from clickmill.sources import json_drops
+from clickmill.sources.database import Database
 from clickmill.sources.warehouse import Warehouse
 
+# Two deliveries may use the same file name.
+_INPUT_ORDER = ("file_path", DELIVERY, "record_no")
+
+
+class Increment(NamedTuple):
+    """A list of drops, parsed and cleaned as one batch."""
+
+    drops: DataFrame
+    parsed: DataFrame
+    cleaned: Tables
+
 
-def parse_drops(drop_files: DataFrame, strict: bool = False, stop_at_empty: bool = False) -> DataFrame:
-    """Parse and validate drop files, once for all later steps.
+def parse_drops(drops: DataFrame, inbox: str, strict: bool = False, stop_at_empty: bool = False) -> DataFrame:
+    """Read, parse and validate a materialized list of drops, once for all later steps.
 
     If `strict`, a broken file raises `BrokenDropError` before anything reaches the warehouse. With
     `stop_at_empty`, each file ends at its first date without records.
     """
-    with many_small_files(drop_files.sparkSession):
-        parsed = materialize(json_drops.unpack(drop_files, stop_at_empty))
+    parsed = materialize(json_drops.unpack(json_drops.read_bodies(drops, inbox), stop_at_empty))
     broken = json_drops.broken_files(parsed).select("file_path").take(5) if strict else []
     if broken:
         raise json_drops.BrokenDropError(f"Broken drop files, among them {[row.file_path for row in broken]}")
@@ -35,18 +54,13 @@ def record_drops(
     run_together(warehouse.spark, *(partial(table.append_files, rows, label) for table, rows in appends))
 
 
-def clean_drops(parsed: DataFrame, per: Sequence[str] = ()) -> Tables:
-    """Clean the accepted records, taking them in the order of their files' names and within each file."""
-    records = Tables(*(json_drops.accepted_records(parsed, feed) for feed in FEEDS))
-    # Two deliveries may use the same file name.
-    return clean_batch(records, ["file_path", DELIVERY, "record_no"], per)
-
-
 def ingest_feed(
     warehouse: Warehouse, inbox: str, feed: Feed, strict: bool = False, stop_at_empty: bool = False
 ) -> DataFrame:
     """Append one feed's drops to its raw table, and return them from the snapshot `new_<feed>`."""
-    parsed = parse_drops(json_drops.read_files(warehouse.spark, inbox, [feed]), strict, stop_at_empty)
+    parsed = parse_drops(
+        materialize(json_drops.list_drops(warehouse.spark, inbox, [feed])), inbox, strict, stop_at_empty
+    )
     united = json_drops.accepted_records(parsed, feed).select(*json_drops.RECORD_ORDER, *feed.raw.names)
     snapshot, _ = run_together(
         warehouse.spark,
@@ -56,13 +70,108 @@ def ingest_feed(
     return snapshot
 
 
-def load_increment(warehouse: Warehouse, inbox: str, strict: bool = False, stop_at_empty: bool = False) -> None:
-    """Record all drops of an inbox, clean them as one batch and merge them into the store.
+def load_increment(
+    warehouse: Warehouse,
+    inbox: str,
+    strict: bool = False,
+    stop_at_empty: bool = False,
+    rules: Rules = USUAL_RULES,
+    database: Database | None = None,
+) -> None:
+    """Record the inbox's unmerged drops, clean them as one batch and merge them into the store and any `database`.
 
-    Medians and OS donors come from the batch alone. Every step can be repeated without effect, so
-    the way to resume a stopped job is to run it again.
+    Medians and OS donors come from the batch alone. Running the job again resumes it, or else changes nothing.
     """
-    parsed = parse_drops(json_drops.read_files(warehouse.spark, inbox), strict, stop_at_empty)
+    drops = _unmerged(warehouse, json_drops.list_drops(warehouse.spark, inbox))
+    if not drops.isEmpty():
+        merge_increment(warehouse, prepare_increment(drops, inbox, strict, stop_at_empty, rules), database)
+
+
+def prepare_increment(
+    drops: DataFrame, inbox: str, strict: bool = False, stop_at_empty: bool = False, rules: Rules = USUAL_RULES
+) -> Increment:
+    """Do the part of a load that needs no warehouse."""
+    parsed = parse_drops(drops, inbox, strict, stop_at_empty)
+    return Increment(drops, parsed, clean_batch(_records(parsed), _INPUT_ORDER, rules=rules))
+
+
+def merge_increment(warehouse: Warehouse, increment: Increment, database: Database | None = None) -> None:
+    """Record and merge a prepared batch, and enter its files in the ledger."""
+    [label] = increment.drops.agg(F.concat(F.lit("batch@"), _fingerprint(warehouse))).first()
     run_together(
-        warehouse.spark, lambda: record_drops(warehouse, parsed), lambda: warehouse.store.merge(clean_drops(parsed))
+        warehouse.spark,
+        lambda: record_drops(warehouse, increment.parsed),
+        lambda: warehouse.store.merge(increment.cleaned, label),
     )
+    if database:
+        database.load(increment.cleaned)
+    warehouse.merged_files().append(increment.drops.to(json_drops.FILE_IDENTITY))
+
+
+def merge_deliveries(
+    warehouse: Warehouse, drops: DataFrame, inbox: str, max_bytes: int, rules: Rules = USUAL_RULES
+) -> None:
+    """Record the unmerged among the listed drops and merge them delivery by delivery, oldest first.
+
+    Whole deliveries of up to `max_bytes` together are parsed and cleaned in one step, each with its own medians and
+    OS donors. A stop costs at most one step. If more files of the latest merged delivery turn up, that delivery is
+    cleaned again as a whole and its merge is amended. Stragglers of earlier ones are a batch of their own.
+    """
+    drops = _unmerged(warehouse, drops)
+    label = F.concat(F.col(DELIVERY).cast("string"), F.lit("@"), _fingerprint(warehouse))
+    for labels in _steps(sorted(drops.groupBy(DELIVERY).agg(label, F.sum("size")).collect()), max_bytes):
+        with scratch_scope():
+            _merge_step(warehouse, drops.where(F.col(DELIVERY).isin(list(labels))), inbox, labels, rules)
+
+
+def _steps(deliveries: Sequence[Row], max_bytes: int) -> Iterator[dict[datetime.date, str]]:
+    labels, total = {}, 0
+    for day, label, size in deliveries:
+        if labels and total + size > max_bytes:
+            yield labels
+            labels, total = {}, 0
+        labels[day], total = label, total + size
+    if labels:
+        yield labels
+
+
+def _merge_step(
+    warehouse: Warehouse, drops: DataFrame, inbox: str, labels: Mapping[datetime.date, str], rules: Rules
+) -> None:
+    parsed, first = parse_drops(drops, inbox), min(labels)
+    records = _records(parsed)
+    amend = any(commit.label.startswith(f"{first}@") for commit in warehouse.store.sessions.live()[-1:])
+    if amend:
+        records = Tables(
+            *(union_all([rows, _merged_records(warehouse, feed, first)]) for feed, rows in records.by_feed())
+        )
+
+    def merge() -> None:
+        warehouse.store.merge_backlog(clean_batch(records, _INPUT_ORDER, [DELIVERY], rules=rules), labels, amend=amend)
+
+    [step] = drops.agg(_fingerprint(warehouse)).first()
+    run_together(warehouse.spark, merge, lambda: record_drops(warehouse, parsed, label=f"upsert-{step}"))
+    warehouse.merged_files().append(drops.to(json_drops.FILE_IDENTITY))
+
+
+def _records(parsed: DataFrame) -> Tables:
+    return Tables(*(json_drops.accepted_records(parsed, feed) for feed in FEEDS))
+
+
+def _merged_records(warehouse: Warehouse, feed: Feed, day: datetime.date) -> DataFrame:
+    """The records of a delivery's merged files, from the raw table, since the inbox need not keep them."""
+    rows = warehouse.raw(feed.file_stem).appended(
+        f"file_path string, {DELIVERY} date, record_no int, {feed.raw.toDDL()}"
+    )
+    merged = warehouse.merged_files().read()
+    return rows.where(F.col(DELIVERY) == day).join(merged, ["file_path", DELIVERY], "left_semi")
+
+
+def _unmerged(warehouse: Warehouse, drops: DataFrame) -> DataFrame:
+    return materialize(drops.join(warehouse.merged_files().read(), json_drops.FILE_IDENTITY.names, "left_anti"))
+
+
+def _fingerprint(warehouse: Warehouse) -> Column:
+    """An aggregate that names a set of drops, as merged into the present history."""
+    each = F.xxhash64(F.lit(warehouse.merged_files().path.rpartition("/")[2]), *json_drops.FILE_IDENTITY.names)
+    return F.hex(F.xxhash64(F.sum(each.cast("decimal(38)"))))

@@ -1,20 +1,18 @@
 """Landing historical CSV files: as raw tables of any schema, or as a feed's typed snapshot."""
 
-import itertools
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from clickmill.feeds import ROW_NO, Feed
 from clickmill.functions.flags import as_flag
-from clickmill.functions.parsing import parse_as, parse_bigint, parse_day
+from clickmill.functions.parsing import parse_as, parse_day
 from clickmill.operators.profile import profile_columns
 from clickmill.operators.reshape import literal_frame, union_all
 from clickmill.runtime import run_together
-from clickmill.sources import csv_folder
+from clickmill.sources.csv_folder import CsvFolder
 from clickmill.sources.warehouse import Warehouse, raw_table_name
 
 _SUMMARY_SCHEMA = (
@@ -23,20 +21,24 @@ _SUMMARY_SCHEMA = (
 )
 
 
-def land_csv_folder(warehouse: Warehouse, folder: str, null_markers: Sequence[str] = ()) -> dict[str, DataFrame]:
+def land_csv_folder(
+    warehouse: Warehouse, folder: str, null_markers: Sequence[str] = (), infer_types: bool = True
+) -> dict[str, DataFrame]:
     """Replace one raw table per file stem with the folder's CSV files; return the tables by name.
 
-    A column is `bigint` if every record of the whole table holds an integer there, and text otherwise.
-    Only empty fields are null, unless `null_markers` names further spellings such as "NA". Records with
+    With `infer_types`, a column is `bigint` if every record of the whole table holds an integer there. All others
+    are text. Only empty fields are null, unless `null_markers` names further spellings such as "NA". Records with
     more fields than their header go to the quarantine table `surplus_csv_records`.
     """
-    spark = warehouse.spark
-    tables = csv_folder.find_tables(spark, folder)
+    source = CsvFolder(warehouse.spark, folder, null_markers=null_markers)
+    tables = {stem: found if infer_types else dict.fromkeys(found, False) for stem, found in source.columns().items()}
     if not tables:
         return {}
-    results = run_together(spark, *(partial(_land, warehouse, table, null_markers) for table in tables.values()))
-    landed, surplus = zip(*results, strict=True)
-    warehouse.quarantine("surplus_csv_records").replace(union_all(surplus))
+    *landed, _ = run_together(
+        warehouse.spark,
+        *(partial(_land, warehouse, source, stem, columns) for stem, columns in tables.items()),
+        lambda: warehouse.quarantine("surplus_csv_records").replace(source.surplus()),
+    )
     return dict(zip(map(raw_table_name, tables), landed, strict=True))
 
 
@@ -63,16 +65,11 @@ def read_csv_feed(warehouse: Warehouse, folder: str, feed: Feed, null_markers: S
     An unreadable number becomes null and its record stays, for cleaning to decide on. Records with
     more fields than their header go to the quarantine table `surplus_csv_<feed>`.
     """
-    slots = [f"c{index}" for index in range(len(feed.raw))]
-    if table := csv_folder.find_tables(warehouse.spark, folder, f"{feed.file_stem}.").get(feed.file_stem):
-        records = table.parse(feed.raw.names, null_markers)
-    else:
-        texts = ", ".join(f"{name} string" for name in ["file_path", *slots, "surplus"])
-        records = literal_frame(warehouse.spark, f"position bigint, {texts}")
-    warehouse.quarantine(f"surplus_csv_{feed.name}").replace(_surplus(records))
-
-    typed = [parse_as(F.col(slot), field.dataType) for slot, field in zip(slots, feed.raw, strict=True)]
-    return _well_formed(records).select(F.struct("file_path", "position"), *typed).toDF(ROW_NO, *feed.raw.names)
+    source = CsvFolder(warehouse.spark, folder, f"{feed.file_stem}.", null_markers)
+    warehouse.quarantine(f"surplus_csv_{feed.name}").replace(source.surplus())
+    typed = [parse_as(F.col(f"c{index}"), field.dataType) for index, field in enumerate(feed.raw)]
+    records = source.records(feed.file_stem, feed.raw.names)
+    return records.select(F.struct("file_path", "position"), *typed).toDF(ROW_NO, *feed.raw.names)
 
 
 def snapshot_csv_feed(warehouse: Warehouse, folder: str, feed: Feed) -> DataFrame:
@@ -81,38 +78,14 @@ def snapshot_csv_feed(warehouse: Warehouse, folder: str, feed: Feed) -> DataFram
     return warehouse.snapshot(f"typed_{feed.name}").replace(rows.withColumn(feed.date, parse_day(F.col(feed.date))))
 
 
-def _well_formed(records: DataFrame) -> DataFrame:
-    return records.where(F.isnull("surplus"))
-
-
-def _surplus(records: DataFrame) -> DataFrame:
-    return records.where(F.isnotnull("surplus")).select("file_path", F.col("surplus").alias("record"))
-
-
-def _land(warehouse: Warehouse, table: csv_folder.CsvTable, null_markers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Replace a raw table; return it and the surplus records that were left out."""
-    # The types are known only after the last record, so the parsed text waits in a scratch table.
-    records = table.parse(table.columns, null_markers)
-    texts = _well_formed(records).drop("file_path", "position", "surplus")
-    integers = _integer_columns(texts)
-    typed = texts.withColumns({name: F.col(name).cast("bigint") for name in integers})
-    schema = [
-        StructField(name, field.dataType, metadata={"header": header})
-        for field, name, header in zip(typed.schema, _storable_names(table.columns), table.columns, strict=True)
+def _land(warehouse: Warehouse, source: CsvFolder, stem: str, columns: Mapping[str, bool]) -> DataFrame:
+    """Replace a raw table, given which of its columns hold integers."""
+    names = _storable_names(list(columns))
+    typed = [
+        F.col(f"c{index}").cast("bigint" if is_integer else "string").alias(names[index], metadata={"header": header})
+        for index, (header, is_integer) in enumerate(columns.items())
     ]
-    rows = typed.toDF(*(field.name for field in schema)).to(StructType(schema))
-    return warehouse.raw(table.stem).replace(rows), _surplus(records)
-
-
-def _integer_columns(texts: DataFrame) -> list[str]:
-    """The columns that hold an integer in every row, and in at least one."""
-    # One row rules most columns out, which then need not be read at all.
-    example = texts.first()
-    candidates = [name for name in texts.columns if example and (example[name] or "").lstrip("+-").isdigit()]
-    if not candidates:
-        return []
-    verdicts = texts.agg(*(F.bool_and(parse_bigint(F.col(name)).isNotNull()) for name in candidates)).first()
-    return list(itertools.compress(candidates, verdicts))
+    return warehouse.raw(stem).replace(source.records(stem, list(columns)).select(typed))
 
 
 def _storable_names(headers: Sequence[str]) -> list[str]:

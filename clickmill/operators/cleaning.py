@@ -9,6 +9,7 @@ Arguments shared by these functions:
 * `order`: the columns that say which raw row came first.
 * `per`: columns that split the input into batches, each cleaned on its own but all in one pass.
 * `columns`: the cleaned columns, of either feed, that the caller needs, so that the others are not shuffled.
+* `rules`: the keywords, media, date formats and OS rule to apply.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.feeds import CONVERSION_ACTIONS, HITS, KEY, ORGANIC_MEDIA, ROW_NO, SESSIONS, Feed, Tables
+from clickmill.feeds import HITS, KEY, ROW_NO, SESSIONS, USUAL_RULES, Feed, Rules, Tables
 from clickmill.functions.flags import conversion_flag, organic_flag, valid_os
 from clickmill.functions.parsing import parse_day
 from clickmill.operators.dedup import keep_first
@@ -46,28 +47,22 @@ def fit_os_lookup(sessions: DataFrame, order: Sequence[str] = INPUT_ORDER, per:
     return first_peer_values(sessions, [*per, *DEVICE], order, "device_os_y", valid_os())
 
 
-def prepare_hits(
-    hits: DataFrame, medians: DataFrame, per: Sequence[str] = (), keywords: Sequence[str] = CONVERSION_ACTIONS
-) -> DataFrame:
+def prepare_hits(hits: DataFrame, medians: DataFrame, per: Sequence[str] = (), rules: Rules = USUAL_RULES) -> DataFrame:
     """Parse the date, fill the time and flag conversions, keeping every row."""
-    filled = fill_with_medians(hits, medians, [*per, CATEGORY], "hit_time")
-    return filled.withColumns({HITS.date: parse_day(F.col(HITS.date)), HITS.flag: conversion_flag(keywords=keywords)})
+    derived = {HITS.date: _day(HITS, rules), HITS.flag: conversion_flag(keywords=rules.keywords)}
+    return fill_with_medians(hits, medians, [*per, CATEGORY], "hit_time").withColumns(derived)
 
 
 def prepare_sessions(
-    sessions: DataFrame,
-    os_lookup: DataFrame,
-    per: Sequence[str] = (),
-    only_missing: bool = False,
-    media: Sequence[str] = ORGANIC_MEDIA,
+    sessions: DataFrame, os_lookup: DataFrame, per: Sequence[str] = (), rules: Rules = USUAL_RULES
 ) -> DataFrame:
     """Parse the date, look up the operating system and flag organic traffic, keeping every row.
 
     `device_os_y` is the device's entry in the lookup even where the row names another system, which
-    gives each device one system. With `only_missing`, a row's own valid system is kept.
+    gives each device one system. With `only_missing_os`, a row's own valid system is kept.
     """
-    derived = {SESSIONS.date: parse_day(F.col(SESSIONS.date)), SESSIONS.flag: organic_flag(media=media)}
-    if only_missing:
+    derived = {SESSIONS.date: _day(SESSIONS, rules), SESSIONS.flag: organic_flag(media=rules.media)}
+    if rules.only_missing_os:
         derived["device_os_y"] = F.coalesce(valid_os(), "device_os_y")
     return lookup_join(sessions, os_lookup, [*per, *DEVICE]).withColumns(derived)
 
@@ -77,9 +72,13 @@ def is_complete(feed: Feed) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in feed.clean.names))
 
 
-def has_unreadable_date(feed: Feed) -> Column:
-    """Whether a raw row has a date that is not a real day written yyyy-MM-dd."""
-    return F.isnotnull(feed.date) & parse_day(F.col(feed.date)).isNull()
+def has_unreadable_date(feed: Feed, rules: Rules = USUAL_RULES) -> Column:
+    """Whether a raw row has a date that is not a real day in a format that the rules allow."""
+    return F.isnotnull(feed.date) & _day(feed, rules).isNull()
+
+
+def _day(feed: Feed, rules: Rules) -> Column:
+    return parse_day(F.col(feed.date), rules.date_formats)
 
 
 def collapse(
@@ -101,13 +100,13 @@ def clean_hits(
     per: Sequence[str] = (),
     *,
     medians: DataFrame | None = None,
-    keywords: Sequence[str] = CONVERSION_ACTIONS,
+    rules: Rules = USUAL_RULES,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Reduce raw hits to one row per session. Medians come from `hits` unless they are given."""
     if medians is None:
         medians = fit_medians(hits, per) if columns is None or "hit_time" in columns else stand_in_medians(hits, per)
-    return collapse(prepare_hits(hits, medians, per, keywords), HITS, order, per, columns)
+    return collapse(prepare_hits(hits, medians, per, rules), HITS, order, per, columns)
 
 
 def clean_sessions(
@@ -116,14 +115,13 @@ def clean_sessions(
     per: Sequence[str] = (),
     *,
     os_lookup: DataFrame | None = None,
-    only_missing: bool = False,
-    media: Sequence[str] = ORGANIC_MEDIA,
+    rules: Rules = USUAL_RULES,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Reduce raw sessions to one row each. The OS lookup comes from `sessions` unless it is given."""
     if os_lookup is None:
         os_lookup = fit_os_lookup(sessions, order, per)
-    return collapse(prepare_sessions(sessions, os_lookup, per, only_missing, media), SESSIONS, order, per, columns)
+    return collapse(prepare_sessions(sessions, os_lookup, per, rules), SESSIONS, order, per, columns)
 
 
 def clean(
@@ -132,14 +130,19 @@ def clean(
     order: Sequence[str] = INPUT_ORDER,
     per: Sequence[str] = (),
     columns: Sequence[str] | None = None,
+    rules: Rules = USUAL_RULES,
 ) -> DataFrame:
     """Clean either feed with fillers fitted on its own rows."""
     clean_feed = clean_hits if feed is HITS else clean_sessions
-    return clean_feed(raw, order, per, columns=columns)
+    return clean_feed(raw, order, per, columns=columns, rules=rules)
 
 
 def clean_batch(
-    raw: Tables, order: Sequence[str] = INPUT_ORDER, per: Sequence[str] = (), columns: Sequence[str] | None = None
+    raw: Tables,
+    order: Sequence[str] = INPUT_ORDER,
+    per: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+    rules: Rules = USUAL_RULES,
 ) -> Tables:
     """Clean both feeds side by side and materialize them, as a merge reads them several times."""
-    return for_both(raw, lambda rows, feed: materialize(clean(rows, feed, order, per, columns)))
+    return for_both(raw, lambda rows, feed: materialize(clean(rows, feed, order, per, columns, rules)))

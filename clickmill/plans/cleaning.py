@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.feeds import HITS, KEY, ROW_NO, SESSIONS, Tables
+from clickmill.feeds import HITS, KEY, ROW_NO, SESSIONS, Rules, Tables
 from clickmill.functions.flags import valid_os
 from clickmill.functions.parsing import nan_to_null
 from clickmill.jobs.history import clean_to_snapshot
@@ -65,7 +65,7 @@ def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill only the missing operating systems from like devices, and say where each value came from."""
     sessions = Dataset(spark, data_dir).raw(SESSIONS)
-    filled = cleaning.prepare_sessions(sessions, cleaning.fit_os_lookup(sessions), only_missing=True)
+    filled = cleaning.prepare_sessions(sessions, cleaning.fit_os_lookup(sessions), rules=Rules(only_missing_os=True))
     source = F.when(valid_os().isNotNull(), "own").when(F.isnotnull("device_os_y"), "peer").otherwise("none")
     return filled.select(ROW_NO, KEY, "device_os_y", source.alias("os_source"))
 

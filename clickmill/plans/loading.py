@@ -4,17 +4,16 @@ With `strict`, bad input fails a plan instead of being set aside. With `stop_at_
 ends at its first date without records.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.feeds import FEEDS, HITS, KEY, SESSIONS, Tables
+from clickmill.feeds import HITS, KEY, SESSIONS, USUAL_RULES, Rules, Tables
 from clickmill.jobs import landing
 from clickmill.jobs.analysis import export_store
 from clickmill.jobs.build import build_warehouse
-from clickmill.jobs.history import load_history
+from clickmill.jobs.history import load_history, read_history
 from clickmill.jobs.increment import ingest_feed, load_increment
 from clickmill.reports import drop_audits
+from clickmill.reports.cleaning_audits import store_changes
 from clickmill.runtime import run_together, work_folder
 from clickmill.sources.database import Database
 from clickmill.sources.dataset import Dataset
@@ -22,6 +21,14 @@ from clickmill.sources.warehouse import Warehouse
 
 JDBC_URL_SETTING = "spark.clickmill.jdbc.url"
 
+# Only submitted forms convert, social networks count as organic, and dotted dates and known systems are kept.
+REVISED_RULES = Rules(
+    keywords=("submit_click", "submit_success"),
+    media=("organic", "organic_social", "(none)"),
+    date_formats=("dd.MM.yyyy",),
+    only_missing_os=True,
+)
+
 
 def warehouse_build(spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Build a store from the history, merge all JSON drops into it, and return its hits with their sessions."""
@@ -39,6 +46,20 @@ def warehouse_build(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return warehouse.store.read().joined("left")
 
 
+def rule_change_rebuild(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = REVISED_RULES
+) -> DataFrame:
+    """Build the store under the usual rules and under other ones, side by side, and list the rows that differ."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
+    inputs = {"hits_snapshot": data.location("hits_raw"), "sessions_snapshot": data.location("sessions_raw")}
+    inputs |= {"csv_folder": None, "inbox": data.restore_drops(folder)}
+
+    def build(name: str, chosen: Rules) -> Tables:
+        return build_warehouse(spark, **inputs, location=f"{folder}/{name}", rules=chosen).store.read()
+
+    return store_changes(*run_together(spark, lambda: build("old", USUAL_RULES), lambda: build("new", rules)))
+
+
 def history_load(spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Land the CSV files, load the cleaned history into a store, and return its hits with their sessions."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
@@ -49,9 +70,8 @@ def history_load(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def csv_history_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load a store straight from the CSV files, in their line order, for a history that has no snapshots."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
-    csv_folder = data.restore_csv(warehouse.path)
-    raw = run_together(spark, *(partial(landing.read_csv_feed, warehouse, csv_folder, feed) for feed in FEEDS))
-    load_history(warehouse, Tables(*raw))
+    raw = read_history(warehouse, data.restore_csv(warehouse.path), allow_empty=not warehouse.store.is_loaded())
+    load_history(warehouse, raw)
     return warehouse.store.read().joined("left")
 
 

@@ -141,19 +141,33 @@ def drift_from_rebuild(history: Tables, increments: Tables) -> DataFrame:
         lambda: merge.promote_upsert(loaded.hits, batch.hits, HITS),
         lambda: merge.promote_upsert_sessions(loaded, batch),
     )
-    return union_feeds(map(_differences, grown, rebuilt, FEEDS))
+    found = (_differences(*sides, "only_incremental", "only_rebuilt") for sides in zip(grown, rebuilt, FEEDS))
+    return union_feeds(rows.drop("a", "b") for rows in found)
+
+
+def store_changes(old: Tables, new: Tables) -> DataFrame:
+    """The rows that one store has added, removed or changed against another, with their flags, new date and new OS."""
+    return union_feeds(
+        _differences(before, after, feed, "removed", "added")
+        .withColumns({"old_flag": F.col(f"a.{feed.flag}"), "new_flag": F.col(f"b.{feed.flag}")})
+        .withColumn("new_date", F.col(f"b.{feed.date}"))
+        .withColumn("new_os", F.col("b.device_os_y") if feed is SESSIONS else F.lit(None))
+        .drop("a", "b")
+        for before, after, feed in zip(old, new, FEEDS)
+    )
 
 
 def _as_loaded(cleaned: Tables) -> Tables:
     return Tables(cleaned.hits, with_parent(cleaned.sessions, cleaned.hits))
 
 
-def _differences(incremental: DataFrame, rebuilt: DataFrame, feed: Feed) -> DataFrame:
+def _differences(first: DataFrame, second: DataFrame, feed: Feed, only_first: str, only_second: str) -> DataFrame:
+    """The keys whose rows `a` and `b` differ, with the kind of `difference` and the `changed_columns`."""
     columns = [name for name in feed.clean.names if name != KEY]
-    pairs = incremental.select(KEY, F.struct(*columns).alias("a")).join(
-        rebuilt.select(KEY, F.struct(*columns).alias("b")), KEY, "full"
+    pairs = first.select(KEY, F.struct(*columns).alias("a")).join(
+        second.select(KEY, F.struct(*columns).alias("b")), KEY, "full"
     )
     a, b = F.col("a"), F.col("b")
-    difference = F.when(b.isNull(), "only_incremental").when(a.isNull(), "only_rebuilt").otherwise("changed")
+    difference = F.when(b.isNull(), only_first).when(a.isNull(), only_second).otherwise("changed")
     changed = F.when(a != b, _names_where({name: a[name] != b[name] for name in columns}))
-    return pairs.where(~a.eqNullSafe(b)).select(KEY, difference.alias("difference"), changed.alias("changed_columns"))
+    return pairs.where(~a.eqNullSafe(b)).withColumns({"difference": difference, "changed_columns": changed})

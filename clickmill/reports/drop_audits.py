@@ -34,6 +34,7 @@ def key_drift(drop_files: DataFrame) -> DataFrame:
         json_drops.open_files(drop_files)
         .select(*delivery, F.explode_outer(F.flatten("lists")).alias("record"))
         .where(F.isnotnull("record"))
+        .withColumn("record", json_drops.last_values(F.col("record")))
     )
     # Every record also counts under a null key, which gives the delivery's total in the same pass.
     keys = F.array_append(F.array_distinct(F.map_keys("record")), F.lit(None).cast("string"))

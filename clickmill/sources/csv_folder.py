@@ -1,171 +1,161 @@
-"""Folders of CSV files. Files whose names agree up to the first dot form one table.
+"""Folders of CSV files. Files whose names agree up to the first dot form one table, united by header name.
 
-Spark's CSV reader streams the files, so they can be of any size. It applies one header to all of
-them, though, and reports short and overlong records alike. So each file's header is read beforehand,
-records are read by position, and their fields are counted and then matched to names.
+Spark's own reader applies one header to all files, cannot tell a quoted CR from a line end, and gives a file with
+quoted line breaks to a single task. So files are cut into pieces here, which tasks parse with Arrow. A first pass
+notes each piece's columns and surplus records, so that a table can then be written once, with its final types.
 """
 
-import csv
+import functools
 import io
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import itertools
+from collections.abc import Callable, Iterator, Sequence
+from decimal import Decimal
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow.compute as pc
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators.joins import lookup_join
-from clickmill.runtime import many_small_files, materialize
-from clickmill.sources import files
-from clickmill.sources.csv_export import DOUBLED_QUOTES
-
-# Set this to false if no field holds a line break, and a large file is shared among many tasks.
-MULTILINE_SETTING = "spark.clickmill.csv.multiLine"
-
-# Headers become schemas, so the distinct ones are collected. A folder with more is not tabular data.
-MAX_DISTINCT_HEADERS = 10_000
-
-_DIALECT = DOUBLED_QUOTES | {
-    "header": True,
-    # Left to detect line ends, the reader would also rewrite those inside quoted values.
-    "lineSep": "\n",
-    # The default buffer of two megabytes is allocated anew for every file.
-    "inputBufferSize": 65536,
-}
-
-
-@dataclass(frozen=True)
-class CsvTable:
-    """The files of one table.
+from clickmill.functions.parsing import parse_bigint
+from clickmill.runtime import materialize
+from clickmill.sources import csv_records, files, listing
+
+PIECE_BYTES_SETTING = "spark.clickmill.csv.pieceBytes"
+_DEFAULT_PIECE_BYTES = 16 * 1024 * 1024
+
+# Any number of this many characters fits 64 bits.
+_SAFE_DIGITS = 18
+_NOTES = "file_path string, position long, name string, records long, digits boolean, texts array<string>"
+_ARROW_NOTES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "position": pa.int64(),
+        "name": pa.string(),
+        "records": pa.int64(),
+        "digits": pa.bool_(),
+        "texts": pa.list_(pa.string()),
+    }
+)
 
-    `layouts` holds their distinct headers, the most common first, and `headers` that of each file.
-    The table `is_uniform` if every file has the same header on its first line.
-    """
+Opener = Callable[[str], BinaryIO]
 
-    folder: str
-    stem: str
-    layouts: Sequence[Sequence[str]]
-    headers: DataFrame
-    is_uniform: bool
 
-    @property
-    def columns(self) -> list[str]:
-        """Every name that occurs in a header."""
-        return list(dict.fromkeys(name for layout in self.layouts for name in layout))
+class CsvFolder:
+    """The `<prefix>*.csv` files that lie directly in a folder. Fields that equal a null marker are null."""
 
-    def parse(self, columns: Sequence[str], null_markers: Sequence[str] = ()) -> DataFrame:
-        """Materialize `file_path`, `position`, the named columns as text in `c0`, `c1`, ... and `surplus`.
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = "", null_markers: Sequence[str] = ()):
+        path = F.col("path")
+        found = materialize(listing.list_files(spark, folder).where(path.startswith(prefix) & path.endswith(".csv")))
+        n_files, n_bytes, largest = (
+            value or 0 for value in found.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+        )
+        self._open = functools.partial(_open, *files.arrow_location(spark, folder))
+        self._null_markers, self._tasks = list(null_markers), listing.tasks_for(spark, n_files, n_bytes)
 
-        Empty and absent fields are null, as are the `null_markers`, and nothing is trimmed. `position`
-        rises through each file. `surplus` is null, or the text of a record with more fields than its header.
+        size = int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+        starts = found.selectExpr(
+            "path AS file_path", "size", f"explode(sequence(0, greatest(size - 1, 0), {size})) AS start"
+        )
+        self._pieces = starts.selectExpr("file_path", "start", f"least(start + {size}, size) AS end", "false AS quoted")
+        if largest > size:
+            self._pieces = materialize(_with_quote_states(self._pieces.repartition(self._tasks), self._open))
+
+    def columns(self) -> dict[str, dict[str, bool]]:
+        """By file stem, every name in a header, and whether there are records and all hold a 64-bit integer in it."""
+        fits = F.col("digits") & F.forall("texts", lambda text: parse_bigint(text).isNotNull())
+        tally = self._notes.groupBy(F.substring_index("file_path", ".", 1).alias("stem"), "name").agg(
+            F.min("position").alias("position"), F.sum(F.when(F.isnull("name") | fits, F.col("records")))
+        )
+        tables, records = {}, 0
+        for stem, name, _, counted in sorted(tally.collect(), key=lambda row: (row.stem, row.position, row.name)):
+            if name is None:
+                records = counted
+            else:
+                tables.setdefault(stem, {})[name] = 0 < records == counted
+        return tables
+
+    def surplus(self) -> DataFrame:
+        """The `file_path` and the text of each `record` that has more fields than its header."""
+        return self._notes.where("name IS NULL").select("file_path", F.explode("texts").alias("record"))
+
+    def records(self, stem: str, columns: Sequence[str]) -> DataFrame:
+        """A table's other records: `file_path`, a `position` that rises through each file, and text in `c0`, `c1`, ...
+
+        Empty and absent fields are null, and nothing is trimmed.
         """
-        spark = self.headers.sparkSession
-        records = self._with_header(_read_by_position(spark, self.folder, self.stem, max(map(len, self.layouts))))
-        if not self.is_uniform or list(columns) != self.columns:
-            records = records.withColumn("fields", F.transform(F.lit(list(columns)), _field_named))
         slots = [f"c{index}" for index in range(len(columns))]
-        named = records.selectExpr(
-            "file_path",
-            "position",
-            *(f"nullif(get(fields, {index}), '') AS {slot}" for index, slot in enumerate(slots)),
-            "if(field_count > size(header), text, NULL) AS surplus",
-        )
-        with many_small_files(spark):
-            return materialize(named.replace(list(null_markers), None, slots))
-
-    def _with_header(self, records: DataFrame) -> DataFrame:
-        usual = F.lit(list(self.layouts[0]))
-        if self.is_uniform:
-            return records.withColumn("header", usual)
-        unusual = self.headers.where((F.col("header") != usual) | F.col("after_blank"))
-        # Spark takes a blank CRLF line for the header and hands the true one over as a record.
-        return (
-            lookup_join(records, unusual, ["file_path"])
-            .where("(after_blank AND fields = header) IS NOT TRUE")
-            .withColumn("header", F.coalesce("header", usual))
+        read = functools.partial(_read_pieces, self._open, self._null_markers)
+
+        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece, table, _ in read(batches):
+                absent = pa.nulls(len(table), pa.string())
+                origin = [pa.repeat(piece["file_path"], len(table)), piece["start"] + np.arange(len(table))]
+                values = [table[name] if name in table.column_names else absent for name in columns]
+                yield from pa.table(origin + values, ["file_path", "position", *slots]).to_batches()
+
+        pieces = self._pieces.where(F.col("file_path").startswith(f"{stem}.")).repartition(self._tasks)
+        return pieces.mapInArrow(
+            select, ", ".join(["file_path string, position long", *(f"{s} string" for s in slots)])
         )
 
-
-def find_tables(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, CsvTable]:
-    """The tables of the `<prefix>*.csv` files directly in a folder, by the stem of their file names."""
-    with many_small_files(spark):
-        headers = materialize(_read_headers(spark, folder, prefix).where("size(header) > 0"))
-    stem = F.substring_index("file_path", ".", 1)
-    variants = (
-        headers.groupBy(stem.alias("stem"), "header", "after_blank")
-        .agg(F.count("*").alias("files"))
-        .orderBy("stem", F.desc("files"), "header")
-        .take(MAX_DISTINCT_HEADERS + 1)
-    )
-    if len(variants) > MAX_DISTINCT_HEADERS:
-        raise ValueError(f"The CSV files in {folder} have over {MAX_DISTINCT_HEADERS} different headers.")
-    by_stem = defaultdict(list)
-    for variant in variants:
-        by_stem[variant.stem].append(variant)
-    return {
-        name: CsvTable(
-            folder,
-            name,
-            layouts=[variant.header for variant in found],
-            headers=headers.where(stem == name),
-            is_uniform=len(found) == 1 and not found[0].after_blank,
-        )
-        for name, found in by_stem.items()
-    }
+    @functools.cached_property
+    def _notes(self) -> DataFrame:
+        """A row for each piece and column, with its longest numbers, and a nameless one with its surplus records."""
+        read = functools.partial(_read_pieces, self._open, self._null_markers)
+        pieces = self._pieces.repartition(self._tasks)
+        return materialize(pieces.mapInArrow(lambda batches: itertools.starmap(_note, read(batches)), _NOTES))
 
 
-def _field_named(name: Column) -> Column:
-    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+def _open(system: arrow_fs.FileSystem, root: str, name: str) -> BinaryIO:
+    return io.BufferedReader(system.open_input_file(f"{root}/{name}"), 1 << 16)
 
 
-def _scan(spark: SparkSession, reader: DataFrameReader, folder: str, prefix: str) -> DataFrame:
-    # A recursive listing keeps Spark from taking subfolders for partitions. Their files are never opened.
-    rows = reader.load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    path = files.path_within(spark, folder)
-    return rows.where(path.startswith(prefix) & ~path.contains("/")).withColumn("file_path", path)
+def _with_quote_states(pieces: DataFrame, open_file: Opener) -> DataFrame:
+    """Find out which pieces start inside a quoted field. Each is tried both ways, and the answers are chained."""
 
+    @F.arrow_udf("array<boolean>")
+    def outcomes(names: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        def both_ways(name: str, start: int, end: int) -> list[bool]:
+            with open_file(name) as file:
+                return csv_records.quote_states(file, start, end)
 
-def _read_headers(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    """Each file's `header`, and whether blank lines precede it. Tasks read only the start of a file."""
-    system, root = files.arrow_location(spark, folder)
+        return pa.array(map(both_ways, names.to_pylist(), starts.to_pylist(), ends.to_pylist()))
 
-    def first_record(name: str) -> dict:
-        with system.open_input_stream(f"{root}/{name}") as stream:
-            records = csv.reader(io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline=""))
-            position, header = next(((n, fields) for n, fields in enumerate(records) if fields), (0, []))
-        return {"file_path": name, "header": header, "after_blank": position > 0}
+    def chain(file: pa.Table) -> pa.Table:
+        file = file.sort_by("start")
+        states = itertools.accumulate(file["outcomes"].to_pylist()[:-1], lambda now, then: then[now], initial=False)
+        return file.drop_columns(["quoted", "outcomes"]).append_column("quoted", pa.array(states))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"file_path": pa.string(), "header": pa.list_(pa.string()), "after_blank": pa.bool_()})
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([first_record(name) for name in batch[0].to_pylist()], schema)
+    tried = pieces.withColumn("outcomes", outcomes("file_path", "start", "end"))
+    return tried.groupBy("file_path").applyInArrow(chain, pieces.schema.toNullable())
 
-    names = _scan(spark, spark.read.format("binaryFile"), folder, prefix).select("file_path")
-    return names.mapInArrow(read, "file_path string, header array<string>, after_blank boolean")
 
+def _read_pieces(
+    open_file: Opener, null_markers: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[dict, pa.Table, list[str]]]:
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        with open_file(piece["file_path"]) as file:
+            table, surplus = csv_records.read_records(file, piece["start"], piece["end"], piece["quoted"])
+        if null_markers:
+            values = [pc.if_else(pc.is_in(column, pa.array(null_markers)), None, column) for column in table.columns]
+            table = pa.table(values, table.column_names)
+        yield piece, table, surplus
 
-def _read_by_position(spark: SparkSession, folder: str, stem: str, width: int) -> DataFrame:
-    """Read each record's first `width` `fields`, its true `field_count` and its `text`."""
-    names = [f"_{position}" for position in range(1, width + 1)]
-    schema = ", ".join(f"{name} string" for name in [*names, "_uneven"])
-    options = {"multiLine": spark.conf.get(MULTILINE_SETTING, "true"), "columnNameOfCorruptRecord": "_uneven"}
-    reader = spark.read.format("csv").schema(schema).options(**_DIALECT, **options)
 
-    without_quoted = F.regexp_replace("_uneven", r'(?<=\A|,)"(?:[^"]++|"")*+"', "")
-    field_count = F.coalesce(F.regexp_count(without_quoted, F.lit(",")) + 1, F.lit(width))
-    # One task reads a block from start to end, so its ids keep their order on every run and retry.
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
-    rows = _scan(spark, reader, folder, f"{stem}.").withColumns({"position": position, "field_count": field_count})
+def _note(piece: dict, table: pa.Table, surplus: list[str]) -> pa.RecordBatch:
+    notes = [{"position": -1, "texts": surplus}]
+    for position, (name, values) in enumerate(zip(table.column_names, table.columns)):
+        # The first rows rule most columns out.
+        digits = not values.null_count and _all_digits(values[:8]) and _all_digits(values)
+        long = values.filter(pc.greater(pc.binary_length(values), _SAFE_DIGITS)).to_pylist() if digits else []
+        extremes = [min(long, key=Decimal), max(long, key=Decimal)] if long else []
+        notes.append({"position": position, "name": name, "digits": digits, "texts": extremes})
+    origin = {"file_path": piece["file_path"], "records": len(table)}
+    return pa.RecordBatch.from_pylist([origin | note for note in notes], _ARROW_NOTES)
 
-    # The CR of a CRLF line end is left on the record's last field, or on its own if the line is blank.
-    def without_line_end(field: Column, index: Column) -> Column:
-        ends_line = (index + 1 == F.col("field_count")) & field.endswith("\r")
-        return F.when(ends_line, F.left(field, F.length(field) - 1)).otherwise(F.coalesce(field, F.lit("")))
 
-    return (
-        rows.where(~((F.col("field_count") == 1) & F.col(names[0]).eqNullSafe("\r")))
-        .withColumn("fields", F.transform(F.array(*names), without_line_end))
-        .withColumn("text", F.coalesce("_uneven", F.to_json("fields")))
-        .select("file_path", "position", "field_count", "fields", "text")
-    )
+def _all_digits(values: pa.ChunkedArray) -> bool:
+    return pc.all(pc.match_substring_regex(values, r"\A[+-]?[0-9]+\z"), min_count=0).as_py()

@@ -5,30 +5,35 @@ there being many files. Each is parsed once, inside the JVM. Records are read as
 map tells an absent key from a null value.
 
 An inbox holds its drops directly, or in one `delivery_date=yyyy-MM-dd` subfolder per delivery. A
-file that lies directly in it counts as delivered on the day it was last modified.
+file that lies directly in it counts as delivered on the day it was last modified. Drops are listed first and
+read afterwards, so that a job can leave out those it knows without opening them.
 """
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from clickmill.feeds import DELIVERY, FEEDS, Feed
 from clickmill.functions.parsing import parse_as
-from clickmill.operators.reshape import literal_frame
-from clickmill.sources import files
+from clickmill.sources import files, listing
 
 DIGEST = "file_digest"
 RECORD_ORDER = ("file_path", "record_no")
+# What tells drops apart before they are read.
+FILE_IDENTITY = StructType().add("file_path", "string").add(DELIVERY, "date").add("size", "long")
 
-_DELIVERY_FOLDER = rf"\A(?:{DELIVERY}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/)?"
+_DELIVERY_FOLDER = rf"{DELIVERY}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})"
 _WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
-# A quoted NaN, and a bare one as Spark renders it in a text field.
-_NAN = ("NaN", '"NaN"')
+# Spark respells fractions and non-numbers when it reads them as text. This finds the next of them that is a value
+# outside all strings, so that it can be quoted and stays as written.
+_BARE = r"NaN|-?Infinity|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)"
+_NEXT_BARE = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+(?:{_BARE})))*+:\s*+)({_BARE})'
 
 
 class BrokenDropError(ValueError):
@@ -45,55 +50,63 @@ def feed_of(path: Column) -> Column:
     return F.coalesce(*(F.when(path.rlike(rf"\A{_name_pattern(feed)}"), feed.name) for feed in FEEDS))
 
 
-def _drops_among(found: DataFrame, path: Column, feeds: Sequence[Feed]) -> DataFrame:
-    """Keep the whole files whose `path` within the inbox is that of a feed's drop, and date them."""
-    folder_day = F.regexp_extract(path, _DELIVERY_FOLDER, 1).try_cast("date")
-    return found.where(path.rlike(_DELIVERY_FOLDER + _name_pattern(*feeds))).select(
-        F.substring_index(path, "/", -1).alias("file_path"),
-        F.coalesce(folder_day, F.to_date("modificationTime")).alias(DELIVERY),
-        F.expr("string(content) AS body"),
+def _drops_among(found: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Keep the files whose `path` within the inbox is that of a feed's drop, and date them."""
+    folder = rf"\A(?:{_DELIVERY_FOLDER}/)?"
+    return found.where(F.col("path").rlike(folder + _name_pattern(*feeds))).select(
+        F.substring_index("path", "/", -1).alias("file_path"),
+        F.coalesce(F.regexp_extract("path", folder, 1).try_cast("date"), F.to_date("modified")).alias(DELIVERY),
+        "size",
+        "path",
     )
 
 
-def _scan(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, inbox: str, feeds: Sequence[Feed]
-) -> DataFrame:
-    found = reader.load(inbox, "binaryFile", _WHOLE_FILES, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return _drops_among(found, files.path_within(spark, inbox), feeds)
+def list_drops(spark: SparkSession, inbox: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The feeds' drops in an inbox: their `FILE_IDENTITY` and their `path` there."""
+    return _drops_among(listing.list_files(spark, inbox, _DELIVERY_FOLDER), feeds)
 
 
-def empty_files(spark: SparkSession, inbox: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The drops of zero bytes. Spark's file scans pass over them, yet they are failed deliveries."""
-    system, root = files.arrow_location(spark, inbox)
-    empty = [
-        (info.path.removeprefix(root).lstrip("/"), info.mtime, 0, b"")
-        for info in system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-        if info.is_file and info.size == 0
-    ]
-    return _drops_among(literal_frame(spark, _WHOLE_FILES, empty), F.col("path"), feeds).coalesce(1)
+def stream_drops(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
+    """The list of an inbox's non-empty drops as a stream, with any options of Spark's file source."""
+    reader = spark.readStream.options(**files.NO_FILE_IS_TOO_OLD | options)
+    found = reader.load(inbox, "binaryFile", _WHOLE_FILES, pathGlobFilter="*.json", recursiveFileLookup=True)
+    entries = found.select(files.path_within(spark, inbox), "length", "modificationTime")
+    return _drops_among(entries.toDF("path", "size", "modified"), FEEDS)
 
 
-def read_files(spark: SparkSession, inbox: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The feeds' drops in an inbox: `file_path`, `delivery_date` and `body`."""
-    return _scan(spark, spark.read, inbox, feeds).union(empty_files(spark, inbox, feeds))
+def read_bodies(drops: DataFrame, inbox: str) -> DataFrame:
+    """The `file_path`, `delivery_date` and `body` of a materialized list of drops."""
+    spark = drops.sparkSession
+    system, root = files.arrow_location(spark, inbox)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                with system.open_input_file(f"{root}/{path}") as file:
+                    yield batch.slice(row, 1).drop_columns("path").append_column("body", pa.array([file.read()]))
 
-def stream_files(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
-    """The non-empty drops in an inbox as a stream, with any options of Spark's file source."""
-    return _scan(spark, spark.readStream.options(**files.NO_FILE_IS_TOO_OLD | options), inbox, FEEDS)
+    tasks = listing.tasks_for(spark, *drops.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first())
+    dealt = drops.select("file_path", DELIVERY, "path").repartition(tasks)
+    return dealt.mapInArrow(
+        read, f"file_path string, {DELIVERY} date, body binary"
+    ).withColumn("body", F.expr("string(body)"))
 
 
 def open_files(drop_files: DataFrame) -> DataFrame:
     """Add each file's `feed` and `lists`, its lists of records in written order (null if it is broken)."""
-    # The parser stops at the end of the first value. Expecting a field behind it exposes trailing text.
+    # The parser stops at the end of the first value. So the body becomes the first of two elements, and is one whole
+    # value only if the second is found. No body can imitate the key of that one, which is fresh.
+    key = f"k{uuid.uuid4().hex}"
+    body = F.regexp_replace("body", _NEXT_BARE, '$1"$2"')
     envelope = F.from_json(
-        F.when(F.isnotnull("feed"), F.concat(F.lit('{"days":'), "body", F.lit(',"ended":true}'))),
-        "days map<string, array<map<string, string>>>, ended boolean, unparsed string",
+        F.when(F.isnotnull("feed"), F.concat(F.lit(f'{{"{key}":['), body, F.lit(f',{{"{key}":[]}}]}}'))),
+        f"{key} array<map<string, array<map<string, string>>>>, unparsed string",
         {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false"},
     )
-    lists = F.map_values("_envelope.days")
+    values = F.col(f"_envelope.{key}")
+    lists = F.map_values(F.get(values, 0))
     only_records = F.forall(lists, lambda records: records.isNotNull() & F.forall(records, F.isnotnull))
-    sound = F.col("_envelope.ended") & F.isnull("_envelope.unparsed") & only_records
+    sound = F.map_contains_key(F.get(values, 1), key) & F.isnull("_envelope.unparsed") & only_records
     return (
         drop_files.withColumn("feed", feed_of(F.col("file_path")))
         .withColumn("_envelope", envelope)
@@ -102,6 +115,14 @@ def open_files(drop_files: DataFrame) -> DataFrame:
     )
 
 
+def last_values(record: Column) -> Column:
+    """The record with only the last value of each key that it repeats."""
+    keys, values = F.reverse(F.map_keys(record)), F.reverse(F.map_values(record))
+    distinct = F.array_distinct(keys)
+    last = F.transform(distinct, lambda key: F.element_at(values, F.array_position(keys, key).cast("int")))
+    return F.when(F.size(distinct) < F.size(record), F.map_from_arrays(distinct, last)).otherwise(record)
+
+
 def required_keys() -> Column:
     """The keys that every record of the row's `feed` must have."""
     return F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(feed.raw.names)) for feed in FEEDS))
@@ -115,7 +136,7 @@ def is_accepted(record: Column) -> Column:
 def field_text(record: Column, key: Column) -> Column:
     """A record's value as text; null if it is absent, null or NaN."""
     value = F.try_element_at(record, key)
-    return F.when(~value.isin(*_NAN), value)
+    return F.when(value != "NaN", value)
 
 
 def _digest() -> Column:
@@ -144,9 +165,11 @@ def unpack(drop_files: DataFrame, stop_at_empty: bool = False) -> DataFrame:
         F.flatten(lists).alias("records"),
     )
     rows = rows.select(*origin, DIGEST, "body", F.posexplode_outer("records").alias("position", "record"))
+    # A generator keeps the optimiser from working out the last values again for every key.
     texts = F.transform(required_keys(), lambda key: field_text(F.col("record"), key))
     return (
         rows.where(F.isnotnull("body") | is_accepted(F.col("record")))
+        .withColumn("record", F.explode(F.array(last_values(F.col("record")))))
         .withColumn("texts", texts)
         .select(*origin, DIGEST, "body", F.expr("position + 1 AS record_no"), *map(_typed_record, FEEDS))
     )

@@ -1,7 +1,7 @@
 """The store: the two cleaned tables, one row per session, with sessions pointing to hits."""
 
 import datetime
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,9 @@ from clickmill.operators import merge
 from clickmill.operators.integrity import KeyViolationError, require_sound_keys, with_parent
 from clickmill.runtime import materialize_both, run_together
 from clickmill.sources import buckets
-from clickmill.sources.tables import Staged, Table
+from clickmill.sources.tables import AMEND, APPEND, REPLACE, Commit, Staged, Table
+
+HISTORY_LABEL = "history"
 
 # Every merge adds a folder that readers must open; after this many they are folded into one.
 MERGES_BETWEEN_COMPACTIONS = 24
@@ -33,7 +35,13 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The base with all merges since applied to it."""
-        commits = self.live()
+        return self._apply(self.live())
+
+    def before_last_merge(self) -> DataFrame:
+        """The table as the latest merge found it."""
+        return self._apply(self.live()[:-1])
+
+    def _apply(self, commits: Sequence[Commit]) -> DataFrame:
         has_base = commits and commits[0].replaces
         base = buckets.read(self.spark, commits[0].folder, self.schema) if has_base else self.scan([])
         merges = [commit for commit in commits if not commit.replaces]
@@ -96,8 +104,8 @@ class Store:
 
     def publish(self, hits: Staged, sessions: Staged, label: str | None = None) -> None:
         """Replace both tables with staged contents."""
-        self.hits.publish(hits.folder, label, replace=True)
-        self.sessions.publish(sessions.folder, label, replace=True)
+        self.hits.publish(hits.folder, label, REPLACE)
+        self.sessions.publish(sessions.folder, label, REPLACE)
 
     def start_from(self, existing: Tables) -> None:
         """Take over the tables of earlier loads as they are, unless the store already has its own."""
@@ -117,40 +125,45 @@ class Store:
         )
         self.publish(*staged)
 
-    def merge(self, batch: Tables) -> None:
+    def merge(self, batch: Tables, label: str | None = None) -> None:
         """Merge a cleaned, materialized batch. Sessions without a hit are logged in `orphans` instead.
 
-        Merging a batch again changes neither table, so that is also the way to resume after a stop.
+        Merging a batch again changes neither table, so that is also the way to resume after a stop. Under
+        the same `label` it does not log its orphans again either.
         """
         touched = merge.touched_state(self.read(), batch)
         classified = materialize_both(merge.classify_batch(batch, touched))
         require_sound_keys(classified.where(F.col(merge.OUTCOME) != merge.ORPHAN), touched.hits)
-        self._commit(classified)
+        self._commit(classified, label)
 
     def merge_backlog(
         self,
         backlog: Tables,
         labels: Mapping[datetime.date, str],
         after_each: Callable[[datetime.date], None] | None = None,
+        amend: bool = False,
     ) -> None:
         """Merge cleaned, materialized deliveries oldest first, scanning the store once for all of them.
 
         Each is committed under its date's label. A rerun makes only the writes that are still missing.
+        With `amend`, the oldest delivery takes the place of the latest merge, which had only a part of it.
         """
         # Classified again, the orphans of a finished delivery would be admitted by hits that came after them.
         unfinished = [day for day, label in labels.items() if not self.has_finished(label)]
         backlog = backlog.where(F.col(DELIVERY).isin(unfinished))
-        touched = merge.touched_state(self.read(), backlog)
+        amended = min(labels) if amend and min(labels) in unfinished else None
+        stored = Tables(self.hits.before_last_merge(), self.sessions.before_last_merge()) if amended else self.read()
+        touched = merge.touched_state(stored, backlog)
         classified = materialize_both(merge.classify_backlog(backlog, touched), partition_by=[DELIVERY])
         # A session may come in every delivery, but it can be inserted only once.
         require_sound_keys(classified.where(F.col(merge.OUTCOME) == merge.INSERTED), touched.hits)
         for day in sorted(labels):
-            self._commit(classified.where(F.col(DELIVERY) == day), labels[day])
+            self._commit(classified.where(F.col(DELIVERY) == day), labels[day], AMEND if day == amended else APPEND)
             if after_each:
                 after_each(day)
 
-    def _commit(self, classified: Tables, label: str | None = None) -> None:
-        if len(self.hits.live()) > MERGES_BETWEEN_COMPACTIONS:
+    def _commit(self, classified: Tables, label: str | None, mode: str = APPEND) -> None:
+        if mode == APPEND and not self.hits.find(label) and len(self.hits.live()) > MERGES_BETWEEN_COMPACTIONS:
             self.compact()
 
         orphans = classified.sessions.where(F.col(merge.OUTCOME) == merge.ORPHAN)
@@ -162,4 +175,4 @@ class Store:
         missing = [table for table in writes if not table.find(label)]
         staged = run_together(self.spark, *(partial(table.stage, writes[table]) for table in missing))
         for table, (folder, _) in zip(missing, staged, strict=True):
-            table.publish(folder, label)
+            table.publish(folder, label, mode)

@@ -19,14 +19,25 @@ from clickmill.sources import files
 
 _log = logging.getLogger(__name__)
 
+APPEND, REPLACE, AMEND = "append", "replace", "amend"
+
+# A full folder of markers never changes and is listed only once, so a commit does not get slower as a table ages.
+MARKERS_PER_FOLDER = 32
+_MARKERS = "_commits"
+
 
 class Commit(NamedTuple):
-    """A published subfolder, which either adds to the earlier ones or replaces them."""
+    """A published subfolder, which adds to the earlier ones, replaces them all, or amends by replacing the last."""
 
-    replaces: bool
+    mode: str
     folder: str
     label: str
 
+    @property
+    def replaces(self) -> bool:
+        """Whether the table starts afresh with this commit."""
+        return self.mode == REPLACE
+
 
 class Staged(NamedTuple):
     """Rows that are written but not yet part of the table."""
@@ -40,12 +51,24 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._markers = f"{path}/_commits"
+        self._settled: list[Commit] = []
+
+    def _list_open_markers(self) -> tuple[str, list[Commit]]:
+        """The folder that takes the next marker, and all commits so far."""
+        while True:
+            settled = self._settled
+            folder = f"{self.path}/{_MARKERS}" + (f"-{len(settled):08d}" if settled else "")
+            markers = [name.split(".", 3) for name in files.list_names(self.spark, folder)]
+            commits = settled + [
+                Commit(mode, f"{self.path}/{name}", unquote(label)) for _, mode, name, label in markers
+            ]
+            if len(markers) < MARKERS_PER_FOLDER:
+                return folder, commits
+            self._settled = commits
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        markers = (name.split(".", 3) for name in files.list_names(self.spark, self._markers))
-        return [Commit(mode == "replace", f"{self.path}/{name}", unquote(label)) for _, mode, name, label in markers]
+        return self._list_open_markers()[1]
 
     def find(self, label: str | None) -> Commit | None:
         """The commit with this label, if there is one."""
@@ -59,6 +82,8 @@ class CommitLog:
                 break
             if commit.replaces:
                 commits.clear()
+            elif commit.mode == AMEND:
+                commits.pop()
             commits.append(commit)
         return commits
 
@@ -68,18 +93,18 @@ class CommitLog:
 
     def superseded(self) -> list[str]:
         """Folders of replaced commits and of unfinished writes, which can go once no job is running."""
-        present = {f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}
-        return sorted(present - {self._markers, *self.folders()})
+        names = (name for name in files.list_names(self.spark, self.path) if not name.startswith(_MARKERS))
+        return sorted({f"{self.path}/{name}" for name in names} - set(self.folders()))
 
     def new_folder(self, suffix: str = "") -> files.NewFolder:
         """Name an unused subfolder to write the next commit to. Its name starts with a number and the suffix."""
         return files.NewFolder(self.spark, self.path, f"{len(self.commits()):08d}{suffix}")
 
-    def publish(self, folder: files.NewFolder, label: str | None = None, *, replace: bool = False) -> None:
+    def publish(self, folder: files.NewFolder, label: str | None = None, mode: str = APPEND) -> None:
         """Make a fully written `new_folder` current, beside or in place of those that are."""
-        mode = "replace" if replace else "append"
-        marker = f"{len(self.commits()):08d}.{mode}.{folder.name}.{quote(label or folder.name, safe='')}"
-        files.touch(self.spark, f"{self._markers}/{marker}")
+        markers, commits = self._list_open_markers()
+        marker = f"{len(commits):08d}.{mode}.{folder.name}.{quote(label or folder.name, safe='')}"
+        files.touch(self.spark, f"{markers}/{marker}")
         _log.info("Committed %s to %s (%s).", label or folder.name, self.path, mode)
 
 
@@ -118,15 +143,15 @@ class Table(CommitLog):
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, unless a commit with this label exists. Returns that commit's rows as written."""
-        return self._commit(rows, label, replace=False)
+        return self._commit(rows, label, APPEND)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace all rows, unless a commit with this label exists. Returns that commit's rows as written."""
-        return self._commit(rows, label, replace=True)
+        return self._commit(rows, label, REPLACE)
 
-    def _commit(self, rows: DataFrame, label: str | None, replace: bool) -> DataFrame:
+    def _commit(self, rows: DataFrame, label: str | None, mode: str) -> DataFrame:
         if done := self.find(label):
             return self.scan([done], rows.schema)
         staged = self.stage(rows)
-        self.publish(staged.folder, label, replace=replace)
+        self.publish(staged.folder, label, mode)
         return staged.rows

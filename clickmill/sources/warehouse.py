@@ -1,6 +1,6 @@
 """The layout of a warehouse folder: raw tables, the store, and what was set aside."""
 
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
@@ -10,8 +10,8 @@ from clickmill.operators.joins import broadcast_if_small
 from clickmill.operators.reshape import union_all
 from clickmill.runtime import materialize
 from clickmill.sources import files
-from clickmill.sources.json_drops import DIGEST
-from clickmill.sources.store import Store
+from clickmill.sources.json_drops import DIGEST, FILE_IDENTITY
+from clickmill.sources.store import HISTORY_LABEL, Store
 from clickmill.sources.tables import Commit, Table
 
 
@@ -59,10 +59,24 @@ class Warehouse:
         self.spark, self.path = spark, path
         self.store = Store(spark, f"{path}/store")
         self.broken_drops = RawTable(spark, f"{path}/quarantine/broken_drops")
+        self._raw: dict[str, RawTable] = {}
+        self._ledgers: dict[int, Table] = {}
+
+    def merged_files(self) -> Table:
+        """The ledger of the drops that the store has taken in, by batch or stream. A history load starts anew."""
+        loads = sum(commit.label == HISTORY_LABEL for commit in self.store.sessions.commits())
+        return self._ledgers.setdefault(loads, Table(self.spark, f"{self.path}/merged_files/{loads}", FILE_IDENTITY))
 
     def raw(self, file_stem: str) -> RawTable:
         """The raw table of the files whose names start with `file_stem`."""
-        return RawTable(self.spark, f"{self.path}/raw/{quote(raw_table_name(file_stem))}")
+        table = RawTable(self.spark, f"{self.path}/raw/{quote(raw_table_name(file_stem))}")
+        return self._raw.setdefault(file_stem, table)
+
+    def raw_tables(self) -> dict[str, RawTable]:
+        """Every raw table that has been written to, by name."""
+        names = map(unquote, files.list_names(self.spark, f"{self.path}/raw"))
+        tables = {name: self.raw(name.removeprefix(raw_table_name(""))) for name in names}
+        return {name: table for name, table in tables.items() if table.commits()}
 
     def quarantine(self, name: str) -> Table:
         """A table of input that a job could not use."""

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.feeds import DELIVERY, FEEDS, KEY
+from clickmill.feeds import DELIVERY, FEEDS, KEY, USUAL_RULES, Rules
 from clickmill.functions.parsing import parse_day
-from clickmill.jobs.increment import clean_drops, parse_drops, record_drops
+from clickmill.jobs.increment import merge_deliveries, parse_drops, record_drops
 from clickmill.operators.reshape import union_feeds
-from clickmill.runtime import many_small_files, run_together
+from clickmill.runtime import many_small_files, materialize
 from clickmill.sources import json_drops
+from clickmill.sources.dataset import BYTES_PER_MICRO_BATCH
 from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming.sinks import LiveTable, batch_label
 
@@ -25,9 +26,9 @@ class InboxStream(LiveTable):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         # The file source never hands over a file of zero bytes, so these are looked for at every start.
-        empty = json_drops.empty_files(self.warehouse.spark, self.inbox)
+        empty = materialize(json_drops.list_drops(self.warehouse.spark, self.inbox).where("size = 0"))
         if not empty.isEmpty():
-            self.warehouse.broken_drops.append_files(json_drops.as_broken(empty))
+            self.warehouse.broken_drops.append_files(json_drops.as_broken(empty.withColumn("body", F.lit(""))))
         return super().start(every)
 
     def catch_up(self) -> DataFrame:
@@ -41,11 +42,11 @@ def append_drops(warehouse: Warehouse, inbox: str, **source_options: str | int)
     The live table is `delivery_lateness`. `source_options`, such as `maxFilesPerTrigger`, size the batches.
     """
 
-    def write_batch(drop_files: DataFrame, batch_id: int) -> None:
-        record_drops(warehouse, parse_drops(drop_files), label=f"append-{batch_label(batch_id)}")
+    def write_batch(drops: DataFrame, batch_id: int) -> None:
+        record_drops(warehouse, parse_drops(materialize(drops), inbox), label=f"append-{batch_label(batch_id)}")
 
     return InboxStream(
-        stream=json_drops.stream_files(warehouse.spark, inbox, **source_options),
+        stream=json_drops.stream_drops(warehouse.spark, inbox, **source_options),
         folder=f"{warehouse.path}/streams/append",
         write_batch=write_batch,
         read=lambda: delivery_lateness(warehouse),
@@ -54,29 +55,19 @@ def append_drops(warehouse: Warehouse, inbox: str, **source_options: str | int)
     )
 
 
-def upsert_drops(warehouse: Warehouse, inbox: str) -> LiveTable:
+def upsert_drops(
+    warehouse: Warehouse, inbox: str, rules: Rules = USUAL_RULES, max_bytes: int = BYTES_PER_MICRO_BATCH
+) -> LiveTable:
     """Record arriving drops and merge them into the store, delivery by delivery, oldest first.
 
-    Medians and OS donors come from a whole delivery, so the source is given no size limit that could
-    split one. A micro-batch with several deliveries is parsed and cleaned in one pass, and each of
-    them is then committed under a label of its own: after a stop, the finished ones are skipped. The
-    live table is the stored hits with their sessions; `store.orphans` has the sessions without one.
+    A micro-batch holds only the names of new files. A size limit on the source could split a delivery, so they are
+    instead read in steps of whole deliveries, of up to `max_bytes`, each of which is finished for good before the
+    next. The live table is the stored hits with their sessions; `store.orphans` has the sessions without one.
     """
-
-    def write_batch(drop_files: DataFrame, batch_id: int) -> None:
-        label = f"upsert-{batch_label(batch_id)}"
-        parsed = parse_drops(drop_files)
-
-        def merge_deliveries() -> None:
-            labels = {day: f"{label}-{day}" for (day,) in parsed.select(DELIVERY).distinct().collect()}
-            warehouse.store.merge_backlog(clean_drops(parsed, per=[DELIVERY]), labels)
-
-        run_together(warehouse.spark, merge_deliveries, lambda: record_drops(warehouse, parsed, label=label))
-
     return InboxStream(
-        stream=json_drops.stream_files(warehouse.spark, inbox),
+        stream=json_drops.stream_drops(warehouse.spark, inbox),
         folder=f"{warehouse.path}/streams/upsert",
-        write_batch=write_batch,
+        write_batch=lambda drops, _: merge_deliveries(warehouse, drops, inbox, max_bytes, rules),
         read=lambda: warehouse.store.read().joined("left"),
         warehouse=warehouse,
         inbox=inbox,

@@ -51,6 +51,29 @@ def test_from_files_to_reports_and_a_database(spark, warehouse, tmp_path, capsys
     assert tuples(database.read(SESSIONS), "session_id") == [("a",), ("b",), ("c",)]
 
 
+def test_every_load_takes_the_callers_rules_and_an_increment_can_go_to_a_database(spark, warehouse, tmp_path):
+    def buy(key):
+        return hit(key, hit_date="21.12.2021", event_action="buy")
+
+    sessions = [session("a", utm_medium="mail"), session("b", device_os="own")]
+    history = {
+        "ga_hits.csv": as_csv(buy("a"), hit("b"), hit("x", hit_date="1.2.2021")), "ga_sessions.csv": as_csv(*sessions)
+    }
+    options = ["--warehouse", warehouse.path, "--inbox", write_files(tmp_path / "inbox", {})]
+    options += ["--keyword", "buy", "--medium", "mail", "--date-format", "dd.MM.yyyy", "--only-missing-os"]
+    main(["build", *options, "--csv", write_files(tmp_path / "csv", history)])
+    write_files(tmp_path / "inbox", {"ga_hits_new_1.json": drop([buy("c")])})
+    main(["stream", *options])
+    write_files(tmp_path / "inbox", {"ga_hits_new_2.json": drop([buy("d")])})
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    main(["increment", *options, "--url", database.url, "--connections", "1"])
+
+    store = warehouse.store.read()
+    assert tuples(store.hits, "session_id", "hit_date", "target") == [(key, DAY, int(key != "b")) for key in "abcd"]
+    assert tuples(store.sessions, "organic_traff", "device_os_y") == [(0, "own"), (1, "x")]
+    assert tuples(database.read(HITS), "session_id") == [("d",)]
+
+
 def test_a_store_is_adopted_from_a_database_that_keeps_times_of_day(spark, warehouse, tmp_path):
     database, held = Database.embedded(spark, str(tmp_path)), cleaned(spark, [visit("a"), visit("b")])
     database.load(held)

@@ -4,6 +4,7 @@ import csv
 import datetime
 import io
 import itertools
+import json
 import math
 import os
 from pathlib import Path
@@ -16,8 +17,10 @@ from clickmill.jobs.analysis import export_of, export_store
 from clickmill.jobs.increment import ingest_feed, load_increment
 from clickmill.jobs.landing import land_csv_folder, read_csv_feed
 from clickmill.operators.cleaning import clean_hits
+from clickmill.plans import loading
+from clickmill.reports.drop_audits import audit_files
 from clickmill.sources import archive, json_drops
-from clickmill.sources.csv_folder import MULTILINE_SETTING
+from clickmill.sources.csv_folder import PIECE_BYTES_SETTING
 from clickmill.sources.snapshots import read_raw_snapshot
 from tests import datasets
 from tests.compare import tuples
@@ -54,7 +57,7 @@ def test_a_drop_is_dated_by_its_folder_or_else_by_its_last_change(spark, tmp_pat
     inbox = write_files(tmp_path, dict.fromkeys(names, "{}"))
     noon = datetime.datetime(2022, 1, 2, 12, tzinfo=datetime.UTC).timestamp()
     os.utime(tmp_path / names[0], (noon, noon))
-    assert tuples(json_drops.read_files(spark, f"file://{inbox}/"), "file_path", "delivery_date") == [
+    assert tuples(json_drops.list_drops(spark, f"file://{inbox}/"), "file_path", "delivery_date") == [
         ("ga_hits_new_1.json", datetime.date(2022, 1, 2)),
         ("ga_hits_new_2.json", datetime.date(2022, 1, 5)),
     ]
@@ -77,7 +80,7 @@ def test_csv_files_are_united_by_header_and_typed_over_all_of_them(warehouse, tm
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_tricky_text_lands_unchanged(warehouse, tmp_path, line_end):
-    records, body = [(text, f"{text}.") for text in TRICKY_TEXT], io.StringIO()
+    records, body = [(text, text) for text in TRICKY_TEXT], io.StringIO()
     csv.writer(body, lineterminator=line_end).writerows([("first", "last"), *records])
     landed = land_csv_folder(warehouse, write_files(tmp_path / "csv", {"t.csv": body.getvalue()}))
     assert tuples(landed["table_t"]) == sorted(records)
@@ -88,13 +91,58 @@ def test_tricky_text_comes_back_from_an_export(spark, tmp_path):
     assert tuples(export_store(tables, str(tmp_path)).hits) == tuples(tables.hits)
 
 
-def test_a_file_without_quoted_line_breaks_can_be_split_and_keeps_its_order(warehouse, tmp_path, configure):
-    configure({MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4096"})
-    body = "hit_number,session_id\r\n" + "".join(f'{number},"a,b"\r\n\r\n' for number in range(1000))
-    rows = read_csv_feed(warehouse, write_files(tmp_path / "csv", {"ga_hits.csv": body}), HITS)
-    assert len(rows.inputFiles()) > 1
-    in_order = [(row.hit_number, row.session_id) for row in rows.orderBy("row_no").collect()]
-    assert in_order == [(number, "a,b") for number in range(1000)]
+def test_a_large_file_is_split_even_inside_quotes_and_keeps_its_order(warehouse, tmp_path, configure):
+    configure({PIECE_BYTES_SETTING: "37"})
+    texts, body = [*TRICKY_TEXT, 'many\n"lines",\n' * 30], io.StringIO()
+    csv.writer(body).writerows([("hit_number", "session_id"), *enumerate(texts)])
+    ending = f'\r\n{len(texts)},a 5" disk\rdrive\n1,2,3\n{len(texts) + 1}'
+    folder = write_files(tmp_path / "csv", {"ga_hits.csv": "\ufeff" + body.getvalue() + ending})
+    in_order = [
+        (row.hit_number, row.session_id) for row in read_csv_feed(warehouse, folder, HITS).sort("row_no").collect()
+    ]
+    assert in_order == list(enumerate([*texts, 'a 5" disk\rdrive', None]))
+    assert tuples(warehouse.quarantine("surplus_csv_hits").read()) == [("ga_hits.csv", "1,2,3")]
+
+
+def test_no_file_or_record_is_lost_to_its_name_or_its_likeness_to_the_header(warehouse, tmp_path):
+    bodies = {"_under.csv": "a\n1\n", "t.2021-01-01T10:00.csv": "a\n2\n", "blank.csv": "\na,b\n1,2\na,b\n3,4\n"}
+    landed = land_csv_folder(warehouse, write_files(tmp_path / "csv", bodies))
+    expected = {"table__under": [(1,)], "table_t": [(2,)], "table_blank": [("1", "2"), ("3", "4"), ("a", "b")]}
+    assert {name: tuples(rows) for name, rows in landed.items()} == expected
+
+
+def test_every_file_may_have_a_header_of_its_own(warehouse, tmp_path):
+    headers = map(",".join, itertools.islice(itertools.permutations("12345678"), 10_050))
+    bodies = {f"t.{number}.csv": f"{header}\n{header}\n" for number, header in enumerate(headers)}
+    landed = land_csv_folder(warehouse, write_files(tmp_path / "csv", bodies))["table_t"]
+    assert tuples(landed.groupBy(*"12345678").count()) == [(1, 2, 3, 4, 5, 6, 7, 8, 10_050)]
+
+
+def test_csv_files_without_records_do_not_empty_a_loaded_store(spark, warehouse, empty_data):
+    warehouse.store.start_from(datasets.cleaned(spark, [visit("a")]))
+    with pytest.raises(FileNotFoundError):
+        loading.csv_history_load(spark, empty_data, warehouse.path)
+    assert warehouse.store.hits.read().count() == 1
+
+
+def test_any_text_after_the_top_level_object_breaks_a_drop(spark):
+    tails = ["", " \n", ',"x":1', ",{}", "]", "]}", '],"x":[1', "{}", "}", ",", "\0", ',{"k":[]}]}']
+    files = [
+        {"file_path": f"ga_hits_new_{n:02d}.json", "body": drop([hit("a")]) + tail} for n, tail in enumerate(tails)
+    ]
+    audit = tuples(audit_files(datasets.frame(spark, "drop_files", files)), "file_path", "status")
+    assert [status for _, status in audit] == ["ok"] * 2 + ["broken"] * 10
+
+
+def test_values_in_a_drop_keep_their_spelling(warehouse, tmp_path):
+    written = {r'"\"NaN\""': '"NaN"', "NaN": None, '"NaN"': None, "Infinity": "Infinity", "1E+2": "1E+2"}
+    written |= {"2108382700.1637753791": "2108382700.1637753791", r'"a\\\": 1.50"': r'a\": 1.50'}
+    written |= {'"first", "session_id": "last"': "last"}
+    records = ",".join(json.dumps(hit("?")).replace('"?"', value) for value in written)
+    inbox = write_files(tmp_path / "inbox", {"ga_hits_new_2022-01-02T10:00.json": f'{{"d": [{records}]}}'})
+    assert tuples(
+        ingest_feed(warehouse, inbox, HITS), "record_no", "session_id"
+    ) == list(enumerate(written.values(), 1))
 
 
 def test_landing_again_replaces_a_table_and_can_take_markers_for_null(warehouse, tmp_path):

@@ -3,8 +3,10 @@
 import pytest
 
 from clickmill.feeds import FEEDS, HITS
+from clickmill.jobs import increment
 from clickmill.jobs.catch_up import catch_up
 from clickmill.plans import loading, merging, streams, streams_sql
+from clickmill.sources.store import KeyedTable
 from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming import drops
 from tests import brute_force, datasets
@@ -36,6 +38,40 @@ def test_a_build_resumes_in_either_stage_and_can_be_repeated(spark, awkward_data
     assert warehouse.raw(HITS.file_stem).read().count() == len(landed) + len(brute_force.accepted(files, HITS))
 
 
+def test_batch_and_stream_never_open_a_merged_file_again(spark, awkward_data, warehouse, monkeypatch):
+    built = tuples(loading.warehouse_build(spark, awkward_data, warehouse.path))
+    orphans = tuples(warehouse.store.orphans.read())
+    monkeypatch.setattr(increment, "parse_drops", None)
+    assert tuples(drops.upsert_drops(warehouse, f"{warehouse.path}/inbox").catch_up()) == built
+    assert tuples(loading.incremental_load(spark, awkward_data, warehouse.path)) == built
+    assert orphans and tuples(warehouse.store.orphans.read()) == orphans
+
+
+def test_a_delivery_that_is_caught_half_copied_ends_like_a_whole_one(spark, tmp_path, warehouse, stopping_before):
+    tables = datasets.awkward(seed=2)
+    files = [file | {"file_path": file["file_path"].replace("_new_", "_new:")} for file in tables.pop("drop_files")]
+    early = brute_force.delivered(files, DELIVERIES[0])[::2]
+    data = datasets.write(tmp_path / "data", **tables, drop_files=early)
+    streams.stream_drop_upsert(spark, data, warehouse.path)
+
+    datasets.add(data, "later", drop_files=[file for file in files if file not in early])
+    with stopping_before("store/sessions"):
+        streams.stream_drop_upsert(spark, data, warehouse.path)
+    one_by_one = drops.upsert_drops(warehouse, f"{warehouse.path}/inbox", max_bytes=1)
+    assert_same_rows(one_by_one.catch_up(), brute_force.store_after_each_delivery(data).hits_with_sessions())
+    assert_each_file_is_recorded_once(warehouse, files)
+
+
+def test_a_backlog_counts_the_store_once(spark, warehouse, monkeypatch):
+    counted, written_rows = [], KeyedTable.written_rows
+    monkeypatch.setattr(KeyedTable, "written_rows", lambda table: counted.append(table.feed) or written_rows(table))
+    ledger = catch_up(
+        warehouse, datasets.raw(spark, [hit(str(day), delivery_date=day) for day in DELIVERIES], stage="new")
+    )
+    assert tuples(ledger.where("feed = 'hits'"), "table_rows") == [(1,), (2,), (3,)]
+    assert counted == list(FEEDS)
+
+
 def test_the_ledger_is_the_same_after_stops_between_the_writes(spark, awkward_data, warehouse, stopping_before):
     with stopping_before("store/sessions", skip=2):
         merging.catch_up_deliveries(spark, awkward_data, warehouse.path)

@@ -10,10 +10,11 @@ from clickmill.jobs.refresh import publish_daily_totals, refresh_daily_totals
 from clickmill.operators.cleaning import clean_batch
 from clickmill.operators.integrity import KeyViolationError
 from clickmill.plans import merging_sql
+from clickmill.sources import files
 from clickmill.sources import store as store_module
 from clickmill.sources.buckets import BUCKET_BYTES_SETTING
 from clickmill.sources.dataset import Dataset
-from clickmill.sources.tables import Table
+from clickmill.sources.tables import MARKERS_PER_FOLDER, Table
 from tests import datasets
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.datasets import DAY, DELIVERIES, visit
@@ -34,6 +35,18 @@ def test_a_table_appends_replaces_and_takes_a_label_only_once(spark, tmp_path):
     assert table.superseded() == earlier_folders
 
 
+def test_a_commit_lists_no_more_markers_as_the_table_ages(spark, tmp_path, monkeypatch):
+    table, labels = Table(spark, str(tmp_path)), [str(number) for number in range(3 * MARKERS_PER_FOLDER + 2)]
+    for label in labels:
+        table.publish(table.new_folder(), label)
+    assert [commit.label for commit in Table(spark, str(tmp_path)).commits()] == labels
+
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *where: listed.extend(names := list_names(*where)) or names)
+    table.append(spark.range(1), "new")
+    assert len(set(listed)) == 2
+
+
 def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(1))

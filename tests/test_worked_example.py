@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from clickmill.feeds import HITS, SESSIONS
+from clickmill.feeds import HITS, SESSIONS, Rules
 from clickmill.jobs.history import UnreadableDateError, clean_to_snapshot, load_history
 from clickmill.jobs.increment import load_increment
 from clickmill.operators.cleaning import clean_hits, clean_sessions
@@ -133,9 +133,9 @@ def test_the_reports_after_the_increment(loads):
 
 def test_another_site_can_bring_its_own_vocabulary_and_keep_known_systems(spark):
     raw = datasets.raw(spark, OLD_HITS[:3], OLD_SESSIONS[:4])
-    hits = clean_hits(raw.hits, keywords=["view"])
+    hits = clean_hits(raw.hits, rules=Rules(keywords=["view"]))
     assert tuples(hits, "session_id", "hit_page_path", "target") == [("s1", "/a", 1), ("s2", "/a", 1)]
-    sessions = clean_sessions(raw.sessions, only_missing=True, media=["banner"])
+    sessions = clean_sessions(raw.sessions, rules=Rules(media=["banner"], only_missing_os=True))
     expected = [("s1", "os_i", 0), ("s2", "os_i", 0), ("s3", "os_a", 1)]
     assert tuples(sessions, "session_id", "device_os_y", "organic_traff") == expected
 
