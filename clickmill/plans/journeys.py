@@ -27,6 +27,11 @@ def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.conversion_by_landing_page(*Dataset(spark, data_dir).history())
 
 
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each campaign's sessions that open a request, submit it and succeed, in that order."""
+    return journeys.funnel_by_campaign(*Dataset(spark, data_dir).history())
+
+
 def page_conversion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each page by the chance that a visitor on it goes on to convert."""
     return journeys.conversion_chance_by_page(Dataset(spark, data_dir).raw(HITS))

@@ -1,6 +1,7 @@
 """DuckDB statements of the journey plans that need no linear algebra."""
 
 from clickmill.plans import shared_sql as sql
+from clickmill.reports.journeys import FUNNEL_ACTIONS
 
 SESSION_JOURNEYS = f"""
 WITH steps AS (
@@ -79,3 +80,24 @@ SELECT cohort_month, first_organic, date_diff('month', cohort_month, visit_date)
        active_clients / cohort_clients AS retention
 FROM {sql.VISITS} JOIN sized USING (client_id) GROUP BY 1, 2, 3, 4
 """
+
+_IS = {kind: f"regexp_matches(event_action, '{'|'.join(actions)}')" for kind, actions in FUNNEL_ACTIONS.items()}
+
+CONVERSION_FUNNEL = f"""
+WITH steps AS (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY hit_number NULLS LAST, row_no) AS step
+    FROM hits_raw WHERE session_id IS NOT NULL),
+opened AS (SELECT *, min(step) FILTER ({_IS["opening"]}) OVER (PARTITION BY session_id) AS opened_at FROM steps),
+submitted AS (
+    SELECT *, min(step) FILTER ({_IS["submission"]} AND step > opened_at) OVER (PARTITION BY session_id) AS sent_at
+    FROM opened),
+visits AS (
+    SELECT session_id, opened_at, sent_at, max({sql.TARGET}) AS target,
+           min(step) FILTER ({_IS["success"]} AND step > sent_at) AS done_at
+    FROM submitted GROUP BY ALL),
+origins AS (SELECT * FROM sessions_raw QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY row_no) = 1)
+SELECT utm_campaign, count(*) AS sessions, sum(target)::BIGINT AS conversions, count(opened_at) AS opened,
+       count(sent_at) AS submitted, count(done_at) AS succeeded,
+       count(done_at) / nullif(count(opened_at), 0) AS completion_rate
+FROM visits LEFT JOIN origins USING (session_id) GROUP BY 1
+"""

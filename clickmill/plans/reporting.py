@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.jobs.analysis import analyse_store, publish_visits
+from clickmill.jobs.landing import land_csv_folder
 from clickmill.operators import cleaning
-from clickmill.reports import audiences, campaigns, segments, traffic
+from clickmill.reports import audiences, campaigns, segments, spend, traffic
 from clickmill.runtime import for_both, work_folder
 from clickmill.sources.dataset import Dataset
-from clickmill.sources.warehouse import Warehouse
+from clickmill.sources.warehouse import Warehouse, raw_table_name
 
 
 def _ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,15 @@ def raw_to_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.daily_report(campaigns.daily_ranking(cleaned.joined()))
 
 
+def campaign_cost_per_conversion(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land the advertising spend as written, and price each campaign's daily conversions with it."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
+    folder = data.restore_csv(warehouse.path, f"{spend.SPEND_FILE_STEM}.")
+    landed = land_csv_folder(warehouse, folder, infer_types=False)
+    records = landed.get(raw_table_name(spend.SPEND_FILE_STEM), spark.range(0))
+    return spend.cost_per_conversion(data.visits(), spend.readable_spend(records))
+
+
 def day_drilldown(
     spark: SparkSession, data_dir: str, days: Sequence[datetime.date] = campaigns.DRILLDOWN_DAYS
 ) -> DataFrame:

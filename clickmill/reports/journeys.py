@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.feeds import KEY, ROW_NO
-from clickmill.functions.flags import conversion_flag, organic_flag, page
+from clickmill.functions.flags import contains_any, conversion_flag, organic_flag, page
 from clickmill.functions.parsing import nan_to_null, parse_day
 from clickmill.operators.joins import lookup_join
 from clickmill.operators.markov import Chain
@@ -18,6 +18,18 @@ from clickmill.runtime import materialize
 # A visit can cross midnight once; a session id that lives longer is a machine's.
 LONGEST_VISIT_DAYS = 2
 
+# The conversion actions by their step in a request: opening it, submitting it and being told of success.
+FUNNEL_ACTIONS = {
+    "opening": ("sub_open_dialog_click", "sub_car_claim_click", "sub_call_number_click"),
+    "submission": (
+        "sub_car_claim_submit_click",
+        "sub_car_request_submit_click",
+        "sub_callback_submit_click",
+        "sub_custom_question_submit_click",
+    ),
+    "success": ("sub_submit_success",),
+}
+
 _AFTER_ANY_HIT_NUMBER = 2**31
 _ORDER = ("number", ROW_NO)
 
@@ -119,6 +131,34 @@ def conversion_by_landing_page(hits: DataFrame, sessions: DataFrame) -> DataFram
     )
 
 
+def funnel_by_campaign(hits: DataFrame, sessions: DataFrame) -> DataFrame:
+    """For each campaign: its sessions, those that convert, and those that open, then submit, then succeed."""
+    places = {
+        kind: F.when(contains_any(F.col("event_action"), actions), F.struct(*_ORDER))
+        for kind, actions in FUNNEL_ACTIONS.items()
+    }
+    steps = materialize(_steps(hits, "event_action").where("target = 1").withColumns(places).select(KEY, *places))
+    # A submission counts if it lies after the first opening, and leads to success if it lies before the last one.
+    spans = materialize(steps.groupBy(KEY).agg(F.min("opening").alias("first"), F.max("success").alias("last")))
+    reached = (
+        lookup_join(steps, spans, [KEY])
+        .groupBy(KEY)
+        .agg(
+            F.expr("bool_or(opening IS NOT NULL) AS opened"),
+            F.expr("bool_or(submission > first) AS submitted"),
+            F.expr("bool_or(submission > first AND submission < last) AS succeeded"),
+        )
+    )
+    campaigns = sessions.groupBy(KEY).agg(F.min_by("utm_campaign", ROW_NO).alias("utm_campaign"))
+    visits = _steps(hits).select(KEY).distinct().join(reached, KEY, "left").join(campaigns, KEY, "left")
+    counts = [F.count_if(F.col(name)).alias(name) for name in ("opened", "submitted", "succeeded")]
+    return (
+        visits.groupBy("utm_campaign")
+        .agg(F.count("*").alias("sessions"), F.count("opened").alias("conversions"), *counts)
+        .withColumn("completion_rate", F.try_divide("succeeded", "opened"))
+    )
+
+
 def page_moves(hits: DataFrame) -> DataFrame:
     """Each hit up to its session's first conversion as a move: to success, to the next page or out."""
     walked = walk_groups(

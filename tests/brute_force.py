@@ -10,7 +10,7 @@ import statistics
 from collections import Counter, defaultdict
 from fnmatch import fnmatchcase
 
-from clickmill.feeds import CONVERSION_ACTIONS, FEEDS, HITS, ORGANIC_MEDIA, SESSIONS
+from clickmill.feeds import CONVERSION_ACTIONS, FEEDS, HITS, SESSIONS, USUAL_RULES
 from tests import datasets
 
 
@@ -42,8 +42,8 @@ def typed(name, value):
     return None if value is None else str(value)
 
 
-def converts(action) -> int:
-    return int(any(keyword in (action or "") for keyword in CONVERSION_ACTIONS))
+def converts(action, keywords=CONVERSION_ACTIONS) -> int:
+    return int(any(keyword in (action or "") for keyword in keywords))
 
 
 def feed_of(path):
@@ -89,7 +89,7 @@ def csv_tables(csv_files):
     return tables
 
 
-def clean(rows, feed):
+def clean(rows, feed, rules=USUAL_RULES):
     """The cleaned rows by session id, from raw rows in input order."""
     times, systems = defaultdict(list), {}
     for row in rows:
@@ -101,13 +101,18 @@ def clean(rows, feed):
 
     kept = {}
     for raw in rows:
-        row = {name: raw.get(name) for name in feed.clean.names} | {feed.date: day(raw[feed.date])}
+        written = raw[feed.date] or ""
+        if "dd.MM.yyyy" in rules.date_formats:
+            written = re.sub(r"\A(\d\d)\.(\d\d)\.(\d{4})\Z", r"\3-\2-\1", written)
+        row = {name: raw.get(name) for name in feed.clean.names} | {feed.date: day(written)}
         if feed is HITS:
-            row["target"] = converts(raw["event_action"])
+            row["target"] = converts(raw["event_action"], rules.keywords)
             row["hit_time"] = medians.get(raw["event_category"]) if is_missing(raw["hit_time"]) else raw["hit_time"]
         else:
-            row["organic_traff"] = int(raw["utm_medium"] in ORGANIC_MEDIA)
+            row["organic_traff"] = int(raw["utm_medium"] in rules.media)
             row["device_os_y"] = systems.get((raw["device_category"], raw["device_brand"]))
+            if rules.only_missing_os and raw["device_os"] not in (None, "(not set)"):
+                row["device_os_y"] = raw["device_os"]
         earlier = kept.get(row["session_id"])
         if None not in row.values() and (not earlier or (feed is HITS and row["target"] > earlier["target"])):
             kept[row["session_id"]] = row
@@ -121,11 +126,11 @@ class Store:
         stored = {feed: datasets.read(data_dir, f"stored_{feed.name}") if data_dir else [] for feed in FEEDS}
         self.tables = {feed: {row["session_id"]: row for row in rows} for feed, rows in stored.items()}
 
-    def merge(self, raw_rows_of):
+    def merge(self, raw_rows_of, rules=USUAL_RULES):
         """Clean and merge one batch, given as a function of the feed, and count the outcomes by feed."""
         outcomes = {feed: Counter() for feed in FEEDS}
         for feed, table in self.tables.items():
-            for key, row in clean(raw_rows_of(feed), feed).items():
+            for key, row in clean(raw_rows_of(feed), feed, rules).items():
                 if feed is SESSIONS and key not in self.tables[HITS]:
                     outcomes[feed]["orphans"] += 1
                 elif key in table and row[feed.flag] <= table[key][feed.flag]:

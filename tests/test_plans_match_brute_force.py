@@ -5,10 +5,10 @@ from collections import defaultdict
 
 import pytest
 
-from clickmill.feeds import HITS, SESSIONS
-from clickmill.plans import loading, merging, streams
+from clickmill.feeds import FEEDS, HITS, SESSIONS, USUAL_RULES
+from clickmill.plans import loading, merging, reporting, reporting_sql, shared_sql, streams
 from tests import brute_force, datasets
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(("plan", "feed"), [(loading.ingest_hit_drops, HITS), (loading.ingest_session_drops, SESSIONS)])
@@ -102,6 +102,47 @@ def test_warehouse_build(spark, any_data):
     assert_same_rows(loading.warehouse_build(spark, any_data), store.hits_with_sessions())
 
 
+def test_rebuild_under_other_rules(spark, any_data):
+    old, new, files = brute_force.Store(), brute_force.Store(), datasets.read(any_data, "drop_files")
+    for store, rules in ((old, USUAL_RULES), (new, loading.REVISED_RULES)):
+        store.merge(lambda feed: brute_force.in_order(any_data, f"{feed.name}_raw"), rules)
+        store.merge(lambda feed: brute_force.accepted(files, feed), rules)
+    expected = []
+    for feed in FEEDS:
+        for key in old.tables[feed] | new.tables[feed]:
+            if (a := old.tables[feed].get(key, {})) != (b := new.tables[feed].get(key, {})):
+                changed = ",".join(name for name in a if b and a[name] != b[name]) or None
+                expected.append(
+                    {
+                        "feed": feed.name,
+                        "session_id": key,
+                        "difference": "changed" if changed else "added" if b else "removed",
+                    }
+                    | {"changed_columns": changed, "old_flag": a.get(feed.flag), "new_flag": b.get(feed.flag)}
+                    | {"new_date": b.get(feed.date), "new_os": b.get("device_os_y")}
+                )
+    assert_same_rows(loading.rule_change_rebuild(spark, any_data), expected)
+
+
+def test_cost_per_conversion(spark, any_data):
+    targets, micros = defaultdict(list), defaultdict(list)
+    for visit in run_sql(any_data, f"FROM {shared_sql.VISITS}"):
+        targets[visit["hit_date"], visit["utm_campaign"]].append(visit["target"])
+    for _, record in brute_force.csv_tables(datasets.read(any_data, "csv_files"))["ad_spend"][1]:
+        if _is_bigint(record.get("cost_micros")):
+            micros[brute_force.day(record.get("spend_date")), record.get("utm_campaign")].append(record["cost_micros"])
+    busiest = {(row["date"], row["add_compain"]) for row in run_sql(any_data, reporting_sql.CAMPAIGN_DAILY_REPORT)}
+    expected = []
+    for key in filter(all, targets | micros):
+        cost, conversions = sum(map(int, micros[key])) / 1e6 if micros[key] else None, sum(targets[key])
+        expected.append(
+            {"date": key[0], "add_compain": key[1], "sessions": len(targets[key]), "value_target": conversions}
+            | {"in_top_six": key in busiest, "cost": cost}
+            | {"cost_per_conversion": cost / conversions if conversions and micros[key] else None}
+        )
+    assert_same_rows(reporting.campaign_cost_per_conversion(spark, any_data), expected)
+
+
 def test_delivery_ledger(spark, any_data):
     assert_same_rows(merging.catch_up_deliveries(spark, any_data), brute_force.ledger(any_data))
 
