@@ -60,8 +60,8 @@ def test_training_finds_the_terms_despite_many_copies_of_one_text(table):
     assert model.lexicon.weigh("nitwig") == 0 < model.lexicon.weigh("blokhead")
 
 
-def test_plan_is_accurate_on_held_out_labels(spark, sample_data):
-    folder = os.path.join(os.path.dirname(sample_data), "sf0.1")
+def test_plan_is_accurate_on_held_out_labels(spark, samples):
+    folder = os.path.join(samples, "sf0.1")
     labels, scored = dict(
         read_rows(folder, "labels", "doc_id", "toxic")
     ), plans.toxicity_scores(spark, folder).collect()
