@@ -5,7 +5,7 @@ its files and enters the ledger last. So a stopped job, run again, finds the sam
 """
 
 import datetime
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -46,12 +46,16 @@ def parse_drops(drops: DataFrame, inbox: str, strict: bool = False, stop_at_empt
 
 
 def record_drops(
-    warehouse: Warehouse, parsed: DataFrame, feeds: Sequence[Feed] = FEEDS, label: str | None = None
+    warehouse: Warehouse,
+    parsed: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
+    label: str | None = None,
+    unrelated: Container[str] = (),
 ) -> None:
     """Append accepted records to the raw tables and set broken files aside, each file once."""
     appends = [(warehouse.raw(feed.file_stem), json_drops.accepted_records(parsed, feed)) for feed in feeds]
     appends.append((warehouse.broken_drops, json_drops.broken_files(parsed)))
-    run_together(warehouse.spark, *(partial(table.append_files, rows, label) for table, rows in appends))
+    run_together(warehouse.spark, *(partial(table.append_files, rows, label, unrelated) for table, rows in appends))
 
 
 def ingest_feed(
@@ -97,15 +101,13 @@ def prepare_increment(
 
 def merge_increment(warehouse: Warehouse, increment: Increment, database: Database | None = None) -> None:
     """Record and merge a prepared batch, and enter its files in the ledger."""
-    [label] = increment.drops.agg(F.concat(F.lit("batch@"), _fingerprint(warehouse))).first()
-    run_together(
-        warehouse.spark,
-        lambda: record_drops(warehouse, increment.parsed),
-        lambda: warehouse.store.merge(increment.cleaned, label),
-    )
-    if database:
-        database.load(increment.cleaned)
-    warehouse.merged_files().append(increment.drops.to(json_drops.FILE_IDENTITY))
+
+    def merge(label: str) -> None:
+        warehouse.store.merge(increment.cleaned, label)
+        if database:
+            database.load(increment.cleaned)
+
+    _take_in(warehouse, increment.drops, increment.parsed, merge)
 
 
 def merge_deliveries(
@@ -146,12 +148,20 @@ def _merge_step(
             *(union_all([rows, _merged_records(warehouse, feed, first)]) for feed, rows in records.by_feed())
         )
 
-    def merge() -> None:
+    def merge(_: str) -> None:
         warehouse.store.merge_backlog(clean_batch(records, _INPUT_ORDER, [DELIVERY], rules=rules), labels, amend=amend)
 
-    [step] = drops.agg(_fingerprint(warehouse)).first()
-    run_together(warehouse.spark, merge, lambda: record_drops(warehouse, parsed, label=f"upsert-{step}"))
-    warehouse.merged_files().append(drops.to(json_drops.FILE_IDENTITY))
+    _take_in(warehouse, drops, parsed, merge)
+
+
+def _take_in(warehouse: Warehouse, drops: DataFrame, parsed: DataFrame, merge: Callable[[str], None]) -> None:
+    """Record the drops while `merge(label)` runs, and then enter them in the ledger under the same label."""
+    ledger, [label] = warehouse.merged_files(), drops.agg(_fingerprint(warehouse)).first()
+    finished = {commit.label for commit in ledger.commits()}
+    run_together(
+        warehouse.spark, partial(merge, label), partial(record_drops, warehouse, parsed, FEEDS, label, finished)
+    )
+    ledger.append(drops.to(json_drops.FILE_IDENTITY), label)
 
 
 def _records(parsed: DataFrame) -> Tables:

@@ -1,5 +1,6 @@
 """The layout of a warehouse folder: raw tables, the store, and what was set aside."""
 
+from collections.abc import Container
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +36,13 @@ class RawTable(Table):
         """The given columns, written as DDL, of the rows that came from drops."""
         return self.scan(self._appends(), StructType.fromDDL(columns))
 
-    def append_files(self, rows: DataFrame, label: str | None = None) -> None:
+    def append_files(self, rows: DataFrame, label: str | None = None, unrelated: Container[str] = ()) -> None:
         """Append rows from drop files, leaving out the files whose digest is in the table already.
 
-        A stream hands over each file once. So a batch labelled `<stream>-<number>` is compared only with
-        what others appended, and its cost does not grow with the stream's own past.
+        The commits with the `unrelated` labels are known to hold other files and are not read, so the cost of a
+        job's append does not grow with its own past.
         """
-        stream = label and label.rpartition("-")[0]
-        others = [commit for commit in self._appends() if commit.label.rpartition("-")[0] != stream]
+        others = [commit for commit in self._appends() if commit.label not in unrelated]
         if others:
             seen = materialize(self.scan(others, StructType.fromDDL(f"{DIGEST} bigint")).distinct())
             rows = rows.join(broadcast_if_small(seen), DIGEST, "left_anti").select(rows.columns)

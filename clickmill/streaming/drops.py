@@ -43,7 +43,8 @@ def append_drops(warehouse: Warehouse, inbox: str, **source_options: str | int)
     """
 
     def write_batch(drops: DataFrame, batch_id: int) -> None:
-        record_drops(warehouse, parse_drops(materialize(drops), inbox), label=f"append-{batch_label(batch_id)}")
+        *earlier, label = (f"append-{batch_label(number)}" for number in range(batch_id + 1))
+        record_drops(warehouse, parse_drops(materialize(drops), inbox), label=label, unrelated=set(earlier))
 
     return InboxStream(
         stream=json_drops.stream_drops(warehouse.spark, inbox, **source_options),
