@@ -3,13 +3,14 @@
 import math
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tests.datasets import SCHEMAS
 
 
 def rows_of(result) -> list[dict]:
-    return [row.asDict() for row in result.collect()] if isinstance(result, DataFrame) else list(result)
+    rows = result.collect() if isinstance(result, DataFrame) else result
+    return [row.asDict() if isinstance(row, Row) else row for row in rows]
 
 
 def tuples(df: DataFrame, *columns: str) -> list[tuple]:

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from clickmill import runtime
 from clickmill.runtime import SMALL_TABLE_SETTING, build_session
 from clickmill.sources.tables import CommitLog
 from clickmill.sources.warehouse import Warehouse
 from tests import datasets
+from tests.columns import COLUMNS, columns_of
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="session")
@@ -135,3 +138,24 @@ def any_data(request, queries_run):
     for plan in queries_run:
         for flaw, pattern in _DOES_NOT_SCALE.items():
             assert not re.search(pattern, plan), f"Found {flaw} in\n{plan}"
+
+
+@pytest.fixture
+def run_plan(spark, any_data, awkward_data, request, monkeypatch):
+    """Run a plan on `any_data`, check its columns and return its rows.
+
+    If it asks for the size of a table, it runs on the awkward data again as if that were large, for the same rows.
+    """
+    measured, input_bytes = [], runtime.input_bytes
+    monkeypatch.setattr(runtime, "input_bytes", lambda df: measured.append(df) or input_bytes(df))
+
+    def run(plan):
+        result = plan(spark, any_data)
+        assert columns_of(result) == COLUMNS[plan.__name__]
+        rows = result.collect()
+        if measured and any_data == awkward_data:
+            request.getfixturevalue("as_if_large")
+            assert_same_rows(plan(spark, any_data), rows)
+        return rows
+
+    return run

@@ -18,14 +18,14 @@ from tests.brute_force import is_missing
 from tests.compare import assert_same_rows, tuples
 
 
-def test_approximate_medians_lie_at_the_middle(spark, any_data):
+def test_approximate_medians_lie_at_the_middle(run_plan, any_data):
     hits = datasets.read(any_data, "hits_raw")
     known = defaultdict(list)
     for hit in hits:
         if hit["event_category"] is not None and not is_missing(hit["hit_time"]):
             known[hit["event_category"]].append(hit["hit_time"])
 
-    result = cleaning.approx_median_imputation(spark, any_data).collect()
+    result = run_plan(cleaning.approx_median_imputation)
     assert sorted(row.row_no for row in result) == sorted(hit["row_no"] for hit in hits if is_missing(hit["hit_time"]))
     fills = {(row.event_category, row.known_times, row.hit_time) for row in result}
     assert len(fills) == len({category for category, *_ in fills})
@@ -36,8 +36,8 @@ def test_approximate_medians_lie_at_the_middle(spark, any_data):
         assert max(sum(t < median for t in times), sum(t > median for t in times)) <= math.ceil(0.501 * count)
 
 
-def test_distinct_estimates(spark, any_data):
-    result = {(row.feed, row.column_name): row for row in profiling.approx_distinct_profile(spark, any_data).collect()}
+def test_distinct_estimates(run_plan, any_data):
+    result = {(row.feed, row.column_name): row for row in run_plan(profiling.approx_distinct_profile)}
     assert len(result) == sum(len(feed.raw) for feed in FEEDS)
     for feed in FEEDS:
         rows = datasets.read(any_data, f"{feed.name}_raw")
@@ -54,13 +54,13 @@ def test_distinct_estimate_of_a_key_never_exceeds_the_rows(spark):
         assert 0.97 * 300_000 <= row.distinct_estimate <= 300_000
 
 
-def test_frequent_values_are_exactly_those_above_the_share(spark, any_data):
+def test_frequent_values_are_exactly_those_above_the_share(run_plan, any_data):
     hits, expected = datasets.read(any_data, "hits_raw"), []
     for name in ("session_id", "hit_page_path", "hit_referer", "event_label"):
         counts = Counter(hit[name] for hit in hits if hit[name] is not None)
         total = counts.total()
         expected += [(name, value, total, count) for value, count in counts.items() if count * 200 >= total]
-    assert tuples(profiling.approx_frequent_values(spark, any_data)) == sorted(expected)
+    assert sorted(run_plan(profiling.approx_frequent_values)) == sorted(expected)
 
 
 def test_a_value_at_the_threshold_survives_a_flood_of_nulls_and_unique_values(spark):
@@ -69,13 +69,13 @@ def test_a_value_at_the_threshold_survives_a_flood_of_nulls_and_unique_values(sp
     assert tuples(sketches.frequent_values(values, ["v"])) == [("v", "early", 20_000, 100)]
 
 
-def test_campaign_reach(spark, any_data):
+def test_campaign_reach(run_plan, any_data):
     by_campaign = defaultdict(list)
     for row in datasets.read(any_data, "stored_sessions"):
         if row["utm_campaign"]:
             by_campaign[row["utm_campaign"]].append((row["visit_date"], row["client_id"]))
 
-    result = reporting.approx_campaign_reach(spark, any_data).collect()
+    result = run_plan(reporting.approx_campaign_reach)
     assert len(result) == sum(len({day for day, _ in visits}) for visits in by_campaign.values())
     for campaign, today, sessions, reach in result:
         visits = by_campaign[campaign]
@@ -90,11 +90,11 @@ def test_reach_spans_thirty_calendar_days_and_counts_an_empty_id(spark):
     assert tuples(reach, "visit_date", "reach_30d") == list(zip(days, [1, 2, 2], strict=True))
 
 
-def test_medium_overlap(spark, any_data):
+def test_medium_overlap(run_plan, any_data):
     audience = defaultdict(set)
     for row in datasets.read(any_data, "stored_sessions"):
         audience[row["utm_medium"]].add(row["client_id"])
-    result = tuples(reporting.approx_medium_overlap(spark, any_data))
+    result = sorted(run_plan(reporting.approx_medium_overlap))
     assert [row[:2] for row in result] == list(itertools.combinations(sorted(audience), 2))
     for a, b, either, both in result:
         union = len(audience[a] | audience[b])
@@ -115,7 +115,7 @@ def _assert_drawn_with(chances, draws):
         assert draws.count(keyword) == pytest.approx(len(draws) * chance, abs=spread)
 
 
-def test_keywords_are_drawn_in_proportion_within_every_device_category(spark, any_data):
+def test_keywords_are_drawn_in_proportion_within_every_device_category(run_plan, any_data):
     sessions = datasets.read(any_data, "sessions_raw")
     counts = Counter(row["utm_keyword"] for row in sessions if row["utm_keyword"] is not None)
     top = sorted(counts, key=lambda keyword: (-counts[keyword], keyword))[:3]
@@ -123,7 +123,7 @@ def test_keywords_are_drawn_in_proportion_within_every_device_category(spark, an
     parts = zip(top, (0.875, 0.075, 0.05), strict=False)
     chances = {keyword: (counts[keyword] + tail * part) / counts.total() for keyword, part in parts}
 
-    result = {row.row_no: row for row in cleaning.keyword_weighted_fill(spark, any_data).collect()}
+    result = {row.row_no: row for row in run_plan(cleaning.keyword_weighted_fill)}
     assert len(result) == len(sessions)
     draws = defaultdict(list)
     for row in sessions:

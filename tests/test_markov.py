@@ -47,7 +47,7 @@ def chain_of(spark, walks, **settings):
     return Chain(spark.createDataFrame(moves, "state string, next_state string, success int"), **settings)
 
 
-def test_page_chances(spark, any_data):
+def test_page_chances(run_plan, any_data):
     sessions = defaultdict(list)
     hits = [hit for hit in datasets.read(any_data, "hits_raw") if None not in (hit["session_id"], hit["hit_page_path"])]
     for hit in sorted(hits, key=lambda hit: (hit["hit_number"] is None, hit["hit_number"] or 0, hit["row_no"])):
@@ -58,10 +58,10 @@ def test_page_chances(spark, any_data):
 
     solved, moves = chances(walks), Counter(page for walk in walks for page in walk[:-1])
     expected = [{"page": page, "moves": count, "chance": solved[page]} for page, count in moves.items()]
-    assert_same_rows(journeys.page_conversion_chance(spark, any_data), expected)
+    assert_same_rows(run_plan(journeys.page_conversion_chance), expected)
 
 
-def test_campaign_removal_effects(spark, any_data):
+def test_campaign_removal_effects(run_plan, any_data):
     in_order = "ORDER BY client_id, visit_date, visit_time, session_id"
     visits = run_sql(any_data, f"SELECT * FROM stored_hits JOIN stored_sessions USING (session_id) {in_order}")
     walks = []
@@ -79,7 +79,7 @@ def test_campaign_removal_effects(spark, any_data):
         {"utm_campaign": name, "removal_effect": effect, "credited_conversions": conversions * effect / total}
         for name, effect in effects.items()
     ]
-    assert_same_rows(journeys.markov_attribution(spark, any_data), expected)
+    assert_same_rows(run_plan(journeys.markov_attribution), expected)
 
 
 def test_a_chain_of_several_blocks_reaches_the_same_limits(spark):

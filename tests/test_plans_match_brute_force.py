@@ -6,17 +6,17 @@ from collections import defaultdict
 import pytest
 
 from clickmill.feeds import FEEDS, HITS, SESSIONS, USUAL_RULES
-from clickmill.plans import loading, merging, reporting, reporting_sql, shared_sql, streams
+from clickmill.plans import cleaning, loading, merging, reporting, reporting_sql, shared_sql, streams
 from tests import brute_force, datasets
 from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(("plan", "feed"), [(loading.ingest_hit_drops, HITS), (loading.ingest_session_drops, SESSIONS)])
-def test_ingested_records(spark, any_data, plan, feed):
-    assert_same_rows(plan(spark, any_data), brute_force.accepted(datasets.read(any_data, "drop_files"), feed))
+def test_ingested_records(run_plan, any_data, plan, feed):
+    assert_same_rows(run_plan(plan), brute_force.accepted(datasets.read(any_data, "drop_files"), feed))
 
 
-def test_file_audit(spark, any_data):
+def test_file_audit(run_plan, any_data):
     expected = []
     for file in datasets.read(any_data, "drop_files"):
         feed, lists = brute_force.feed_of(file["file_path"]), brute_force.record_lists(file["body"])
@@ -28,10 +28,10 @@ def test_file_audit(spark, any_data):
             row.update(status="ok", records=records, accepted=accepted)
             row.update(skipped=records - accepted, after_empty_list=late)
         expected.append(row)
-    assert_same_rows(loading.drop_file_audit(spark, any_data), expected)
+    assert_same_rows(run_plan(loading.drop_file_audit), expected)
 
 
-def test_key_drift(spark, any_data):
+def test_key_drift(run_plan, any_data):
     deliveries = defaultdict(list)
     for file in datasets.read(any_data, "drop_files"):
         for record in sum(brute_force.record_lists(file["body"]) or [], []):
@@ -45,14 +45,14 @@ def test_key_drift(spark, any_data):
                 | {"present": len(values), "absent": len(records) - len(values)}
                 | {"null_values": sum(brute_force.is_missing(value) or value == "NaN" for value in values)}
             )
-    assert_same_rows(loading.drop_key_drift(spark, any_data), expected)
+    assert_same_rows(run_plan(loading.drop_key_drift), expected)
 
 
 def _is_bigint(text):
     return re.fullmatch(r"[+-]?[0-9]+", text or "") and -(2**63) <= int(text) < 2**63
 
 
-def test_landed_csv_tables(spark, any_data):
+def test_landed_csv_tables(run_plan, any_data):
     expected = []
     for stem, (names, records) in brute_force.csv_tables(datasets.read(any_data, "csv_files")).items():
         for name in names:
@@ -63,21 +63,30 @@ def test_landed_csv_tables(spark, any_data):
                 | {"row_count": len(texts), "null_count": texts.count(None)}
                 | {"distinct_count": len(set(map(int, texts)) if integers else set(texts) - {None})}
             )
-    assert_same_rows(loading.raw_csv_landing(spark, any_data), expected)
+    assert_same_rows(run_plan(loading.raw_csv_landing), expected)
 
 
 @pytest.mark.parametrize(("plan", "feed"), [(loading.csv_hits_typed, HITS), (loading.csv_sessions_typed, SESSIONS)])
-def test_typed_csv_snapshot(spark, any_data, plan, feed):
+def test_typed_csv_snapshot(run_plan, any_data, plan, feed):
     _, records = brute_force.csv_tables(datasets.read(any_data, "csv_files"))[feed.file_stem]
     expected = [
         {name: brute_force.typed(name, values.get(name)) for name in feed.raw.names}
         | {"file_path": path, feed.date: brute_force.day(values.get(feed.date))}
         for path, values in records
     ]
-    assert_same_rows(plan(spark, any_data), expected)
+    assert_same_rows(run_plan(plan), expected)
 
 
-def test_history_from_csv_files(spark, any_data):
+def test_rejected_rows_are_set_aside_whole(spark, awkward_data, warehouse):
+    listed = cleaning.cleaning_rejects(spark, awkward_data, warehouse.path).collect()
+    for feed in FEEDS:
+        numbers = {row.row_no for row in listed if row.feed == feed.name}
+        expected = [row for row in datasets.read(awkward_data, f"{feed.name}_raw") if row["row_no"] in numbers]
+        assert expected
+        assert_same_rows(warehouse.quarantine(f"rejected_{feed.name}").read().select(*expected[0]), expected)
+
+
+def test_history_from_csv_files(run_plan, any_data):
     tables = brute_force.csv_tables(sorted(datasets.read(any_data, "csv_files"), key=lambda file: file["file_path"]))
 
     def raw_rows(feed):
@@ -86,23 +95,23 @@ def test_history_from_csv_files(spark, any_data):
 
     store = brute_force.Store()
     store.merge(raw_rows)
-    assert_same_rows(loading.csv_history_load(spark, any_data), store.hits_with_sessions())
+    assert_same_rows(run_plan(loading.csv_history_load), store.hits_with_sessions())
 
 
-def test_incremental_load(spark, any_data):
+def test_incremental_load(run_plan, any_data):
     store, files = brute_force.Store(any_data), datasets.read(any_data, "drop_files")
     store.merge(lambda feed: brute_force.accepted(files, feed))
-    assert_same_rows(loading.incremental_load(spark, any_data), store.hits_with_sessions())
+    assert_same_rows(run_plan(loading.incremental_load), store.hits_with_sessions())
 
 
-def test_warehouse_build(spark, any_data):
+def test_warehouse_build(run_plan, any_data):
     store, files = brute_force.Store(), datasets.read(any_data, "drop_files")
     store.merge(lambda feed: brute_force.in_order(any_data, f"{feed.name}_raw"))
     store.merge(lambda feed: brute_force.accepted(files, feed))
-    assert_same_rows(loading.warehouse_build(spark, any_data), store.hits_with_sessions())
+    assert_same_rows(run_plan(loading.warehouse_build), store.hits_with_sessions())
 
 
-def test_rebuild_under_other_rules(spark, any_data):
+def test_rebuild_under_other_rules(run_plan, any_data):
     old, new, files = brute_force.Store(), brute_force.Store(), datasets.read(any_data, "drop_files")
     for store, rules in ((old, USUAL_RULES), (new, loading.REVISED_RULES)):
         store.merge(lambda feed: brute_force.in_order(any_data, f"{feed.name}_raw"), rules)
@@ -121,10 +130,10 @@ def test_rebuild_under_other_rules(spark, any_data):
                     | {"changed_columns": changed, "old_flag": a.get(feed.flag), "new_flag": b.get(feed.flag)}
                     | {"new_date": b.get(feed.date), "new_os": b.get("device_os_y")}
                 )
-    assert_same_rows(loading.rule_change_rebuild(spark, any_data), expected)
+    assert_same_rows(run_plan(loading.rule_change_rebuild), expected)
 
 
-def test_cost_per_conversion(spark, any_data):
+def test_cost_per_conversion(run_plan, any_data):
     targets, micros = defaultdict(list), defaultdict(list)
     for visit in run_sql(any_data, f"FROM {shared_sql.VISITS}"):
         targets[visit["hit_date"], visit["utm_campaign"]].append(visit["target"])
@@ -140,17 +149,17 @@ def test_cost_per_conversion(spark, any_data):
             | {"in_top_six": key in busiest, "cost": cost}
             | {"cost_per_conversion": cost / conversions if conversions and micros[key] else None}
         )
-    assert_same_rows(reporting.campaign_cost_per_conversion(spark, any_data), expected)
+    assert_same_rows(run_plan(reporting.campaign_cost_per_conversion), expected)
 
 
-def test_delivery_ledger(spark, any_data):
-    assert_same_rows(merging.catch_up_deliveries(spark, any_data), brute_force.ledger(any_data))
+def test_delivery_ledger(run_plan, any_data):
+    assert_same_rows(run_plan(merging.catch_up_deliveries), brute_force.ledger(any_data))
 
 
-def test_streamed_upsert(spark, any_data):
+def test_streamed_upsert(run_plan, any_data):
     expected = brute_force.store_after_each_delivery(any_data).hits_with_sessions()
-    assert_same_rows(streams.stream_drop_upsert(spark, any_data), expected)
+    assert_same_rows(run_plan(streams.stream_drop_upsert), expected)
 
 
-def test_streamed_raw_append(spark, any_data):
-    assert_same_rows(streams.stream_raw_append(spark, any_data), brute_force.lateness(any_data))
+def test_streamed_raw_append(run_plan, any_data):
+    assert_same_rows(run_plan(streams.stream_raw_append), brute_force.lateness(any_data))
