@@ -41,6 +41,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
 
 
+def per_document(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus: it is never broadcast, and joined texts are not sorted."""
+    return lookup.hint("shuffle_hash")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a helper column that clashes with none of the caller's."""
     taken = {column.lower() for column in df.columns}

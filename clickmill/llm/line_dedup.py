@@ -49,7 +49,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
 
     suspected = suspected_repeats(hashed).groupBy(*key).agg(F.collect_list("line").alias("line"))
     pick_keys = F.arrow_udf(_pick_keys, "array<string>").asNondeterministic()
-    fetched = rows.join(suspected, list(key)).withColumn("key", pick_keys("text", "line"))
+    fetched = rows.join(frames.per_document(suspected), list(key)).withColumn("key", pick_keys("text", "line"))
     suspects = frames.save(fetched.select(*key, F.inline(F.arrays_zip("line", "key"))))
 
     keeper = (F.min if keep == "first" else F.max)("doc_id").alias("keeper")
@@ -67,7 +67,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
             "n_dropped": F.coalesce(F.array_size(found["lines"]), F.lit(0)).cast("long"),
         }
 
-    return frames.attach(docs, dropped, key, columns)
+    return frames.attach(docs, frames.per_document(dropped), key, columns)
 
 
 def suspected_repeats(hashed: DataFrame) -> DataFrame:

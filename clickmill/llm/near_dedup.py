@@ -58,7 +58,9 @@ def drop_near_duplicates(
     fates = frames.save(surplus.union(repeated).groupBy("doc_id").agg(F.max("goes").alias("goes")))
 
     goes, version = frames.unused_name(docs, "goes"), frames.unused_name(docs, "version")
-    marked = frames.attach(docs, fates, {"doc_id": key["doc_id"]}, lambda found: {goes: found["goes"]})
+    marked = frames.attach(
+        docs, frames.per_document(fates), {"doc_id": key["doc_id"]}, lambda found: {goes: found["goes"]}
+    )
     kept = marked.where(F.col(goes).isNull())
     if fates.where("NOT goes").count():
         repeats = marked.where(~F.col(goes)).withColumn(version, key["version"])
