@@ -15,6 +15,9 @@ from clickmill.llm.arrays import groups, runs
 PAGES = "shard int, page binary"
 
 _RECORDS_PER_PAGE = 1 << 14
+# A page is stored field by field. Up to this width a field is also stored byte by byte, which brings the like bytes
+# of numbers and of sorted strings together. Longer text compresses better as it is.
+_WIDEST_SPLIT_FIELD = 32
 
 
 def to_pages(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
@@ -22,9 +25,8 @@ def to_pages(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(shards, kind="stable")
     records, shards = records.take(order), shards[order]
     starts = np.union1d(runs(shards)[0], np.arange(0, len(records), _RECORDS_PER_PAGE))
-    # Byte by byte rather than record by record, alike values stand together and compress well.
-    table, compress = records.view(np.uint8).reshape(-1, records.itemsize), zstandard.ZstdCompressor(1).compress
-    pages = [compress(table[start:end].T.tobytes()) for start, end in zip(starts, [*starts[1:], len(records)])]
+    compress = zstandard.ZstdCompressor(3).compress
+    pages = [compress(b"".join(field.tobytes() for field in _fields(part))) for part in np.split(records, starts)[1:]]
     return pa.record_batch({"shard": pa.array(shards[starts], pa.int32()), "page": pa.array(pages, pa.binary())})
 
 
@@ -33,8 +35,19 @@ def from_pages(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[
     decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for page in batch["page"].to_pylist():
-            columns = np.frombuffer(decompress(page), np.uint8).reshape(record.itemsize, -1)
-            yield columns.T.copy().view(record).ravel()
+            data = np.frombuffer(decompress(page), np.uint8)
+            records = np.empty(len(data) // record.itemsize, record)
+            for field in _fields(records):
+                field[:], data = data[: field.size].reshape(field.shape), data[field.size :]
+            yield records
+
+
+def _fields(records: np.ndarray) -> Iterator[np.ndarray]:
+    """Views of the records' bytes, in the order in which a page stores them."""
+    table = records.view(np.uint8).reshape(-1, records.itemsize)
+    for kind, start in records.dtype.fields.values():
+        field = table[:, start : start + kind.itemsize]
+        yield field.T if kind.itemsize <= _WIDEST_SPLIT_FIELD else field
 
 
 def map_shards(

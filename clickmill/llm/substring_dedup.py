@@ -71,7 +71,8 @@ def _repeated_windows(rows: DataFrame, sampling: Sampling, batches: int, hot_cou
     with scratch_scope() as keep:
         for low, high in zip([None, *bounds], [*bounds, None]):
             batch = rows if low is None else rows.where(F.col("doc_id") > low)
-            index.add((batch if high is None else batch.where(F.col("doc_id") <= high)).select("doc_id", "text"))
+            batch = batch if high is None else batch.where(F.col("doc_id") <= high)
+            index.add(batch.select("doc_id", "text"), is_last=high is None)
         matches = keep(frames.save, index.matches().groupBy("doc_id").agg(F.collect_set("place").alias("places")))
         hot = rows.sparkSession.sparkContext.broadcast(index.hot_routes())
 

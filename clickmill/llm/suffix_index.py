@@ -51,18 +51,22 @@ class SuffixIndex:
         self._entry = np.dtype([("head", f"S{sampling.head}"), ("doc_id", "i8"), ("place", "i4"), ("count", "i4")])
         self._findings: list[DataFrame] = []
 
-    def add(self, batch: DataFrame) -> None:
-        """Index a batch of `doc_id` and binary `text`, both without nulls, and note what it shares with all so far."""
+    def add(self, batch: DataFrame, is_last: bool = False) -> None:
+        """Index a batch of `doc_id` and binary `text`, both without nulls, and note what it shares with all so far.
+
+        No batch will be scanned against the last one, so its suffix array need not be stored.
+        """
         self.compact()
         arrays = [batch.mapInArrow(functools.partial(_sort_suffixes, self._sampling, self._entry, self.shards), PAGES)]
         arrays += [level.pages for level in self.levels]
         numbered = functools.reduce(
             DataFrame.union, (pages.withColumn("array", F.lit(n)) for n, pages in enumerate(arrays))
         )
-        scan = functools.partial(_merge_scan, self._entry, len(arrays), self._hot_count)
+        scan = functools.partial(_merge_scan, self._entry, len(arrays), self._hot_count, is_last)
         findings = frames.save(map_shards(numbered, self.shards, scan, _FINDINGS_DDL))
         self._findings.append(findings)
-        self.levels.append(Level(1, findings.select("shard", "page").dropna()))
+        if not is_last:
+            self.levels.append(Level(1, findings.select("shard", "page").dropna()))
 
     def compact(self) -> None:
         """Merge levels of equal size. This waits for the next batch, since only its scan gains by it."""
@@ -129,7 +133,7 @@ def _merge_levels(entry: np.dtype, shard: int, pages: list[pa.RecordBatch]) -> I
 
 
 def _merge_scan(
-    entry: np.dtype, n_arrays: int, hot_count: int, shard: int, pages: list[pa.RecordBatch]
+    entry: np.dtype, n_arrays: int, hot_count: int, is_last: bool, shard: int, pages: list[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Finish one shard of the new suffix array, and walk each level's pages along it to find equal heads."""
 
@@ -157,7 +161,8 @@ def _merge_scan(
             yield report(met[met["count"] == 1])
     yield report(new.take(np.flatnonzero(totals > 1)))
     yield _findings(pa.record_batch({"hot": route(heads[totals >= hot_count]).astype(np.int64)}))
-    yield _findings(to_pages(new, np.full(len(new), shard)))
+    if not is_last:
+        yield _findings(to_pages(new, np.full(len(new), shard)))
 
 
 def _findings(some: pa.RecordBatch) -> pa.RecordBatch:
