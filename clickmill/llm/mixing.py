@@ -63,8 +63,8 @@ def draw(docs: DataFrame, plan: DataFrame, source: str = "source") -> DataFrame:
     """Each row as often as the plan draws it, with its `epoch` from 0, its `source_weight` and its `position`.
 
     Sorted by position, from 0 to about 1, the sources are interleaved by their weights, and each pass over a source
-    visits its blocks in another order. Rows of a source that share an id, or have none, are drawn together. An
-    empty table stays empty.
+    visits its blocks in another order. Rows of a source that share an id, or have none, are drawn together. A
+    source that the plan lacks is not drawn, and an empty table stays empty.
     """
 
     def draws(own: Column) -> dict[str, Column]:
