@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("clickmill-tests", settings)
     session.sparkContext.setLogLevel("OFF")
