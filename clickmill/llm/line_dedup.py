@@ -1,31 +1,28 @@
 """Dropping the lines that many documents share, found with a once-seen and a twice-seen Bloom filter.
 
-1. A scan reduces each line to a hash. The filters are sized by the number of lines and cut into shards, so no
-   machine holds one whole. A hash enters the twice-seen filter if the once-seen filter has it already.
-2. A line whose hash is in the twice-seen filter is a suspect. Most lines are not, and their text is never grouped.
+1. A scan reduces each line to a hash, and the hashes fill the two sharded filters.
+2. A second scan looks each line up in a copy of the twice-seen filter that is folded to a bounded size. Only the
+   lines in it, the suspects, leave the scan. If more lines repeat than that copy can tell from the others, the
+   suspects are looked up in the sharded filter too.
 3. The suspects are grouped by their real keys, which confirms the repeats and picks the document that keeps them.
    So an error of the filters costs a little work and changes no result.
-
-All bits of a hash lie in one 64-bit word. That makes a filter a table of words, and a lookup in it a join.
 """
 
 import functools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm import frames
-from clickmill.llm.arrays import groups, hash_strings, slices, text_function
+from clickmill.llm.arrays import hash_strings, slices, text_function
+from clickmill.llm.bloom import may_hold, twice_seen
 
-_HASHES_PER_WORD = 4
-_WORDS_PER_SHARD = 1 << 10
-# The low bits of a hash, six from each of these places on, name its bits in a word. The others name the word.
-_BIT_PLACES = (0, 6, 12, 18)
-_WORD_PLACE = 24
+# The bound on the broadcast filter, a power of two: 64 MB, which is enough for 33 million distinct repeated lines.
+MAX_BROADCAST_WORDS = 1 << 23
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, keep: str = "first") -> DataFrame:
@@ -42,15 +39,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     if keep not in ("first", "last") or min_docs < 2 or min_chars < 1:
         raise ValueError("Keep the 'first' or the 'last' of at least two documents, for keys that are not empty.")
     key = frames.row_key()
-    rows = docs.select(*frames.named(key), frames.text().alias("text")).where("doc_id IS NOT NULL")
-    hash_lines = text_function(functools.partial(_hash_lines, min_chars), "array<long>")
-    lines = rows.withColumn("hashes", hash_lines("text")).select(*key, F.posexplode("hashes").alias("line", "hash"))
-    hashed = frames.save(lines.where("hash IS NOT NULL"))
-
-    suspected = suspected_repeats(hashed).groupBy(*key).agg(F.collect_list("line").alias("line"))
-    pick_keys = F.arrow_udf(_pick_keys, "array<string>").asNondeterministic()
-    fetched = rows.join(frames.per_document(suspected), list(key)).withColumn("key", pick_keys("text", "line"))
-    suspects = frames.save(fetched.select(*key, F.inline(F.arrays_zip("line", "key"))))
+    suspects = frames.save(suspected_lines(docs, min_chars))
 
     keeper = (F.min if keep == "first" else F.max)("doc_id").alias("keeper")
     holders = suspects.groupBy("key").agg(keeper, F.count_distinct("doc_id").alias("docs"))
@@ -70,74 +59,55 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     return frames.attach(docs, frames.per_document(dropped), key, columns)
 
 
-def suspected_repeats(hashed: DataFrame) -> DataFrame:
-    """The rows whose `hash` is in the twice-seen filter: all that repeat, and about one in a hundred others."""
-    words = hashed.count() // _HASHES_PER_WORD + 1
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in _BIT_PLACES))
-    probes = hashed.withColumns({"word": F.shiftrightunsigned("hash", _WORD_PLACE) % words, "mask": mask})
-
-    sightings = probes.select("word", "mask").mapInArrow(_fold_repeats, "word long, mask long, times long")
-    sharded = sightings.withColumn("shard", F.expr(f"word DIV {_WORDS_PER_SHARD}")).repartition("shard")
-    twice = frames.save(sharded.sortWithinPartitions("shard").mapInArrow(_fill_filters, "word long, bits long"))
-    return probes.join(twice, "word").where("bits & mask = mask").select(*hashed.columns)
-
-
-def _fold_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Let each batch send a hash only once, so that a line in every document does not flood its shard."""
-    for batch in batches:
-        counted = pa.table(batch).group_by(["word", "mask"], use_threads=False).aggregate([([], "count_all")])
-        yield from counted.rename_columns({"count_all": "times"}).to_batches()
-
-
-def _fill_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Build both filters of each shard, and return the words of the twice-seen one that have a bit set."""
-    for shard, parts in groups(batches, "shard"):
-        once, twice = np.zeros((2, _WORDS_PER_SHARD), np.int64)
-        for part in parts:
-            words, masks = part["word"].to_numpy() % _WORDS_PER_SHARD, part["mask"].to_numpy()
-            seen = (part["times"].to_numpy() > 1) | (once[words] & masks == masks)
-            # A part is looked up before it is entered, so its own repeats are found by sorting.
-            order = np.lexsort((masks, words))
-            seen[order[1:]] |= (np.diff(words[order]) == 0) & (np.diff(masks[order]) == 0)
-            np.bitwise_or.at(twice, words[seen], masks[seen])
-            np.bitwise_or.at(once, words, masks)
-        used = np.flatnonzero(twice)
-        yield pa.record_batch({"word": used + shard * _WORDS_PER_SHARD, "bits": twice[used]})
-
+def suspected_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The row key, the `line` number and the `key` of every long line that occurs twice, and of a few others."""
+    key = frames.row_key()
+    rows = docs.select(*frames.named(key), frames.text().alias("text")).where("doc_id IS NOT NULL")
+    hash_lines = text_function(functools.partial(_hash_lines, min_chars), "array<long>")
+    hashed = rows.select(hash_lines("text").alias("hashes")).select(F.explode("hashes").alias("hash"))
+    twice = twice_seen(frames.save(hashed))
 
-def _keys(lines: pa.Array) -> pa.Array:
-    return pc.ascii_lower(pc.ascii_trim_whitespace(lines))
+    needed = twice.needed_size()
+    folded = docs.sparkSession.sparkContext.broadcast(twice.fold(min(needed, MAX_BROADCAST_WORDS)))
+    look_up = functools.partial(_look_up_lines, min_chars, folded)
+    found = text_function(look_up, "array<struct<line int, hash long, key string>>")
+    suspects = rows.withColumn("found", found("text")).select(*key, F.inline("found"))
+    return (twice.suspects(suspects) if needed > MAX_BROADCAST_WORDS else suspects).drop("hash")
 
 
-def _hash_lines(min_chars: int, texts: pa.Array) -> pa.Array:
-    """For each text, the hash of every line's key, or null where the key is too short."""
+def _long_lines(min_chars: int, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The keys that are long enough, their places among all lines, and the offsets of the texts among all lines."""
     lines = pc.split_pattern(texts, "\n")
-    keys = _keys(lines.values)
-    hashes = pa.array(hash_strings(keys).view(np.int64), mask=pc.utf8_length(keys).to_numpy() < min_chars)
-    return pa.ListArray.from_arrays(lines.offsets, hashes)
+    keys = pc.ascii_lower(pc.ascii_trim_whitespace(lines.values))
+    places = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
+    return keys.take(places), places, lines.offsets.to_numpy()
 
 
-def _places(lines: pa.ListArray, numbers: pa.ListArray) -> np.ndarray:
-    """Where the numbered lines of each text lie among all lines."""
-    return lines.offsets.to_numpy()[pc.list_parent_indices(numbers).to_numpy()] + numbers.flatten().to_numpy()
-
+def _hash_lines(min_chars: int, texts: pa.Array) -> pa.Array:
+    keys, places, offsets = _long_lines(min_chars, texts)
+    return pa.ListArray.from_arrays(np.searchsorted(places, offsets), hash_strings(keys).view(np.int64))
 
-def _pick_keys(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-    def picked(part: slice) -> pa.Array:
-        lines = pc.split_pattern(texts[part], "\n")
-        return _keys(lines.values.take(_places(lines, numbers[part])))
 
-    return pa.ListArray.from_arrays(numbers.offsets, pa.concat_arrays(list(map(picked, slices(texts)))))
+def _look_up_lines(min_chars: int, folded: Broadcast, texts: pa.Array) -> pa.Array:
+    """For each text, the number, hash and key of its lines that are in the folded filter."""
+    keys, places, offsets = _long_lines(min_chars, texts)
+    hashes = hash_strings(keys)
+    chosen = np.flatnonzero(may_hold(folded.value, hashes))
+    per_text = np.searchsorted(places[chosen], offsets)
+    numbers = places[chosen] - np.repeat(offsets[:-1], np.diff(per_text))
+    columns = [numbers.astype(np.int32), hashes[chosen].view(np.int64), keys.take(chosen)]
+    return pa.ListArray.from_arrays(per_text, pa.StructArray.from_arrays(columns, ["line", "hash", "key"]))
 
 
 def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
     """The texts without the numbered lines, and null where the numbers are null."""
 
     def rewritten(part: slice) -> pa.Array:
-        lines = pc.split_pattern(texts[part], "\n")
-        kept = np.delete(np.arange(len(lines.values)), _places(lines, numbers[part]))
-        offsets = np.searchsorted(kept, lines.offsets.to_numpy())
-        left = pa.ListArray.from_arrays(offsets, lines.values.take(kept), mask=numbers[part].is_null())
+        lines, going = pc.split_pattern(texts[part], "\n"), numbers[part]
+        offsets = lines.offsets.to_numpy()
+        places = offsets[pc.list_parent_indices(going).to_numpy()] + going.flatten().to_numpy()
+        kept = np.delete(np.arange(len(lines.values)), places)
+        left = pa.ListArray.from_arrays(np.searchsorted(kept, offsets), lines.values.take(kept), mask=going.is_null())
         return pc.binary_join(left, pa.scalar("\n", texts.type))
 
     return pa.concat_arrays(list(map(rewritten, slices(texts))))

@@ -1,11 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.llm import plans
-from clickmill.llm.line_dedup import drop_repeated_lines, suspected_repeats
-from tests.compare import assert_same_rows
+from clickmill.llm import bloom, line_dedup, plans
+from clickmill.llm.line_dedup import drop_repeated_lines, suspected_lines
+from tests.compare import assert_same_rows, tuples
 from tests.llm import brute_force
 from tests.llm.corpora import prose, read_rows, with_odd_rows
 
@@ -21,9 +22,8 @@ def test_plan_matches_brute_force(spark, sample_data):
 def test_odd_rows_hot_lines_and_clashing_columns(table, as_if_large, configure, keep, keeper):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     rng = random.Random(1)
-    stock = [prose(rng, rng.randint(1, 4)) for _ in range(150)] + [
-        "", "é" * 9, "é" * 10, "É" * 10, "hot line of text"
-    ] * 9
+    stock = [prose(rng, rng.randint(1, 4)) for _ in range(150)]
+    stock += ["", "é" * 9, "é" * 10, "É" * 10, "hot line of text"] * 9
 
     def line():
         return rng.choice([str, str.upper, "\t {}\r".format, "\u00a0{}".format])(rng.choice(stock))
@@ -36,10 +36,29 @@ def test_odd_rows_hot_lines_and_clashing_columns(table, as_if_large, configure,
 
 def test_the_filters_pass_every_repeat_and_few_others(spark):
     hashed = spark.range(100_000).union(spark.range(500)).withColumn("hash", F.xxhash64("id"))
-    suspects = suspected_repeats(hashed)
+    twice = bloom.twice_seen(hashed)
+    suspects = twice.suspects(hashed)
     assert suspects.where("id < 500").count() == 1000
     assert suspects.where("id >= 500").count() < 1000
 
+    ids, hashes = (column.to_numpy() for column in hashed.toArrow().columns)
+    folded = twice.fold(twice.needed_size())
+    held = bloom.may_hold(folded, hashes.view(np.uint64))
+    assert len(folded) < twice.size / 100
+    assert held[ids < 500].all() and held[ids >= 500].sum() < 1000
+
+
+@pytest.mark.parametrize("max_words", [line_dedup.MAX_BROADCAST_WORDS, 1])
+def test_only_suspects_are_passed_on_however_small_the_broadcast(table, monkeypatch, queries_run, max_words):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_WORDS", max_words)
+    rng = random.Random(2)
+    shared = [prose(rng, 9) for _ in range(200)]
+    texts = ["\n".join(["short", *(prose(rng, 9) for _ in range(10)), line]) for line in shared * 2]
+    found = set(tuples(suspected_lines(table(enumerate(texts)), 10), "doc_id", "line", "key"))
+    repeats = {(doc_id, 11, line) for doc_id, line in enumerate(shared * 2)}
+    assert repeats <= found and len(found - repeats) < 60
+    assert ("Exchange" in queries_run[-1]) == (max_words == 1)
+
 
 def test_empty_tables_and_tables_without_a_long_line(table):
     assert drop_repeated_lines(table([])).collect() == []
