@@ -7,8 +7,9 @@
 3. Lists with the same first member form a *neighbourhood*, so that a text travels once for many lists. A task counts
    the collisions in a neighbourhood by prefix and skip merging, confirms matches on the full sets, and returns one
    link for each document instead of pairs.
-4. A neighbourhood too large for a task is first joined in random blocks, which connects its near copies at linear
-   cost. What stays outside its largest component is then joined with all of it, block by block, so no link is lost.
+4. A neighbourhood too large for a task first loses its *loners*, which have too many shingles of their own for any
+   link, as pages made from one template do. The others are joined in random blocks, which connects near copies at
+   linear cost. What stays outside the largest component is then joined with all, block by block, so no link is lost.
 """
 
 import functools
@@ -96,10 +97,13 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, bl
     copies = frames.save(linkable.join(copied, "digest").select("doc_id", "linked_id"))
 
     members = _with_texts(_neighbourhoods(originals, similarity.min_collisions), docs)
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
-    large = frames.save(sizes.where("blocks > 1"))
+    large = _large_neighbourhoods(members, block_bytes)
+    any_large = large.count() > 0
+    if any_large and (loners := _loners(members, large, similarity)).count():
+        members = _without_loners(members, large, loners)
+        large = _large_neighbourhoods(members, block_bytes)
     components = connected_components(copies.union(_join_tiles(_random_tiles(members, large), similarity)))
-    if not large.count():
+    if not any_large:
         return components
 
     crowded = members.join(broadcast_if_small(large), "leader", "left_semi").join(components, "doc_id", "left")
@@ -132,6 +136,41 @@ def _with_texts(neighbourhoods: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _large_neighbourhoods(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The `leader` and the number of `blocks` of each neighbourhood that fills more than one."""
+    sizes = members.groupBy("leader").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
+    return frames.save(sizes.where("blocks > 1"))
+
+
+def _loners(members: DataFrame, large: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `version` of each document that cannot have a link within a large neighbourhood.
+
+    A shingle that no other member of one has is in all of the document's unions and in none of its intersections.
+    """
+
+    def shingle_sets(texts: pa.Array) -> pa.Array:
+        hashes, offsets = shingle(texts, similarity.width)
+        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
+    crowd = members.join(broadcast_if_small(large), "leader", "left_semi").select("version", "text")
+    shingles = text_function(shingle_sets, "array<long>", SLICE_BYTES // 2)
+    sets = crowd.dropDuplicates(["version"]).select("version", shingles("text").alias("set"))
+    held = sets.withColumn("size", F.size("set")).select("version", "size", F.explode("set").alias("shingle"))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("version").alias("version"), F.min("size").alias("size")
+    )
+    own = holders.where("holders = 1").groupBy("version", "size").count()
+    too_many = 100 * F.col("count") > (100 - similarity.percent) * F.col("size").cast("long")
+    return frames.save(own.where(too_many).select("version"))
+
+
+def _without_loners(members: DataFrame, large: DataFrame, loners: DataFrame) -> DataFrame:
+    """Take the loners out of the large neighbourhoods. They stay in the small ones, where they may have links."""
+    marks = broadcast_if_small(loners.withColumn("is_loner", F.lit(True)))
+    marked = members.join(broadcast_if_small(large), "leader", "left").join(marks, "version", "left")
+    return frames.save(marked.where("blocks IS NULL OR is_loner IS NULL").select(*members.columns))
+
+
 def _random_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     """A tile for each small neighbourhood. A large one is dealt into blocks twice, so that its blocks overlap."""
     deals = [F.xxhash64("leader", F.lit(deal), F.pmod(F.xxhash64("version", F.lit(deal)), "blocks")) for deal in (0, 1)]

@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from clickmill.llm import plans
+from clickmill.llm import near_dedup, plans
 from clickmill.llm.components import connected_components
 from clickmill.llm.minhash import Similarity, shingle, sign
 from clickmill.llm.near_dedup import BLOCK_BYTES, drop_near_duplicates, find_near_duplicates
@@ -24,15 +24,33 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(table, as_if_large, blo
     crowd = [edited(rng, centre, rng.randint(1, 5)) for _ in range(150)]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 2))
-    texts = crowd + [
-        edited(rng, text, 2) for text in crowd[:40]
-    ] + chain + [centre.upper()] * 30 + [long, long + " end"]
+    fringe = [edited(rng, text, 2) for text in crowd[:40]]
+    texts = crowd + fringe + chain + [centre.upper()] * 30 + [long, long + " end"]
     rng.shuffle(texts)
     rows = with_odd_rows(texts)
     found = find_near_duplicates(table(rows, extra=["kept", "version", "leader"]), Similarity(3, 85), block_bytes)
     assert_same_rows(found, brute_force.near_duplicates(rows, 3, 85))
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(table, monkeypatch):
+    rng = random.Random(4)
+    template = prose(rng, 87)
+    pages = [template + "".join(f" p{page}w{n}" for n in range(16)) for page in range(1500)]
+    # The last page has the template's 85 shingles and 15 of its own, which is just enough for a link.
+    rows = list(enumerate([*pages, pages[0] + " end", template, f"{template} {prose(rng, 15)}"]))
+
+    compared, join_tiles = [], near_dedup._join_tiles
+
+    def count_and_join(tiles, similarity):
+        compared.append(tiles.count())
+        return join_tiles(tiles, similarity)
+
+    monkeypatch.setattr(near_dedup, "_join_tiles", count_and_join)
+    found = find_near_duplicates(table(rows), Similarity(3, 85), block_bytes=60_000)
+    assert tuples(found.where("NOT kept"), "doc_id", "component_id") == [(1500, 0), (1502, 1501)]
+    assert sum(compared) < len(pages) / 10
+
+
 def test_the_threshold_is_exact(table):
     words = [f"w{n}" for n in range(300)]
     rows = enumerate(" ".join(part) for part in (words[:100], words[:85], words[200:], words[200:284]))
