@@ -108,9 +108,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     rows = docs.select(*frames.named(frames.row_key()), frames.text().alias("text")).join(F.broadcast(sample), "doc_id")
     labelled = frames.save(rows.withColumn("marks", text_function(_copy_marks, "array<long>")("text")))
     per_id = labelled.groupBy("doc_id").agg(F.min(F.struct("version", "label", "marks")).alias("one")).select("one.*")
-    firsts = per_id.select(
-        "version", "label", F.explode("marks")
-    ).groupBy("label", "col").agg(F.min("version").alias("version"))
+    marked = per_id.select("version", "label", F.explode("marks").alias("mark"))
+    firsts = marked.groupBy("label", "mark").agg(F.min("version").alias("version"))
     originals = firsts.groupBy("version").count().where(F.col("count") == _COPY_TESTS)
     chosen = labelled.join(F.broadcast(originals), "version").dropDuplicates(["version"])
     return frames.save(chosen.select("label", "text"))

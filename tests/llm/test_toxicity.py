@@ -62,9 +62,8 @@ def test_training_finds_the_terms_despite_many_copies_of_one_text(table):
 
 def test_plan_is_accurate_on_held_out_labels(spark, samples):
     folder = os.path.join(samples, "sf0.1")
-    labels, scored = dict(
-        read_rows(folder, "labels", "doc_id", "toxic")
-    ), plans.toxicity_scores(spark, folder).collect()
+    labels = dict(read_rows(folder, "labels", "doc_id", "toxic"))
+    scored = plans.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     outcomes = [(row.predicted, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]
     caught = outcomes.count((1, 1))
