@@ -80,9 +80,8 @@ def incremental_load(
 ) -> DataFrame:
     """Merge all JSON drops into the stored tables as one batch, and return the hits with their sessions."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
-    inbox, _ = run_together(
-        spark, lambda: data.restore_drops(warehouse.path), lambda: warehouse.store.start_from(data.store())
-    )
+    warehouse.store.adopt(*data.store_locations())
+    inbox = data.restore_drops(warehouse.path)
     load_increment(warehouse, inbox, strict, stop_at_empty)
     return warehouse.store.read().joined("left")
 

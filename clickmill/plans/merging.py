@@ -60,7 +60,7 @@ def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the deliveries one by one, skipping finished ones, and return the ledger of their row counts."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
-    warehouse.store.start_from(data.store())
+    warehouse.store.adopt(*data.store_locations())
     return catch_up(warehouse, data.increments())
 
 

@@ -6,7 +6,7 @@ Run again with the same `work_dir`, each resumes from its checkpoint and reads o
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.feeds import HITS, SESSIONS
-from clickmill.runtime import run_together, work_folder
+from clickmill.runtime import work_folder
 from clickmill.sources.dataset import BYTES_PER_MICRO_BATCH, Dataset
 from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming import dashboards, drops, scoring, sessions
@@ -15,9 +15,8 @@ from clickmill.streaming import dashboards, drops, scoring, sessions
 def stream_drop_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the store current from the stream of JSON drops, merging one delivery after the other."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, work_folder(spark, work_dir))
-    inbox, _ = run_together(
-        spark, lambda: data.restore_drops(warehouse.path), lambda: warehouse.store.start_from(data.store())
-    )
+    warehouse.store.adopt(*data.store_locations())
+    inbox = data.restore_drops(warehouse.path)
     return drops.upsert_drops(warehouse, inbox).catch_up()
 
 

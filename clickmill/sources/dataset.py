@@ -60,6 +60,10 @@ class Dataset:
         """Both cleaned tables."""
         return Tables(*map(self.stored, FEEDS))
 
+    def store_locations(self) -> list[str]:
+        """Where the two cleaned tables are."""
+        return [self.location(f"stored_{feed.name}") for feed in FEEDS]
+
     def visits(self) -> DataFrame:
         """Stored hits paired with their sessions."""
         return self.store().joined()

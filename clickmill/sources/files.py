@@ -1,5 +1,6 @@
 """Small file operations on whatever file system the cluster uses."""
 
+import contextlib
 import re
 import uuid
 
@@ -46,6 +47,20 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_note(spark: SparkSession, path: str, note: str) -> None:
+    """Create a file with a short text for `read_note`, and fail if it exists."""
+    system, location = _hadoop(spark, path)
+    with contextlib.closing(system.create(location, False)) as stream:
+        stream.write(note.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a short file."""
+    system, location = _hadoop(spark, path)
+    with contextlib.closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 class NewFolder:
     """A folder that this run names at random, so that all in it is its own. Nothing else is ever removed."""
 

@@ -108,10 +108,22 @@ class Store:
         self.sessions.publish(sessions.folder, label, REPLACE)
 
     def start_from(self, existing: Tables) -> None:
-        """Take over the tables of earlier loads as they are, unless the store already has its own."""
+        """Copy in the tables of earlier loads as they are, unless the store already has its own."""
         if not self.is_loaded():
             self._rebase(existing)
 
+    def adopt(self, hits: str, sessions: str) -> None:
+        """Like `start_from` for two Parquet tables, which are read where they are instead of being copied.
+
+        They must stay as they are until the first compaction, which gives the store files and buckets of its own.
+        """
+        if not self.is_loaded():
+            # Opening them first keeps a wrong location from being committed.
+            self.spark.read.schema(HITS.clean).parquet(hits)
+            self.spark.read.schema(SESSIONS.clean).parquet(sessions)
+            self.hits.adopt(hits)
+            self.sessions.adopt(sessions)
+
     def compact(self) -> None:
         """Fold all merges into new bases. Their buckets match, so that the two tables join without a shuffle."""
         self._rebase(self.read())

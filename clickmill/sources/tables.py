@@ -6,6 +6,7 @@ commit can carry a label, which lets a rerun see that its work is done. Committe
 deleted; `superseded` lists what housekeeping may remove. A table has one writer at a time.
 """
 
+import functools
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from clickmill.sources import files
 
 _log = logging.getLogger(__name__)
 
-APPEND, REPLACE, AMEND = "append", "replace", "amend"
+APPEND, REPLACE, AMEND, ADOPT = "append", "replace", "amend", "adopt"
 
 # A full folder of markers never changes and is listed only once, so a commit does not get slower as a table ages.
 MARKERS_PER_FOLDER = 32
@@ -36,7 +37,7 @@ class Commit(NamedTuple):
     @property
     def replaces(self) -> bool:
         """Whether the table starts afresh with this commit."""
-        return self.mode == REPLACE
+        return self.mode in (REPLACE, ADOPT)
 
 
 class Staged(NamedTuple):
@@ -52,6 +53,11 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._settled: list[Commit] = []
+        self._read_note = functools.cache(functools.partial(files.read_note, spark))
+
+    def _locate(self, mode: str, name: str) -> str:
+        folder = f"{self.path}/{name}"
+        return self._read_note(f"{folder}/location") if mode == ADOPT else folder
 
     def _list_open_markers(self) -> tuple[str, list[Commit]]:
         """The folder that takes the next marker, and all commits so far."""
@@ -60,7 +66,7 @@ class CommitLog:
             folder = f"{self.path}/{_MARKERS}" + (f"-{len(settled):08d}" if settled else "")
             markers = [name.split(".", 3) for name in files.list_names(self.spark, folder)]
             commits = settled + [
-                Commit(mode, f"{self.path}/{name}", unquote(label)) for _, mode, name, label in markers
+                Commit(mode, self._locate(mode, name), unquote(label)) for _, mode, name, label in markers
             ]
             if len(markers) < MARKERS_PER_FOLDER:
                 return folder, commits
@@ -107,6 +113,12 @@ class CommitLog:
         files.touch(self.spark, f"{markers}/{marker}")
         _log.info("Committed %s to %s (%s).", label or folder.name, self.path, mode)
 
+    def adopt(self, location: str) -> None:
+        """Make files elsewhere the only current ones. They are only ever read, and never count as `superseded`."""
+        note = files.NewFolder(self.spark, self.path, f"{_MARKERS}-adopted")
+        files.write_note(self.spark, f"{note.path}/location", files.qualified(self.spark, location))
+        self.publish(note, mode=ADOPT)
+
 
 class Table(CommitLog):
     """A Parquet table. With a `schema` it reads as empty until its first commit."""

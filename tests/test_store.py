@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from clickmill.feeds import FEEDS
 from clickmill.jobs.refresh import publish_daily_totals, refresh_daily_totals
@@ -82,6 +83,30 @@ def test_merges_write_only_their_changes_and_survive_compaction(spark, warehouse
     assert [rows.schema for rows in store.read()] == [feed.clean for feed in FEEDS]
 
 
+def test_adopted_tables_are_neither_copied_nor_changed_nor_offered_for_removal(spark, warehouse, tmp_path):
+    elsewhere = tmp_path / "earlier loads.é"
+    locations = [str(elsewhere / feed.name) for feed in FEEDS]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        warehouse.store.adopt(*locations)
+    for rows, location in zip(datasets.cleaned(spark, [visit("a"), visit("b")]), locations, strict=True):
+        rows.write.parquet(location)
+    files_before = sorted(elsewhere.rglob("*"))
+
+    warehouse.store.adopt(*locations)
+    assert not list(Path(warehouse.path).rglob("*.parquet"))
+    warehouse.store.merge(datasets.cleaned(spark, [visit("a", target=1), visit("c")]))
+
+    reopened, expected = store_module.Store(spark, f"{warehouse.path}/store"), [("a", 1), ("b", 0), ("c", 0)]
+    reopened.adopt(*locations)
+    assert tuples(reopened.read().joined(), "session_id", "target") == expected
+    assert reopened.hits.superseded() == []
+    _, merged = reopened.hits.folders()
+    reopened.compact()
+    assert tuples(reopened.read().joined(), "session_id", "target") == expected
+    assert reopened.hits.superseded() == [merged]
+    assert sorted(elsewhere.rglob("*")) == files_before
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_store_is_merged_into_and_joined_without_being_shuffled(
     spark, sample_data, tmp_path, configure, queries_run
