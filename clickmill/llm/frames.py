@@ -9,6 +9,9 @@ from clickmill.runtime import is_small, materialize, unless_set
 
 NewColumns = Callable[[Column], Mapping[str, Column]]
 
+# Pools, shards and tiles multiply with the data. Beyond this many, a task works on several, one after the other.
+MAX_TASKS = 1 << 16
+
 
 def text() -> Column:
     """A document's text: empty for null, and with U+FFFD in place of bytes that are not UTF-8."""

@@ -61,7 +61,7 @@ def pack_documents(
                 yield (pieces := pack(pa.concat_batches(portion), first_id))
                 first_id = int(pieces["sequence_id"].to_numpy().max()) + 1
 
-    tasks = min(pools, max(math.ceil(pools / 4), docs.sparkSession.sparkContext.defaultParallelism))
+    tasks = min(pools, max(math.ceil(pools / 4), docs.sparkSession.sparkContext.defaultParallelism), frames.MAX_TASKS)
     dealt = rows.withColumn("pool", F.pmod("version", F.lit(pools)).cast("int")).repartitionById(tasks, "pool")
     return dealt.sortWithinPartitions("pool", "version").mapInArrow(pack_pools, _PIECES)
 

@@ -55,11 +55,12 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 20, *, block_rows:
     asked = frames.save(_usable(queries).distinct())
     row_blocks, query_blocks = (math.ceil(side.count() / block_rows) or 1 for side in (rows, asked))
     query_blocks = max(query_blocks, math.ceil(rows.sparkSession.sparkContext.defaultParallelism / row_blocks))
+    tasks = min(2 * row_blocks * query_blocks, frames.MAX_TASKS)
 
     def tiled(side: DataFrame, own_blocks: int, own_stride: int, other_blocks: int, other_stride: int):
-        first = F.pmod(F.hash("vec_id", "vector"), F.lit(own_blocks)) * own_stride
+        first = F.pmod(F.hash("vec_id", "vector"), F.lit(own_blocks)).cast("long") * own_stride
         tiles = F.explode(F.sequence(first, first + (other_blocks - 1) * other_stride, F.lit(other_stride)))
-        return side.withColumn("tile", tiles).repartition(2 * row_blocks * query_blocks, "tile").groupBy("tile")
+        return side.withColumn("tile", tiles).repartition(tasks, "tile").groupBy("tile")
 
     row_tiles = tiled(rows, row_blocks, 1, query_blocks, row_blocks)
     pairs = row_tiles.cogroup(tiled(asked, query_blocks, row_blocks, row_blocks, 1))
