@@ -4,22 +4,47 @@ A row for every record would cost several times the record's size and the work o
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from clickmill.llm.arrays import groups, runs
+from clickmill.llm import frames
+from clickmill.llm.arrays import bundles, groups, runs
 
 PAGES = "shard int, page binary"
 
+ShardFunction = Callable[[int, list[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _RECORDS_PER_PAGE = 1 << 14
+_BYTES_WANTED_PER_PAGE = 32 << 10
+_MOST_BYTES_GATHERED = 32 << 20
 # A page is stored field by field. Up to this width a field is also stored byte by byte, which brings the like bytes
 # of numbers and of sorted strings together. Longer text compresses better as it is.
 _WIDEST_SPLIT_FIELD = 32
 
 
+class Routed(NamedTuple):
+    """Records, each with a number that picks its shard."""
+
+    records: np.ndarray
+    routes: np.ndarray
+
+    @property
+    def nbytes(self) -> int:
+        """The size of the records."""
+        return self.records.nbytes
+
+
+def deal_pages(parts: Iterable[Routed], shards: int) -> Iterator[pa.RecordBatch]:
+    """The pages of a stream of records. The more shards, the more records are gathered first to fill them."""
+    for bundle in bundles(parts, min(shards * _BYTES_WANTED_PER_PAGE, _MOST_BYTES_GATHERED)):
+        records, routes = map(np.concatenate, zip(*bundle)) if len(bundle) > 1 else bundle[0]
+        yield to_pages(records, routes % shards)
+
+
 def to_pages(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """The pages of records that go to the given shards. Those of one shard keep their order."""
     order = np.argsort(shards, kind="stable")
@@ -50,15 +75,14 @@ def _fields(records: np.ndarray) -> Iterator[np.ndarray]:
         yield field.T if kind.itemsize <= _WIDEST_SPLIT_FIELD else field
 
 
-def map_shards(
-    pages: DataFrame, shards: int, function: Callable[
-        [int, list[pa.RecordBatch]], Iterator[pa.RecordBatch]
-    ], schema: str
-) -> DataFrame:
-    """Run `function(shard, pages)` on each shard, in a task of its own."""
+def map_shards(pages: DataFrame, shards: int, function: ShardFunction, schema: str) -> DataFrame:
+    """Run `function(shard, pages)` on each shard. A task holds one shard at a time."""
 
     def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, parts in groups(batches, "shard"):
             yield from function(shard, list(parts))
 
-    return pages.repartitionById(shards, "shard").mapInArrow(each_shard, schema)
+    dealt = pages.repartitionById(min(shards, frames.MAX_TASKS), "shard")
+    if shards > frames.MAX_TASKS:
+        dealt = dealt.sortWithinPartitions("shard")
+    return dealt.mapInArrow(each_shard, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickmill.llm import frames
 from clickmill.llm.anchors import MAX_WINDOWS_PER_ANCHOR, Anchors, Sampling, route, strings_in
 from clickmill.llm.arrays import binary_array, bundles, bytes_of, offsets_of, ranges, run_sums, runs, slices
-from clickmill.llm.pages import PAGES, from_pages, map_shards, to_pages
+from clickmill.llm.pages import PAGES, Routed, deal_pages, from_pages, map_shards
 from clickmill.llm.suffix_index import SuffixIndex, sort_order
 from clickmill.runtime import scratch_scope
 
@@ -76,12 +76,9 @@ def _repeated_windows(rows: DataFrame, sampling: Sampling, batches: int, hot_cou
         matches = keep(frames.save, index.matches().groupBy("doc_id").agg(F.collect_set("place").alias("places")))
         hot = rows.sparkSession.sparkContext.broadcast(index.hot_routes())
 
-    contexts = rows.join(matches, "doc_id").mapInArrow(
-        functools.partial(_read_contexts, sampling, index.shards, hot), PAGES
-    )
-    hits = map_shards(
-        contexts, index.shards, functools.partial(_compare, sampling), "doc_id long, version long, hit long"
-    )
+    read, shards = functools.partial(_read_contexts, sampling, hot), index.shards
+    contexts = rows.join(matches, "doc_id").mapInArrow(lambda texts: deal_pages(read(texts), shards), PAGES)
+    hits = map_shards(contexts, shards, functools.partial(_compare, sampling), "doc_id long, version long, hit long")
     return frames.save(hits.groupBy("doc_id", "version").agg(F.collect_set("hit").alias("hits")))
 
 
@@ -96,9 +93,7 @@ def _context_layout(sampling: Sampling) -> np.dtype:
     return np.dtype([("key", key), ("doc_id", "i8"), ("version", "i8"), ("start", "i4"), ("windows", "u1")])
 
 
-def _read_contexts(
-    sampling: Sampling, shards: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _read_contexts(sampling: Sampling, hot: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Routed]:
     for batch in batches:
         matched = np.sort(
             pc.list_parent_indices(batch["places"]).to_numpy() << 32 | batch["places"].flatten().to_numpy()
@@ -107,13 +102,12 @@ def _read_contexts(
             own = anchors.rows << 32 | anchors.places - anchors.offsets[anchors.rows]
             chosen = np.flatnonzero(matched.take(np.searchsorted(matched, own), mode="clip") == own)
             if len(chosen):
-                contexts, routes = _contexts(sampling, batch, anchors, chosen, hot.value)
-                yield to_pages(contexts, routes % shards)
+                yield _contexts(sampling, batch, anchors, chosen, hot.value)
 
 
 def _contexts(
     sampling: Sampling, batch: pa.RecordBatch, anchors: Anchors, chosen: np.ndarray, hot: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Routed:
     """The contexts of the chosen anchors, and their routes. Later copies among them are settled here already."""
     routes = route(strings_in(anchors.data, sampling.head)[anchors.places[chosen]])
     spread = np.searchsorted(hot, routes) < np.searchsorted(hot, routes, "right")
@@ -137,7 +131,7 @@ def _contexts(
     distinct, earliest = _earliest(contexts["key"].copy(), contexts["doc_id"])
     settled = contexts["doc_id"] > earliest[np.searchsorted(distinct, contexts["key"])]
     contexts["key"][settled] = b""
-    return contexts, np.where(settled, contexts["doc_id"] + (starts >> 12), routes)
+    return Routed(contexts, np.where(settled, contexts["doc_id"] + (starts >> 12), routes))
 
 
 def _earliest(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

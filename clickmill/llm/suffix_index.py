@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickmill.llm import frames
 from clickmill.llm.anchors import Sampling, route, strings_in
 from clickmill.llm.arrays import runs
-from clickmill.llm.pages import PAGES, from_pages, map_shards, to_pages
+from clickmill.llm.pages import PAGES, Routed, deal_pages, from_pages, map_shards, to_pages
 
 SUFFIXES_PER_SHARD = 1 << 20
 
@@ -57,7 +57,8 @@ class SuffixIndex:
         No batch will be scanned against the last one, so its suffix array need not be stored.
         """
         self.compact()
-        arrays = [batch.mapInArrow(functools.partial(_sort_suffixes, self._sampling, self._entry, self.shards), PAGES)]
+        sort, shards = functools.partial(_sort_suffixes, self._sampling, self._entry), self.shards
+        arrays = [batch.mapInArrow(lambda texts: deal_pages(sort(texts), shards), PAGES)]
         arrays += [level.pages for level in self.levels]
         numbered = functools.reduce(
             DataFrame.union, (pages.withColumn("array", F.lit(n)) for n, pages in enumerate(arrays))
@@ -86,9 +87,7 @@ class SuffixIndex:
         return np.sort(hot.toArrow()["hot"].to_numpy()).astype(np.uint32)
 
 
-def _sort_suffixes(
-    sampling: Sampling, entry: np.dtype, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _sort_suffixes(sampling: Sampling, entry: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Routed]:
     """Sorted runs of a batch's anchors. A repeat within a run loses its head and count, and goes to any shard."""
     for batch in batches:
         for anchors in sampling.anchors(batch["text"]):
@@ -103,7 +102,7 @@ def _sort_suffixes(
             entries["head"][firsts], entries["count"][firsts] = heads[firsts], counts
             routes = entries["doc_id"] + (anchors.places[order] >> 12)
             routes[firsts] = route(heads[firsts])
-            yield to_pages(entries, routes % shards)
+            yield Routed(entries, routes)
 
 
 def sort_order(strings: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from clickmill.llm import plans, plans_sql
+from clickmill.llm import frames, plans, plans_sql
 from tests.columns import columns_of
 from tests.compare import assert_same_rows
 
@@ -43,6 +43,13 @@ def test_plan_matches_its_sql(spark, sample_data, plan):
     assert_same_rows(plan(spark, sample_data), expected)
 
 
+@pytest.mark.parametrize("plan", [plans.repeated_passages, plans.nearest_vectors])
+def test_plan_gives_the_same_rows_when_its_parts_share_tasks(spark, sample_data, monkeypatch, plan):
+    expected = plan(spark, sample_data).collect()
+    monkeypatch.setattr(frames, "MAX_TASKS", 2)
+    assert_same_rows(plan(spark, sample_data), expected)
+
+
 @pytest.mark.parametrize("plan", COLUMNS)
 def test_plan_gives_its_columns_for_an_empty_corpus(spark, sample_data, tmp_path, plan):
     for name in TABLES:
