@@ -1,6 +1,7 @@
 """Comparing results as bags of rows."""
 
 import math
+from collections.abc import Iterable
 
 import duckdb
 from pyspark.sql import DataFrame, Row
@@ -46,10 +47,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert not unequal, f"(actual, expected) {unequal} in {got}"
 
 
-def run_sql(data_dir: str, statement: str) -> list[dict]:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS) -> list[dict]:
     """Run a DuckDB statement with the dataset's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
         cursor = connection.execute(statement)
         names = [column[0] for column in cursor.description]
