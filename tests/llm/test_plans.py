@@ -1,12 +1,11 @@
 """The ready-made plans have their promised columns, and the exact ones return what DuckDB makes of their statements."""
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from clickmill.llm import frames, plans, plans_sql
 from tests.columns import columns_of
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 TABLES = ("documents", "labels", "pages", "embeddings")
 
@@ -34,12 +33,7 @@ COLUMNS = {
 
 @pytest.mark.parametrize("plan", [plan for plan in COLUMNS if hasattr(plans_sql, plan.__name__.upper())])
 def test_plan_matches_its_sql(spark, sample_data, plan):
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{sample_data}/{name}.parquet')")
-        cursor = connection.execute(getattr(plans_sql, plan.__name__.upper()))
-        names = [column[0] for column in cursor.description]
-        expected = [dict(zip(names, row, strict=True)) for row in cursor.fetchall()]
+    expected = run_sql(sample_data, getattr(plans_sql, plan.__name__.upper()), TABLES)
     assert_same_rows(plan(spark, sample_data), expected)
 
 
