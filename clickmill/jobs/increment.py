@@ -105,7 +105,7 @@ def merge_increment(warehouse: Warehouse, increment: Increment, database: Databa
     def merge(label: str) -> None:
         warehouse.store.merge(increment.cleaned, label)
         if database:
-            database.load(increment.cleaned)
+            database.load(increment.cleaned, atomic=True)
 
     _take_in(warehouse, increment.drops, increment.parsed, merge)
 
