@@ -1,8 +1,10 @@
 """Shuffling billions of small fixed-size records as *pages*: rows that each hold many of them for one shard.
 
-A row for every record would cost several times the record's size and the work on it.
+A row for every record would cost several times the record's size and the work on it. A task can fill pages
+for only some thousands of shards. Beyond that, records change at a *hub*, which serves about the root of all shards.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -10,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickmill.llm import frames
 from clickmill.llm.arrays import bundles, groups, runs
@@ -18,6 +21,8 @@ PAGES = "shard int, page binary"
 
 ShardFunction = Callable[[int, list[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+MAX_DIRECT_SHARDS = 1 << 12
+
 _RECORDS_PER_PAGE = 1 << 14
 _BYTES_WANTED_PER_PAGE = 32 << 10
 _MOST_BYTES_GATHERED = 32 << 20
@@ -38,6 +43,35 @@ class Routed(NamedTuple):
         return self.records.nbytes
 
 
+RecordReader = Callable[[Iterator[pa.RecordBatch]], Iterator[Routed]]
+
+
+def paged(rows: DataFrame, read: RecordReader, record: np.dtype, shards: int) -> DataFrame:
+    """The pages of all records that `read` makes of the rows, for `map_shards`."""
+    if shards <= MAX_DIRECT_SHARDS:
+        return rows.mapInArrow(lambda batches: deal_pages(read(batches), shards), PAGES)
+
+    hubs, fields = math.isqrt(shards), list(record.names)
+    addressed = np.dtype([*record.descr, ("shard", "i4")])
+
+    def to_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[Routed]:
+        for records, routes in read(batches):
+            parcels = np.empty(len(records), addressed)
+            parcels[fields], parcels["shard"] = records, routes % shards
+            yield Routed(parcels, parcels["shard"])
+
+    def from_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[Routed]:
+        for parcels in from_pages(batches, addressed):
+            yield Routed(parcels[fields].astype(record), parcels["shard"])
+
+    # Several tasks share a hub. The sender's number picks one, so a repeated task sends its records the same way.
+    lanes = max(min(shards, frames.MAX_TASKS) // hubs, 1)
+    sent = rows.mapInArrow(lambda batches: deal_pages(to_hubs(batches), hubs), PAGES)
+    sent = sent.withColumn("task", F.col("shard") * lanes + F.spark_partition_id() % lanes)
+    arrived = sent.repartitionById(hubs * lanes, "task")
+    return arrived.mapInArrow(lambda batches: deal_pages(from_hub(batches), shards), PAGES)
+
+
 def deal_pages(parts: Iterable[Routed], shards: int) -> Iterator[pa.RecordBatch]:
     """The pages of a stream of records. The more shards, the more records are gathered first to fill them."""
     for bundle in bundles(parts, min(shards * _BYTES_WANTED_PER_PAGE, _MOST_BYTES_GATHERED)):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickmill.llm import frames
 from clickmill.llm.anchors import MAX_WINDOWS_PER_ANCHOR, Anchors, Sampling, route, strings_in
 from clickmill.llm.arrays import binary_array, bundles, bytes_of, offsets_of, ranges, run_sums, runs, slices
-from clickmill.llm.pages import PAGES, Routed, deal_pages, from_pages, map_shards
+from clickmill.llm.pages import Routed, from_pages, map_shards, paged
 from clickmill.llm.suffix_index import SuffixIndex, sort_order
 from clickmill.runtime import scratch_scope
 
@@ -77,7 +77,7 @@ def _repeated_windows(rows: DataFrame, sampling: Sampling, batches: int, hot_cou
         hot = rows.sparkSession.sparkContext.broadcast(index.hot_routes())
 
     read, shards = functools.partial(_read_contexts, sampling, hot), index.shards
-    contexts = rows.join(matches, "doc_id").mapInArrow(lambda texts: deal_pages(read(texts), shards), PAGES)
+    contexts = paged(rows.join(matches, "doc_id"), read, _context_layout(sampling), shards)
     hits = map_shards(contexts, shards, functools.partial(_compare, sampling), "doc_id long, version long, hit long")
     return frames.save(hits.groupBy("doc_id", "version").agg(F.collect_set("hit").alias("hits")))
 

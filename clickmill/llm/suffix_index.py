@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickmill.llm import frames
 from clickmill.llm.anchors import Sampling, route, strings_in
 from clickmill.llm.arrays import runs
-from clickmill.llm.pages import PAGES, Routed, deal_pages, from_pages, map_shards, to_pages
+from clickmill.llm.pages import PAGES, Routed, from_pages, map_shards, paged, to_pages
 
 SUFFIXES_PER_SHARD = 1 << 20
 
@@ -57,9 +57,8 @@ class SuffixIndex:
         No batch will be scanned against the last one, so its suffix array need not be stored.
         """
         self.compact()
-        sort, shards = functools.partial(_sort_suffixes, self._sampling, self._entry), self.shards
-        arrays = [batch.mapInArrow(lambda texts: deal_pages(sort(texts), shards), PAGES)]
-        arrays += [level.pages for level in self.levels]
+        sort = functools.partial(_sort_suffixes, self._sampling, self._entry)
+        arrays = [paged(batch, sort, self._entry, self.shards), *(level.pages for level in self.levels)]
         numbered = functools.reduce(
             DataFrame.union, (pages.withColumn("array", F.lit(n)) for n, pages in enumerate(arrays))
         )

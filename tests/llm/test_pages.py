@@ -1,6 +1,7 @@
 import numpy as np
 
-from clickmill.llm.pages import Routed, deal_pages, from_pages
+from clickmill.llm import frames
+from clickmill.llm.pages import MAX_DIRECT_SHARDS, Routed, deal_pages, from_pages, paged
 
 RECORD = np.dtype([("number", "i8"), ("text", "S40")])
 
@@ -14,5 +15,20 @@ def test_small_parts_are_gathered_into_about_one_page_for_each_of_many_shards():
     assert np.array_equal(np.concatenate(pages), np.concatenate([records[shard::500] for shard in range(500)]))
 
 
+def test_hubs_unite_the_thin_pages_of_many_senders(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_TASKS", 1)
+    record, shards, senders = RECORD, MAX_DIRECT_SHARDS + 1, 6
+
+    def read(batches):
+        for batch in batches:
+            numbers = batch["id"].to_numpy()
+            yield Routed(np.array([(number, b"record %d" % number) for number in numbers], record), numbers)
+
+    found = paged(spark.range(0, senders * shards, 1, senders), read, record, shards).toArrow().sort_by("shard")
+    assert found["shard"].to_pylist() == list(range(shards))
+    for shard, page in enumerate(from_pages(found.to_batches(), record)):
+        assert sorted(page.tolist()) == [(n, b"record %d" % n) for n in range(shard, senders * shards, shards)]
+
+
 def test_no_records_make_no_pages():
     assert list(deal_pages([], 8)) == []

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from clickmill.llm import plans
+from clickmill.llm import pages, plans
 from clickmill.llm.anchors import Sampling
 from clickmill.llm.substring_dedup import kept_text, remove_repeated_passages
 from clickmill.llm.suffix_index import SuffixIndex
@@ -58,6 +58,15 @@ def test_texts_longer_than_a_slice_and_matches_at_the_limit(table):
     assert remove_repeated_passages(table([])).collect() == []
 
 
+def test_records_that_change_at_hubs_remove_the_same_bytes(table, monkeypatch):
+    monkeypatch.setattr(pages, "MAX_DIRECT_SHARDS", 0)
+    rng = random.Random(3)
+    passages = [prose(rng, 15) for _ in range(30)]
+    rows = with_odd_rows([" ".join([*rng.sample(passages, 2), prose(rng, 20)]) for _ in range(60)])
+    cut = remove_repeated_passages(table(rows), batches=2, hot_count=5)
+    assert_same_rows(cut.drop("text"), brute_force.repeated_passages(rows, 50))
+
+
 def test_levels_merge_like_a_binary_counter(spark, table):
     rng, index = random.Random(2), SuffixIndex(spark, Sampling(50), 0, 100)
     texts = [prose(rng, 40).encode() for _ in range(5)]
