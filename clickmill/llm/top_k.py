@@ -5,8 +5,12 @@ candidates once for every dimension and reads all these lists in step, from the
 from the bottom where it is negative. A row is scored in full when a list first shows it. The values at the current
 depth bound the score of every unseen row, so a query stops as soon as its k-th result beats that bound.
 
-The fewer dimensions decide a score, the sooner that is. For dense, evenly spread vectors most rows are seen first,
-and the search then costs about as much as scoring them all, but never more than once each.
+The candidate blocks are searched in waves of growing size, and a query takes its k-th result so far into the next
+wave. There it stops by that result, and a task returns only the rows that beat it. As blocks are random, a wave
+shuffles a few times k rows for each query, however many blocks it has.
+
+The fewer dimensions decide a score, the sooner a query stops. For dense, evenly spread vectors most rows are seen
+first, and the search then costs about as much as scoring them all, but never more than once each.
 """
 
 import math
@@ -14,12 +18,13 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm import frames
 from clickmill.llm.arrays import ranges, runs
 
+_WAVE_GROWTH = 8
 _QUERIES_IN_STEP = 256
 _NO_SCORE = np.iinfo(np.int64).min
 # Two vectors below this squared length have an inner product that fits a long.
@@ -54,19 +59,42 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 20, *, block_rows:
     rows = frames.save(_usable(candidates).groupBy("vec_id", "vector").agg(copies))
     asked = frames.save(_usable(queries).distinct())
     row_blocks, query_blocks = (math.ceil(side.count() / block_rows) or 1 for side in (rows, asked))
+
+    def search(wave: range, asking: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("block", _block(row_blocks) - wave.start)
+        inside = numbered.where(F.col("block").between(0, len(wave) - 1))
+        return _search_blocks(inside, len(wave), asking, query_blocks, k)
+
+    wave = range(1)
+    found = search(wave, asked.withColumns(dict.fromkeys(["kth_score", "kth_id"], F.lit(None).cast("long"))))
+    while wave.stop < row_blocks:
+        best, wave = frames.save(_ranked(found, k)), range(wave.stop, min(_WAVE_GROWTH * wave.stop, row_blocks))
+        kth = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "kth_id", "kth_score")
+        found = best.drop("rank").union(search(wave, asked.join(kth, "vec_id", "left")))
+    return _ranked(found, k)
+
+
+def _block(blocks: int) -> Column:
+    return F.pmod(F.hash("vec_id", "vector"), F.lit(blocks)).cast("long")
+
+
+def _search_blocks(rows: DataFrame, row_blocks: int, asked: DataFrame, query_blocks: int, k: int) -> DataFrame:
+    """For each query, the best rows of each `block` that beat its `kth_score` and `kth_id`, if it has those."""
     query_blocks = max(query_blocks, math.ceil(rows.sparkSession.sparkContext.defaultParallelism / row_blocks))
     tasks = min(2 * row_blocks * query_blocks, frames.MAX_TASKS)
 
-    def tiled(side: DataFrame, own_blocks: int, own_stride: int, other_blocks: int, other_stride: int):
-        first = F.pmod(F.hash("vec_id", "vector"), F.lit(own_blocks)).cast("long") * own_stride
-        tiles = F.explode(F.sequence(first, first + (other_blocks - 1) * other_stride, F.lit(other_stride)))
+    def tiled(side: DataFrame, first: Column, count: int, stride: int) -> GroupedData:
+        tiles = F.explode(F.sequence(first, first + (count - 1) * stride, F.lit(stride)))
         return side.withColumn("tile", tiles).repartition(tasks, "tile").groupBy("tile")
 
-    row_tiles = tiled(rows, row_blocks, 1, query_blocks, row_blocks)
-    pairs = row_tiles.cogroup(tiled(asked, query_blocks, row_blocks, row_blocks, 1))
-    found = pairs.applyInArrow(
+    row_tiles = tiled(rows, F.col("block"), query_blocks, row_blocks)
+    pairs = row_tiles.cogroup(tiled(asked, _block(query_blocks) * row_blocks, row_blocks, 1))
+    return pairs.applyInArrow(
         lambda block, asking: _search_tile(block, asking, k), "query_id long, vec_id long, score long"
     )
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -76,16 +104,20 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _search_tile(block: pa.Table, asking: pa.Table, k: int) -> pa.Table:
+    if not len(block):
+        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
     block = block.sort_by("vec_id")
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (block, asking))
     ids, query_ids = block["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
     lists, queries = SortedLists(ids, _matrix(block, width)), _matrix(asking, width)
+    kth_scores, kth_ids = (asking[name].fill_null(_NO_SCORE).to_numpy() for name in ("kth_score", "kth_id"))
 
     rows, scores = np.empty((2, len(queries), k), np.int64)
     for start in range(0, len(queries), _QUERIES_IN_STEP):
         part = slice(start, start + _QUERIES_IN_STEP)
-        rows[part], scores[part], _ = lists.search(query_ids[part], queries[part], k)
-    asker, place = np.nonzero(scores != _NO_SCORE)
+        rows[part], scores[part], _ = lists.search(query_ids[part], queries[part], k, kth_scores[part])
+    wins_tie = (scores == kth_scores[:, None]) & (ids[rows] < kth_ids[:, None])
+    asker, place = np.nonzero((scores > kth_scores[:, None]) | wins_tie)
     found = {"query_id": query_ids[asker], "vec_id": ids[rows[asker, place]], "score": scores[asker, place]}
     copies = block["copies"].to_numpy()[rows[asker, place]]
     return pa.table({name: np.repeat(values, copies) for name, values in found.items()})
@@ -105,8 +137,11 @@ class SortedLists:
         self._ids, self._vectors = ids, vectors
         self._rising = np.argsort(vectors, axis=0)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The rows and the scores of each query's best `k`, and how many rows had to be scored."""
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The rows and the scores of each query's best `k` from its floor up, and how many rows had to be scored."""
+        needed = np.full(len(queries), floors)
         rows, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
         seen, dimensions = np.zeros(len(self._ids), bool), np.arange(queries.shape[1])
         active, depth = np.arange(len(queries)), 0
@@ -121,15 +156,16 @@ class SortedLists:
             seen[new], depth = True, stretch.stop
 
             products = _inner_products(asking, self._vectors[new])
-            asker, column = np.nonzero(products >= scores[active, -1:])
+            asker, column = np.nonzero(products >= needed[active, None])
             others = query_ids[active[asker]] != self._ids[new[column]]
             entrants = asker[others], new[column[others]], products[asker, column][others]
             rows[active], scores[active] = _best(rows[active], scores[active], *entrants)
+            needed = np.maximum(needed, scores[:, -1])
 
             # An unseen row that only reaches the bound could still win a tie, so the bound must be beaten.
             ends = np.where(asking > 0, self._vectors[high[-1], dimensions], self._vectors[low[-1], dimensions])
             terms = asking * ends.astype(float)
-            active = active[scores[active, -1] <= terms.sum(axis=1) + 1e-12 * np.abs(terms).sum(axis=1)]
+            active = active[needed[active] <= terms.sum(axis=1) + 1e-12 * np.abs(terms).sum(axis=1)]
         return rows, scores, int(seen.sum())
 
 

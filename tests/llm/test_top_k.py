@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.llm import plans
+from clickmill.llm import top_k as searching
 from clickmill.llm.top_k import SortedLists, quantize, top_k
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -23,7 +24,7 @@ def test_plan_matches_brute_force(spark, sample_data):
     assert_same_rows(plans.nearest_vectors(spark, sample_data), expected)
 
 
-@pytest.mark.parametrize(("k", "block_rows"), [(3, 1000), (7, 40), (500, 100)])
+@pytest.mark.parametrize(("k", "block_rows"), [(3, 1000), (7, 40), (500, 100), (2, 25)])
 def test_ties_odd_vectors_and_repeated_rows(table, k, block_rows):
     rng = random.Random(k)
     vectors = [[rng.randint(-3, 3) / 64 for _ in range(3)] for _ in range(200)]
@@ -41,6 +42,30 @@ def test_a_search_stops_once_the_bound_is_beaten():
     assert scored < 2000
 
 
+def test_a_floor_that_no_row_can_reach_stops_a_search_at_once():
+    vectors = np.random.default_rng(2).integers(-9, 10, (5000, 8))
+    lists, query = SortedLists(np.arange(5000), vectors), np.ones((1, 8), np.int64)
+    _, scores, scored = lists.search(np.array([-1]), query, 10, np.array([73]))
+    assert scores.max() < vectors.sum(axis=1).min()
+    assert scored <= 8
+
+
+def test_later_waves_return_few_rows_however_many_blocks_they_have(table, monkeypatch):
+    rng, returned, search_blocks = random.Random(3), {}, searching._search_blocks
+
+    def counting(rows, blocks, *others):
+        found = search_blocks(rows, blocks, *others)
+        returned[blocks] = found.count()
+        return found
+
+    monkeypatch.setattr(searching, "_search_blocks", counting)
+    # A third of the rows share one vector, so that ties decide many rankings.
+    rows = [(n, [rng.uniform(-1, 1) for _ in range(4)] if n % 3 else [1.0] * 4) for n in range(1600)]
+    assert_same_rows(search(table(rows, VECTORS), 5, block_rows=100), brute_force.top_k(rows, lambda n: n % 5 == 0, 5))
+    assert list(returned) == [1, 7, 8]
+    assert returned[8] < 2 * returned[1]
+
+
 def test_tables_without_a_candidate(table):
     assert search(table([], VECTORS), 5).collect() == []
     assert search(table([(0, [1.0])], VECTORS), 5).collect() == []
