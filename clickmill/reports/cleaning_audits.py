@@ -43,14 +43,25 @@ def rejected_rows(raw: Tables) -> Tables:
 
 
 def _rejects(prepared: DataFrame, kept: DataFrame, feed: Feed) -> DataFrame:
-    fates = kept.select(ROW_NO, F.isnotnull("_has_hit").alias("_stored"))
-    incomplete = ~cleaning.is_complete(feed)
-    reason = F.when(incomplete, "incomplete").when(F.isnull("_stored"), "superseded").otherwise("orphan")
-    missing = _names_where({name: F.isnull(name) for name in feed.clean.names})
+    """The raw rows that are not among the `kept` ones with a hit.
+
+    Whole rows are the bulk of the work, so they are shuffled once, without their cleaned values, and never sorted.
+    They are joined by blocks of 64 row numbers, each with a bit per row for its fate. That keeps the hashed side
+    small, and neighbouring rows stay together, which compresses far better than scattered ones.
+    """
+    block, bit = F.shiftright(ROW_NO, 6).alias("_block"), F.expr(f"shiftleft(1L, int({ROW_NO} & 63))")
+    fates = kept.groupBy(block).agg(
+        F.bit_or(bit).alias("_kept"), F.bit_or(F.when(F.isnull("_has_hit"), bit)).alias("_orphans")
+    )
+    is_kept, is_orphan = (F.col(bits).bitwiseAND(bit) != 0 for bits in ("_kept", "_orphans"))
+    missing = F.when(~cleaning.is_complete(feed), _names_where({name: F.isnull(name) for name in feed.clean.names}))
+    reason = F.when(F.isnotnull("_missing"), "incomplete").when(is_orphan, "orphan").otherwise("superseded")
+    raw_columns = prepared.select("_raw.*").columns
     return (
-        prepared.join(fates, ROW_NO, "left")
-        .where(~F.col("_stored").eqNullSafe(True))
-        .select("_raw.*", reason.alias("reason"), F.when(incomplete, missing).alias("missing_columns"))
+        prepared.select(block, "_raw.*", missing.alias("_missing"))
+        .join(fates.hint("shuffle_hash"), "_block", "left")
+        .where(is_orphan | ~is_kept.eqNullSafe(True))
+        .select(*raw_columns, reason.alias("reason"), F.col("_missing").alias("missing_columns"))
     )
 
 

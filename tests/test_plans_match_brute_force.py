@@ -86,6 +86,26 @@ def test_rejected_rows_are_set_aside_whole(spark, awkward_data, warehouse):
         assert_same_rows(warehouse.quarantine(f"rejected_{feed.name}").read().select(*expected[0]), expected)
 
 
+def test_each_row_gets_its_own_reason_however_rows_are_numbered(spark, tmp_path):
+    keys = {-(2**63): "a", -65: "a", -1: "b", 0: "b", 31: "c", 32: None, 63: "d", 64: "d", 127: "c", 2**63 - 1: "e"}
+    hits = [datasets.hit(key, row_no=number) for number, key in keys.items() if key not in ("b", "e")]
+    sessions = [datasets.session(key, row_no=number) for number, key in keys.items()]
+    listed = cleaning.cleaning_rejects(spark, datasets.write(tmp_path, hits_raw=hits, sessions_raw=sessions))
+    assert sorted(map(tuple, listed.collect())) == [
+        ("hits", -65, "a", "superseded", None),
+        ("hits", 32, None, "incomplete", "session_id"),
+        ("hits", 64, "d", "superseded", None),
+        ("hits", 127, "c", "superseded", None),
+        ("sessions", -65, "a", "superseded", None),
+        ("sessions", -1, "b", "orphan", None),
+        ("sessions", 0, "b", "superseded", None),
+        ("sessions", 32, None, "incomplete", "session_id"),
+        ("sessions", 64, "d", "superseded", None),
+        ("sessions", 127, "c", "superseded", None),
+        ("sessions", 2**63 - 1, "e", "orphan", None),
+    ]
+
+
 def test_history_from_csv_files(run_plan, any_data):
     tables = brute_force.csv_tables(sorted(datasets.read(any_data, "csv_files"), key=lambda file: file["file_path"]))
 

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from clickmill.feeds import HITS
+from clickmill.feeds import HITS, ROW_NO
 from clickmill.operators import cleaning, merge
 from clickmill.plans import reporting
+from clickmill.reports.cleaning_audits import rejected_rows
 from clickmill.runtime import materialize
 from clickmill.sources.dataset import Dataset
 
@@ -27,6 +28,11 @@ def columns_read(plan):
     return [set(re.findall(r"(\w+):", fields)) for fields in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
 
+def columns_entering(plan, step):
+    inputs = re.findall(rf"\(\d+\) {step}\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_the_campaign_report_scans_each_table_once_for_three_columns(spark, sample_data, plan_of):
     plan = plan_of(reporting.campaign_daily_report(spark, sample_data))
     assert columns_read(plan) == [{"session_id", "hit_date", "target"}, {"session_id", "utm_campaign", "organic_traff"}]
@@ -48,3 +54,11 @@ def test_a_small_batch_picks_its_rows_out_of_the_store_before_any_shuffle(spark,
     data = Dataset(spark, sample_data)
     batch = materialize(cleaning.clean_hits(data.new(HITS)))
     assert "BroadcastHashJoin LeftSemi" in plan_of(merge.carry_flag(batch, data.stored(HITS), HITS))
+
+
+def test_rejected_rows_are_shuffled_once_without_their_cleaned_values_and_never_sorted(spark, sample_data, plan_of):
+    for feed, rows in rejected_rows(Dataset(spark, sample_data).history()).by_feed():
+        plan = plan_of(rows)
+        [shuffled] = [columns for columns in columns_entering(plan, "Exchange") if columns & {"_raw", feed.date}]
+        assert shuffled == {ROW_NO, *feed.raw.names, "_block", "_missing"}
+        assert not any(columns & {"_raw", feed.date} for columns in columns_entering(plan, "Sort"))
