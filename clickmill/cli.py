@@ -95,8 +95,9 @@ def status(args: argparse.Namespace) -> None:
 
 def plans(_: argparse.Namespace) -> None:
     """List the ready-made plans."""
+    width = max(map(len, PLANS))
     for name, function in PLANS.items():
-        print(f"{name:<26}{_summary(function)}")
+        print(f"{name:<{width}} {_summary(function)}")
 
 
 def plan(args: argparse.Namespace) -> None:
