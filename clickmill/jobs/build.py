@@ -1,10 +1,13 @@
 """Building a warehouse from end to end: the history first, then the drops."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from clickmill.feeds import USUAL_RULES, Rules
-from clickmill.jobs.history import load_history, read_history
-from clickmill.jobs.increment import Increment, load_increment, merge_increment, prepare_increment
+from clickmill.jobs.history import load_history, read_history, share_history
+from clickmill.jobs.increment import Increment, load_increment, merge_increment, prepare_increment, under_rules
 from clickmill.runtime import materialize, run_together
 from clickmill.sources.json_drops import list_drops
 from clickmill.sources.store import HISTORY_LABEL
@@ -21,25 +24,42 @@ def build_warehouse(
     sessions_snapshot: str | None = None,
     strict: bool = False,
     rules: Rules = USUAL_RULES,
+    variants: Mapping[str, Rules] | None = None,
 ) -> Warehouse:
     """Load the history into the warehouse at `location`, then merge the inbox's drops as one batch.
 
     A feed without a snapshot takes its history from the CSV files; with both snapshots, those are optional. A
     rerun skips a finished history load and merges no drop twice, so it also resumes a stopped job. If `strict`, an
     unreadable historical date or a broken drop fails the job.
+
+    `variants` names further locations, each of which gets a whole warehouse under its own rules. What no rule
+    changes is done once for all: listing and parsing the drops, and fitting the medians and OS lookups.
     """
     warehouse = Warehouse(spark, location)
-    if warehouse.store.has_finished(HISTORY_LABEL):
-        load_increment(warehouse, inbox, strict, rules=rules)
+    wanted = {warehouse: rules} | {Warehouse(spark, path): chosen for path, chosen in (variants or {}).items()}
+    fresh: dict[Warehouse, Rules] = {}
+    for target, chosen in wanted.items():
+        if target.store.has_finished(HISTORY_LABEL):
+            load_increment(target, inbox, strict, rules=chosen)
+        else:
+            fresh[target] = chosen
+    if not fresh:
         return warehouse
 
     def load() -> None:
-        history = read_history(warehouse, csv_folder, hits_snapshot, sessions_snapshot)
-        load_history(warehouse, history, csv_folder, strict, rules)
+        histories = [read_history(target, csv_folder, hits_snapshot, sessions_snapshot) for target in fresh]
+        shared = share_history(histories[0], fresh.values()) if len(fresh) > 1 else None
+        loads = (
+            partial(load_history, target, history, csv_folder, strict, fresh[target], shared)
+            for target, history in zip(fresh, histories, strict=True)
+        )
+        run_together(spark, *loads)
 
-    def prepare() -> Increment:
-        return prepare_increment(materialize(list_drops(spark, inbox)), inbox, strict, rules=rules)
+    def prepare() -> list[Increment]:
+        first, *others = fresh.values()
+        increment = prepare_increment(materialize(list_drops(spark, inbox)), inbox, strict, rules=first)
+        return [increment, *(under_rules(increment, chosen) for chosen in others)]
 
-    _, increment = run_together(spark, load, prepare)
-    merge_increment(warehouse, increment)
+    _, increments = run_together(spark, load, prepare)
+    run_together(spark, *(partial(merge_increment, *pair) for pair in zip(fresh, increments, strict=True)))
     return warehouse

@@ -1,12 +1,15 @@
 """The history load: from the raw feeds to a new store."""
 
-from functools import partial
+from collections.abc import Collection
+from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from clickmill.feeds import HITS, SESSIONS, USUAL_RULES, Feed, Rules, Tables
 from clickmill.jobs.landing import land_csv_folder, read_csv_feed
-from clickmill.operators.cleaning import clean, has_unreadable_date
+from clickmill.operators.cleaning import clean, fit_fillers, has_unreadable_date
 from clickmill.runtime import for_both, materialize, run_together
 from clickmill.sources.snapshots import read_raw_snapshot
 from clickmill.sources.store import HISTORY_LABEL
@@ -17,6 +20,13 @@ class UnreadableDateError(ValueError):
     """A raw row has a date that is not a real day in a format that the rules allow."""
 
 
+class SharedHistory(NamedTuple):
+    """What loads of one history under several rules share: its fillers, and the rows that any of them sets aside."""
+
+    fillers: Tables
+    odd_dates: Tables
+
+
 def require_readable_dates(raw: DataFrame, feed: Feed, rules: Rules = USUAL_RULES) -> None:
     """Raise `UnreadableDateError`, with an example, if any raw row has an unreadable date."""
     example = raw.where(has_unreadable_date(feed, rules)).select(feed.date).first()
@@ -60,8 +70,23 @@ def read_history(
     return Tables(*run_together(warehouse.spark, *reads))
 
 
+def share_history(raw: Tables, rule_sets: Collection[Rules]) -> SharedHistory:
+    """Make once the scans that `load_history` would otherwise repeat for each of the rule sets."""
+
+    def odd_dates(rows: DataFrame, feed: Feed) -> DataFrame:
+        return materialize(rows.where(reduce(or_, (has_unreadable_date(feed, rules) for rules in rule_sets))))
+
+    steps = partial(fit_fillers, raw), partial(for_both, raw, odd_dates)
+    return SharedHistory(*run_together(raw.hits.sparkSession, *steps))
+
+
 def load_history(
-    warehouse: Warehouse, raw: Tables, csv_folder: str | None = None, strict: bool = False, rules: Rules = USUAL_RULES
+    warehouse: Warehouse,
+    raw: Tables,
+    csv_folder: str | None = None,
+    strict: bool = False,
+    rules: Rules = USUAL_RULES,
+    shared: SharedHistory | None = None,
 ) -> None:
     """Land the CSV files, clean both raw feeds and replace the store with them.
 
@@ -71,18 +96,21 @@ def load_history(
     spark, store = warehouse.spark, warehouse.store
     if strict:
         run_together(spark, *(partial(require_readable_dates, rows, feed, rules) for feed, rows in raw.by_feed()))
-    steps = [lambda: store.stage(for_both(raw, partial(_clean, warehouse, rules)))]
+    steps = [lambda: store.stage(for_both(raw, partial(_clean, warehouse, rules, shared=shared)))]
     if csv_folder:
         steps.append(lambda: land_csv_folder(warehouse, csv_folder))
     staged, *_ = run_together(spark, *steps)
     store.publish(*staged, HISTORY_LABEL)
 
 
-def _clean(warehouse: Warehouse, rules: Rules, raw: DataFrame, feed: Feed) -> DataFrame:
+def _clean(
+    warehouse: Warehouse, rules: Rules, raw: DataFrame, feed: Feed, shared: SharedHistory | None = None
+) -> DataFrame:
     quarantine = warehouse.quarantine(f"unreadable_dates_{feed.name}")
+    fillers, suspects = (shared.fillers, getattr(shared.odd_dates, feed.name)) if shared else (None, raw)
     cleaned, _ = run_together(
         warehouse.spark,
-        lambda: clean(raw, feed, rules=rules),
-        lambda: quarantine.replace(raw.where(has_unreadable_date(feed, rules))),
+        lambda: clean(raw, feed, rules=rules, fillers=fillers),
+        lambda: quarantine.replace(suspects.where(has_unreadable_date(feed, rules))),
     )
     return cleaned

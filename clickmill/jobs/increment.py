@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickmill.feeds import DELIVERY, FEEDS, USUAL_RULES, Feed, Rules, Tables
-from clickmill.operators.cleaning import clean_batch
+from clickmill.operators.cleaning import clean_batch, fit_fillers
 from clickmill.operators.reshape import union_all
 from clickmill.runtime import materialize, run_together, scratch_scope
 from clickmill.sources import json_drops
@@ -29,6 +29,7 @@ class Increment(NamedTuple):
 
     drops: DataFrame
     parsed: DataFrame
+    fillers: Tables
     cleaned: Tables
 
 
@@ -96,7 +97,15 @@ def prepare_increment(
 ) -> Increment:
     """Do the part of a load that needs no warehouse."""
     parsed = parse_drops(drops, inbox, strict, stop_at_empty)
-    return Increment(drops, parsed, clean_batch(_records(parsed), _INPUT_ORDER, rules=rules))
+    records = _records(parsed)
+    fillers = fit_fillers(records, _INPUT_ORDER)
+    return Increment(drops, parsed, fillers, clean_batch(records, _INPUT_ORDER, rules=rules, fillers=fillers))
+
+
+def under_rules(increment: Increment, rules: Rules) -> Increment:
+    """A prepared batch cleaned under other rules, without parsing its files or fitting its fillers again."""
+    cleaned = clean_batch(_records(increment.parsed), _INPUT_ORDER, rules=rules, fillers=increment.fillers)
+    return increment._replace(cleaned=cleaned)
 
 
 def merge_increment(warehouse: Warehouse, increment: Increment, database: Database | None = None) -> None:

@@ -10,6 +10,7 @@ Arguments shared by these functions:
 * `per`: columns that split the input into batches, each cleaned on its own but all in one pass.
 * `columns`: the cleaned columns, of either feed, that the caller needs, so that the others are not shuffled.
 * `rules`: the keywords, media, date formats and OS rule to apply.
+* `fillers`: both feeds' filler tables, where they are fitted already.
 """
 
 from collections.abc import Sequence
@@ -47,6 +48,11 @@ def fit_os_lookup(sessions: DataFrame, order: Sequence[str] = INPUT_ORDER, per:
     return first_peer_values(sessions, [*per, *DEVICE], order, "device_os_y", valid_os())
 
 
+def fit_fillers(raw: Tables, order: Sequence[str] = INPUT_ORDER) -> Tables:
+    """The medians of the hits and the OS lookup of the sessions. They are the same under all rules."""
+    return for_both(raw, lambda rows, feed: fit_medians(rows) if feed is HITS else fit_os_lookup(rows, order))
+
+
 def prepare_hits(hits: DataFrame, medians: DataFrame, per: Sequence[str] = (), rules: Rules = USUAL_RULES) -> DataFrame:
     """Parse the date, fill the time and flag conversions, keeping every row."""
     derived = {HITS.date: _day(HITS, rules), HITS.flag: conversion_flag(keywords=rules.keywords)}
@@ -131,10 +137,13 @@ def clean(
     per: Sequence[str] = (),
     columns: Sequence[str] | None = None,
     rules: Rules = USUAL_RULES,
+    fillers: Tables | None = None,
 ) -> DataFrame:
-    """Clean either feed with fillers fitted on its own rows."""
-    clean_feed = clean_hits if feed is HITS else clean_sessions
-    return clean_feed(raw, order, per, columns=columns, rules=rules)
+    """Clean either feed. Fillers are fitted on its own rows unless they are given."""
+    medians, os_lookup = fillers or (None, None)
+    if feed is HITS:
+        return clean_hits(raw, order, per, medians=medians, columns=columns, rules=rules)
+    return clean_sessions(raw, order, per, os_lookup=os_lookup, columns=columns, rules=rules)
 
 
 def clean_batch(
@@ -143,6 +152,7 @@ def clean_batch(
     per: Sequence[str] = (),
     columns: Sequence[str] | None = None,
     rules: Rules = USUAL_RULES,
+    fillers: Tables | None = None,
 ) -> Tables:
     """Clean both feeds side by side and materialize them, as a merge reads them several times."""
-    return for_both(raw, lambda rows, feed: materialize(clean(rows, feed, order, per, columns, rules)))
+    return for_both(raw, lambda rows, feed: materialize(clean(rows, feed, order, per, columns, rules, fillers)))
