@@ -7,15 +7,20 @@ for only some thousands of shards. Beyond that, records change at a *hub*, which
 import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm import frames
 from clickmill.llm.arrays import bundles, groups, runs
+from clickmill.runtime import materialize, unless_set
+from clickmill.sources import files
 
 PAGES = "shard int, page binary"
 
@@ -120,3 +125,41 @@ def map_shards(pages: DataFrame, shards: int, function: ShardFunction, schema: s
     if shards > frames.MAX_TASKS:
         dealt = dealt.sortWithinPartitions("shard")
     return dealt.mapInArrow(each_shard, schema)
+
+
+class StoredPages(NamedTuple):
+    """A Parquet table of pages that is partitioned by shard, so that a shard's task gets them without a shuffle.
+
+    A table without rows has no `folder`.
+    """
+
+    system: arrow_fs.FileSystem | None = None
+    folder: str | None = None
+
+    def read(self, shard: int) -> Iterator[pa.RecordBatch]:
+        """The pages of one shard, which may have none."""
+        if self.folder is None:
+            return
+        if self.system.get_file_info(self.folder).type != arrow_fs.FileType.Directory:
+            raise FileNotFoundError(f"This task cannot see the pages in {self.folder}")
+        partition = arrow_fs.FileSelector(f"{self.folder}/shard={shard}", allow_not_found=True)
+        for found in self.system.get_file_info(partition):
+            if found.extension == "parquet":
+                with self.system.open_input_file(found.path) as file:
+                    yield from pq.ParquetFile(file).iter_batches(columns=["page"], use_threads=False)
+
+
+def save_by_shard(rows: DataFrame) -> tuple[DataFrame, StoredPages]:
+    """Like `frames.save`, for rows of which some or all are pages. Also returns the pages for tasks to read."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # A task sorts its output once it has this many files open. One shard and the other rows need only two.
+        "spark.sql.maxConcurrentOutputFileWriters": "3",
+    }
+    with unless_set(rows.sparkSession, settings):
+        saved = materialize(rows, partition_by=["shard"])
+    written = saved.inputFiles()
+    if not written:
+        return saved, StoredPages()
+    folder = unquote(written[0].rpartition("/shard=")[0])
+    return saved, StoredPages(*files.arrow_location(rows.sparkSession, folder))

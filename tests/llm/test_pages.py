@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 
+from clickmill import runtime
 from clickmill.llm import frames
-from clickmill.llm.pages import MAX_DIRECT_SHARDS, Routed, deal_pages, from_pages, paged
+from clickmill.llm.pages import MAX_DIRECT_SHARDS, Routed, deal_pages, from_pages, paged, save_by_shard
 
 RECORD = np.dtype([("number", "i8"), ("text", "S40")])
 
@@ -30,5 +32,16 @@ def test_hubs_unite_the_thin_pages_of_many_senders(spark, monkeypatch):
         assert sorted(page.tolist()) == [(n, b"record %d" % n) for n in range(shard, senders * shards, shards)]
 
 
+def test_saved_pages_are_read_by_shard_and_a_lost_table_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "_shared_folder", lambda _: f"{tmp_path}/shard=7/100% é")
+    rows = spark.createDataFrame([(0, b"a"), (2, b"b"), (None, None), (0, b"c")], "shard int, page binary")
+    with runtime.scratch_scope():
+        _, stored = save_by_shard(rows)
+        found = [sorted(page for part in stored.read(shard) for page in part["page"].to_pylist()) for shard in range(3)]
+    assert found == [[b"a", b"c"], [], [b"b"]]
+    with pytest.raises(FileNotFoundError):
+        list(stored.read(0))
+
+
 def test_no_records_make_no_pages():
     assert list(deal_pages([], 8)) == []

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from clickmill.llm import pages, plans
+from clickmill.llm import frames, pages, plans
 from clickmill.llm.anchors import Sampling
 from clickmill.llm.substring_dedup import kept_text, remove_repeated_passages
 from clickmill.llm.suffix_index import SuffixIndex
@@ -75,3 +75,24 @@ def test_levels_merge_like_a_binary_counter(spark, table):
     index.compact()
     assert [level.batches for level in index.levels] == [4, 2]
     assert {row.doc_id for row in index.matches().collect()} == {0, 5}
+
+
+def test_only_new_suffixes_are_shuffled_and_levels_stay_where_they_are(spark, table, queries_run):
+    rng, index = random.Random(4), SuffixIndex(spark, Sampling(50), 0, 100)
+    first, other = prose(rng, 40).encode(), prose(rng, 40).encode()
+    batches = [table([row], "doc_id long, text binary") for row in enumerate([first, b"", other, first])]
+    queries_run.clear()
+    for batch in batches:
+        index.add(batch)
+    # The third query merges two levels. Each of the others scans and shuffles nothing but its batch.
+    steps = [(plan.count("FileScan"), plan.count("Exchange")) for plan in queries_run]
+    assert steps == [(1, 1), (1, 1), (0, 0), (1, 1), (1, 1)]
+    assert {row.doc_id for row in index.matches().collect()} == {0, 3}
+
+
+def test_tasks_that_hold_several_shards_remove_the_same_bytes(table, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_TASKS", 1)
+    rng = random.Random(5)
+    passages = [prose(rng, 15) for _ in range(30)]
+    rows = with_odd_rows([f"{rng.choice(passages)} {prose(rng, 20)}" for _ in range(60)])
+    assert_same_rows(remove_repeated_passages(table(rows)).drop("text"), brute_force.repeated_passages(rows, 50))
