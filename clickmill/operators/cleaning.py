Reuse the work on the history in incremental_drift

Symptom: incremental_drift fitted and cleaned the history once for the incremental store and all over again for the rebuild.
Evidence: on tables ten times sf0.1 it read 26,086,687 rows in 59 Parquet scans with 36 exchanges; the raw hits were scanned six times and sorted twice.
Fix: one set of scans gives the medians and OS lookups of the history, the increments and both; the rebuild starts from the hits the history kept, plus any that a new median completes; sessions meet their hits while still partitioned from cleaning.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1031 -> 911 s, shuffle 4.26 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.38 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3710 -> 2964 s, shuffle 28.86 -> 25.11 GB, spill 12.15 -> 6.34 GB, read 18.80 -> 14.24 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1016 -> 781 s, shuffle 4.22 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.33 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -24,7 +24,7 @@ from clickmill.functions.parsing import parse_day
 from clickmill.operators.dedup import keep_first
 from clickmill.operators.imputation import fill_with_medians, first_peer_values
 from clickmill.operators.joins import lookup_join
-from clickmill.operators.medians import group_medians
+from clickmill.operators.medians import Pool, group_medians
 from clickmill.runtime import for_both, materialize
 
 CATEGORY = "event_category"
@@ -32,9 +32,9 @@ DEVICE = ("device_category", "device_brand")
 INPUT_ORDER = (ROW_NO,)
 
 
-def fit_medians(hits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The median hit time of each event category."""
-    return group_medians(hits, [*per, CATEGORY], "hit_time")
+def fit_medians(hits: DataFrame, per: Sequence[str] = (), pool: Pool | None = None) -> DataFrame:
+    """The median hit time of each event category; with a `pool`, also across the batches."""
+    return group_medians(hits, [*per, CATEGORY], "hit_time", pool)
 
 
 def stand_in_medians(hits: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ afford a bucket for every value, and needs only one.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +24,29 @@ _BELOW_ANY_LOG = -750
 _BUCKETS_PER_BRACKET = 65536
 
 
-def group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+class Pool(NamedTuple):
+    """A further value, `label`, of one key, which stands for all its values together."""
+
+    key: str
+    label: int | str
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Each row under its own value of the key, and once more under the label."""
+        return rows.withColumn(self.key, F.explode(F.array(F.col(self.key), F.lit(self.label))))
+
+
+def group_medians(df: DataFrame, keys: Sequence[str], value: str, pool: Pool | None = None) -> DataFrame:
     """Return the keys, `median` and `known` (the count of values) of every group with a known value.
 
     The median of an even count is the mean of the middle two. Null and NaN values and rows with a
-    null key are ignored. The result is materialized.
+    null key are ignored. The result is materialized. With a `pool`, the same scans also give the
+    medians across all values of its key.
     """
     values = df.select(*keys, F.col(value).cast("double").alias("_value")).dropna()
-    brackets = _middle_brackets(values, keys, F.col("_value")) if is_small(values) else _narrow_down(values, keys)
+    if is_small(values):
+        brackets = _middle_brackets(values, keys, F.col("_value"), pool)
+    else:
+        brackets = _narrow_down(values, keys, pool)
     low, high = F.col("_low"), F.col("_high")
     median = F.when(low == high, low).otherwise(nan_to_null(low / 2 + high / 2))
     return brackets.select(*keys, median.alias("median"), "known")
@@ -43,7 +59,7 @@ def approximate_medians(df: DataFrame, keys: Sequence[str], value: str, rank_err
     return materialize(known.groupBy(*keys).agg(median.alias("median"), F.count("*").alias("known")))
 
 
-def _narrow_down(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _narrow_down(values: DataFrame, keys: Sequence[str], pool: Pool | None) -> DataFrame:
     number, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     magnitude = F.zeroifnull(F.log(F.abs(number)) - _BELOW_ANY_LOG)
     by_magnitude = F.signum(number) * F.rint(magnitude * _BUCKETS_PER_LOG_UNIT)
@@ -54,23 +70,27 @@ def _narrow_down(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         .otherwise(F.rint((number - low) / (high - low) * _BUCKETS_PER_BRACKET))
     )
 
-    brackets = _middle_brackets(values, keys, by_magnitude)
+    brackets = _middle_brackets(values, keys, by_magnitude, pool)
+    members = pool.add_to(values) if pool else values
     while not brackets.where("NOT _decided").isEmpty():
         # Moving the outer values onto the bracket's ends changes neither the count nor the middle.
-        bracketed = lookup_join(values, brackets, keys, "inner")
+        bracketed = lookup_join(members, brackets, keys, "inner")
         clamped = bracketed.withColumn("_value", F.least(F.greatest(number, low), high))
         brackets = _middle_brackets(clamped, keys, by_position)
     return brackets
 
 
-def _middle_brackets(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+def _middle_brackets(values: DataFrame, keys: Sequence[str], bucket: Column, pool: Pool | None = None) -> DataFrame:
     """Find each group's range `_low`..`_high` that holds its middle values, given ordered buckets.
 
-    A range is `_decided` once its ends are the middle values.
+    A range is `_decided` once its ends are the middle values. A `pool` needs buckets that all groups share.
     """
     histogram = values.groupBy(*keys, bucket.alias("_bucket")).agg(
         F.expr("count(*) AS _rows"), F.expr("min(_value) AS _min"), F.expr("max(_value) AS _max")
     )
+    if pool:
+        sums = F.sum("_rows").alias("_rows"), F.min("_min").alias("_min"), F.max("_max").alias("_max")
+        histogram = pool.add_to(histogram).groupBy(*keys, "_bucket").agg(*sums)
     in_order = Window.partitionBy(*keys).orderBy("_bucket")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = F.sum("_rows")

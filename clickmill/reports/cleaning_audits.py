@@ -10,10 +10,16 @@ from clickmill.feeds import CONVERSION_ACTIONS, FEEDS, HITS, KEY, ROW_NO, SESSIO
 from clickmill.functions.flags import contains_any, conversion_flag, valid_os
 from clickmill.functions.measures import total
 from clickmill.operators import cleaning, merge
+from clickmill.operators.imputation import first_peer_values
 from clickmill.operators.integrity import with_parent
+from clickmill.operators.joins import lookup_join
+from clickmill.operators.medians import Pool
 from clickmill.operators.reshape import union_all, union_feeds
 from clickmill.runtime import materialize, run_together
 
+# The values of `is_new`: the history, the increments, and the two together.
+_OLD, _NEW, _BOTH = range(3)
+
 
 def _names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, separated by commas."""
@@ -141,17 +147,30 @@ def drift_from_rebuild(history: Tables, increments: Tables) -> DataFrame:
         )
     )
     spark = history.hits.sparkSession
-    loaded, batch, rebuilt = run_together(
-        spark,
-        lambda: _as_loaded(cleaning.clean_batch(history)),
-        lambda: cleaning.clean_batch(increments),
-        lambda: _as_loaded(cleaning.clean_batch(everything, order=["is_new", ROW_NO])),
-    )
-    grown = run_together(
+    old, new, both = _fit_apart_and_together(everything)
+    traceable = [*HITS.clean.names, ROW_NO, "imputed"]
+    kept_hits, batch = run_together(
         spark,
-        lambda: merge.promote_upsert(loaded.hits, batch.hits, HITS),
-        lambda: merge.promote_upsert_sessions(loaded, batch),
+        lambda: materialize(cleaning.clean(history.hits, HITS, columns=traceable, fillers=old)),
+        lambda: cleaning.clean_batch(increments, fillers=new),
     )
+
+    def grow() -> list[DataFrame]:
+        cleaned = Tables(kept_hits.select(HITS.clean.names), cleaning.clean(history.sessions, SESSIONS, fillers=old))
+        loaded = Tables(cleaned.hits, materialize(_as_loaded(cleaned).sessions))
+        return run_together(
+            spark,
+            lambda: merge.promote_upsert(loaded.hits, batch.hits, HITS),
+            lambda: merge.promote_upsert_sessions(loaded, batch),
+        )
+
+    def rebuild() -> Tables:
+        order, contenders = ["is_new", ROW_NO], _contending_hits(everything.hits, kept_hits, old.hits, both.hits)
+        hits = materialize(cleaning.clean(contenders, HITS, order, fillers=both))
+        # The sessions are read only once, by joins on the key that cleaning has just partitioned them by.
+        return _as_loaded(Tables(hits, cleaning.clean(everything.sessions, SESSIONS, order, fillers=both)))
+
+    grown, rebuilt = run_together(spark, grow, rebuild)
     found = (_differences(*sides, "only_incremental", "only_rebuilt") for sides in zip(grown, rebuilt, FEEDS))
     return union_feeds(rows.drop("a", "b") for rows in found)
 
@@ -168,6 +187,43 @@ def store_changes(old: Tables, new: Tables) -> DataFrame:
     )
 
 
+def _fit_apart_and_together(everything: Tables) -> tuple[Tables, Tables, Tables]:
+    """The fillers of the history, of the increments and of both, all from the same scans."""
+    medians, lookups = run_together(
+        everything.hits.sparkSession,
+        lambda: cleaning.fit_medians(everything.hits, ["is_new"], Pool("is_new", _BOTH)),
+        lambda: cleaning.fit_os_lookup(everything.sessions, per=["is_new"]),
+    )
+
+    def part(is_new: int) -> Tables:
+        return Tables(*(rows.where(F.col("is_new") == is_new).drop("is_new") for rows in (medians, lookups)))
+
+    first_systems = first_peer_values(lookups, cleaning.DEVICE, ["is_new"], "device_os_y", F.col("device_os_y"))
+    return part(_OLD), part(_NEW), Tables(part(_BOTH).hits, first_systems)
+
+
+def _contending_hits(hits: DataFrame, kept: DataFrame, old_medians: DataFrame, medians: DataFrame) -> DataFrame:
+    """Those of all raw `hits` that can stand for their session in a rebuild, given the ones that the history `kept`.
+
+    Medians sway the choice only by making rows complete. So a historical hit that was not kept stays out, unless
+    its category has gained a median, or some category has lost one.
+    """
+    had, has = (rows.where("median IS NOT NULL").select(cleaning.CATEGORY) for rows in (old_medians, medians))
+    sides = had.withColumn("had", F.lit(True)).join(has.withColumn("has", F.lit(True)), cleaning.CATEGORY, "full")
+    changed = materialize(sides.where("had IS NULL OR has IS NULL"))
+
+    as_raw = {HITS.date: F.col(HITS.date).cast("string"), "hit_time": F.when(~F.col("imputed"), F.col("hit_time"))}
+    kept = kept.withColumns(as_raw).withColumn("is_new", F.lit(_OLD)).drop("imputed", HITS.flag)
+    contenders = union_all([kept, hits.where(F.col("is_new") == _NEW)])
+    if changed.isEmpty():
+        return contenders
+    # A median is lost where the middle falls between the two infinities. Any hit may then replace a kept one.
+    if not changed.where("has IS NULL").isEmpty():
+        return hits
+    earlier, gained = hits.where(F.col("is_new") == _OLD), changed.select(cleaning.CATEGORY)
+    return union_all([contenders, lookup_join(earlier, gained, [cleaning.CATEGORY], "inner")])
+
+
 def _as_loaded(cleaned: Tables) -> Tables:
     return Tables(cleaned.hits, with_parent(cleaned.sessions, cleaned.hits))
 
